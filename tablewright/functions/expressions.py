@@ -42,6 +42,12 @@ def array_of(values: Iterable[object], element_type: str) -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<{element_type}>)"
 
 
+def is_one_of(sql: str, values: Iterable[object]) -> str:
+    """Whether an expression equals one of the constants; false if there are none."""
+    listed = ", ".join(map(literal, values))
+    return f"{sql} IN ({listed})" if listed else "false"
+
+
 def finite(sql: str) -> str:
     """A number as a double, with NaN and the infinities turned into null."""
     return f"IF(abs(double({sql})) < double('inf'), double({sql}), NULL)"
@@ -77,6 +83,12 @@ def stack(rows: Sequence[Sequence[str]], names: Sequence[str]) -> str:
     return f"stack({len(rows)}, {flat}) AS ({', '.join(names)})"
 
 
+def select(df: DataFrame, names: Iterable[str] = (), /, **columns: str) -> DataFrame:
+    """Keep only the columns ``names``, followed by the named SQL expressions."""
+    projection = {name: quote(name) for name in names} | columns
+    return df.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in projection.items()))
+
+
 def aggregate(df: DataFrame, by: Sequence[str] = (), /, **measures: str) -> DataFrame:
     """Group by the columns ``by`` and compute the named SQL aggregates."""
     named = (F.expr(f"{sql} AS {quote(name)}") for name, sql in measures.items())
@@ -85,8 +97,11 @@ def aggregate(df: DataFrame, by: Sequence[str] = (), /, **measures: str) -> Data
 
 def derive(df: DataFrame, /, **columns: str) -> DataFrame:
     """Add the named SQL expressions as columns, replacing existing ones in place."""
-    projection = {name: quote(name) for name in df.columns} | columns
-    return df.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in projection.items()))
+    if not columns:
+        return df
+    if columns.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *(f"{sql} AS {quote(name)}" for name, sql in columns.items()))
+    return select(df, df.columns, **columns)
 
 
 def over(partition: Sequence[str], order: str = "", frame: str = "") -> str:

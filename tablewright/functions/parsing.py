@@ -6,7 +6,9 @@ of digits costs linear time.
 
 from __future__ import annotations
 
-from tablewright.functions.expressions import array_of, literal
+from collections.abc import Mapping
+
+from tablewright.functions.expressions import array_of, is_one_of, literal
 
 NUMBER = r"[-+]?(?:[0-9]*+\.[0-9]++|[0-9]++)"
 UNSIGNED_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -53,7 +55,25 @@ def matches(text: str, pattern: str) -> str:
 
 def without_missing_markers(text: str) -> str:
     """The text, or null where it only marks a missing value."""
-    return f"IF({text} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {text})"
+    return f"IF({is_one_of(text, MISSING_MARKERS)}, NULL, {text})"
+
+
+def first_fitting(text: str, shapes: Mapping[str, str]) -> str:
+    """An aggregate: the name of the first shape that all present texts have, else null."""
+    cases = (f"WHEN bool_and({matches(text, shape)}) THEN '{name}'" for name, shape in shapes.items())
+    return f"CASE {' '.join(cases)} END"
+
+
+def csv_fields(line: str) -> str:
+    """The fields of a CSV line, unquoted; null if it has a quote that belongs to no field."""
+    field = r'"(?:[^"]++|"")*+"|[^",]*+'
+    quoted_fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({field}),')})"
+    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    return (
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')"""
+        f" WHEN {matches(line, f'(?:{field})(?:,(?:{field}))*+')}"
+        f" THEN transform({quoted_fields}, f -> {unquoted}) END"
+    )
 
 
 def _captured_number(text: str, pattern: str) -> str:

@@ -16,6 +16,7 @@ LABEL = "__label"
 FEATURES = "__features"
 PREDICTION = "__prediction"
 PROBABILITY = "__probability"
+RESIDUAL = "__residual"
 
 INTEGER, FLOATING, TEXT, BOOLEAN, TIME = "integer", "floating", "text", "boolean", "time"
 NUMERIC = (INTEGER, FLOATING)

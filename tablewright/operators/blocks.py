@@ -1,4 +1,4 @@
-"""One-pass aggregation with numpy, for summaries that are matrices rather than scalars.
+"""Aggregation with numpy, for summaries that are matrices rather than scalars.
 
 Each task turns its rows into dense blocks of bounded size, summarises every block and merges the
 summaries. These are then merged in a tree, so no single process receives more than a few of them.
@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Row
 
-BLOCK_CELLS = 2 << 20
+from tablewright.runtime import spread
+
+BLOCK_CELLS = 1 << 20
 FAN_IN = 16
 
 
@@ -23,7 +27,7 @@ def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """Numeric and equal-length array columns side by side as doubles, with NaN for null."""
     parts = []
     for column in batch.columns:
-        flat = column.flatten() if pa.types.is_list(column.type) else column
+        flat = column.flatten() if isinstance(column, pa.ListArray | pa.LargeListArray) else column
         values = flat.to_numpy(zero_copy_only=False)
         parts.append(values.reshape(batch.num_rows, len(values) // batch.num_rows))
     return np.hstack(parts, dtype=float)
@@ -42,74 +46,58 @@ def matrices(batches: Iterable[pa.RecordBatch], cells: int = BLOCK_CELLS) -> Ite
         yield np.vstack(pending)
 
 
-def _packed(value: object) -> pa.RecordBatch:
-    return pa.record_batch({"packed": [cloudpickle.dumps(value)]})
+def _map_blocks(
+    df: DataFrame, expressions: Sequence[str], work: Callable[[Iterator[np.ndarray]], Iterable]
+) -> RDD[Row]:
+    """Run ``work`` on the blocks of each partition; every result becomes one pickled row."""
 
+    def pickled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in work(matrices(batches)):
+            yield pa.record_batch({"pickled": [cloudpickle.dumps(result)]})
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (cloudpickle.loads(item.as_buffer()) for batch in batches for item in batch["packed"])
+    rows = df.selectExpr(*(f"{sql} AS c{position}" for position, sql in enumerate(expressions)))
+    return spread(rows).mapInArrow(pickled, "pickled BINARY").rdd
 
 
-def _reduce[S](
-    df: DataFrame,
-    blocks_of: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]],
-    summarise: Callable[[np.ndarray], S],
-    merge: Callable[[list[S]], S],
-) -> S | None:
-    def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[S] = []
-        for block in blocks_of(batches):
-            pending.append(summarise(block))
-            if len(pending) == FAN_IN:
-                pending = [merge(pending)]
-        if pending:
-            yield _packed(merge(pending))
+def _unpickle(row: Row) -> object:
+    return cloudpickle.loads(row.pickled)
 
-    def merge_rows(*rows: Sequence[bytes]) -> S:
-        return merge([cloudpickle.loads(row[0]) for row in rows])
 
-    partials = df.mapInArrow(summarise_partition, "packed BINARY").rdd
-    tasks = partials.getNumPartitions()
-    if tasks <= FAN_IN:
-        rows = partials.collect()
-    else:
+def merge_in_tree[S](summaries: RDD[S], merge: Callable[[S, S], S]) -> S | None:
+    """Merge summaries in as few levels as keep each merge to ``FAN_IN`` inputs; None without any."""
 
-        def gather(left: list, right: list) -> list:
-            both = left + right
-            return both if len(both) < 4 else [(cloudpickle.dumps(merge_rows(*both)),)]
+    def merge_present(left: S | None, right: S | None) -> S | None:
+        return right if left is None else left if right is None else merge(left, right)
 
-        depth = math.ceil(math.log(tasks, FAN_IN))
-        rows = partials.treeAggregate([], lambda left, row: gather(left, [row]), gather, depth)
-    return merge_rows(*rows) if rows else None
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), FAN_IN))
+    return summaries.treeAggregate(None, merge_present, merge_present, depth)
 
 
 def reduce_rows[S](
     df: DataFrame,
     expressions: Sequence[str],
     summarise: Callable[[np.ndarray], S],
-    merge: Callable[[list[S]], S],
+    merge: Callable[[S, S], S],
 ) -> S | None:
-    """Summarise the matrix whose columns are ``expressions``; None if it has no rows."""
-    return _reduce(df.selectExpr(*_numbered(expressions)), matrices, summarise, merge)
-
-
-def pack_rows(df: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    """The same matrix as one row per block: the form to cache for repeated passes."""
-    rows = df.selectExpr(*_numbered(expressions))
-    return rows.mapInArrow(lambda batches: map(_packed, matrices(batches)), "packed BINARY")
-
-
-def reduce_packed[S](
-    packed: DataFrame, summarise: Callable[[np.ndarray], S], merge: Callable[[list[S]], S]
-) -> S | None:
-    """``reduce_rows`` over the result of ``pack_rows``."""
-    return _reduce(packed, _unpacked, summarise, merge)
-
-
-def add_up(summaries: list[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """The merge for summaries that are sequences of additive arrays."""
-    return [sum(parts) for parts in zip(*summaries, strict=True)]
-
-
-def _numbered(expressions: Sequence[str]) -> list[str]:
-    return [f"{sql} AS c{position}" for position, sql in enumerate(expressions)]
+    """Summarise, in one pass, the matrix whose columns are ``expressions``; None without rows."""
+
+    def summarise_partition(blocks: Iterator[np.ndarray]) -> Iterator[S]:
+        summaries = map(summarise, blocks)
+        if (first := next(summaries, None)) is not None:
+            yield reduce(merge, summaries, first)
+
+    partials = _map_blocks(df, expressions, summarise_partition)
+    if partials.getNumPartitions() > FAN_IN:
+        return merge_in_tree(partials.map(_unpickle), merge)
+    few = [_unpickle(row) for row in partials.collect()]
+    return reduce(merge, few) if few else None
+
+
+@contextmanager
+def cached_blocks(df: DataFrame, expressions: Sequence[str]) -> Iterator[RDD[np.ndarray]]:
+    """The blocks of the matrix, kept for repeated passes. Lost blocks are rebuilt from ``df``."""
+    blocks = _map_blocks(df, expressions, iter).map(_unpickle).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()

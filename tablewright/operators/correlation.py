@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -75,12 +74,8 @@ class _PairMoments(NamedTuple):
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_a, column_b, n, r)`` for every pair, each over the rows where both are present."""
     names = sorted(columns)
-    moments = names and reduce_rows(
-        df,
-        [number_of(name) for name in names],
-        _PairMoments.of,
-        lambda parts: reduce(_PairMoments.plus, parts),
-    )
+    numbers = [number_of(name) for name in names]
+    moments = reduce_rows(df, numbers, _PairMoments.of, _PairMoments.plus) if names else None
     moments = moments or _PairMoments.of(np.full((1, len(names)), np.nan))
     spread = np.sqrt(moments.squares.clip(0))
     rows = []

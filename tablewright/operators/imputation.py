@@ -11,7 +11,7 @@ from tablewright.functions.expressions import derive, literal, number_of, text_o
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import NUMERIC, data_columns, unique_names
 from tablewright.operators.levels import Levels, describe_levels
-from tablewright.operators.quantiles import medians
+from tablewright.operators.quantiles import middle_values
 from tablewright.runtime import concurrently
 
 MISSING_CATEGORY = "missing_category"
@@ -21,6 +21,7 @@ INDICATOR_SUFFIX = "_was_missing"
 class Fill(NamedTuple):
     """What a column's gaps take, and the counts that it was fitted on."""
 
+    column: str
     value: float | str | None
     n_present: int
     n_missing: int
@@ -29,61 +30,73 @@ class Fill(NamedTuple):
     def is_text(self) -> bool:
         return isinstance(self.value, str)
 
-    @staticmethod
-    def of_levels(levels: Levels) -> Fill:
-        value = levels.mode if levels.n_present else MISSING_CATEGORY
-        return Fill(value, levels.n_present, levels.n_missing)
+    @property
+    def stored(self) -> str:
+        """SQL for the column's present values."""
+        return text_of(self.column) if self.is_text else number_of(self.column)
+
+    @property
+    def filled(self) -> str:
+        """SQL for the column with its gaps filled."""
+        return f"coalesce({self.stored}, {literal(self.value)})"
+
+    @property
+    def indicator(self) -> str:
+        """SQL that is 1 where the column has a gap, else 0."""
+        return f"int({self.stored} IS NULL)"
 
 
 class Imputation(FittedStage):
-    """Fills columns in place, from a mapping of column names to ``Fill``.
+    """Fills columns in place, from a list of ``Fill``.
 
     Each column that had gaps when it was fitted gains a 0/1 column ``<name>_was_missing``.
     """
 
     @property
-    def fills(self) -> dict[str, Fill]:
-        return {name: Fill(*fill) for name, fill in self._values.items()}
+    def fills(self) -> list[Fill]:
+        return [Fill(*fill) for fill in self._values]
 
-    def apply(self, df: DataFrame, flagged: Sequence[str]) -> DataFrame:
+    def apply(self, df: DataFrame, flagged: Sequence[str] = ()) -> DataFrame:
         """Fill all columns, and add indicators for exactly the ``flagged`` ones."""
-        fills = self.fills
-        stored = {name: (text_of if fills[name].is_text else number_of)(name) for name in fills}
-        filled = {name: f"coalesce({stored[name]}, {literal(fills[name].value)})" for name in fills}
+        fills = {fill.column: fill for fill in self.fills}
         wanted = [*df.columns, *(name + INDICATOR_SUFFIX for name in flagged)]
         names = unique_names(wanted, str.lower)[len(df.columns) :]
-        indicators = {new: f"int({stored[old]} IS NULL)" for new, old in zip(names, flagged)}
-        return derive(df, **filled, **indicators)
+        indicators = {new: fills[old].indicator for new, old in zip(names, flagged)}
+        return derive(df, **{name: fill.filled for name, fill in fills.items()}, **indicators)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.apply(dataset, [name for name, fill in self.fills.items() if fill.n_missing])
+        return self.apply(dataset, [fill.column for fill in self.fills if fill.n_missing])
 
 
 def median_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, Fill]:
-    """The exact median of each numeric column, with its counts of present and missing values."""
-    if not columns:
-        return {}
-    counts = df.selectExpr("count(*)", *(f"count({number_of(name)})" for name in columns))
-    middle, (n_rows, *present) = concurrently(lambda: medians(df, columns), counts.first)
-    return {name: Fill(middle[name], n, n_rows - n) for name, n in zip(columns, present)}
+    """The exact median of each numeric column; None for a column without any value."""
+    return {
+        name: Fill(name, middle.midpoint, middle.n_present, middle.n_missing)
+        for name, middle in middle_values(df, columns).items()
+    }
 
 
-def fit_imputation(df: DataFrame, columns: Sequence[str]) -> Imputation:
-    """Work out the fill of each of ``columns``."""
+def mode_fills(levels: Mapping[str, Levels]) -> dict[str, Fill]:
+    """The commonest value of each described column; 'missing_category' without any value."""
+    return {
+        name: Fill(name, of.mode if of.n_present else MISSING_CATEGORY, of.n_present, of.n_missing)
+        for name, of in levels.items()
+    }
+
+
+def fills_and_levels(
+    df: DataFrame, columns: Sequence[str], listed: int = 1
+) -> tuple[list[Fill], dict[str, Levels]]:
+    """The fill of each column, and up to ``listed`` levels of each one that isn't numeric."""
     numeric = set(data_columns(df, *NUMERIC))
     numbers, levels = concurrently(
         lambda: median_fills(df, [name for name in columns if name in numeric]),
-        lambda: describe_levels(df, [name for name in columns if name not in numeric]),
+        lambda: describe_levels(df, [name for name in columns if name not in numeric], listed),
     )
-    fills = numbers | {name: Fill.of_levels(described) for name, described in levels.items()}
-    return Imputation({name: fills[name] for name in columns})
-
+    fills = numbers | mode_fills(levels)
+    return [fills[name] for name in columns], levels
 
-def filled_with(values: Mapping[str, float | None]) -> dict[str, str]:
-    """SQL for each numeric column with its gaps filled; a column without a fill takes 0."""
-    return {c: f"coalesce({number_of(c)}, {literal(fill or 0.0)})" for c, fill in values.items()}
 
-
-def median_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``df`` with the gaps of numeric columns filled by their medians, or by 0 without any."""
-    return derive(df, **filled_with(medians(df, columns)))
+def fit_imputation(df: DataFrame, columns: Sequence[str]) -> Imputation:
+    """Work out the fill of each of ``columns``."""
+    return Imputation(fills_and_levels(df, columns)[0])

@@ -22,14 +22,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import aggregate, derive, number_of, over
+from tablewright.functions.expressions import aggregate, derive, number_of, over, random_draw
 from tablewright.operators.blocks import matrices
-from tablewright.operators.quantiles import SKETCH_CAPACITY, RankSketch, rank_sketches
-from tablewright.runtime import small_frame
+from tablewright.operators.splits import SEED
+from tablewright.runtime import small_frame, spread
 
 STRIP_CELLS = 16 << 20
 MIN_STRIPS = 8
+_SAMPLED_ROWS_PER_STRIP = 25
 _SCHEMA = "column_a STRING, column_b STRING, n BIGINT, tau DOUBLE"
 
 type Taus = dict[tuple[str, str], tuple[int, float | None]]
@@ -43,9 +45,8 @@ class _Strips:
     all_tied: np.ndarray
 
     @staticmethod
-    def of(sketch: RankSketch, count: int) -> _Strips:
-        ranks = np.linspace(1, sketch.n, count + 1) if sketch.n else []
-        cuts, repeats = np.unique(sketch.at_ranks(ranks), return_counts=True)
+    def at(quantiles: Sequence[float]) -> _Strips:
+        cuts, repeats = np.unique(quantiles, return_counts=True)
         heavy = cuts[repeats > 1]
         edges = np.union1d(cuts, np.nextafter(heavy, np.inf))
         return _Strips(edges, np.r_[False, np.isin(edges, heavy)])
@@ -151,11 +152,9 @@ def _exact_taus(df: DataFrame, names: Sequence[str], strip_cells: int) -> Taus:
     if len(names) < 2:
         return {}
     values = _numbers(df, names)
-    sketches = rank_sketches(values, values.columns)
-    count = max(MIN_STRIPS, math.ceil(max(s.n for s in sketches) * len(names) / strip_cells))
-    if count * 16 > SKETCH_CAPACITY:
-        sketches = rank_sketches(values, values.columns, count * 16)
-    strips = [_Strips.of(sketch, count) for sketch in sketches]
+    count = max(MIN_STRIPS, math.ceil(df.count() * len(names) / strip_cells))
+    shares = np.linspace(0, 1, count + 1).tolist()
+    strips = list(map(_Strips.at, values.approxQuantile(values.columns, shares, 0.25 / count)))
 
     grid = _grid_rows(_rows_by_strip(values, strips), strips)
     grid_column = ["lead", "other", "other_strip"]
@@ -188,7 +187,7 @@ def _tau(score: float, unequal_a: float, unequal_b: float) -> float | None:
 
 
 def _numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.selectExpr(*(f"{number_of(name)} AS v{i}" for i, name in enumerate(names)))
+    return spread(df.selectExpr(*(f"{number_of(name)} AS v{i}" for i, name in enumerate(names))))
 
 
 def _as_frame(df: DataFrame, taus: Taus) -> DataFrame:
@@ -223,7 +222,17 @@ def _tau_from_grid(grid: np.ndarray, a: _Strips, b: _Strips) -> tuple[float | No
         return None, math.inf if all(most) else 0.0
     undecided = sum(hidden) - pairs(grid[~np.outer(a.all_tied, b.all_tied)])
     scores = score - undecided, score + undecided
-    return estimate, max(abs(_tau(s, *unequal) - estimate) for s in scores for unequal in (across, most))
+    extremes = [_tau(extreme, *unequal) for extreme in scores for unequal in (across, most)]
+    return estimate, max(abs(tau - estimate) for tau in extremes)
+
+
+def _reproducible_strips(df: DataFrame, names: Sequence[str], count: int) -> list[_Strips]:
+    """Strips from the rows that hash lowest, which unlike a sketch don't depend on row order."""
+    lowest = df.orderBy(F.expr(random_draw(names, SEED))).limit(count * _SAMPLED_ROWS_PER_STRIP)
+    sample = lowest.selectExpr(*map(number_of, names)).toArrow()
+    shares = np.linspace(0, 1, count + 1)
+    present = (column.drop_null().to_numpy() for column in sample.columns)
+    return [_Strips.at(np.quantile(x, shares, method="nearest") if len(x) else []) for x in present]
 
 
 def approximate_kendall_matrix(
@@ -238,8 +247,7 @@ def approximate_kendall_matrix(
     if len(names) < 2:
         return _as_frame(df, {})
     values = _numbers(df, names)
-    count = math.ceil(4 / tolerance)
-    strips = [_Strips.of(sketch, count) for sketch in rank_sketches(values, values.columns)]
+    strips = _reproducible_strips(df, names, math.ceil(4 / tolerance))
 
     def located(block: np.ndarray) -> np.ndarray:
         codes = [np.where(np.isnan(x), len(s), s.locate(x)) for s, x in zip(strips, block.T)]

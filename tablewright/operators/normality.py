@@ -32,10 +32,15 @@ SHAPIRO_SCHEMA = (
 )
 
 
+def jarque_bera_statistic(number: str) -> str:
+    """An aggregate that is chi-squared with two degrees of freedom for normal values."""
+    return f"count({number}) / 6 * (pow(skewness({number}), 2) + pow(kurtosis({number}), 2) / 4)"
+
+
 def jarque_bera(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Skewness, excess kurtosis and the Jarque-Bera test of each column, over all its values."""
     defined = "count(number) > 2 AND min(number) < max(number)"
-    statistic = "count(number) / 6 * (pow(skewness(number), 2) + pow(kurtosis(number), 2) / 4)"
+    statistic = jarque_bera_statistic("number")
     moments = aggregate(
         with_every_column(cells(df, columns), columns),
         COLUMN,
@@ -79,7 +84,7 @@ def shapiro_tests(
         drawn = (block[:, [0, c]][~np.isnan(block[:, c])] for c in range(1, block.shape[1]))
         return [(len(pairs), lowest(pairs)) for pairs in drawn]
 
-    def merge(summaries: list[list[tuple[int, np.ndarray]]]) -> list[tuple[int, np.ndarray]]:
+    def merge(*summaries: list[tuple[int, np.ndarray]]) -> list[tuple[int, np.ndarray]]:
         by_column = (zip(*parts) for parts in zip(*summaries))
         return [(sum(counts), lowest(np.vstack(samples))) for counts, samples in by_column]
 

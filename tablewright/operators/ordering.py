@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import aggregate, array_of, derive, over, quote
@@ -26,26 +26,34 @@ def ascending(order: Sequence[str]) -> str:
     return ", ".join(f"{quote(name)} NULLS LAST" for name in order)
 
 
+def _sort_columns(order: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(quote(name)) for name in order]
+
+
 def with_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add the number ``RANGE``, which rises with ``order``. Equal rows share a range.
 
     Range bounds are drawn anew for each action, so either use the result once or checkpoint it.
     """
-    ranged = df.repartitionByRange(*(F.asc_nulls_last(quote(name)) for name in order))
-    return ranged.withColumn(RANGE, F.spark_partition_id())
+    return derive(df.repartitionByRange(*_sort_columns(order)), **{RANGE: "spark_partition_id()"})
 
 
-def with_positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``RANGE`` and each row's ``POSITION`` in it, from 0. Use it once or checkpoint it.
+def with_even_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Like ``with_ranges``, but rows that are equal in ``order`` may straddle ranges.
 
-    Rows that are equal in ``order`` may straddle ranges: the partition they come from breaks the
-    tie, so a large group of copies is spread like any other rows.
+    The partition they come from breaks the tie, so a large group of copies is spread like any
+    other rows.
     """
-    tagged = df.withColumn("__origin", F.spark_partition_id())
-    ranged = with_ranges(tagged, [*order, "__origin"]).drop("__origin")
-    ordered = ranged.sortWithinPartitions(*(F.asc_nulls_last(quote(name)) for name in order))
+    tagged = derive(df, __origin="spark_partition_id()")
+    return with_ranges(tagged, [*order, "__origin"]).drop("__origin")
+
+
+def with_positions(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``RANGE`` and each row's ``POSITION`` in it, from 0. Use it once or checkpoint it."""
+    ordered = with_even_ranges(df, order).sortWithinPartitions(*_sort_columns(order))
+    # The id holds the partition number above its lower 33 bits, and the position in them.
     position = f"monotonically_increasing_id() - shiftleft(bigint({RANGE}), 33)"
-    return ordered.withColumn(POSITION, F.expr(position))
+    return derive(ordered, **{POSITION: position})
 
 
 def _range_offset(ranged: DataFrame, weight: str) -> str:
@@ -63,7 +71,7 @@ def with_row_index(df: DataFrame, order: Sequence[str] = (), name: str = ROW_IND
     """
     ranged = checkpoint(with_positions(df, order or data_columns(df)))
     index = f"{_range_offset(ranged, '1')} + {POSITION}"
-    return ranged.withColumn(name, F.expr(index)).drop(RANGE, POSITION)
+    return derive(ranged, **{name: index}).drop(RANGE, POSITION)
 
 
 def average_ranks(counts: DataFrame, value: str, name: str) -> DataFrame:

@@ -15,12 +15,12 @@ from tablewright.functions.schema import (
     storage_kinds,
 )
 from tablewright.operators.cells import COLUMN, PRESENT, cells, value_counts
+from tablewright.operators.target import CLASSIFICATION, MAX_NUMERIC_CLASSES, REGRESSION
 from tablewright.runtime import small_frame, union_all
 
 IDENTIFIER_UNIQUENESS = 0.95
 IDENTIFIER_MAX_SKEWNESS = 2
 IDENTIFIER_MAX_FRACTIONAL = 0.01
-MAX_NUMERIC_CLASSES = 10
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -116,28 +116,30 @@ def category_frequencies(df: DataFrame, columns: Sequence[str] | None = None) ->
     return value_counts(df, columns).selectExpr("column_name", "text AS value", "n", share)
 
 
-def identifier_flags(df: DataFrame) -> DataFrame:
-    """Each column's uniqueness, and whether diagnosis and preparation take it for a key."""
+def with_identifier_flags(summary: DataFrame, df: DataFrame) -> DataFrame:
+    """Add to the column summary of ``df`` whether diagnosis and preparation see an identifier."""
     numbers = cells(df, data_columns(df, *NUMERIC))
     skewness = aggregate(numbers, COLUMN, skewness=ADJUSTED_SKEWNESS)
-    return (
-        column_summary(df)
-        .join(skewness, "column_name", "left")
-        .selectExpr(
-            "column_name",
-            "try_divide(n_distinct, n_rows) AS uniqueness",
-            f"{LOOKS_LIKE_IDENTIFIER} AS profiler_id",
-            f"{too_unique_to_learn_from()} AS preprocessor_id",
-        )
+    return derive(
+        summary.join(skewness, "column_name", "left"),
+        uniqueness="try_divide(n_distinct, n_rows)",
+        profiler_id=LOOKS_LIKE_IDENTIFIER,
+        preprocessor_id=too_unique_to_learn_from(),
     )
 
 
+def identifier_flags(df: DataFrame) -> DataFrame:
+    """Each column's uniqueness, and whether diagnosis and preparation take it for a key."""
+    flagged = with_identifier_flags(column_summary(df), df)
+    return flagged.selectExpr("column_name", "uniqueness", "profiler_id", "preprocessor_id")
+
+
 def task_types(df: DataFrame) -> DataFrame:
     """The task that each column would pose as a target, for a diagnosis and for an inspection."""
-    many = f"n_distinct > {MAX_NUMERIC_CLASSES}"
+    many, tasks = f"n_distinct > {MAX_NUMERIC_CLASSES}", f"'{REGRESSION}', '{CLASSIFICATION}'"
     return column_summary(df).selectExpr(
         "column_name",
         "n_distinct",
-        f"IF(is_number AND {many}, 'regression', 'classification') AS task",
-        f"IF(storage = '{FLOATING}' OR {many}, 'regression', 'classification') AS inspector_task",
+        f"IF(is_number AND {many}, {tasks}) AS task",
+        f"IF(storage = '{FLOATING}' OR {many}, {tasks}) AS inspector_task",
     )

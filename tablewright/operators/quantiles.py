@@ -1,121 +1,125 @@
 """Exact medians and other order statistics without sorting or shuffling the rows.
 
-Spark's exact ``median`` gathers all distinct values of a column in one task. Here every pass
-builds a fixed-size sketch with a known rank error instead. The sketch brackets the wanted value,
-and the next pass spends its whole capacity inside that bracket. A column with few distinct values
-takes one pass, millions take two, and each further pass handles hundreds of times more.
+Spark's exact ``median`` gathers all distinct values of a column in one task. Here a pass counts the
+values in buckets instead, and the next pass subdivides only the bucket that holds the wanted rank.
+All columns share each pass. A column with few distinct values takes one pass, most take two, and
+each further pass handles thousands of times more distinct values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import number_of
-from tablewright.operators.blocks import reduce_rows
+from tablewright.functions.expressions import aggregate, array_of, derive, number_of, select, stack
+from tablewright.runtime import spread
 
-SKETCH_CAPACITY = 16384
+SUBDIVISIONS = 4096
 
+# The first pass knows no range. It has 16 buckets for each power of two, of which doubles have
+# fewer than 1,100 below 1.
+_BY_MAGNITUDE = "IF(x = 0, 0, sign(x) * floor((log2(abs(x)) + 1100) * 16))"
 
-@dataclass(frozen=True)
-class RankSketch:
-    """Sorted values with weights whose running sum understates any rank by at most ``error``."""
 
-    values: np.ndarray
-    weights: np.ndarray
-    error: int = 0
+class _Bucket(NamedTuple):
+    low: float | None
+    high: float | None
+    n: int
 
-    @property
-    def n(self) -> int:
-        return int(self.weights.sum())
-
-    def at_ranks(self, ranks: Sequence[float] | np.ndarray) -> np.ndarray:
-        """The values whose running weight first reaches each rank, counted from 1."""
-        return self.values[np.searchsorted(np.cumsum(self.weights), ranks)]
-
-    def shrunk(self, capacity: int) -> RankSketch:
-        """Keep about ``capacity`` values, moving the weight of each other one up to the next.
-
-        Both ends are kept and don't count towards the spacing, because values clipped to a
-        bracket pile up there.
-        """
-        last = len(self.values) - 1
-        if last < capacity:
-            return self
-        running = np.cumsum(self.weights)
-        spaced = np.searchsorted(running, np.linspace(running[0], running[-2], capacity))
-        kept = np.union1d(spaced, [0, last - 1, last])
-        weights = np.diff(running[kept], prepend=0)
-        moved = int((weights - self.weights[kept]).max())
-        return RankSketch(self.values[kept], weights, self.error + moved)
-
-    @staticmethod
-    def of(values: np.ndarray) -> RankSketch:
-        return RankSketch(*np.unique(values[~np.isnan(values)], return_counts=True))
-
-    @staticmethod
-    def merged(parts: Sequence[RankSketch]) -> RankSketch:
-        values, slots = np.unique(np.concatenate([p.values for p in parts]), return_inverse=True)
-        weights = np.bincount(slots, np.concatenate([p.weights for p in parts]))
-        return RankSketch(values, weights.astype(np.int64), sum(p.error for p in parts))
-
-
-def rank_sketches(
-    df: DataFrame,
-    expressions: Sequence[str],
-    capacity: int = SKETCH_CAPACITY,
-    brackets: Sequence[tuple[float, float]] = ((-np.inf, np.inf),),
-) -> list[RankSketch]:
-    """One sketch for each expression, all in one pass, after clipping it to its bracket."""
-    low, high = np.transpose(brackets)
 
-    def summarise(block: np.ndarray) -> list[RankSketch]:
-        return [RankSketch.of(column).shrunk(capacity) for column in block.clip(low, high).T]
+@dataclass
+class OrderStatistic:
+    """The search for an expression's values at two equal or neighbouring ranks, and its result."""
 
-    def merge(summaries: list[list[RankSketch]]) -> list[RankSketch]:
-        return [RankSketch.merged(parts).shrunk(capacity) for parts in zip(*summaries)]
+    n_present: int
+    n_missing: int
+    ranks: tuple[int, int]
+    values: tuple[float, float] | None = None
+    _n_below: int = 0
 
-    sketches = reduce_rows(df, expressions, summarise, merge)
-    return sketches or [RankSketch.of(np.empty(0))] * len(expressions)
+    @property
+    def midpoint(self) -> float | None:
+        return self.values and self.values[0] / 2 + self.values[1] / 2
+
+    def narrow(self, buckets: Sequence[_Bucket]) -> _Bucket | None:
+        """Read the values off the ends of the buckets, or return the one to subdivide."""
+        known: dict[int, float] = {}
+        for bucket in sorted(bucket for bucket in buckets if bucket.low is not None):
+            first, last = self._n_below + 1, self._n_below + bucket.n
+            for rank in self.ranks:
+                if first < rank < last and bucket.low < bucket.high:
+                    return bucket
+                if first <= rank <= last:
+                    known[rank] = bucket.low if rank == first else bucket.high
+            self._n_below = last
+        self.values = (known[self.ranks[0]], known[self.ranks[1]]) if known else None
+        return None
+
+
+def _values(df: DataFrame, expressions: Mapping[int, str]) -> DataFrame:
+    narrow = spread(select(df, **{f"x{slot}": sql for slot, sql in expressions.items()}))
+    return narrow.selectExpr(stack([(str(s), f"x{s}") for s in expressions], ["slot", "x"]))
+
+
+def _count_buckets(values: DataFrame, bucket: str) -> dict[int, list[_Bucket]]:
+    bucketed = derive(values, bucket=bucket)
+    counts = aggregate(bucketed, ["slot", "bucket"], low="min(x)", high="max(x)", n="count(*)")
+    buckets = defaultdict(list)
+    for slot, _, *described in counts.collect():
+        buckets[slot].append(_Bucket(*described))
+    return buckets
+
+
+def _subdivide(
+    df: DataFrame, expressions: Sequence[str], buckets: Mapping[int, _Bucket], subdivisions: int
+) -> dict[int, list[_Bucket]]:
+    padded = [buckets.get(slot, _Bucket(0.0, 0.0, 0)) for slot in range(len(expressions))]
+    low, high, n = (f"{array_of(field, 'DOUBLE')}[slot]" for field in zip(*padded))
+    values = _values(df, {slot: expressions[slot] for slot in buckets})
+    by_width = f"floor((x - {low}) / ({high} - {low}) * {subdivisions})"
+    inside = values.where(f"x >= {low} AND x <= {high}")
+    return _count_buckets(inside, f"IF({n} <= {subdivisions}, x, {by_width})")
 
 
 def order_statistics(
     df: DataFrame,
     expressions: Sequence[str],
     ranks_for: Callable[[int], tuple[int, int]],
-    capacity: int = SKETCH_CAPACITY,
-) -> list[tuple[float, float] | None]:
-    """For each expression, its exact values at two equal or neighbouring ranks.
+    subdivisions: int = SUBDIVISIONS,
+) -> list[OrderStatistic]:
+    """For each expression of finite doubles, its exact values at two equal or neighbouring ranks.
 
-    ``ranks_for`` gives the ranks, from 1, for the number of non-null values. An expression without
-    any value gives None.
+    ``ranks_for`` gives the ranks, from 1, for the number of non-null values.
     """
-    found: list[tuple[float, float] | None] = [None] * len(expressions)
-    brackets = dict.fromkeys(range(len(expressions)), (-np.inf, np.inf))
-    while brackets:
-        pending, brackets = brackets, {}
-        open_expressions = [expressions[position] for position in pending]
-        sketches = rank_sketches(df, open_expressions, capacity, list(pending.values()))
-        for position, sketch in zip(pending, sketches):
-            if sketch.n == 0:
-                continue
-            ranks = np.array(ranks_for(sketch.n))
-            at_least, at_most = sketch.at_ranks(ranks - sketch.error), sketch.at_ranks(ranks)
-            if np.array_equal(at_least, at_most):
-                found[position] = (float(at_most[0]), float(at_most[1]))
-            else:
-                brackets[position] = (at_least[0], at_most[1])
-    return found
-
-
-def medians(
-    df: DataFrame, columns: Sequence[str], capacity: int = SKETCH_CAPACITY
-) -> dict[str, float | None]:
+    if not expressions:
+        return []
+    buckets = _count_buckets(_values(df, dict(enumerate(expressions))), _BY_MAGNITUDE)
+    searches = []
+    for slot in range(len(expressions)):
+        n_missing = sum(bucket.n for bucket in buckets[slot] if bucket.low is None)
+        n_present = sum(bucket.n for bucket in buckets[slot]) - n_missing
+        searches.append(OrderStatistic(n_present, n_missing, ranks_for(n_present)))
+    while True:
+        narrowed = {slot: searches[slot].narrow(counted) for slot, counted in buckets.items()}
+        undecided = {slot: bucket for slot, bucket in narrowed.items() if bucket}
+        if not undecided:
+            return searches
+        buckets = _subdivide(df, expressions, undecided, subdivisions)
+
+
+def middle_values(
+    df: DataFrame, columns: Sequence[str], subdivisions: int = SUBDIVISIONS
+) -> dict[str, OrderStatistic]:
+    """The middle one or two of each numeric column's present values, with its counts."""
+    numbers = [number_of(name) for name in columns]
+    found = order_statistics(df, numbers, lambda n: ((n + 1) // 2, n // 2 + 1), subdivisions)
+    return dict(zip(columns, found))
+
+
+def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column's present values: the midpoint for an even count."""
-    middles = order_statistics(
-        df, [number_of(name) for name in columns], lambda n: ((n + 1) // 2, n // 2 + 1), capacity
-    )
-    return {name: pair and pair[0] / 2 + pair[1] / 2 for name, pair in zip(columns, middles)}
+    return {name: middle.midpoint for name, middle in middle_values(df, columns).items()}

@@ -41,6 +41,8 @@ def _rows_where(condition: str) -> str:
 _N_PRESENT = _rows_where("text IS NOT NULL")
 _IS_PLAIN_NUMBER = matches("trim(text)", NUMBER)
 _ENDS_IN_PERCENT = "endswith(text, '%')"
+_NAMES_YEARS = "contains(text, 'year')"
+_IS_OPEN_ENDED = contains("text", r"[<>]|[0-9] *+\+ *+[a-zA-Z]")
 
 
 def _share_of_rows(condition: str) -> str:
@@ -74,10 +76,9 @@ def date_rules(min_share: float, formats: Sequence[str] = DATE_FORMATS) -> tuple
 
 DATE_RULES = date_rules(CONVERTIBLE_DATE_SHARE)
 TENURE_RULE = Rule(
-    "tenure",
-    _share_of_rows("contains(text, 'year')") + " > 0.5 OR "
-    + _share_of_values(contains("text", r"[<>]|[0-9] *+\+ *+[a-zA-Z]")) + " > 0.5",
+    "tenure", f"{_share_of_rows(_NAMES_YEARS)} > 0.5 OR {_share_of_values(_IS_OPEN_ENDED)} > 0.5"
 )
+ALL_NUMBERS_RULE = Rule("number", f"bool_and({matches('trim(text)', parsing.SCIENTIFIC)})")
 QUANTITY_RULE = Rule(
     "quantity",
     f"{_N_PRESENT} > 0 AND bool_and(text IS NULL OR ({contains('text', '^ *+[-+.0-9$€]')}"
@@ -116,6 +117,10 @@ class TextRepair(FittedStage):
         """The same repair with dates left as text."""
         return TextRepair({c: how for c, how in self.conversions.items() if how in NUMBER_READERS})
 
+    def only(self, columns: Collection[str]) -> TextRepair:
+        """The same repair for just these columns."""
+        return TextRepair({c: how for c, how in self.conversions.items() if c in columns})
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         readers = NUMBER_READERS | DATE_READERS
         pending = [name for name in data_columns(dataset, TEXT) if name in self.conversions]

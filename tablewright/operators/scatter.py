@@ -7,13 +7,21 @@ that tell a near dependency between columns from a true one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tablewright.operators.blocks import reduce_rows
+from tablewright.functions.expressions import select
+from tablewright.operators.blocks import as_matrix, reduce_rows
 
 MAX_COLUMNS = 2000
 
@@ -42,7 +50,7 @@ class Scatter:
         return Scatter(len(block), block[0].copy(), _triangle(shifted))
 
     @staticmethod
-    def merged(parts: Sequence[Scatter]) -> Scatter:
+    def merged(*parts: Scatter) -> Scatter:
         origin = next((part.origin for part in parts if part.n), parts[0].origin)
         stacked = np.vstack([part.about(origin) for part in parts])
         return Scatter(sum(part.n for part in parts), origin, _triangle(stacked))
@@ -107,7 +115,7 @@ def scatter_by_fold(
         df,
         [fold, *expressions],
         lambda block: [Scatter.of(block[block[:, 0] == k, 1:]) for k in range(n_folds)],
-        lambda summaries: [Scatter.merged(parts) for parts in zip(*summaries)],
+        lambda left, right: list(map(Scatter.merged, left, right)),
     )
     return folds or [Scatter.empty(width)] * n_folds
 
@@ -115,3 +123,38 @@ def scatter_by_fold(
 def scatter(df: DataFrame, expressions: Sequence[str], width: int | None = None) -> Scatter:
     """The moments of SQL expressions that have no gaps."""
     return scatter_by_fold(df, expressions, "0", 1, width)[0]
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Scatter]]:
+    """The moments of each run of rows that share their ``group``."""
+    for batch in filter(len, batches):
+        groups = batch["group"].to_numpy()
+        changes = np.flatnonzero(groups[1:] != groups[:-1]) + 1
+        for start, end in pairwise([0, *changes, len(groups)]):
+            yield int(groups[start]), Scatter.of(as_matrix(batch[start:end].select(["values"])))
+
+
+def scatter_by_group(
+    df: DataFrame, group: str, values: str, finish: Callable[[Scatter], dict], schema: str
+) -> DataFrame:
+    """One row for each value of the integer ``group``, made by ``finish`` from its moments.
+
+    ``values`` is SQL for an array whose length is fixed within a group. Each task reduces its own
+    rows first, so a large group reaches ``finish`` as one small matrix per partition.
+    """
+    result = StructType.fromDDL(f"{group} BIGINT, {schema}")
+    arrow_result = to_arrow_schema(result)
+
+    def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, runs in groupby(_runs(batches), itemgetter(0)):
+            moments = reduce(Scatter.merged, map(itemgetter(1), runs))
+            yield pa.record_batch({"group": [number], "moments": [cloudpickle.dumps(vars(moments))]})
+
+    def finish_group(partials: pa.Table) -> pa.Table:
+        parts = (Scatter(**cloudpickle.loads(part.as_buffer())) for part in partials["moments"])
+        row = {group: partials["group"][0].as_py()} | finish(reduce(Scatter.merged, parts))
+        return pa.Table.from_pylist([row], arrow_result)
+
+    rows = select(df, group=f"bigint({group})", values=values).sortWithinPartitions("group")
+    partials = rows.mapInArrow(reduce_partition, "group BIGINT, moments BINARY")
+    return partials.groupBy("group").applyInArrow(finish_group, result)

@@ -13,10 +13,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import aggregate, derive, literal, over, quote, random_draw
+from tablewright.functions.expressions import (
+    aggregate,
+    derive,
+    literal,
+    over,
+    quote,
+    random_draw,
+    select,
+)
 from tablewright.functions.schema import FOLD, SPLIT
 from tablewright.operators.ordering import EARLIER_ROWS, RANGE
 from tablewright.operators.quantiles import order_statistics
+from tablewright.runtime import cached
 
 SEED = 505
 TRAINING_SEED = 42
@@ -45,9 +54,10 @@ def with_holdout(
     if not 0 < share < 1:
         raise ValueError("The holdout share must lie between 0 and 1.")
     draw = random_draw(key, seed)
-    keys = df.selectExpr(*map(quote, key)).distinct()
-    (cut,) = order_statistics(keys, [draw], lambda n: (math.ceil(n * Fraction(str(share))),) * 2)
-    held = f"{draw} <= {literal(cut[0])}" if cut else "false"
+    exact_share = Fraction(str(share))
+    with cached(select(df, key).distinct()) as keys:
+        (cut,) = order_statistics(keys, [draw], lambda n: (math.ceil(n * exact_share),) * 2)
+    held = f"{draw} <= {literal(cut.values[0])}" if cut.values else "false"
     return derive(df, **{SPLIT: f"IF({held}, '{HOLDOUT}', '{WORK}')"})
 
 
