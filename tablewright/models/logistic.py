@@ -20,7 +20,7 @@ from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import derive
+from tablewright.functions.expressions import derive, literal, select
 from tablewright.functions.schema import FEATURES, FOLD, LABEL, PROBABILITY, RESIDUAL
 from tablewright.functions.vectors import as_arrays, as_vectors, with_features
 from tablewright.models.linear import LOGIT, SOFTMAX, LinearModel
@@ -34,6 +34,7 @@ MAX_PASSES = 80
 # A fit ends when the next step would lower its objective by less than this share.
 _TOLERANCE = 1e-13
 _MAX_LASSO_SWEEPS = 200
+_WEIGHTLESS = 1e-24
 
 
 class Problem(NamedTuple):
@@ -244,8 +245,21 @@ def _fit_together(
     return [finished(problem, *results[index]) for index, problem in enumerate(problems)]
 
 
+def _with_scale_floor(rows: DataFrame, width: int, l2: float) -> DataFrame:
+    """The rows with ``weight`` 1, and one all but weightless row that speeds up Spark's solver.
+
+    The solver divides each feature by its deviation. That of a rare feature is tiny, which blows up
+    its penalty and stalls the fit. The extra row adds to every variance what the penalty adds to
+    the curvature, and moves the optimum by less than rounding does.
+    """
+    value = literal(math.sqrt(4 * l2 / _WEIGHTLESS))
+    floor = {FEATURES: f"array_repeat({value}, {width})", LABEL: "0D"}
+    extra = select(rows.sparkSession.range(0, 1, 1, 1), **floor, weight=literal(_WEIGHTLESS))
+    return select(as_vectors(rows), [FEATURES, LABEL], weight="1D").union(as_vectors(extra))
+
+
 def fit_with_spark_ml(
-    rows: DataFrame, n_classes: int = 2, l2: float = 1.0, l1: float = 0.0
+    rows: DataFrame, width: int, n_classes: int = 2, l2: float = 1.0, l1: float = 0.0
 ) -> LogisticRegressionModel | None:
     """The same objective for Spark ML, which keeps vectors sparse; None without two classes."""
     n, has_two_classes = rows.selectExpr("count(*)", f"min({LABEL}) < max({LABEL})").first()
@@ -254,13 +268,14 @@ def fit_with_spark_ml(
     estimator = LogisticRegression(
         featuresCol=FEATURES,
         labelCol=LABEL,
+        weightCol="weight",
         regParam=(l1 + l2) / n,
         elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
         standardization=False,
         tol=1e-12,
         maxIter=1000,
     )
-    return estimator.fit(with_class_count(as_vectors(rows), n_classes))
+    return estimator.fit(with_class_count(_with_scale_floor(rows, width, l2), n_classes))
 
 
 def with_class_count(rows: DataFrame, n_classes: int) -> DataFrame:
@@ -273,7 +288,7 @@ def _fit_wide(rows: DataFrame, width: int, n_classes: int, problem: Problem) ->
     narrowed = used
     if list(problem.columns) != list(range(width)):
         narrowed = with_features(as_arrays(used), [f"{FEATURES}[{c}]" for c in problem.columns])
-    fitted = fit_with_spark_ml(narrowed, n_classes, problem.l2, problem.l1)
+    fitted = fit_with_spark_ml(narrowed, len(problem.columns), n_classes, problem.l2, problem.l1)
     if fitted is None:
         return LogisticFit.of_one_class(used.count())
     parts = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()

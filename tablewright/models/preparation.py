@@ -145,8 +145,11 @@ class Preparation(FittedStage):
 
     @property
     def features(self) -> list[Feature]:
-        """The entries of the vector in order, each under a name of its own."""
-        found = list(self._features())
+        """The entries of the vector in order, each under a name of its own.
+
+        Levels come last, so that no value in the data can take the name of another feature.
+        """
+        found = sorted(self._features(), key=lambda feature: feature.kind == ONE_HOT)
         names = unique_names(feature.name for feature in found)
         return [feature._replace(name=name) for feature, name in zip(found, names)]
 
