@@ -117,8 +117,8 @@ def read_tenure(text: str) -> str:
 
 def read_quantity(text: str) -> str:
     """A percentage, sum of money, measure or plain number: '7.5%' gives 0.075, '$1,000' 1000."""
-    bare = f"regexp_replace(trim({text}), '(?<=[0-9]),(?=[0-9])', '')"
-    percentage = _captured_number(bare, rf"^({NUMBER}) *+%\z")
-    money = _captured_number(bare, rf"^[$€] *+({NUMBER})")
-    measure = _captured_number(bare, rf"^({NUMBER})(?: *+[A-Za-z]|\z)")
-    return f"coalesce({percentage} / 100, {money}, {measure})"
+    bare = f"IF(contains({text}, ','), regexp_replace({text}, '(?<=[0-9]),(?=[0-9])', ''), {text})"
+    not_money = rf"(?={NUMBER} *+(?:[A-Za-z]|%? *+\z))"
+    number = _captured_number(bare, rf"^ *+(?:[$€] *+|{not_money})({NUMBER})")
+    is_percentage = f"contains({text}, '%') AND {matches(bare, f' *+{NUMBER} *+% *+')}"
+    return f"{number} / IF({is_percentage}, 100, 1)"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.expressions import derive, finite, quote
+from tablewright.functions.expressions import array_of, derive, finite, quote
 from tablewright.functions.schema import FEATURES
 
 
@@ -18,9 +18,15 @@ def _holds_vectors(df: DataFrame) -> bool:
     return isinstance(df.schema[FEATURES].dataType, VectorUDT)
 
 
+def double_array(expressions: Sequence[str]) -> str:
+    """SQL for an array of doubles, typed even when it is empty."""
+    doubles = ", ".join(f"double({sql})" for sql in expressions)
+    return f"array({doubles})" if doubles else array_of([], "DOUBLE")
+
+
 def with_features(df: DataFrame, expressions: Sequence[str]) -> DataFrame:
     """Gather gapless SQL expressions into ``FEATURES``, as an array."""
-    return derive(df, **{FEATURES: f"CAST(array({', '.join(expressions)}) AS ARRAY<DOUBLE>)"})
+    return derive(df, **{FEATURES: double_array(expressions)})
 
 
 def as_arrays(df: DataFrame) -> DataFrame:

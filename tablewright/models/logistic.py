@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
@@ -23,10 +25,10 @@ from pyspark.sql import DataFrame
 from tablewright.functions.expressions import derive, literal, select
 from tablewright.functions.schema import FEATURES, FOLD, LABEL, PROBABILITY, RESIDUAL
 from tablewright.functions.vectors import as_arrays, as_vectors, with_features
-from tablewright.models.linear import LOGIT, SOFTMAX, LinearModel
-from tablewright.operators.blocks import cached_blocks, merge_in_tree
+from tablewright.models.linear import LOGIT, SOFTMAX, LinearModel, with_chances
+from tablewright.operators.blocks import cached_blocks, matrices, merge_in_tree
 from tablewright.operators.metrics import ACCURACY
-from tablewright.runtime import concurrently
+from tablewright.runtime import concurrently, spread
 
 MAX_NEWTON_PARAMETERS = 256
 MAX_PASSES = 80
@@ -36,6 +38,10 @@ _TOLERANCE = 1e-13
 _MAX_LASSO_SWEEPS = 200
 _WEIGHTLESS = 1e-24
 
+# How many rows of a partition all problems together, and each at least, find their start from.
+_STARTING_ROWS = 200_000
+_FEWEST_STARTING_ROWS = 4096
+
 
 class Problem(NamedTuple):
     """One model: it minimises log loss + ``l2`` / 2 * Σ slope² + ``l1`` * Σ |slope|.
@@ -88,23 +94,28 @@ def _block_sums(
     block: np.ndarray, centre: np.ndarray, problems: Sequence[Problem], trials: _Trials
 ) -> dict[int, _Sums]:
     """The sums of each problem at its trial coefficients, for rows ``[label, fold, *features]``."""
-    whole = np.vstack([np.ones(len(block)), (block[:, 2:] - centre).T])
     sums = {}
-    for index, coefficients in trials.items():
-        problem = problems[index]
-        used = slice(None) if problem.held_out is None else block[:, 1] != problem.held_out
-        design = whole[[0, *(column + 1 for column in problem.columns)]][:, used]
-        with np.errstate(all="ignore"):
-            sums[index] = _derivatives(design, block[used, 0].astype(int), coefficients)
+    for held_out, indexes in groupby(trials, lambda index: problems[index].held_out):
+        rows = block if held_out is None else block[block[:, 1] != held_out]
+        whole = np.ones((rows.shape[1] - 1, len(rows)))
+        whole[1:] = (rows[:, 2:] - centre).T
+        for index in indexes:
+            design = whole[[0, *(column + 1 for column in problems[index].columns)]]
+            with np.errstate(all="ignore"):
+                sums[index] = _derivatives(design, rows[:, 0].astype(int), trials[index])
     return sums
 
 
+def _relative(margins: np.ndarray) -> np.ndarray:
+    """One margin per class, measured from the largest. A single one is that of the second class."""
+    if len(margins) == 1:
+        margins = np.vstack([np.zeros_like(margins), margins])
+    return margins - margins.max(axis=0)
+
+
 def _derivatives(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> _Sums:
     outputs, width = coefficients.shape
-    margins = coefficients @ design
-    if outputs == 1:
-        margins = np.vstack([np.zeros_like(margins), margins])
-    margins -= margins.max(axis=0)
+    margins = _relative(coefficients @ design)
     odds = np.exp(margins)
     is_actual = labels == np.arange(len(margins))[:, None]
     chances = (odds / odds.sum(axis=0))[-outputs:]
@@ -115,7 +126,7 @@ def _derivatives(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarra
     return _Sums(
         is_actual.sum(axis=1),
         int((margins.argmax(axis=0) == labels).sum()),
-        float(np.log(odds.sum(axis=0)).sum() - margins[is_actual].sum()),
+        float(np.log(odds.sum(axis=0)).sum() - np.vdot(margins, is_actual)),
         ((chances - is_actual[-outputs:]) @ design.T).ravel(),
         curvature.reshape(outputs * width, -1),
     )
@@ -181,16 +192,17 @@ def _minimise(
 def _starting_points(
     blocks: RDD[np.ndarray], problems: Sequence[Problem], outputs: int
 ) -> tuple[np.ndarray, _Trials] | None:
-    """A centre of the features, and the mean of the fits to each partition's first block.
+    """A centre of the features, and the mean of the fits to each partition's first rows.
 
     Starting there saves most of the passes, above all where a feature separates the classes.
     """
     partitions = blocks.getNumPartitions()
     zeros = {i: np.zeros((outputs, len(p.columns) + 1)) for i, p in enumerate(problems)}
 
-    def fit_first_block(partition: Iterator[np.ndarray]) -> Iterator[list]:
-        for block in partition:
-            share = len(block) / (len(block) + sum(map(len, partition))) / partitions
+    def fit_first_rows(partition: Iterator[np.ndarray]) -> Iterator[list]:
+        for first in partition:
+            block = first[: max(_STARTING_ROWS // len(problems), _FEWEST_STARTING_ROWS)]
+            share = len(block) / (len(first) + sum(map(len, partition))) / partitions
             scaled = [p._replace(l2=p.l2 * share, l1=p.l1 * share) for p in problems]
             centre = block[:, 2:].mean(axis=0)
             found = _minimise(scaled, zeros, partial(_block_sums, block, centre, scaled))
@@ -198,7 +210,7 @@ def _starting_points(
             raw = [_shifted(fit, -centre[list(p.columns)]) for fit, p in zip(fits, problems)]
             yield [len(block) * part for part in (1, centre, *raw)]
 
-    weighted = blocks.mapPartitions(lambda partition: fit_first_block(iter(partition)))
+    weighted = blocks.mapPartitions(lambda partition: fit_first_rows(iter(partition)))
     totals = merge_in_tree(weighted, lambda left, right: list(map(operator.add, left, right)))
     if totals is None:
         return None
@@ -220,8 +232,8 @@ def _as_model(coefficients: np.ndarray, problem: Problem, width: int) -> LinearM
 def _fit_together(
     rows: DataFrame, width: int, n_classes: int, problems: Sequence[Problem]
 ) -> list[LogisticFit]:
-    fold = FOLD if FOLD in rows.columns else "0"
-    with cached_blocks(as_arrays(rows), [LABEL, fold, FEATURES]) as blocks:
+    fold, effort = FOLD if FOLD in rows.columns else "0", len(problems) / 8
+    with cached_blocks(as_arrays(spread(rows, effort)), [LABEL, fold, FEATURES]) as blocks:
         start = _starting_points(blocks, problems, _n_outputs(n_classes))
         if start is None:
             return [LogisticFit(0)] * len(problems)
@@ -314,6 +326,25 @@ def fit_logistic(rows: DataFrame, width: int, n_classes: int = 2, l2: float = 1.
     return fit_logistic_models(rows, width, [Problem(range(width), l2)], n_classes)[0]
 
 
+def score_folds(rows: DataFrame, models: Mapping[tuple[int, int], LinearModel]) -> DataFrame:
+    """Score each row with all models that are keyed ``(its fold, trial)``, in one pass."""
+    coefficients = {key: model.coefficients for key, model in models.items()}
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in matrices(batches):
+            for (fold, trial), terms in coefficients.items():
+                own = block[block[:, 1] == fold]
+                odds = np.exp(_relative(terms[:, :1] + terms[:, 1:] @ own[:, 2:].T))
+                bounds = np.arange(len(own) + 1, dtype=np.int32) * len(odds)
+                chances = pa.ListArray.from_arrays(bounds, (odds / odds.sum(axis=0)).T.ravel())
+                keys = {"trial": np.full(len(own), trial), FOLD: np.full(len(own), fold)}
+                yield pa.record_batch(keys | {LABEL: own[:, 0], "chances": chances})
+
+    schema = f"trial BIGINT, {FOLD} BIGINT, {LABEL} DOUBLE, chances ARRAY<DOUBLE>"
+    matrix = select(as_arrays(spread(rows, len(models) / 8)), [LABEL, FOLD, FEATURES])
+    return with_chances(matrix.mapInArrow(score, schema), "chances")
+
+
 def with_pearson_residuals(scored: DataFrame) -> DataFrame:
     """Add the ``RESIDUAL`` (y - p) / √(p (1 - p)) of the last class, written as a ratio of odds."""
     last = f"size({PROBABILITY}) - 1"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tablewright.functions.expressions import derive, literal
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import FEATURES, TIME, data_columns, unique_names
-from tablewright.functions.vectors import as_named_vectors, with_features
+from tablewright.functions.vectors import as_named_vectors, double_array
 from tablewright.operators import encoding
 from tablewright.operators.encoding import RARE_CATEGORY, Scale
 from tablewright.operators.imputation import (
@@ -109,10 +109,24 @@ class Feature(NamedTuple):
     name: str
     source: str | None
     kind: str
-    sql: str
     n_levels: int = 0
 
 
+def _code_column(position: int) -> str:
+    return f"__code{position}"
+
+
+def _single_features(plan: ColumnPlan, code: str) -> Iterator[tuple[Feature, str]]:
+    """A column's features that are one number each, with their SQL."""
+    name = plan.fill.column
+    if plan.encoding == NUMBER:
+        yield Feature(name, name, NUMBER), plan.value if plan.fill.n_present else "0D"
+    if plan.encoding == CODE:
+        yield Feature(f"{name}_code", name, CODE, len(plan.levels) + 1), code
+    if plan.flagged:
+        yield Feature(name + INDICATOR_SUFFIX, name, INDICATOR), plan.fill.indicator
+
+
 class Preparation(FittedStage):
     """Repairs text, fills gaps, encodes categories and adds the ``FEATURES`` vector."""
 
@@ -149,7 +163,7 @@ class Preparation(FittedStage):
 
         Levels come last, so that no value in the data can take the name of another feature.
         """
-        found = sorted(self._features(), key=lambda feature: feature.kind == ONE_HOT)
+        found = [feature for features, _ in self._parts() for feature in features]
         names = unique_names(feature.name for feature in found)
         return [feature._replace(name=name) for feature, name in zip(found, names)]
 
@@ -161,24 +175,23 @@ class Preparation(FittedStage):
         """The names of the features of one kind."""
         return [feature.name for feature in self.features if feature.kind == kind]
 
-    def _features(self) -> Iterator[Feature]:
-        hashed = []
-        for position, plan in enumerate(self.plans):
-            name, code = plan.fill.column, f"__code{position}"
-            if plan.encoding == NUMBER:
-                yield Feature(name, name, NUMBER, plan.value if plan.fill.n_present else "0D")
-            elif plan.encoding == CODE:
-                yield Feature(f"{name}_code", name, CODE, code, len(plan.levels) + 1)
-            elif plan.encoding == HASH:
-                hashed.append(code)
-            else:
-                for k, level in enumerate(plan.levels[1:], 1):
-                    yield Feature(f"{name}_{level}", name, ONE_HOT, f"int({code} = {k})")
-            if plan.flagged:
-                yield Feature(name + INDICATOR_SUFFIX, name, INDICATOR, plan.fill.indicator)
-        if hashed:
-            for name, total in encoding.bucket_totals(hashed, self.hash_width).items():
-                yield Feature(name, None, HASH, total)
+    def _parts(self) -> Iterator[tuple[list[Feature], str]]:
+        """The vector as a run of arrays, each with its features and its SQL.
+
+        Hash buckets and levels are filled in by loops. Spelt out one by one, they would make a
+        method too long for the JVM to compile, which then runs ten times slower.
+        """
+        plans = {_code_column(position): plan for position, plan in enumerate(self.plans)}
+        singles = [pair for code, plan in plans.items() for pair in _single_features(plan, code)]
+        yield [feature for feature, _ in singles], double_array([sql for _, sql in singles])
+        if hashed := [code for code, plan in plans.items() if plan.encoding == HASH]:
+            buckets = [Feature(name, None, HASH) for name in encoding.bucket_names(self.hash_width)]
+            yield buckets, encoding.bucket_totals(hashed, self.hash_width)
+        for code, plan in plans.items():
+            if plan.encoding in (ONE_HOT, GROUPED):
+                name = plan.fill.column
+                levels = [Feature(f"{name}_{level}", name, ONE_HOT) for level in plan.levels[1:]]
+                yield levels, encoding.one_hot(code, len(plan.levels))
 
     def _code(self, plan: ColumnPlan) -> str:
         value = plan.value
@@ -188,25 +201,24 @@ class Preparation(FittedStage):
             value = encoding.or_rare_category(value, plan.levels)
         return encoding.level_code(value, plan.levels)
 
-    def _coded(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        """``df`` repaired, with one helper column of codes for each category, and their names."""
-        plans = enumerate(self.plans)
-        codes = {f"__code{i}": self._code(plan) for i, plan in plans if plan.encoding != NUMBER}
-        return derive(TextRepair(self._values["conversions"]).transform(df), **codes), list(codes)
-
     def as_arrays(self, df: DataFrame) -> DataFrame:
-        """``df`` with ``FEATURES`` as an array of doubles."""
-        coded, helpers = self._coded(df)
-        return with_features(coded, [feature.sql for feature in self.features]).drop(*helpers)
+        """``df`` repaired, with ``FEATURES`` as an array of doubles."""
+        plans = enumerate(self.plans)
+        codes = {_code_column(i): self._code(plan) for i, plan in plans if plan.encoding != NUMBER}
+        coded = derive(TextRepair(self._values["conversions"]).transform(df), **codes)
+        first, *more = (sql for _, sql in self._parts())
+        vector = f"concat({', '.join([first, *more])})" if more else first
+        return derive(coded, **{FEATURES: vector}).drop(*codes)
 
     def as_table(self, df: DataFrame) -> DataFrame:
         """``df`` with its columns filled in place, and a new column for every other feature."""
-        coded, helpers = self._coded(df)
-        filled = {plan.fill.column: plan.value for plan in self.plans}
-        added = [feature for feature in self.features if feature.kind != NUMBER]
-        names = unique_names([*df.columns, *(f.name for f in added)], str.lower)[len(df.columns) :]
-        columns = filled | {name: feature.sql for name, feature in zip(names, added)}
-        return derive(coded, **columns).drop(*helpers)
+        columns = {plan.fill.column: plan.value for plan in self.plans}
+        added = {i: feature for i, feature in enumerate(self.features) if feature.kind != NUMBER}
+        names = unique_names([*df.columns, *(f.name for f in added.values())], str.lower)
+        for name, (position, feature) in zip(names[len(df.columns) :], added.items()):
+            entry = f"get({FEATURES}, {position})"
+            columns[name] = entry if feature.kind == HASH else f"int({entry})"
+        return derive(self.as_arrays(df), **columns).drop(FEATURES)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         n_levels = [feature.n_levels for feature in self.features]

@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 
-from tablewright.runtime import spread
-
 BLOCK_CELLS = 1 << 20
 FAN_IN = 16
 
@@ -56,7 +54,7 @@ def _map_blocks(
             yield pa.record_batch({"pickled": [cloudpickle.dumps(result)]})
 
     rows = df.selectExpr(*(f"{sql} AS c{position}" for position, sql in enumerate(expressions)))
-    return spread(rows).mapInArrow(pickled, "pickled BINARY").rdd
+    return rows.mapInArrow(pickled, "pickled BINARY").rdd
 
 
 def _unpickle(row: Row) -> object:

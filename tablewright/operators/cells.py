@@ -11,9 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import aggregate, literal, number_of, quote, stack, text_of
+from tablewright.functions.expressions import (
+    aggregate,
+    literal,
+    number_of,
+    quote,
+    select,
+    stack,
+    text_of,
+)
 from tablewright.functions.schema import FLOATING, INTEGER, storage_kinds
-from tablewright.runtime import spread
+from tablewright.runtime import column_groups, union_all
 
 COLUMN = ("column_name",)
 VALUE = ("number", "text")
@@ -37,8 +45,9 @@ def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Da
         blank = stack([("''", "double(NULL)", "string(NULL)")], COLUMN + VALUE)
         return df.where("false").selectExpr(*kept, blank)
     kinds = storage_kinds(df)
-    narrow = spread(df.selectExpr(*dict.fromkeys([*kept, *map(quote, columns)])))
-    return narrow.selectExpr(*kept, stack([_cell(c, kinds[c]) for c in columns], COLUMN + VALUE))
+    narrow = select(df, [*keep, *columns])
+    groups = column_groups(narrow, [_cell(name, kinds[name]) for name in columns])
+    return union_all(narrow.selectExpr(*kept, stack(group, COLUMN + VALUE)) for group in groups)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import (
     aggregate,
@@ -20,9 +20,10 @@ from tablewright.functions.expressions import (
 )
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import CATEGORICAL, data_columns
-from tablewright.operators.cells import COLUMN, cells
+from tablewright.operators.cells import COLUMN, cells, long_form
 from tablewright.operators.imputation import MISSING_CATEGORY
 from tablewright.operators.levels import describe_levels
+from tablewright.runtime import small_frame
 
 RARE_CATEGORY = "rare_category"
 MAX_LEVELS = 50
@@ -38,9 +39,9 @@ def level_code(value: str, levels: Sequence[str]) -> str:
     return f"int(pmod({position} - 1, {len(levels) + 1}))"
 
 
-def or_missing_category(column: str) -> str:
-    """SQL for a categorical column in which a gap is a level of its own."""
-    return f"coalesce({text_of(column)}, {literal(MISSING_CATEGORY)})"
+def one_hot(code: str, n_levels: int) -> str:
+    """SQL for the array with a 1 at the coded level; the first of the levels has no place in it."""
+    return f"transform({array_of(range(1, n_levels), 'INT')}, __k -> IF({code} = __k, 1D, 0D))"
 
 
 def one_hot_cells(df: DataFrame, key: Sequence[str], max_levels: int = MAX_LEVELS) -> DataFrame:
@@ -50,22 +51,17 @@ def one_hot_cells(df: DataFrame, key: Sequence[str], max_levels: int = MAX_LEVEL
     dropped, and copies of a row count once.
     """
     described = describe_levels(df, data_columns(df, *CATEGORICAL, exclude=key), max_levels)
-    levels = {c: of.filled(MISSING_CATEGORY) for c, of in sorted(described.items()) if of.is_complete}
-    features = [(name, level) for name, values in levels.items() for level in values[1:]]
-    offsets = accumulate((len(values[1:]) for values in levels.values()), initial=0)
-    indexes = [
-        f"nullif({level_code(or_missing_category(name), values)}, 0) + {literal(offset - 1)}"
-        for (name, values), offset in zip(levels.items(), offsets)
-    ]
-    rows = select(df, key, ones=f"CAST(array({', '.join(indexes)}) AS ARRAY<INT>)").distinct()
-    ones = select(rows, key, feature_index="explode(ones)").where("feature_index IS NOT NULL")
-    return select(
-        ones,
-        key,
-        column_name=f"{array_of((name for name, _ in features), 'STRING')}[feature_index]",
-        level=f"{array_of((level for _, level in features), 'STRING')}[feature_index]",
-        feature_index="feature_index",
+    encoded = sorted(name for name, levels in described.items() if levels.is_complete)
+    kept = [(c, level) for c in encoded for level in described[c].filled(MISSING_CATEGORY)[1:]]
+    features = small_frame(
+        df.sparkSession,
+        [(*feature, index) for index, feature in enumerate(kept)],
+        "column_name STRING, level STRING, feature_index INT",
     )
+    values = long_form(df, key, encoded, "level", "STRING").fillna({"level": MISSING_CATEGORY})
+    # There are at most max_levels features per column, however large the table is.
+    ones = values.join(F.broadcast(features), [*COLUMN, "level"])
+    return select(ones, [*key, *features.columns])
 
 
 def levels_above(min_share: float) -> int:
@@ -112,14 +108,14 @@ def signed_bucket(column_name: str, value: str, width: int) -> str:
     return f"int((pmod(shiftright({hashed}, 1), {width}) + 1) * (({hashed} & 1) * 2 - 1))"
 
 
-def bucket_totals(signed_buckets: Sequence[str], width: int) -> dict[str, str]:
-    """SQL for the features ``hash_0``, ``hash_1``, ...: the summed weights in each bucket."""
-    return {
-        f"hash_{bucket}": " + ".join(
-            ["0D", *(f"IF(abs({sql}) = {bucket + 1}, sign({sql}), 0)" for sql in signed_buckets)]
-        )
-        for bucket in range(width)
-    }
+def bucket_totals(signed_buckets: Sequence[str], width: int) -> str:
+    """SQL for the array of the summed weights in each bucket."""
+    weights = (f"CASE {sql} WHEN __b THEN 1D WHEN -__b THEN -1D ELSE 0D END" for sql in signed_buckets)
+    return f"transform(sequence(1, {width}), __b -> {' + '.join(weights) or '0D'})"
+
+
+def bucket_names(width: int) -> list[str]:
+    return [f"hash_{bucket}" for bucket in range(width)]
 
 
 class HashedFeatures(NamedTuple):
@@ -145,7 +141,9 @@ def hash_features(
     )
     buckets = {name: signed_bucket(literal(name), value, width) for name, value in values.items()}
     totals = bucket_totals([quote(name) for name in buckets], width)
-    return HashedFeatures(hashed_cells, select(select(df, key, **buckets), key, **totals))
+    vectors = select(select(df, key, **buckets), key, __totals=totals)
+    entries = {name: f"get(__totals, {i})" for i, name in enumerate(bucket_names(width))}
+    return HashedFeatures(hashed_cells, select(vectors, key, **entries))
 
 
 class Scale(NamedTuple):

@@ -15,8 +15,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import aggregate, array_of, derive, number_of, select, stack
-from tablewright.runtime import spread
+from tablewright.functions.expressions import (
+    aggregate,
+    array_of,
+    derive,
+    finite,
+    quote,
+    select,
+    stack,
+)
+from tablewright.runtime import column_groups, union_all
 
 SUBDIVISIONS = 4096
 
@@ -61,8 +69,10 @@ class OrderStatistic:
 
 
 def _values(df: DataFrame, expressions: Mapping[int, str]) -> DataFrame:
-    narrow = spread(select(df, **{f"x{slot}": sql for slot, sql in expressions.items()}))
-    return narrow.selectExpr(stack([(str(s), f"x{s}") for s in expressions], ["slot", "x"]))
+    narrow = select(df, **{f"x{slot}": f"double({sql})" for slot, sql in expressions.items()})
+    groups = column_groups(narrow, [(str(slot), f"x{slot}") for slot in expressions], effort=0.5)
+    values = union_all(narrow.selectExpr(stack(group, ["slot", "x"])) for group in groups)
+    return select(values, ["slot"], x=finite("x"))
 
 
 def _count_buckets(values: DataFrame, bucket: str) -> dict[int, list[_Bucket]]:
@@ -91,9 +101,9 @@ def order_statistics(
     ranks_for: Callable[[int], tuple[int, int]],
     subdivisions: int = SUBDIVISIONS,
 ) -> list[OrderStatistic]:
-    """For each expression of finite doubles, its exact values at two equal or neighbouring ranks.
+    """For each numeric expression, its exact values at two equal or neighbouring ranks.
 
-    ``ranks_for`` gives the ranks, from 1, for the number of non-null values.
+    ``ranks_for`` gives the ranks, from 1, for the number of finite values.
     """
     if not expressions:
         return []
@@ -115,7 +125,7 @@ def middle_values(
     df: DataFrame, columns: Sequence[str], subdivisions: int = SUBDIVISIONS
 ) -> dict[str, OrderStatistic]:
     """The middle one or two of each numeric column's present values, with its counts."""
-    numbers = [number_of(name) for name in columns]
+    numbers = [quote(name) for name in columns]
     found = order_statistics(df, numbers, lambda n: ((n + 1) // 2, n // 2 + 1), subdivisions)
     return dict(zip(columns, found))
 

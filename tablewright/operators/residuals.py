@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.distributions import chi_squared_1_tail, f_1_tail, normal_quantiles
 from tablewright.functions.expressions import aggregate, array_of, derive, literal, over, quote, select
-from tablewright.functions.schema import PREDICTION, RESIDUAL
+from tablewright.functions.schema import LABEL, PREDICTION, RESIDUAL
 from tablewright.operators.correlation import correlation
 from tablewright.operators.normality import shapiro_tests
 from tablewright.operators.ordering import RANGE, ascending, with_even_ranges, with_row_index
 from tablewright.operators.quantiles import medians
-from tablewright.runtime import concurrently, small_frame
+from tablewright.runtime import checkpoint, concurrently, small_frame
 
 HISTOGRAM_BINS = 30
 RESIDUAL_SAMPLE = 5000
@@ -30,6 +30,11 @@ RESIDUAL_SAMPLE = 5000
 SPREAD_EXPLAINED = f"pow({correlation(f'{RESIDUAL} * {RESIDUAL}', PREDICTION)}, 2)"
 
 
+def stored_residuals(scored: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Checkpoint just what the tests read, so that they don't each compute the features again."""
+    return checkpoint(select(scored, [*key, *order, LABEL, PREDICTION, RESIDUAL]))
+
+
 def shapiro_p(residuals: DataFrame, key: Sequence[str]) -> float | None:
     """The Shapiro-Wilk p of the residuals, or of as many as the test allows, drawn by ``key``."""
     return shapiro_tests(residuals, [RESIDUAL], key, RESIDUAL_SAMPLE)[0].p_value

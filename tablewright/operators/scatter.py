@@ -157,4 +157,6 @@ def scatter_by_group(
 
     rows = select(df, group=f"bigint({group})", values=values).sortWithinPartitions("group")
     partials = rows.mapInArrow(reduce_partition, "group BIGINT, moments BINARY")
-    return partials.groupBy("group").applyInArrow(finish_group, result)
+    # The matrices are few bytes but much work, so their shuffle must not be merged by size.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partials.repartition(tasks, "group").groupBy("group").applyInArrow(finish_group, result)

@@ -19,6 +19,7 @@ from tablewright.operators.residuals import (
     durbin_watson,
     levene,
     shapiro_p,
+    stored_residuals,
 )
 from tablewright.operators.target import Target
 from tablewright.runtime import concurrently
@@ -70,9 +71,10 @@ def residual_tests(residuals: DataFrame, key: Sequence[str], order: Sequence[str
 
 def serial_dependence(fit: LogisticFit, rows: DataFrame, order: Sequence[str]) -> float | None:
     """The Durbin-Watson statistic of a logistic model's Pearson residuals."""
-    if fit.model is None:
+    if fit.model is None or not order:
         return None
-    return durbin_watson(with_pearson_residuals(fit.model.transform(rows)), order)
+    scored = with_pearson_residuals(fit.model.transform(rows))
+    return durbin_watson(stored_residuals(scored, [], order), order)
 
 
 def classifier_recommendation(n_collinear: int, statistic: float | None) -> str:

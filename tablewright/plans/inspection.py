@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, Row
 from tablewright.functions import schema
 from tablewright.functions.schema import data_columns, require_columns
 from tablewright.models.linear import fit_least_squares
-from tablewright.models.preparation import FOR_LINEAR_MODELS, NO_COLUMN, fit_preparation
+from tablewright.models.preparation import (
+    FOR_LINEAR_MODELS,
+    NO_COLUMN,
+    Preparation,
+    fit_preparation,
+)
 from tablewright.operators.profile import column_summary
 from tablewright.operators.repair import INSPECTION_RULES, fit_repair
+from tablewright.operators.residuals import stored_residuals
 from tablewright.operators.selection import select_jointly
 from tablewright.operators.target import CLASSIFICATION, MAX_NUMERIC_CLASSES, REGRESSION, Target
 from tablewright.plans.assumptions import (
@@ -103,8 +109,9 @@ def inspect(df: DataFrame, target: str, outputs: Outputs, key: Sequence[str] = (
     chosen = _select_columns(goal.labelled(table), goal)
     rows, width = chosen.as_arrays(goal.labelled(table)), len(chosen.features)
     if goal.is_regression:
-        residuals = fit_least_squares(rows, width).residuals()
-        vote = vote_on_linearity(residuals, key or data_columns(table))
+        drawn_by = key or data_columns(table)
+        residuals = stored_residuals(fit_least_squares(rows, width).residuals(), drawn_by)
+        vote = vote_on_linearity(residuals, drawn_by)
     else:
         vote = vote_on_separability(rows, width, goal)
     inspection = Inspection(table, columns, goal.task, chosen.columns, vote)

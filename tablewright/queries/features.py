@@ -44,7 +44,7 @@ from tablewright.queries.tables import (
     credit_matrix,
     read,
 )
-from tablewright.runtime import concurrently, small_frame
+from tablewright.runtime import concurrently, small_frame, spread
 from tablewright.sources.outputs import Outputs
 
 _FEW_LEVELS = ["grade", "housing", "purpose"]
@@ -80,7 +80,7 @@ def rare_category_grouping(
 def feature_hashing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The hash bucket and weight of each case's categories. Also writes each case's vector."""
     columns = ["channel", "agent_code", "activity_history", "exit_code"]
-    hashed = encoding.hash_features(read(spark, data_dir, "dunning_cases"), CASE, columns)
+    hashed = encoding.hash_features(spread(read(spark, data_dir, "dunning_cases")), CASE, columns)
     Outputs(spark, "feature_hashing", output).table("vectors", hashed.vectors)
     return hashed.cells
 

@@ -72,16 +72,32 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out over the cores before work that is heavy per row.
+def _tasks_worth_adding(df: DataFrame, effort: float) -> int:
+    """How many tasks a small input deserves, or 1 if its scan has enough of them already."""
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    if size >= cores * FULL_TASK_BYTES:
+        return 1
+    tasks = min(cores, int(size * effort) // MIN_TASK_BYTES)
+    return tasks if tasks > 1 and tasks >= 2 * len(df.inputFiles()) else 1
+
+
+def spread(df: DataFrame, effort: float = 1.0) -> DataFrame:
+    """Deal a small input's rows out over the cores, the more widely the more ``effort`` each takes.
 
     A small file is scanned by one task however many cores there are. Large inputs already have
     enough splits and are returned as they are, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return df.repartition(tasks) if tasks > 1 and size < cores * FULL_TASK_BYTES else df
+    tasks = _tasks_worth_adding(df, effort)
+    return df.repartition(tasks) if tasks > 1 else df
+
+
+def column_groups[T](df: DataFrame, columns: Sequence[T], effort: float = 1.0) -> list[Sequence[T]]:
+    """Like ``spread``, for work on each column alone: the groups of columns to scan side by side.
+
+    A large input gives one group, so it is read once.
+    """
+    count = min(_tasks_worth_adding(df, effort), len(columns))
+    return [columns[first::count] for first in range(count)]
 
 
 def concurrently(*actions: Callable[[], Any]) -> list[Any]:
