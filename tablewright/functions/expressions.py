@@ -19,7 +19,13 @@ _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def quote(name: str) -> str:
-    """A column name as an identifier, whatever characters it holds."""
+    """A column name as an identifier.
+
+    Spark replaces ``${...}`` by a setting or an environment variable, and an identifier has no
+    escape for that. Names may come from an uploaded header, so such a name is refused.
+    """
+    if "${" in name:
+        raise ValueError(f"Rename the column {name!r}: Spark SQL would substitute a variable in it.")
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -85,11 +85,10 @@ def read_date(text: str, date_format: str) -> str:
     length, shape, layout = _DATE_LAYOUTS[date_format]
     trimmed = f"trim({text})"
     iso = layout.format(t=trimmed, months=array_of(MONTHS, "STRING"))
-    return (
-        f"CASE WHEN octet_length({trimmed}) = {length} AND {matches(trimmed, shape)}"
-        f" AND substr({iso}, 1, 4) >= '{FIRST_YEAR}' AND substr({iso}, 1, 4) <= '{LAST_YEAR}'"
-        f" THEN try_cast({iso} AS DATE) END"
-    )
+    has_shape = f"octet_length({trimmed}) = {length} AND {matches(trimmed, shape)}"
+    year = f"{'left' if date_format.startswith('yyyy') else 'right'}({trimmed}, 4)"
+    in_range = f"{year} BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    return f"IF({has_shape}, IF({in_range}, try_cast({iso} AS DATE), NULL), NULL)"
 
 
 def read_number(text: str) -> str:

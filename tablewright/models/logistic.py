@@ -257,17 +257,18 @@ def _fit_together(
     return [finished(problem, *results[index]) for index, problem in enumerate(problems)]
 
 
-def _with_scale_floor(rows: DataFrame, width: int, l2: float) -> DataFrame:
-    """The rows with ``weight`` 1, and one all but weightless row that speeds up Spark's solver.
+def _with_scale_floor(weighted: DataFrame, width: int, l2: float) -> DataFrame:
+    """Add one all but weightless row that speeds up Spark's solver.
 
     The solver divides each feature by its deviation. That of a rare feature is tiny, which blows up
     its penalty and stalls the fit. The extra row adds to every variance what the penalty adds to
-    the curvature, and moves the optimum by less than rounding does.
+    the curvature, and moves the optimum by less than rounding does. It serves two classes only,
+    because Spark's softmax loss overflows on it.
     """
     value = literal(math.sqrt(4 * l2 / _WEIGHTLESS))
     floor = {FEATURES: f"array_repeat({value}, {width})", LABEL: "0D"}
-    extra = select(rows.sparkSession.range(0, 1, 1, 1), **floor, weight=literal(_WEIGHTLESS))
-    return select(as_vectors(rows), [FEATURES, LABEL], weight="1D").union(as_vectors(extra))
+    extra = select(weighted.sparkSession.range(0, 1, 1, 1), **floor, weight=literal(_WEIGHTLESS))
+    return weighted.union(as_vectors(extra))
 
 
 def fit_with_spark_ml(
@@ -287,7 +288,10 @@ def fit_with_spark_ml(
         tol=1e-12,
         maxIter=1000,
     )
-    return estimator.fit(with_class_count(_with_scale_floor(rows, width, l2), n_classes))
+    weighted = select(as_vectors(rows), [FEATURES, LABEL], weight="1D")
+    if n_classes == 2:
+        weighted = _with_scale_floor(weighted, width, l2)
+    return estimator.fit(with_class_count(weighted, n_classes))
 
 
 def with_class_count(rows: DataFrame, n_classes: int) -> DataFrame:

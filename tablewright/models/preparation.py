@@ -178,8 +178,8 @@ class Preparation(FittedStage):
     def _parts(self) -> Iterator[tuple[list[Feature], str]]:
         """The vector as a run of arrays, each with its features and its SQL.
 
-        Hash buckets and levels are filled in by loops. Spelt out one by one, they would make a
-        method too long for the JVM to compile, which then runs ten times slower.
+        Hash buckets and levels are built as whole arrays. Spelt out one by one, they would make
+        a method too long for the JVM to compile, which then runs several times slower.
         """
         plans = {_code_column(position): plan for position, plan in enumerate(self.plans)}
         singles = [pair for code, plan in plans.items() for pair in _single_features(plan, code)]
@@ -214,7 +214,8 @@ class Preparation(FittedStage):
         """``df`` with its columns filled in place, and a new column for every other feature."""
         columns = {plan.fill.column: plan.value for plan in self.plans}
         added = {i: feature for i, feature in enumerate(self.features) if feature.kind != NUMBER}
-        names = unique_names([*df.columns, *(f.name for f in added.values())], str.lower)
+        wanted = (feature.name.replace("${", "$_{") for feature in added.values())
+        names = unique_names([*df.columns, *wanted], str.lower)
         for name, (position, feature) in zip(names[len(df.columns) :], added.items()):
             entry = f"get({FEATURES}, {position})"
             columns[name] = entry if feature.kind == HASH else f"int({entry})"

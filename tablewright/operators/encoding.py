@@ -40,8 +40,10 @@ def level_code(value: str, levels: Sequence[str]) -> str:
 
 
 def one_hot(code: str, n_levels: int) -> str:
-    """SQL for the array with a 1 at the coded level; the first of the levels has no place in it."""
-    return f"transform({array_of(range(1, n_levels), 'INT')}, __k -> IF({code} = __k, 1D, 0D))"
+    """SQL for the array with a 1 at the coded level. The first level and unseen ones are all 0."""
+    zeros = [0.0] * n_levels
+    pattern = array_of([*zeros, 1.0, *zeros], "DOUBLE")
+    return f"slice({pattern}, {n_levels + 2} - {code}, {max(n_levels - 1, 0)})"
 
 
 def one_hot_cells(df: DataFrame, key: Sequence[str], max_levels: int = MAX_LEVELS) -> DataFrame:
@@ -110,8 +112,10 @@ def signed_bucket(column_name: str, value: str, width: int) -> str:
 
 def bucket_totals(signed_buckets: Sequence[str], width: int) -> str:
     """SQL for the array of the summed weights in each bucket."""
-    weights = (f"CASE {sql} WHEN __b THEN 1D WHEN -__b THEN -1D ELSE 0D END" for sql in signed_buckets)
-    return f"transform(sequence(1, {width}), __b -> {' + '.join(weights) or '0D'})"
+    before, after = "slice(sums, 1, abs(b) - 1)", f"slice(sums, abs(b) + 1, {width})"
+    added = f"concat({before}, array(element_at(sums, abs(b)) + sign(b)), {after})"
+    buckets = f"CAST(array({', '.join(signed_buckets)}) AS ARRAY<INT>)"
+    return f"aggregate({buckets}, array_repeat(0D, {width}), (sums, b) -> {added})"
 
 
 def bucket_names(width: int) -> list[str]:
