@@ -25,7 +25,7 @@ def quote(name: str) -> str:
     escape for that. Names may come from an uploaded header, so such a name is refused.
     """
     if "${" in name:
-        raise ValueError(f"Rename the column {name!r}: Spark SQL would substitute a variable in it.")
+        raise ValueError(f"Rename the column {name!r}: Spark SQL would take it for a variable.")
     return "`" + name.replace("`", "``") + "`"
 
 

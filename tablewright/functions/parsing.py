@@ -60,7 +60,7 @@ def without_missing_markers(text: str) -> str:
 
 def first_fitting(text: str, shapes: Mapping[str, str]) -> str:
     """An aggregate: the name of the first shape that all present texts have, else null."""
-    cases = (f"WHEN bool_and({matches(text, shape)}) THEN '{name}'" for name, shape in shapes.items())
+    cases = (f"WHEN bool_and({matches(text, shapes[name])}) THEN '{name}'" for name in shapes)
     return f"CASE {' '.join(cases)} END"
 
 

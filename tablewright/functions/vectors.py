@@ -83,7 +83,8 @@ def with_sparse_features(df: DataFrame, entries: str, width: int) -> DataFrame:
     merged = derive(runs, __sums=f"filter({summed}, e -> e.weight <> 0)")
     # JSON is the only way into a sparse vector that stays inside the JVM.
     vector = f"struct(0 AS type, {width} AS size, __sums.slot AS indices, __sums.weight AS values)"
-    parsed = F.from_json(F.expr(f"to_json(struct({vector} AS v))"), StructType().add("v", VectorUDT()))
+    holder = StructType().add("v", VectorUDT())
+    parsed = F.from_json(F.expr(f"to_json(struct({vector} AS v))"), holder)
     vectors = merged.withColumns({FEATURES: parsed["v"], "n_features": F.size("__sums")})
     sized = vectors.withMetadata(FEATURES, {"ml_attr": {"num_attrs": width}})
     return sized.drop("__e", "__starts", "__sums")

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tablewright.functions.expressions import array_of, derive, literal
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import FEATURES, LABEL, PREDICTION, PROBABILITY, RESIDUAL
-from tablewright.functions.vectors import as_arrays
+from tablewright.functions.vectors import as_arrays, as_vectors
 from tablewright.operators.scatter import Scatter, scatter
 
 IDENTITY, LOGIT, SOFTMAX = "identity", "logit", "softmax"
@@ -140,6 +141,22 @@ def fit_least_squares(rows: DataFrame, width: int) -> LeastSquaresFit:
     return LeastSquaresFit(rows, moments, least_squares(moments))
 
 
+def fit_wide_ridge(rows: DataFrame, alpha: float) -> LinearModel:
+    """Ridge regression by Spark ML, for matrices too wide or sparse to hold their moments."""
+    n, deviation = rows.selectExpr("count(*)", f"stddev_samp({LABEL})").first()
+    # Spark ML averages the errors and standardises the label, so its penalty has another scale.
+    fitted = LinearRegression(
+        featuresCol=FEATURES,
+        labelCol=LABEL,
+        regParam=alpha * (deviation or 0.0) / n,
+        standardization=False,
+        solver="l-bfgs",
+        tol=1e-12,
+        maxIter=1000,
+    ).fit(as_vectors(rows))
+    return LinearModel.of(np.r_[fitted.intercept, fitted.coefficients.toArray()], IDENTITY)
+
+
 def ranked(names: Sequence[str], importances: Sequence[float]) -> list[tuple[str, float, int]]:
     """``(feature, importance, rank)`` by falling importance; ties keep the given order."""
     order = sorted(range(len(names)), key=lambda position: -importances[position])

@@ -62,7 +62,7 @@ def _unpickle(row: Row) -> object:
 
 
 def merge_in_tree[S](summaries: RDD[S], merge: Callable[[S, S], S]) -> S | None:
-    """Merge summaries in as few levels as keep each merge to ``FAN_IN`` inputs; None without any."""
+    """Merge summaries in levels of about ``FAN_IN`` inputs each; None if there are none."""
 
     def merge_present(left: S | None, right: S | None) -> S | None:
         return right if left is None else left if right is None else merge(left, right)

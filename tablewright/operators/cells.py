@@ -62,7 +62,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 def long_form(
     df: DataFrame, key: Sequence[str], columns: Sequence[str], value: str, value_type: str
 ) -> DataFrame:
-    """One row ``(*key, column_name, value)`` for each of ``columns``; copies of a row count once."""
+    """One row ``(*key, column_name, value)`` for each of ``columns``; copies count once."""
     keys = [quote(name) for name in key]
     rows = [(literal(name), f"CAST({quote(name)} AS {value_type})") for name in columns]
     if not rows:

@@ -135,7 +135,8 @@ def stump_accuracies(rows: DataFrame, columns: Sequence[str], n_classes: int) ->
         stump=f"array_max(array({paired}))",
         lookup=f"sum(array_max({sizes}))",
     )
-    accuracies = {f"{rule}_accuracy": f"max({rule}) / sum(base)" for rule in ("base", "stump", "lookup")}
+    rules = ("base", "stump", "lookup")
+    accuracies = {f"{rule}_accuracy": f"max({rule}) / sum(base)" for rule in rules}
     return aggregate(by_first_class.where("has_value"), COLUMN, **accuracies)
 
 

@@ -50,7 +50,8 @@ def _one_against_rest(rows: DataFrame, by: Sequence[str], classes: str) -> DataF
     groups = [*by, "__class"]
     chance = f"get({PROBABILITY}, __class)"
     scored = derive(
-        derive(rows, __class=classes), __score=f"IF({chance} >= 0 AND {chance} <= 1, {chance}, NULL)"
+        derive(rows, __class=classes),
+        __score=f"IF({chance} >= 0 AND {chance} <= 1, {chance}, NULL)",
     )
     counts = confusion_counts("__class")
     tallies = derive(

@@ -20,11 +20,13 @@ from tablewright.functions.expressions import (
     array_of,
     derive,
     finite,
+    over,
     quote,
     select,
     stack,
 )
-from tablewright.runtime import column_groups, union_all
+from tablewright.operators.ordering import RANGE, with_ranges
+from tablewright.runtime import checkpoint, column_groups, union_all
 
 SUBDIVISIONS = 4096
 
@@ -133,3 +135,22 @@ def middle_values(
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column's present values: the midpoint for an even count."""
     return {name: middle.midpoint for name, middle in middle_values(df, columns).items()}
+
+
+def medians_by(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact ``median`` of any number of groups, from their distinct ``(number, n)``.
+
+    Here the values are sorted, but into ranges, so a large group is shared among many tasks.
+    """
+    present = select(counts.where("number IS NOT NULL"), [*by, "number", "n"])
+    ranged = checkpoint(with_ranges(present, [*by, "number"]))
+    piece = [*by, RANGE]
+    offsets = select(
+        aggregate(ranged, piece, n="sum(n)"),
+        piece,
+        earlier=f"sum(n) {over(by, RANGE)} - n",
+        total=f"sum(n) {over(by)}",
+    )
+    placed = derive(ranged.join(offsets, piece), last=f"earlier + sum(n) {over(piece, 'number')}")
+    middle = placed.where("2 * last >= total AND 2 * (last - n) <= total")
+    return aggregate(middle, by, median="min(number) / 2 + max(number) / 2")

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.distributions import chi_squared_1_tail, f_1_tail, normal_quantiles
-from tablewright.functions.expressions import aggregate, array_of, derive, literal, over, quote, select
+from tablewright.functions.expressions import (
+    aggregate,
+    array_of,
+    derive,
+    literal,
+    over,
+    quote,
+    select,
+)
 from tablewright.functions.schema import LABEL, PREDICTION, RESIDUAL
 from tablewright.operators.correlation import correlation
 from tablewright.operators.normality import shapiro_tests

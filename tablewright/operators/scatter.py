@@ -148,7 +148,8 @@ def scatter_by_group(
     def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, runs in groupby(_runs(batches), itemgetter(0)):
             moments = reduce(Scatter.merged, map(itemgetter(1), runs))
-            yield pa.record_batch({"group": [number], "moments": [cloudpickle.dumps(vars(moments))]})
+            pickled = cloudpickle.dumps(vars(moments))
+            yield pa.record_batch({"group": [number], "moments": [pickled]})
 
     def finish_group(partials: pa.Table) -> pa.Table:
         parts = (Scatter(**cloudpickle.loads(part.as_buffer())) for part in partials["moments"])

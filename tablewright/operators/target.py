@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tablewright.functions.expressions import derive, is_one_of, literal, number_of, quote, text_of
 from tablewright.functions.schema import LABEL, NUMERIC, data_columns, require_columns
 
-CLASSIFICATION, REGRESSION = "classification", "regression"
+CLASSIFICATION, MULTICLASS, REGRESSION = "classification", "multiclass", "regression"
 
 # A numeric target with more distinct values than this poses a regression.
 MAX_NUMERIC_CLASSES = 10
@@ -21,11 +21,12 @@ class Target:
     """A target column with its classes in rising order, or None for a regression.
 
     A row's label is the position of its class, or for a regression the value itself. Of two
-    classes the second is the positive one.
+    classes the second is the positive one, unless ``multiclass`` says that none is special.
     """
 
     column: str
     classes: tuple[int | float | str, ...] | None = None
+    multiclass: bool = False
 
     @staticmethod
     def binary(column: str) -> Target:
@@ -46,7 +47,7 @@ class Target:
             return Target(column)
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"The target {column!r} has more than {MAX_CLASSES} classes.")
-        return Target(column, tuple(classes))
+        return Target(column, tuple(classes), multiclass=task == MULTICLASS)
 
     @staticmethod
     def of(df: DataFrame, target: Target | str) -> Target:
@@ -59,7 +60,7 @@ class Target:
 
     @property
     def is_binary(self) -> bool:
-        return self.n_classes == 2
+        return self.n_classes == 2 and not self.multiclass
 
     @property
     def n_classes(self) -> int:

@@ -17,7 +17,7 @@ from tablewright.models.preparation import (
     Preparation,
     fit_preparation,
 )
-from tablewright.operators.profile import column_summary
+from tablewright.operators.profile import HIGH_NULL_SHARE, column_summary
 from tablewright.operators.repair import INSPECTION_RULES, fit_repair
 from tablewright.operators.residuals import stored_residuals
 from tablewright.operators.selection import select_jointly
@@ -31,7 +31,6 @@ from tablewright.plans.assumptions import (
 from tablewright.runtime import spread
 from tablewright.sources.outputs import Outputs
 
-HIGH_NULL_SHARE = 0.5
 CATEGORICAL, NUMERICAL = "categorical", "numerical"
 
 # A column with fewer distinct values than this share of the rows is taken for a category.
@@ -104,7 +103,8 @@ def inspect(df: DataFrame, target: str, outputs: Outputs, key: Sequence[str] = (
         InspectedColumn.of(summaries[name], repair.conversions.get(name))
         for name in data_columns(table, exclude=[target])
     ]
-    many_numbers = summaries[target].is_number and summaries[target].n_distinct > MAX_NUMERIC_CLASSES
+    of_target = summaries[target]
+    many_numbers = of_target.is_number and of_target.n_distinct > MAX_NUMERIC_CLASSES
     goal = Target.infer(table, target, REGRESSION if many_numbers else CLASSIFICATION)
     chosen = _select_columns(goal.labelled(table), goal)
     rows, width = chosen.as_arrays(goal.labelled(table)), len(chosen.features)

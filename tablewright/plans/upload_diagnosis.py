@@ -1,10 +1,9 @@
 """Diagnose every upload against its own target, all in the same few Spark jobs.
 
 The rules are those of a single table's diagnosis, with ``upload_id`` added to every grouping, so
-the work depends on the number of lines and not on how they are divided into files. Three things
-are lighter, to keep the number of passes fixed: the baseline is least squares for classes too (on
-the indicator of the last class), normality is judged by Jarque-Bera, and the medians of files with
-many thousands of rows come from a sketch.
+the work depends on the number of lines and not on how they are divided into files. The baseline is
+lighter, to keep the number of passes fixed: it is least squares on the numeric columns, for classes
+too (on the indicator of the last class), and its normality is judged by Jarque-Bera.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from tablewright.operators.collinearity import HIGH_INFLATION, variance_inflatio
 from tablewright.operators.leakage import USUAL_THRESHOLDS, Thresholds
 from tablewright.operators.normality import jarque_bera_statistic
 from tablewright.operators.profile import ADJUSTED_SKEWNESS, LOOKS_LIKE_IDENTIFIER, summarise_counts
+from tablewright.operators.quantiles import medians_by
 from tablewright.operators.residuals import SPREAD_EXPLAINED, durbin_watson_by
 from tablewright.operators.scatter import MAX_COLUMNS, Scatter, scatter_by_group
 from tablewright.operators.target import CLASSIFICATION, MAX_NUMERIC_CLASSES, REGRESSION
@@ -78,7 +78,8 @@ def _readings(records: DataFrame) -> DataFrame:
         [*UPLOAD, "target_no"],
         classes="sort_array(collect_list(text))",
     )
-    many_numbers = f"{_is_number('conversions[target_no]')} AND size(classes) > {MAX_NUMERIC_CLASSES}"
+    is_number = _is_number("conversions[target_no]")
+    many_numbers = f"{is_number} AND size(classes) > {MAX_NUMERIC_CLASSES}"
     return select(
         conversions.join(classes, UPLOAD),
         [*UPLOAD, "conversions", "classes"],
@@ -120,7 +121,6 @@ def _column_evidence(rows: DataFrame, limits: Thresholds) -> DataFrame:
         FIELD,
         skewness=ADJUSTED_SKEWNESS,
         r=leakage.MEAN_FILLED_CORRELATION,
-        median="percentile_approx(number, 0.5) / 2 - percentile_approx(-number, 0.5) / 2",
     )
     by_class = derive(cells, **{LABEL: f"IF(n_classes > 0, {LABEL}, 0)"})
     counts = aggregate(by_class, [*column, *VALUE, LABEL], n="count(*)")
@@ -131,6 +131,7 @@ def _column_evidence(rows: DataFrame, limits: Thresholds) -> DataFrame:
         summarise_counts(tallies, column)
         .join(select(values, [*FIELD, "purity", "entropy_left"]), FIELD)
         .join(moments, FIELD, "left")
+        .join(medians_by(tallies, FIELD), FIELD, "left")
         .join(modes, FIELD, "left")
         .join(leakage.label_entropy(rows.where("n_classes > 0"), UPLOAD), UPLOAD, "left")
     )
@@ -166,12 +167,15 @@ def _findings(evidence: DataFrame, verdicts: DataFrame, limits: Thresholds) -> D
 
 
 def _fit_baseline(moments: Scatter) -> dict:
-    """Least squares for one upload; nothing if its values overflow or its rows are too few."""
+    """Least squares for one upload; nothing if its rows are too few or its values too wild."""
     width = len(moments.origin) - 1
     if moments.n <= width + 1 or not np.isfinite(moments.squares).all():
         return {}
-    coefficients = least_squares(moments)
-    inflation = variance_inflation(moments.select(range(width)))
+    try:
+        coefficients = least_squares(moments)
+        inflation = variance_inflation(moments.select(range(width)))
+    except np.linalg.LinAlgError:
+        return {}
     return {
         "coefficients": coefficients.tolist(),
         "r2": r_squared(moments, coefficients),

@@ -65,7 +65,8 @@ def logistic_baseline(spark: SparkSession, data_dir: str, output: str | None = N
         return select(rows.limit(0), CREDIT_FILE, **dict.fromkeys(measures, "double(NULL)"))
     scored = select(with_pearson_residuals(fit.model.transform(rows)), CREDIT_FILE, **measures)
     outputs = Outputs(spark, "logistic_baseline", output)
-    outputs.json("coefficients", dict(zip(["intercept", *CORE_ATTRIBUTES], *fit.model.coefficients)))
+    (coefficients,) = fit.model.coefficients
+    outputs.json("coefficients", dict(zip(["intercept", *CORE_ATTRIBUTES], coefficients)))
     outputs.table("root_residual_histogram", histogram(scored, "root_residual"))
     return scored
 
@@ -79,7 +80,8 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, *(x if math.isfinite(x) else None for x in factors), factors[0] > HIGH_INFLATION)
         for name, *factors in zip(ATTRIBUTES, centred, uncentred)
     ]
-    return small_frame(spark, rows, "feature STRING, vif DOUBLE, vif_uncentred DOUBLE, high BOOLEAN")
+    schema = "feature STRING, vif DOUBLE, vif_uncentred DOUBLE, high BOOLEAN"
+    return small_frame(spark, rows, schema)
 
 
 def perfect_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_quo_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's accuracy or R² against the rule in use today, on training and validation rows."""
+    """Each model's accuracy or R² against today's rule, on training and on validation rows."""
     condition = (
         "data_split IN ('train', 'validation') AND task IN ('binary', 'multiclass', 'regression')"
     )

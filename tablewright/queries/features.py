@@ -45,6 +45,7 @@ from tablewright.queries.tables import (
     read,
 )
 from tablewright.runtime import concurrently, small_frame
+from tablewright.sources.files import working_copy
 from tablewright.sources.outputs import Outputs
 
 _FEW_LEVELS = ["grade", "housing", "purpose"]
@@ -74,7 +75,8 @@ def rare_category_grouping(
     grouping = encoding.fit_rare_grouping(read(spark, data_dir, "loans"), _MANY_LEVELS)
     Outputs(spark, "rare_category_grouping", output).json("frequent_values", grouping.frequent)
     grouped = grouping.transform(read(spark, data_dir, "applications"))
-    return select(grouped, APPLICATION, broker_group="broker_code", job_group="job_title").distinct()
+    groups = select(grouped, APPLICATION, broker_group="broker_code", job_group="job_title")
+    return groups.distinct()
 
 
 def feature_hashing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -153,11 +155,13 @@ def prepare_raw_table(spark: SparkSession, data_dir: str, output: str | None = N
     """The features of each application when nobody lists the columns.
 
     Of all that loans and applications share, dates and identifiers are set aside, numbers kept as
-    text are read, and categories are one-hot encoded or hashed by their cardinality.
+    text are read, and categories are one-hot encoded or hashed by their cardinality. Copies of a
+    loan count once, or they would hide its identifiers.
     """
     loans, applications = read(spark, data_dir, "loans"), read(spark, data_dir, "applications")
     known_later = set(loans.columns) - set(applications.columns)
-    preparation = fit_preparation(loans, recipe=Recipe(sparse=True), exclude=known_later)
+    requests = working_copy(loans.distinct().drop(*known_later))
+    preparation = fit_preparation(requests, recipe=Recipe(sparse=True))
     outputs = Outputs(spark, "prepare_raw_table", output)
     vectors = _deliver_vectors(preparation, applications.distinct(), APPLICATION, outputs)
     return _listed_features(preparation, vectors, APPLICATION)

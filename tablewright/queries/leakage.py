@@ -12,8 +12,15 @@ from tablewright.functions.schema import CATEGORICAL, NUMERIC, TEXT, data_column
 from tablewright.operators import leakage
 from tablewright.operators.cells import COLUMN
 from tablewright.operators.leakage import USUAL_THRESHOLDS as LIMITS
-from tablewright.operators.target import CLASSIFICATION, Target
-from tablewright.queries.tables import APPRAISAL, DEFAULTED, LOAN_ORDER, SALE_PRICE, read
+from tablewright.operators.target import Target
+from tablewright.queries.tables import (
+    APPRAISAL,
+    DEFAULTED,
+    LOAN_ORDER,
+    SALE_PRICE,
+    read,
+    resolution_of,
+)
 from tablewright.runtime import small_frame
 from tablewright.sources.outputs import Outputs
 
@@ -37,7 +44,7 @@ def leakage_audit_multiclass(
 ) -> DataFrame:
     """Every check that fires on a case column. Also writes the cases without those columns."""
     cases = read(spark, data_dir, "dunning_cases")
-    target = Target.infer(cases, "resolution", CLASSIFICATION)
+    target = resolution_of(cases)
     outputs = Outputs(spark, "leakage_audit_multiclass", output)
     return _audit(cases, target, ["case_id", "loan_id"], outputs)
 
@@ -116,7 +123,7 @@ def single_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_stump_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each text column alone predicts a case's resolution, by one split and by lookup."""
     cases = read(spark, data_dir, "dunning_cases")
-    target = Target.infer(cases, "resolution", CLASSIFICATION)
+    target = resolution_of(cases)
     columns = data_columns(cases, TEXT, exclude=[target.column])
     accuracies = leakage.stump_accuracies(target.labelled(cases), columns, target.n_classes)
     return derive(accuracies, flagged=f"stump_accuracy >= {LIMITS.accuracy}")

@@ -68,8 +68,9 @@ def kendall_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapiro_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Shapiro-Wilk test of each property measure, on as many values as the test allows."""
     measures = ["floor_area", "lot_area", "age_years", "distance_km", "energy_index"]
+    measures += ["monthly_rent", "sale_price"]
     appraisals = read(spark, data_dir, "appraisals")
-    tests = normality.shapiro_tests(appraisals, [*measures, "monthly_rent", "sale_price"], APPRAISAL)
+    tests = normality.shapiro_tests(appraisals, measures, APPRAISAL)
     return small_frame(spark, tests, normality.SHAPIRO_SCHEMA)
 
 

@@ -83,7 +83,9 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sorted residual next to its normal quantile: the data behind a quantile chart."""
-    return _frame_per_target(spark, data_dir, lambda fit: residuals.quantile_points(fit.residuals()))
+    return _frame_per_target(
+        spark, data_dir, lambda fit: residuals.quantile_points(fit.residuals())
+    )
 
 
 def residual_anderson_darling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def score_saved_model_to_csv(
     """The chance of default of each application's latest revision, as written to CSV files."""
     outputs = Outputs(spark, "score_saved_model_to_csv", output)
     model = _saved_risk_model(spark, data_dir, outputs)
-    scores = model.score_latest(read(spark, data_dir, "applications"), ["application_id"], "revision")
+    applications = read(spark, data_dir, "applications")
+    scores = model.score_latest(applications, ["application_id"], "revision")
     return write_csv(scores, outputs.path("scores.csv"))
 
 
@@ -70,8 +71,9 @@ def stream_column_profile(
 ) -> DataFrame:
     """Keep each day's gaps, range and mean of the numbers in arriving applications."""
     columns = [*RISK_FEATURES, "months_since_arrears", "prior_fees"]
+    stream = _arriving_applications(spark, data_dir)
     profile = monitors.daily_column_profile(
-        _arriving_applications(spark, data_dir), APPLICATION, "submitted_at", columns, "submitted_on"
+        stream, APPLICATION, "submitted_at", columns, day="submitted_on"
     )
     folder = Outputs(spark, "stream_column_profile", output).path("profile")
     return UpsertTable(folder, ["submitted_on", "column_name"]).catch_up(profile)

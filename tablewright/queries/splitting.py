@@ -16,7 +16,7 @@ from tablewright.sources.outputs import Outputs
 def attach_row_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A gap-free index of the loan rows in order of issue.
 
-    Also writes the whole table with the index, under a reserved name that no later step learns from.
+    Also writes the whole table with the index, under a reserved name that later steps ignore.
     """
     indexed = with_row_index(read(spark, data_dir, "loans"), LOAN_ORDER)
     written = Outputs(spark, "attach_row_index", output).table("loans", indexed)

@@ -6,7 +6,10 @@ WITH scores AS (
         metric,
         score,
         list_position(
-            IF(task = 'regression', ['r2'], ['roc_auc_ovr', 'roc_auc', 'f1_macro', 'f1', 'accuracy']),
+            CASE task
+                WHEN 'regression' THEN ['r2']
+                ELSE ['roc_auc_ovr', 'roc_auc', 'f1_macro', 'f1', 'accuracy']
+            END,
             metric
         ) AS precedence
     FROM leaderboards

@@ -6,7 +6,10 @@ WITH scores AS (
         metric,
         score,
         list_position(
-            IF(task = 'regression', ['r2'], ['roc_auc', 'roc_auc_ovr', 'f1', 'f1_macro', 'accuracy']),
+            CASE task
+                WHEN 'regression' THEN ['r2']
+                ELSE ['roc_auc', 'roc_auc_ovr', 'f1', 'f1_macro', 'accuracy']
+            END,
             metric
         ) AS precedence
     FROM leaderboards

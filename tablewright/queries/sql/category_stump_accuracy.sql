@@ -25,7 +25,11 @@ WITH stored_cells AS (
     GROUP BY ALL
 ), lookups AS (
     SELECT column_name, sum(n_commonest) AS n_looked_up, sum(n_value) AS n_rows
-    FROM (SELECT column_name, stored, max(n) AS n_commonest, sum(n) AS n_value FROM counts GROUP BY ALL)
+    FROM (
+        SELECT column_name, stored, max(n) AS n_commonest, sum(n) AS n_value
+        FROM counts
+        GROUP BY ALL
+    )
     GROUP BY column_name
     HAVING count(stored) > 0
 )

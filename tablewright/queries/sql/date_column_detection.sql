@@ -24,7 +24,8 @@ WITH stored_cells AS (
     FROM stored_cells, formats
     WHERE column_type = 'VARCHAR'
 ), fits AS (
-    SELECT table_name, column_name, precedence, format, count(stored) AS n, count(date_value) AS hits
+    SELECT
+        table_name, column_name, precedence, format, count(stored) AS n, count(date_value) AS hits
     FROM readings
     GROUP BY ALL
 )

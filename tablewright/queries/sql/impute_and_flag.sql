@@ -9,12 +9,12 @@ SELECT
     coalesce(promises, median(promises) OVER ()) AS promises,
     coalesce(
         channel,
-        (SELECT channel FROM cases GROUP BY ALL ORDER BY count(channel) DESC, channel LIMIT 1),
+        (SELECT channel FROM cases GROUP BY ALL ORDER BY count(channel) DESC, 1 LIMIT 1),
         'missing_category'
     ) AS channel,
     coalesce(
         agent_code,
-        (SELECT agent_code FROM cases GROUP BY ALL ORDER BY count(agent_code) DESC, agent_code LIMIT 1),
+        (SELECT agent_code FROM cases GROUP BY ALL ORDER BY count(agent_code) DESC, 1 LIMIT 1),
         'missing_category'
     ) AS agent_code,
     (cases.days_overdue IS NULL)::INT AS days_overdue_was_missing,

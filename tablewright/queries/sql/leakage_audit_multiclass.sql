@@ -35,7 +35,11 @@ FROM pairs
 WHERE n_value >= 100 AND score >= 0.95 AND (number IS NOT NULL OR text IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY score DESC, class) = 1
 UNION ALL
-SELECT column_name, 'mutual_info', sum(n / n_rows * ln(n * n_rows / (n_value * n_class))) AS nats, NULL
+SELECT
+    column_name,
+    'mutual_info',
+    sum(n / n_rows * ln(n * n_rows / (n_value * n_class))) AS nats,
+    NULL
 FROM pairs
 GROUP BY column_name
 HAVING count(text) > 0 AND nats > 0.1

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import literal
 from tablewright.models.preparation import FILL_ONLY, Recipe, fit_preparation
-from tablewright.operators.target import Target
+from tablewright.operators.target import MULTICLASS, Target
 from tablewright.runtime import union_all
 from tablewright.sources.files import load_table
 
@@ -24,6 +24,7 @@ SALE_PRICE, MONTHLY_RENT = Target("sale_price"), Target("monthly_rent")
 PROPERTY_MEASURES = ["floor_area", "lot_area", "rooms", "age_years", "distance_km"]
 
 CASE = ["case_id"]
+CASE_ORDER = ["opened_on", "case_id"]
 
 CREDIT_FILE = ["file_id"]
 DELINQUENT = Target.binary("delinquent")
@@ -41,6 +42,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, table_path(data_dir, name))
 
 
+def resolution_of(cases: DataFrame) -> Target:
+    """How a collection case ends, with the classes that occur."""
+    return Target.infer(cases, "resolution", MULTICLASS)
+
+
 def for_each_table(
     spark: SparkSession,
     data_dir: str,

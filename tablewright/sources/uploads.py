@@ -29,7 +29,10 @@ _DATA_TYPES = {
 
 # Why an upload is turned down, in order of precedence: the condition, and SQL for the message.
 _REJECTIONS = {
-    "unsupported_format": ("NOT coalesce(endswith(file_name, '.csv'), false)", "'Send a .csv file.'"),
+    "unsupported_format": (
+        "file_name IS NULL OR NOT endswith(file_name, '.csv')",
+        "'The file name must end in .csv.'",
+    ),
     "empty": ("n_rows IS NULL", "'The file has no lines.'"),
     "unreadable": (
         "first_bad IS NOT NULL",

@@ -20,7 +20,7 @@ from tablewright.functions.expressions import (
 )
 from tablewright.functions.schema import LABEL, PREDICTION
 from tablewright.operators.metrics import F1, confusion_counts
-from tablewright.plans.inspection import HIGH_NULL_SHARE
+from tablewright.operators.profile import HIGH_NULL_SHARE
 from tablewright.streaming.tables import first_arrivals
 
 

@@ -23,7 +23,8 @@ def assert_same_rows(
     relative: float = 1e-8,
     absolute: float = 1e-11,
 ) -> None:
-    found = sorted(map(_plain, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
+    rows = actual.collect() if isinstance(actual, DataFrame) else actual
+    found = sorted(map(_plain, rows), key=_sort_key)
     wanted = sorted(map(_plain, expected), key=_sort_key)
 
     def agree(left: object, right: object) -> bool:

@@ -39,7 +39,7 @@ def test_point_biserial(spark, data_dir, loans, number_scores):
 
 
 def test_single_feature_logistic(spark, data_dir, number_scores):
-    expected = [(name, right, loss, right >= 0.99) for name, (_, right, loss) in number_scores.items()]
+    expected = [(c, right, loss, right >= 0.99) for c, (_, right, loss) in number_scores.items()]
     assert_same_rows(leakage.single_feature_logistic(spark, data_dir), expected)
 
 

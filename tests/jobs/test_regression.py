@@ -98,7 +98,8 @@ def test_recommendation(run, baselines):
         assert fit.n > 5000 or found.shapiro_p == pytest.approx(shapiro_wilk(fit.residuals)[1])
         assert found.variance_p == pytest.approx(brute.f_tail(variance_f(fit)[1], fit.n - 2))
         assert found.durbin_watson == pytest.approx(brute.durbin_watson(fit.residuals))
-        is_sound = min(found.shapiro_p, found.variance_p) >= 0.05 and 1.5 <= found.durbin_watson <= 2.5
+        is_independent = 1.5 <= found.durbin_watson <= 2.5
+        is_sound = is_independent and min(found.shapiro_p, found.variance_p) >= 0.05
         assert found.recommendation == ("parametric" if is_sound else "non-parametric")
 
 

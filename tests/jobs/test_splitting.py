@@ -35,7 +35,8 @@ def test_holdout_is_an_exact_random_tenth(run, table, tmp_path):
 
 def test_three_way_split_keeps_class_shares_and_even_folds(run, table):
     split = run(splitting.stratified_three_way_split)
-    assert sorted(split.case_id) == sorted(table("dunning_cases").dropna(subset="resolution").case_id)
+    resolved = table("dunning_cases").dropna(subset="resolution")
+    assert sorted(split.case_id) == sorted(resolved.case_id)
     assert (split.fold.notna() == (split.data_split == "train")).all()
     for _, cases in split.groupby("resolution"):
         n_test, n_validation = ((cases.data_split == part).sum() for part in ("test", "validation"))

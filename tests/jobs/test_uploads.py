@@ -62,10 +62,10 @@ def test_schema_inference(spark, data_dir, files):
     for upload, (header, *lines) in files.items():
         for position, name in enumerate(unique_names(header or [])):
             good = [line for line in lines if line and len(line) <= len(header)]
-            present = [v for line in good for v in line[position : position + 1] if v not in GAPS]
-            fitting = (t for t, shape in SHAPES.items() if all(re.fullmatch(shape, v) for v in present))
-            data_type = next(fitting) if present else "empty"
-            expected.append((upload, position, name, data_type, len(present), len(good) - len(present)))
+            seen = [v for line in good for v in line[position : position + 1] if v not in GAPS]
+            fitting = (kind for kind in SHAPES if all(re.fullmatch(SHAPES[kind], v) for v in seen))
+            data_type = next(fitting) if seen else "empty"
+            expected.append((upload, position, name, data_type, len(seen), len(good) - len(seen)))
     assert_same_rows(uploads.upload_schema_inference(spark, data_dir), expected)
 
 

@@ -48,7 +48,8 @@ def write_odd_tables(source: Path, destination: Path) -> None:
         spoilt = iter(generator.permutation(len(rows)))
         for turn in range(4):
             row = rows[next(spoilt)]
-            row.update({f.name: _odd_values(f)[turn % len(_odd_values(f))] for f in optional[turn:]})
+            for field in optional[turn:]:
+                row[field.name] = _odd_values(field)[turn % len(_odd_values(field))]
         for field in optional:
             # The bureau's attributes keep their exact dependencies: gaps come in whole rows only.
             for value in [] if field.name.startswith("x") else _odd_values(field):

@@ -40,7 +40,8 @@ def test_run_drops_the_leak_and_its_model_scores_new_files(churn_file, tmp_path)
     assert report["planned_fits"] == {"logistic": 15} and 0.6 < report["holdout"]["accuracy"] < 0.9
     assert report["feature_importances"][0]["feature"] == "usage.gb"
     work, holdout = (
-        pd.read_parquet(tmp_path / f"run/{part}_ids.parquet")[ROW_INDEX] for part in ("work", "holdout")
+        pd.read_parquet(tmp_path / f"run/{part}_ids.parquet")[ROW_INDEX]
+        for part in ("work", "holdout")
     )
     assert sorted([*work, *holdout]) == list(range(1000)) and len(holdout) == 200
 

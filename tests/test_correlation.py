@@ -83,13 +83,19 @@ def test_exact_dependencies_leave_other_inflation_factors_right(spark):
     moments = scatter(spark.createDataFrame(table), list(table))
     for centred in (True, False):
         expected = np.array(brute.inflation(table.to_numpy(), centred), float)
-        assert np.allclose(collinearity.variance_inflation(moments, centred), expected, equal_nan=True)
+        factors = collinearity.variance_inflation(moments, centred)
+        assert np.allclose(factors, expected, equal_nan=True)
     found = collinearity.conditioning(moments, list(table))
-    assert found.near_singular and found.dependencies == [["intercept", "fixed"], ["a", "b", "total"]]
+    assert found.near_singular
+    assert found.dependencies == [["intercept", "fixed"], ["a", "b", "total"]]
 
 
 def test_duplicates_must_agree_in_every_row(frame):
-    rows = [(0.0, -0.0, 1.0, None, 5.0), (1.0, 1.0, 0.0, np.inf, 5.0), (None, np.nan, None, None, None)]
+    rows = [
+        (0.0, -0.0, 1.0, None, 5.0),
+        (1.0, 1.0, 0.0, np.inf, 5.0),
+        (None, np.nan, None, None, None),
+    ]
     table = frame("a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE, e DOUBLE", rows).repartition(3)
     verdicts = [verdict[1:] for verdict in collinearity.redundant_columns(table, table.columns)]
     keep = ("keep", None)

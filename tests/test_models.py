@@ -34,7 +34,8 @@ def matrix(frame):
 
 
 def arranged(rows, target, families):
-    return TrainingData.arranged(split_for(families, rows, target, ["id"], n_folds=2), target, ["id"], 2)
+    divided = split_for(families, rows, target, ["id"], n_folds=2)
+    return TrainingData.arranged(divided, target, ["id"], n_folds=2)
 
 
 def test_least_squares_shares_a_slope_between_collinear_columns(matrix):
@@ -43,6 +44,14 @@ def test_least_squares_shares_a_slope_between_collinear_columns(matrix):
     assert fit.coefficients == pytest.approx(brute.line(x, SIGNAL))
 
 
+def test_wide_ridge_models_agree_with_narrow_ones(matrix, monkeypatch):
+    ridge = Ridge([{"alpha": 50.0}])
+    data = arranged(matrix(X, SIGNAL), NUMBER, [ridge])
+    (narrow,) = ridge.cross_validate(data)
+    monkeypatch.setattr("tablewright.models.families.MAX_COLUMNS", 0)
+    assert ridge.cross_validate(data)[0].fold_scores == pytest.approx(narrow.fold_scores)
+
+
 def test_a_perfect_fit_leaves_no_residual_and_a_constant_target_no_r2(matrix):
     perfect = fit_least_squares(matrix(X, X @ [0.1, 0.2, 0.3, 0.4] + 7), 4)
     assert perfect.r2 == 1 and perfect.residuals().where(f"{RESIDUAL} <> 0").isEmpty()
@@ -99,11 +108,13 @@ def test_selection_passes_over_copies_and_falls_back_to_all(matrix):
 def test_metrics_with_ties_bad_scores_and_a_class_that_is_never_predicted(frame, many_partitions):
     labels, scores = (SIGNAL > 0).astype(int), brute.chances(X, np.ones(5)).round(2)
     rows = [("a", y, 0, [1 - s, s]) for y, s in zip(labels, scores)]
-    rows += [("a", 1, 0, bad) for bad in (None, [0.5], [0, np.nan], [0, 1.5])] + [("b", 1, 1, [1, 0])]
+    rows += [("a", 1, 0, bad) for bad in (None, [0.5], [0, np.nan], [0, 1.5])]
+    rows += [("b", 1, 1, [1, 0])]
     schema = f"model STRING, {LABEL} INT, {PREDICTION} INT, {PROBABILITY} ARRAY<DOUBLE>"
     loss = -np.log(np.where(labels, scores, 1 - scores).clip(1e-15)).mean()
+    auc = brute.roc_auc(labels, scores)
     expected = [
-        ("a", 604, (labels == 0).sum() / 604, 0.0, 0.0, 0.0, 600, brute.roc_auc(labels, scores), loss),
+        ("a", 604, (labels == 0).sum() / 604, 0.0, 0.0, 0.0, 600, auc, loss),
         ("b", 1, 1.0, 1.0, 1.0, 1.0, 1, None, -np.log(1e-15)),
     ]
     assert_same_rows(metrics.binary_metrics(frame(schema, rows), ["model"]), expected)

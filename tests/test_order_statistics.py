@@ -10,7 +10,7 @@ from tablewright.functions.schema import FOLD, RESIDUAL, ROW_INDEX, SPLIT
 from tablewright.operators import splits
 from tablewright.operators.correlation import spearman
 from tablewright.operators.ordering import RANGE, with_even_ranges, with_row_index
-from tablewright.operators.quantiles import medians, middle_values
+from tablewright.operators.quantiles import medians, medians_by, middle_values
 from tablewright.operators.residuals import durbin_watson, durbin_watson_by, histogram
 from tests import brute_force as brute
 from tests.compare import assert_same_rows
@@ -44,6 +44,14 @@ def test_medians_of_few_or_no_values(frame):
     assert medians(rows.limit(0), ["one"]) == {"one": None}
 
 
+def test_medians_of_groups_that_straddle_ranges(spark):
+    generator = np.random.default_rng(10)
+    numbers = generator.normal(size=900).round(1)
+    table = pd.DataFrame({"group": generator.geometric(0.5, 900), "number": numbers})
+    counts = spark.createDataFrame(table.value_counts().reset_index(name="n"))
+    assert_same_rows(medians_by(counts, ["group"]), table.groupby("group").number.median().items())
+
+
 def test_row_index_follows_the_order_through_ties_and_nulls(spark):
     rows = spark.range(0, 3000, 1, 6).selectExpr("IF(id % 3 = 0, 5, nullif(id % 101, 7)) AS x")
     indexed = with_row_index(rows, ["x"]).toPandas().sort_values(ROW_INDEX)
@@ -60,7 +68,8 @@ def test_a_large_group_of_copies_is_spread_over_ranges(spark):
 def test_spearman_gives_ties_their_mean_rank(spark):
     generator = np.random.default_rng(2)
     x = generator.integers(0, 4, 900).astype(float)
-    table = pd.DataFrame({"x": x, "y": np.r_[np.nan, (x + generator.normal(size=900))[1:].round(1)]})
+    y = (x + generator.normal(size=900)).round(1)
+    table = pd.DataFrame({"x": x, "y": np.r_[np.nan, y[1:]]})
     expected = table.dropna().rank().corr().x.y
     assert spearman(spark.createDataFrame(table), "x", "y") == pytest.approx(expected)
 

@@ -30,7 +30,8 @@ def test_csv_round_trip_keeps_awkward_text(spark, frame, tmp_path):
 
 def test_csv_types_and_missing_markers(spark, tmp_path):
     path = tmp_path / "t.csv"
-    path.write_text("whole,real,truth,text,blank\n 1,1e3,TRUE,1d,NA\nN/A,-inf,false,2,\n3,nan,,None,null\n")
+    records = [" 1,1e3,TRUE,1d,NA", "N/A,-inf,false,2,", "3,nan,,None,null"]
+    path.write_text("\n".join(["whole,real,truth,text,blank", *records]))
     table = load_table(spark, str(path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert table.collect() == [
@@ -38,7 +39,7 @@ def test_csv_types_and_missing_markers(spark, tmp_path):
         (None, -math.inf, False, "2", None),
         (3, None, None, None, None),
     ]
-    totals = {name: tuple(rest) for name, *rest in control_totals(table, ["text", "real"]).collect()}
+    totals = {row[0]: row[1:] for row in control_totals(table, ["text", "real"]).collect()}
     assert totals["text"] == (3, 1, False, 3) and totals["real"] == (3, 1, True, None)
 
 
@@ -68,7 +69,8 @@ def test_outputs_are_valid_json_and_never_overwritten(spark, tmp_path):
 
 
 def test_a_long_upload_is_dealt_out_over_slices(spark):
-    lines = spark.range(50_000).selectExpr("1L AS upload_id", "id + 9 AS line_no", "'a' AS line_text")
+    numbers = spark.range(50_000)
+    lines = numbers.selectExpr("1L AS upload_id", "id + 9 AS line_no", "'a' AS line_text")
     parsed = uploads.parse_lines(lines)
     assert parsed.groupBy("slice").count().agg({"count": "max"}).first()[0] <= 4096
     assert [row.line_no for row in parsed.where("is_header").collect()] == [9]
@@ -77,9 +79,11 @@ def test_a_long_upload_is_dealt_out_over_slices(spark):
 def test_each_upload_is_diagnosed_alone_and_failures_stay_local(frame, many_partitions):
     area, noise = np.random.default_rng(8).normal(100, 10, (2, 9000)).round(2)
     price = (3 * area + 4 * noise).round(2)
+    sales = [f"{i},{a} sqm,{p / 50},{p}" for i, (a, p) in enumerate(zip(area, price))]
+    offers = [f"{i % 7}%,{'xy'[i % 2]},{'u' * (i % 3)},{i % 2}" for i in range(300)]
     files = {
-        1: ["ref,area,tax,price", *(f"{i},{a} sqm,{p / 50},{p}" for i, (a, p) in enumerate(zip(area, price)))],
-        2: ["rate,exit,town,price", *(f"{i % 7}%,{'xy'[i % 2]},{'u' * (i % 3)},{i % 2}" for i in range(300))],
+        1: ["ref,area,tax,price", *sales],
+        2: ["rate,exit,town,price", *offers],
         3: ["a,price", "1,5", "2,5"],
         4: ["a,price", "1,NA"],
         5: ["a,price", *(f"{i}e300,{i % 3}e300" for i in (1, 1, 2, 2, 3, 3, 4))],
@@ -90,13 +94,17 @@ def test_each_upload_is_diagnosed_alone_and_failures_stay_local(frame, many_part
     sent = frame(UPLOADS, [(upload, "f.csv", "price") for upload in files])
     reports = diagnose_uploads(sent, frame(LINES, lines + lines[:50])).collect()
     found = {row.upload_id: json.loads(row.report) for row in sorted(reports)}
-    statuses = ["diagnosed", "diagnosed", "failed", "failed", "diagnosed", "target_missing", "failed"]
+    statuses = "diagnosed diagnosed failed failed diagnosed target_missing failed".split()
     assert [report["status"] for report in found.values()] == statuses
 
     def verdicts(upload):
         return {c["name"]: (c["kind"], c["leaks"]) for c in found[upload]["columns"]}
 
-    assert verdicts(1) == {"ref": ("identifier", []), "area": ("numeric", []), "tax": ("numeric", ["r2"])}
+    assert verdicts(1) == {
+        "ref": ("identifier", []),
+        "area": ("numeric", []),
+        "tax": ("numeric", ["r2"]),
+    }
     fitted = brute.with_ones(area) @ brute.line(area[:, None], price)
     diagnostics = found[1]["diagnostics"]
     assert diagnostics["r2"] == pytest.approx(brute.r_squared(price, fitted))
