@@ -9,54 +9,29 @@ grows with the square of the width, so wide and sparse matrices go to Spark ML i
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from tablewright.functions.expressions import derive, literal, select
 from tablewright.functions.schema import FEATURES, FOLD, LABEL, PROBABILITY, RESIDUAL
-from tablewright.functions.vectors import as_arrays, as_vectors, with_features
+from tablewright.functions.vectors import as_arrays, as_vectors, with_class_count, with_features
 from tablewright.models.linear import LOGIT, SOFTMAX, LinearModel, with_chances
-from tablewright.operators.blocks import cached_blocks, matrices, merge_in_tree
+from tablewright.models.newton import Problem, Solution, relative_margins, solve
+from tablewright.operators.blocks import cached_blocks, matrices
 from tablewright.operators.metrics import ACCURACY
 from tablewright.runtime import concurrently, spread
 
 MAX_NEWTON_PARAMETERS = 256
-MAX_PASSES = 80
 
-# A fit ends when the next step would lower its objective by less than this share.
-_TOLERANCE = 1e-13
-_MAX_LASSO_SWEEPS = 200
+_EFFORT_PER_MODEL = 1 / 8
 _WEIGHTLESS = 1e-24
 
-# How many rows of a partition all problems together, and each at least, find their start from.
-_STARTING_ROWS = 200_000
-_FEWEST_STARTING_ROWS = 4096
-
-
-class Problem(NamedTuple):
-    """One model: it minimises log loss + ``l2`` / 2 * Σ slope² + ``l1`` * Σ |slope|.
-
-    It uses the features at the positions ``columns``, and all rows but those of fold ``held_out``.
-    """
-
-    columns: Sequence[int]
-    l2: float = 1.0
-    l1: float = 0.0
-    held_out: int | None = None
-
-    def penalty(self, slopes: np.ndarray) -> float:
-        return self.l2 / 2 * (slopes**2).sum() + self.l1 * np.abs(slopes).sum()
-
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -75,152 +50,8 @@ class LogisticFit:
         return LogisticFit(n, 0.0, 1.0) if n else LogisticFit(0)
 
 
-class _Sums(NamedTuple):
-    class_sizes: np.ndarray
-    n_right: int
-    loss: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-
-
-type _Trials = Mapping[int, np.ndarray]
-
-
 def _n_outputs(n_classes: int) -> int:
-    return 1 if n_classes == 2 else n_classes
-
-
-def _block_sums(
-    block: np.ndarray, centre: np.ndarray, problems: Sequence[Problem], trials: _Trials
-) -> dict[int, _Sums]:
-    """The sums of each problem at its trial coefficients, for rows ``[label, fold, *features]``."""
-    sums = {}
-    for held_out, indexes in groupby(trials, lambda index: problems[index].held_out):
-        rows = block if held_out is None else block[block[:, 1] != held_out]
-        whole = np.ones((rows.shape[1] - 1, len(rows)))
-        whole[1:] = (rows[:, 2:] - centre).T
-        for index in indexes:
-            design = whole[[0, *(column + 1 for column in problems[index].columns)]]
-            with np.errstate(all="ignore"):
-                sums[index] = _derivatives(design, rows[:, 0].astype(int), trials[index])
-    return sums
-
-
-def _relative(margins: np.ndarray) -> np.ndarray:
-    """One margin per class, measured from the largest. A single one is that of the second class."""
-    if len(margins) == 1:
-        margins = np.vstack([np.zeros_like(margins), margins])
-    return margins - margins.max(axis=0)
-
-
-def _derivatives(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> _Sums:
-    outputs, width = coefficients.shape
-    margins = _relative(coefficients @ design)
-    odds = np.exp(margins)
-    is_actual = labels == np.arange(len(margins))[:, None]
-    chances = (odds / odds.sum(axis=0))[-outputs:]
-    curvature = np.empty((outputs, width, outputs, width))
-    for a, b in zip(*np.triu_indices(outputs)):
-        weighted = design * (chances[a] * ((a == b) - chances[b]))
-        curvature[a, :, b] = curvature[b, :, a] = weighted @ design.T
-    return _Sums(
-        is_actual.sum(axis=1),
-        int((margins.argmax(axis=0) == labels).sum()),
-        float(np.log(odds.sum(axis=0)).sum() - np.vdot(margins, is_actual)),
-        ((chances - is_actual[-outputs:]) @ design.T).ravel(),
-        curvature.reshape(outputs * width, -1),
-    )
-
-
-def _add_sums(left: dict[int, _Sums], right: dict[int, _Sums]) -> dict[int, _Sums]:
-    return {index: _Sums(*map(operator.add, left[index], right[index])) for index in left}
-
-
-def _newton_step(problem: Problem, coefficients: np.ndarray, sums: _Sums) -> np.ndarray:
-    """The step to the minimum of the penalty plus the loss's quadratic approximation."""
-    start = coefficients.ravel()
-    is_slope = np.arange(len(start)) % coefficients.shape[1] > 0
-    gradient = sums.gradient + problem.l2 * is_slope * start
-    # A trace of damping makes collinear features and the shared softmax offset solvable.
-    damping = 1e-12 * np.diag(sums.curvature) + 1e-200
-    curvature = sums.curvature + np.diag(problem.l2 * is_slope + damping)
-    diagonal = np.diag(curvature)
-    if not problem.l1:
-        scale = diagonal**-0.5
-        return -scale * np.linalg.solve(curvature * np.outer(scale, scale), gradient * scale)
-    step, thresholds = np.zeros_like(start), problem.l1 * is_slope / diagonal
-    for _ in range(_MAX_LASSO_SWEEPS):
-        before = step.copy()
-        for j, threshold in enumerate(thresholds):
-            free = start[j] + step[j] - (gradient[j] + curvature[j] @ step) / diagonal[j]
-            step[j] = math.copysign(max(abs(free) - threshold, 0.0), free) - start[j]
-        if diagonal @ (step - before) ** 2 <= 1e-8 * diagonal @ step**2:
-            break
-    return step
-
-
-def _minimise(
-    problems: Sequence[Problem], trials: _Trials, measure: Callable[[_Trials], dict[int, _Sums]]
-) -> dict[int, tuple[np.ndarray | None, _Sums]]:
-    """Run Newton's method on all problems in step; ``measure`` is one pass over the rows."""
-    results: dict[int, tuple[np.ndarray | None, _Sums]] = {}
-    accepted: dict[int, tuple[np.ndarray, float]] = {}
-    for _ in range(MAX_PASSES):
-        following = {}
-        for index, sums in measure(trials).items():
-            problem, trial = problems[index], trials[index]
-            results.setdefault(index, (None, sums))
-            if np.count_nonzero(sums.class_sizes) < 2 or not np.isfinite(sums.curvature).all():
-                continue
-            guessing = sums.class_sizes.sum() * math.log(len(sums.class_sizes))
-            last, lowest = accepted.get(index, (np.zeros_like(trial), guessing))
-            objective = sums.loss + problem.penalty(trial[:, 1:])
-            if objective > lowest * (1 + 1e-11):
-                following[index] = last + (trial - last) / 4
-                continue
-            step = _newton_step(problem, trial, sums)
-            moved = trial + step.reshape(trial.shape)
-            loss = sums.loss + step @ (sums.gradient + sums.curvature @ step / 2)
-            accepted[index], results[index] = (trial, objective), (moved, sums._replace(loss=loss))
-            if objective - loss - problem.penalty(moved[:, 1:]) > _TOLERANCE * max(objective, 1):
-                following[index] = moved
-        if not (trials := following):
-            break
-    return results
-
-
-def _starting_points(
-    blocks: RDD[np.ndarray], problems: Sequence[Problem], outputs: int
-) -> tuple[np.ndarray, _Trials] | None:
-    """A centre of the features, and the mean of the fits to each partition's first rows.
-
-    Starting there saves most of the passes, above all where a feature separates the classes.
-    """
-    partitions = blocks.getNumPartitions()
-    zeros = {i: np.zeros((outputs, len(p.columns) + 1)) for i, p in enumerate(problems)}
-
-    def fit_first_rows(partition: Iterator[np.ndarray]) -> Iterator[list]:
-        for first in partition:
-            block = first[: max(_STARTING_ROWS // len(problems), _FEWEST_STARTING_ROWS)]
-            share = len(block) / (len(first) + sum(map(len, partition))) / partitions
-            scaled = [p._replace(l2=p.l2 * share, l1=p.l1 * share) for p in problems]
-            centre = block[:, 2:].mean(axis=0)
-            found = _minimise(scaled, zeros, partial(_block_sums, block, centre, scaled))
-            fits = (zeros[i] if found[i][0] is None else found[i][0] for i in zeros)
-            raw = [_shifted(fit, -centre[list(p.columns)]) for fit, p in zip(fits, problems)]
-            yield [len(block) * part for part in (1, centre, *raw)]
-
-    weighted = blocks.mapPartitions(lambda partition: fit_first_rows(iter(partition)))
-    totals = merge_in_tree(weighted, lambda left, right: list(map(operator.add, left, right)))
-    if totals is None:
-        return None
-    centre, *fits = (total / totals[0] for total in totals[1:])
-    return centre, {i: _shifted(fits[i], centre[list(p.columns)]) for i, p in enumerate(problems)}
-
-
-def _shifted(coefficients: np.ndarray, origin: np.ndarray) -> np.ndarray:
-    """The same model for features that are measured from ``origin``."""
-    return np.column_stack([coefficients[:, 0] + coefficients[:, 1:] @ origin, coefficients[:, 1:]])
+    return n_classes if n_classes > 2 else 1
 
 
 def _as_model(coefficients: np.ndarray, problem: Problem, width: int) -> LinearModel:
@@ -232,29 +63,20 @@ def _as_model(coefficients: np.ndarray, problem: Problem, width: int) -> LinearM
 def _fit_together(
     rows: DataFrame, width: int, n_classes: int, problems: Sequence[Problem]
 ) -> list[LogisticFit]:
-    fold, effort = FOLD if FOLD in rows.columns else "0", len(problems) / 8
-    with cached_blocks(as_arrays(spread(rows, effort)), [LABEL, fold, FEATURES]) as blocks:
-        start = _starting_points(blocks, problems, _n_outputs(n_classes))
-        if start is None:
-            return [LogisticFit(0)] * len(problems)
-        centre, first_trials = start
-
-        def measure(trials: _Trials) -> dict[int, _Sums]:
-            of_block = partial(_block_sums, centre=centre, problems=problems, trials=trials)
-            return merge_in_tree(blocks.map(of_block), _add_sums)
-
-        results = _minimise(problems, first_trials, measure)
-
-    def finished(problem: Problem, coefficients: np.ndarray | None, sums: _Sums) -> LogisticFit:
-        n = int(sums.class_sizes.sum())
-        if sums.class_sizes.max() == n:
+    matrix = as_arrays(spread(rows, len(problems) * _EFFORT_PER_MODEL))
+    with cached_blocks(matrix, [LABEL, FOLD if FOLD in rows.columns else "0", FEATURES]) as blocks:
+        solutions = solve(blocks, problems, _n_outputs(n_classes))
+
+    def finished(problem: Problem, found: Solution) -> LogisticFit:
+        n = int(found.class_sizes.sum())
+        if found.class_sizes.max() == n:
             return LogisticFit.of_one_class(n)
-        if coefficients is None:
+        if found.coefficients is None:
             return LogisticFit(n)
-        model = _as_model(_shifted(coefficients, -centre[list(problem.columns)]), problem, width)
-        return LogisticFit(n, max(float(sums.loss), 0.0) / n, sums.n_right / n, model)
+        model = _as_model(found.coefficients, problem, width)
+        return LogisticFit(n, float(found.loss) / n, found.n_right / n, model)
 
-    return [finished(problem, *results[index]) for index, problem in enumerate(problems)]
+    return list(map(finished, problems, solutions))
 
 
 def _with_scale_floor(weighted: DataFrame, width: int, l2: float) -> DataFrame:
@@ -294,11 +116,6 @@ def fit_with_spark_ml(
     return estimator.fit(with_class_count(weighted, n_classes))
 
 
-def with_class_count(rows: DataFrame, n_classes: int) -> DataFrame:
-    """Tell Spark ML how many classes there are, in case the rows lack one of them."""
-    return rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-
-
 def _fit_wide(rows: DataFrame, width: int, n_classes: int, problem: Problem) -> LogisticFit:
     used = rows if problem.held_out is None else rows.where(f"{FOLD} <> {problem.held_out}")
     narrowed = used
@@ -338,7 +155,7 @@ def score_folds(rows: DataFrame, models: Mapping[tuple[int, int], LinearModel])
         for block in matrices(batches):
             for (fold, trial), terms in coefficients.items():
                 own = block[block[:, 1] == fold]
-                odds = np.exp(_relative(terms[:, :1] + terms[:, 1:] @ own[:, 2:].T))
+                odds = np.exp(relative_margins(terms[:, :1] + terms[:, 1:] @ own[:, 2:].T))
                 bounds = np.arange(len(own) + 1, dtype=np.int32) * len(odds)
                 chances = pa.ListArray.from_arrays(bounds, (odds / odds.sum(axis=0)).T.ravel())
                 keys = {"trial": np.full(len(own), trial), FOLD: np.full(len(own), fold)}

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Row
 from tablewright.functions.expressions import aggregate, derive, literal, number_of, select
 from tablewright.functions.schema import CATEGORICAL, LABEL, NUMERIC, data_columns
 from tablewright.functions.vectors import with_features
-from tablewright.models.logistic import LogisticFit, Problem, fit_logistic_models
+from tablewright.models.logistic import LogisticFit, fit_logistic_models
+from tablewright.models.newton import Problem
 from tablewright.operators.cells import COLUMN, PRESENT, VALUE, cells, value_counts
 from tablewright.operators.target import MAX_CLASSES, Target
 from tablewright.runtime import concurrently

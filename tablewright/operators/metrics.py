@@ -50,7 +50,7 @@ def _one_against_rest(rows: DataFrame, by: Sequence[str], classes: str) -> DataF
     groups = [*by, "__class"]
     chance = f"get({PROBABILITY}, __class)"
     scored = derive(
-        derive(rows, __class=classes),
+        derive(rows, __class=f"explode({classes})"),
         __score=f"IF({chance} >= 0 AND {chance} <= 1, {chance}, NULL)",
     )
     counts = confusion_counts("__class")
@@ -82,7 +82,7 @@ def _one_against_rest(rows: DataFrame, by: Sequence[str], classes: str) -> DataF
 def binary_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy, precision, recall and F1 of class 1; ROC AUC and log loss of the scored rows."""
     return select(
-        _one_against_rest(rows, by, "1"),
+        _one_against_rest(rows, by, "array(1)"),
         by,
         n="tp + fp + fn + tn",
         accuracy="(tp + tn) / (tp + fp + fn + tn)",
@@ -98,7 +98,7 @@ def binary_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def multiclass_metrics(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy, macro averages over the classes that occur, and mean one-against-rest ROC AUC."""
     scored = f"sequence(0, greatest(size({PROBABILITY}) - 1, 0))"
-    classes = f"explode(array_union({scored}, array(int({LABEL}), int({PREDICTION}))))"
+    classes = f"array_union({scored}, array(int({LABEL}), int({PREDICTION})))"
     occurring = "FILTER (WHERE tp + fp + fn > 0)"
     return aggregate(
         _one_against_rest(rows, by, classes),

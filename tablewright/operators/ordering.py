@@ -18,7 +18,6 @@ from tablewright.runtime import checkpoint
 
 RANGE = "__range"
 POSITION = "__position"
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def ascending(order: Sequence[str]) -> str:

@@ -74,7 +74,7 @@ def durbin_watson_by(residuals: DataFrame, by: Sequence[str], order: Sequence[st
     """The ``durbin_watson`` statistic of each group.
 
     The ordered rows are cut into ranges. Neighbours inside a range meet in its window; those on
-    either side of a boundary meet in a second window over one row per range.
+    either side of a boundary meet in a list with one entry per range.
     """
     ranged = with_even_ranges(select(residuals, [*by, *order, RESIDUAL]), [*by, *order])
     inside = over([*by, RANGE], ascending(order))
@@ -90,9 +90,12 @@ def durbin_watson_by(residuals: DataFrame, by: Sequence[str], order: Sequence[st
         squares=f"sum(pow({RESIDUAL}, 2))",
         n="count(*)",
     )
-    across = f"coalesce(pow(opening - lag(closing) {over(by, RANGE)}, 2), 0)"
-    statistic = "IF(sum(n) > 1, try_divide(sum(changes + across), sum(squares)), NULL)"
-    return aggregate(derive(ranges, across=across), by, durbin_watson=statistic)
+    ends = f"sort_array(collect_list(struct({RANGE}, opening, closing)))"
+    sums = {name: f"sum({name})" for name in ("changes", "squares", "n")}
+    totals = aggregate(ranges, by, ends=ends, **sums)
+    jumps = "transform(ends, (own, i) -> coalesce(own.opening - get(ends, i - 1).closing, 0))"
+    changes = f"aggregate({jumps}, changes, (so_far, jump) -> so_far + jump * jump)"
+    return select(totals, by, durbin_watson=f"IF(n > 1, try_divide({changes}, squares), NULL)")
 
 
 def durbin_watson(residuals: DataFrame, order: Sequence[str]) -> float | None:

@@ -23,7 +23,7 @@ from tablewright.functions.expressions import (
     select,
 )
 from tablewright.functions.schema import FOLD, SPLIT
-from tablewright.operators.ordering import EARLIER_ROWS, RANGE
+from tablewright.operators.ordering import RANGE
 from tablewright.operators.quantiles import order_statistics
 from tablewright.runtime import cached
 
@@ -68,12 +68,13 @@ def _shuffled(df: DataFrame, key: Sequence[str], strata: Sequence[str], seed: in
     """
     slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = random_draw(key, seed)
-    stratum = f"struct({', '.join(map(quote, strata)) or 0})"
+    # Without strata all rows share stratum 0. Spark would drop a constant from the windows' keys.
+    stratum = f"struct({', '.join(map(quote, strata))})" if strata else f"int({draw})"
     sliced = derive(df, __stratum=stratum, **{RANGE: f"int({draw} * {slices})"})
     cell = ["__stratum", RANGE]
     offsets = aggregate(sliced, cell, n="count(*)").selectExpr(
         *cell,
-        f"coalesce(sum(n) {over(cell[:1], RANGE, EARLIER_ROWS)}, 0) AS __place",
+        f"sum(n) {over(cell[:1], RANGE)} - n AS __place",
         f"sum(n) {over(cell[:1])} AS __size",
     )
     order = ", ".join([draw, *map(quote, key)])

@@ -9,12 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.expressions import literal, select
 from tablewright.functions.schema import FEATURES, LABEL, PROBABILITY, RESIDUAL
-from tablewright.models.logistic import (
-    Problem,
-    fit_logistic,
-    fit_logistic_models,
-    with_pearson_residuals,
-)
+from tablewright.models.logistic import fit_logistic, fit_logistic_models, with_pearson_residuals
+from tablewright.models.newton import Problem
 from tablewright.operators import collinearity
 from tablewright.operators.collinearity import COLLINEAR, CONSTANT, HIGH_INFLATION, KEPT
 from tablewright.operators.residuals import histogram

@@ -8,7 +8,8 @@ from tablewright.functions.vectors import with_sparse_features
 from tablewright.models import logistic, trees
 from tablewright.models.families import Boosted, Forest, Logistic, Ridge
 from tablewright.models.linear import fit_least_squares
-from tablewright.models.logistic import Problem, fit_logistic, fit_logistic_models
+from tablewright.models.logistic import fit_logistic, fit_logistic_models
+from tablewright.models.newton import Problem
 from tablewright.models.search import Between, TrainingData, drawn_settings
 from tablewright.models.trainer import planned_fits, split_for, train_and_select
 from tablewright.operators import metrics
