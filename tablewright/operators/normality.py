@@ -17,7 +17,14 @@ from tablewright.functions.distributions import (
     log_normal_cdf,
     shapiro_wilk,
 )
-from tablewright.functions.expressions import aggregate, derive, literal, number_of, random_draw
+from tablewright.functions.expressions import (
+    aggregate,
+    derive,
+    literal,
+    number_of,
+    random_draw,
+    select,
+)
 from tablewright.operators.blocks import reduce_rows
 from tablewright.operators.cells import COLUMN, cells
 from tablewright.operators.ordering import POSITION, RANGE, with_positions
@@ -31,18 +38,28 @@ SHAPIRO_SCHEMA = (
     " statistic DOUBLE, p_value DOUBLE, is_normal BOOLEAN"
 )
 
+_GLIMPSE_ROWS = 100
+
 
 def jarque_bera_statistic(number: str) -> str:
     """An aggregate that is chi-squared with two degrees of freedom for normal values."""
     return f"count({number}) / 6 * (pow(skewness({number}), 2) + pow(kurtosis({number}), 2) / 4)"
 
 
+def _near_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Measure each column from one of its own values, so that a vast offset costs no precision."""
+    numbers = {name: number_of(name) for name in columns}
+    glimpse = select(df, **numbers).head(_GLIMPSE_ROWS)
+    origins = {c: next((row[c] for row in glimpse if row[c] is not None), 0.0) for c in columns}
+    return select(df, **{name: f"{numbers[name]} - {literal(origins[name])}" for name in columns})
+
+
 def jarque_bera(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Skewness, excess kurtosis and the Jarque-Bera test of each column, over all its values."""
     defined = "count(number) > 2 AND min(number) < max(number)"
     statistic = jarque_bera_statistic("number")
     moments = aggregate(
-        with_every_column(cells(df, columns), columns),
+        with_every_column(cells(_near_zero(df, columns), columns), columns),
         COLUMN,
         n="count(number)",
         skewness=ADJUSTED_SKEWNESS,

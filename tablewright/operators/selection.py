@@ -29,7 +29,7 @@ def anova_scores(df: DataFrame, features: Sequence[str], target: str) -> DataFra
         [*COLUMN, target],
         n="count(*)",
         mean="avg(number)",
-        within="var_pop(number) * count(*)",
+        within="IF(min(number) < max(number), var_pop(number) * count(*), 0)",
     )
     centred = derive(classes, gap=f"mean - sum(n * mean) {over(COLUMN)} / sum(n) {over(COLUMN)}")
     ratio = "try_divide(sum(n * gap * gap) * (sum(n) - count(*)), sum(within) * (count(*) - 1))"

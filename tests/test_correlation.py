@@ -7,7 +7,7 @@ import pytest
 from tablewright.operators import collinearity
 from tablewright.operators.correlation import pearson_matrix
 from tablewright.operators.kendall import approximate_kendall_matrix, kendall_matrix
-from tablewright.operators.normality import shapiro_tests
+from tablewright.operators.normality import jarque_bera, shapiro_tests
 from tablewright.operators.scatter import scatter, scatter_by_group
 from tests import brute_force as brute
 from tests.compare import assert_same_rows
@@ -56,6 +56,14 @@ def test_pearson_uses_complete_pairs_and_ignores_a_vast_offset(spark, numbers):
     assert_same_rows(pearson_matrix(shifted, list(numbers)), expected)
 
 
+def test_skewness_and_kurtosis_ignore_a_vast_offset(spark, numbers):
+    shifted = spark.createDataFrame(numbers.assign(levels=numbers.levels + 1e14))
+    found = {row.column_name: row for row in jarque_bera(shifted, list(numbers)).collect()}
+    assert found["levels"].skewness == pytest.approx(numbers.levels.skew(), rel=1e-10)
+    assert found["constant"][1:] == (700, None, None, None, None, False)
+    assert found["empty"][1:] == (0, None, None, None, None, False)
+
+
 def test_moments_merge_over_many_partitions(spark, numbers):
     columns = ["base", "constant", "levels"]
     moments = scatter(spark.createDataFrame(numbers).repartition(40), columns)
