@@ -6,7 +6,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.models.families import GRID, RANDOM
 from tablewright.models.store import TrainedModel
@@ -17,22 +17,28 @@ from tablewright.plans.diagnosis import diagnose
 from tablewright.plans.inspection import inspect
 from tablewright.plans.reports import as_text, summary_of, write_report
 from tablewright.sources.documents import plain
-from tablewright.sources.files import load_table, write_csv
+from tablewright.sources.files import PARQUET, format_of, load_table, working_copy, write_csv
 from tablewright.sources.outputs import Outputs
 
 type _Job = Callable[[argparse.Namespace, Outputs], str]
 
 
+def _table(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
+    """The input, in a form that is cheap to scan many times: CSV is parsed once into Parquet."""
+    table = load_table(spark, args.data, args.sniff)
+    return table if format_of(args.data) == PARQUET else working_copy(table)
+
+
 def _describe(args: argparse.Namespace, outputs: Outputs) -> str:
     """Profile a table that has no target."""
-    table = load_table(outputs.spark, args.data, args.sniff)
+    table = _table(args, outputs.spark)
     profile = describe(table, outputs, args.key, exact_kendall=not args.approximate)
     return f"Described {profile.columns.count()} columns."
 
 
 def _diagnose(args: argparse.Namespace, outputs: Outputs) -> str:
     """Repair and audit a table, and advise which kind of model suits its target."""
-    table = load_table(outputs.spark, args.data, args.sniff)
+    table = _table(args, outputs.spark)
     diagnosis = diagnose(table, args.target, args.key, args.order)
     outputs.table("transformed", diagnosis.table())
     return as_text(summary_of(write_report(diagnosis, outputs), args.detailed))
@@ -40,22 +46,27 @@ def _diagnose(args: argparse.Namespace, outputs: Outputs) -> str:
 
 def _inspect(args: argparse.Namespace, outputs: Outputs) -> str:
     """Convert mistyped columns and select features."""
-    table = load_table(outputs.spark, args.data, args.sniff)
+    table = _table(args, outputs.spark)
     return json.dumps(plain(inspect(table, args.target, outputs, args.key).summary()), indent=2)
 
 
 def _run(args: argparse.Namespace, outputs: Outputs) -> str:
     """Go from a raw table to a tuned, saved model that was judged on a holdout."""
     source = load_table(outputs.spark, args.data, sniff=True) if args.sniff else args.data
-    settings = RunSettings(args.holdout, search=args.search, drop_leaks=not args.keep_leaks)
+    settings = RunSettings(
+        holdout_share=args.holdout,
+        search=args.search,
+        drop_leaks=not args.keep_leaks,
+        profile_rows=args.profile_rows,
+    )
     report = run_automl(source, args.target, outputs, args.key, args.order, settings).report
     return json.dumps(plain({name: report[name] for name in ("winner", "holdout")}), indent=2)
 
 
 def _score(args: argparse.Namespace, outputs: Outputs) -> str:
     """Score a table into CSV files with a saved model."""
-    table = load_table(outputs.spark, args.data, args.sniff)
-    scores = TrainedModel.load(outputs.spark, args.model).score(table, args.key)
+    rows = load_table(outputs.spark, args.data, args.sniff)
+    scores = TrainedModel.load(outputs.spark, args.model).score(rows, args.key or rows.columns)
     return f"Scored {write_csv(scores, outputs.path('scores.csv')).count()} rows."
 
 
@@ -83,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--holdout", type=float, default=HOLDOUT_SHARE, help="the share held out")
     running.add_argument("--search", choices=(QUICK, GRID, RANDOM), default=QUICK)
     running.add_argument("--keep-leaks", action="store_true", help="train on flagged columns too")
+    running.add_argument("--profile-rows", type=int, help="diagnose only a sample of this size")
     scoring.add_argument("model", help="the folder of a saved model")
     return parser
 

@@ -74,12 +74,14 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def random_draw(key: Sequence[str], seed: int) -> str:
+def random_draw(purpose: str, key: Sequence[str], seed: int) -> str:
     """A uniform number in [0, 1) that depends on nothing but the key's values and the seed.
 
     Splits and samples built on it survive task retries and any change of row order or storage.
+    Draws for different purposes are independent even under one seed, so a sample of the rows that a
+    split left over is still a fair one.
     """
-    hashed = f"xxhash64({seed}L, {', '.join(map(quote, key))})"
+    hashed = f"xxhash64({literal(purpose)}, {seed}L, {', '.join(map(quote, key))})"
     return f"(shiftrightunsigned({hashed}, 11) / {literal(2.0**53)})"
 
 

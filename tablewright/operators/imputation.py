@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import derive, literal, number_of, text_of
+from tablewright.functions.expressions import derive, finite, literal, quote, text_of
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import NUMERIC, data_columns, unique_names
 from tablewright.operators.levels import Levels, describe_levels
@@ -32,8 +32,9 @@ class Fill(NamedTuple):
 
     @property
     def stored(self) -> str:
-        """SQL for the column's present values."""
-        return text_of(self.column) if self.is_text else number_of(self.column)
+        """SQL for the column's present values. In new rows, junk among numbers is a gap."""
+        number = finite(f"try_cast({quote(self.column)} AS DOUBLE)")
+        return text_of(self.column) if self.is_text else number
 
     @property
     def filled(self) -> str:

@@ -228,7 +228,8 @@ def _tau_from_grid(grid: np.ndarray, a: _Strips, b: _Strips) -> tuple[float | No
 
 def _reproducible_strips(df: DataFrame, names: Sequence[str], count: int) -> list[_Strips]:
     """Strips from the rows that hash lowest, which unlike a sketch don't depend on row order."""
-    lowest = df.orderBy(F.expr(random_draw(names, SEED))).limit(count * _SAMPLED_ROWS_PER_STRIP)
+    draw = F.expr(random_draw("strips", names, SEED))
+    lowest = df.orderBy(draw).limit(count * _SAMPLED_ROWS_PER_STRIP)
     sample = lowest.selectExpr(*map(number_of, names)).toArrow()
     shares = np.linspace(0, 1, count + 1)
     present = (column.drop_null().to_numpy() for column in sample.columns)

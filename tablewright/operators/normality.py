@@ -105,7 +105,8 @@ def shapiro_tests(
         by_column = (zip(*parts) for parts in zip(*summaries))
         return [(sum(counts), lowest(np.vstack(samples))) for counts, samples in by_column]
 
-    samples = reduce_rows(df, [random_draw(key, seed), *map(number_of, columns)], summarise, merge)
+    draw = random_draw("normality", key, seed)
+    samples = reduce_rows(df, [draw, *map(number_of, columns)], summarise, merge)
     tests = []
     for name, (n, drawn) in zip(columns, samples or summarise(np.empty((0, len(columns) + 1)))):
         w, p = shapiro_wilk(drawn[:, 1])

@@ -23,10 +23,11 @@ _EXHAUSTED = 1e-9
 
 def anova_scores(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Rank numeric features by the F ratio of their means across the classes of ``target``."""
-    values = cells(df.where(f"{quote(target)} IS NOT NULL"), features, [target])
+    labelled = derive(df, **{LABEL: quote(target)}).where(f"{LABEL} IS NOT NULL")
+    values = cells(labelled, features, [LABEL])
     classes = aggregate(
         values.where("number IS NOT NULL"),
-        [*COLUMN, target],
+        [*COLUMN, LABEL],
         n="count(*)",
         mean="avg(number)",
         within="IF(min(number) < max(number), var_pop(number) * count(*), 0)",

@@ -53,7 +53,7 @@ def with_holdout(
     """
     if not 0 < share < 1:
         raise ValueError("The holdout share must lie between 0 and 1.")
-    draw = random_draw(key, seed)
+    draw = random_draw(HOLDOUT, key, seed)
     exact_share = Fraction(str(share))
     with cached(select(df, key).distinct()) as keys:
         (cut,) = order_statistics(keys, [draw], lambda n: (math.ceil(n * exact_share),) * 2)
@@ -61,13 +61,12 @@ def with_holdout(
     return derive(df, **{SPLIT: f"IF({held}, '{HOLDOUT}', '{WORK}')"})
 
 
-def _shuffled(df: DataFrame, key: Sequence[str], strata: Sequence[str], seed: int) -> DataFrame:
+def _shuffled(df: DataFrame, key: Sequence[str], strata: Sequence[str], draw: str) -> DataFrame:
     """Add each row's ``__place``, from 0, in a random order of its stratum, and its ``__size``.
 
     Draws are uniform, so equal slices of [0, 1) cut even the largest stratum into even ranges.
     """
     slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = random_draw(key, seed)
     # Without strata all rows share stratum 0. Spark would drop a constant from the windows' keys.
     stratum = f"struct({', '.join(map(quote, strata))})" if strata else f"int({draw})"
     sliced = derive(df, __stratum=stratum, **{RANGE: f"int({draw} * {slices})"})
@@ -94,7 +93,7 @@ def with_stratified_holdout(
     At least one row of every stratum stays among the work rows.
     """
     held = f"__place < least(round(__size * {literal(share)}), __size - 1)"
-    placed = _shuffled(df, key, strata, seed)
+    placed = _shuffled(df, key, strata, random_draw(HOLDOUT, key, seed))
     return derive(placed, **{SPLIT: f"IF({held}, '{HOLDOUT}', '{WORK}')"}).drop("__place", "__size")
 
 
@@ -118,7 +117,8 @@ def with_training_split(
         f" WHEN __place < {n_aside} THEN '{VALIDATION}' ELSE '{TRAIN}' END",
         FOLD: f"IF(__place < {n_aside}, NULL, int(__place % {n_folds}))",
     }
-    return derive(_shuffled(df, key, strata, seed), **marks).drop("__place", "__size")
+    placed = _shuffled(df, key, strata, random_draw(TEST, key, seed))
+    return derive(placed, **marks).drop("__place", "__size")
 
 
 def sample_rows(
@@ -129,7 +129,7 @@ def sample_rows(
     A sketched count of the keys sets a draw that about twice as many rows as needed stay below.
     Only those are shuffled.
     """
-    draw = random_draw(key, seed)
+    draw = random_draw("sample", key, seed)
     n_keys = df.selectExpr(f"approx_count_distinct({draw})").first()[0]
     candidates = df.where(f"{draw} < {literal((2 * size + 200) / max(n_keys, 1))}").distinct()
     return candidates.orderBy(F.expr(draw), *map(quote, key)).limit(size)

@@ -16,6 +16,12 @@ MAX_NUMERIC_CLASSES = 10
 MAX_CLASSES = 1000
 
 
+def _has_many_values(values: DataFrame) -> bool:
+    """Whether a sketch, which needs no shuffle, finds far more values than classes could be."""
+    (estimate,) = values.toDF("value").selectExpr("approx_count_distinct(value)").first()
+    return estimate > 2 * MAX_NUMERIC_CLASSES
+
+
 @dataclass(frozen=True)
 class Target:
     """A target column with its classes in rising order, or None for a regression.
@@ -42,6 +48,8 @@ class Target:
         is_number = column in data_columns(df, *NUMERIC)
         present = df.where(f"{number_of(column) if is_number else quote(column)} IS NOT NULL")
         values = present.selectExpr(quote(column) if is_number else text_of(column))
+        if task is None and is_number and _has_many_values(values):
+            return Target(column)
         classes = sorted(row[0] for row in values.distinct().limit(MAX_CLASSES + 1).collect())
         if task is None and is_number and len(classes) > MAX_NUMERIC_CLASSES:
             return Target(column)

@@ -104,9 +104,10 @@ def concurrently(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:
         return [action() for action in actions]
-    inherit = inheritable_thread_target(SparkSession.active())
+    session = SparkSession.active()
     with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each action needs a wrapper of its own, or the threads would share one set of properties.
+        futures = [pool.submit(inheritable_thread_target(session)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

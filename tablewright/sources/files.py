@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType
 
 from tablewright.functions import parsing
 from tablewright.functions.expressions import aggregate, derive, quote
@@ -36,6 +37,11 @@ class UnsupportedFormatError(ValueError):
     """A path's name doesn't say that it holds CSV or Parquet."""
 
 
+def format_of(path: str) -> str | None:
+    """The format that a path's suffix names, if any."""
+    return SUFFIXES.get(PurePosixPath(path).suffix)
+
+
 def _read_csv_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     return spark.read.options(**_CSV_DIALECT, multiLine=multiline).csv(path)
 
@@ -64,7 +70,7 @@ def load_table(
         return source
     if not exists(spark, source):
         raise FileNotFoundError(f"There is no table at {source}.")
-    file_format = SUFFIXES.get(PurePosixPath(source).suffix)
+    file_format = format_of(source)
     if file_format is None and not sniff:
         raise UnsupportedFormatError(f"{source} must end in one of {', '.join(SUFFIXES)}.")
     if file_format != PARQUET:
@@ -87,7 +93,12 @@ def working_copy(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write UTF-8 CSV files with a header, and return the rows as the files hold them."""
+    """Write UTF-8 CSV files with a header, and return the rows as the files hold them.
+
+    Lists are written as JSON.
+    """
+    lists = [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]
+    df = derive(df, **{name: f"to_json({quote(name)})" for name in lists})
     precise = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     df.write.options(**_CSV_DIALECT, **precise).csv(path)
     reader = df.sparkSession.read.options(**_CSV_DIALECT, **precise, multiLine=True)

@@ -51,6 +51,21 @@ def test_run_drops_the_leak_and_its_model_scores_new_files(churn_file, tmp_path)
     assert len(scores) == 1000 and ((scores.probability > 0.5) == (scores.predicted == "yes")).all()
 
 
+def test_run_on_several_classes_with_a_sampled_diagnosis_scores_dirty_rows(churn_file, tmp_path):
+    options = ["--key", "customer no.", "--profile-rows", "300", "--search", "random"]
+    main(["run", churn_file, "text", *options, "--output", str(tmp_path / "run")])
+    report = json.loads((tmp_path / "run/run_report.json").read_text())
+    assert report["profile"]["model"]["n_rows"] == 300 < report["model"]["n_rows"]
+    assert report["planned_fits"] == {"logistic": 50}
+
+    dirty, output = tmp_path / "dirty.csv", tmp_path / "scores"
+    pd.read_csv(churn_file).assign(**{"usage.gb": "tbd"}).to_csv(dirty, index=False)
+    main(["score", str(dirty), str(tmp_path / "run/model"), "--output", str(output)])
+    scores = pd.concat(map(pd.read_csv, (output / "scores.csv").glob("*.csv")))
+    assert scores["customer no."].is_unique
+    assert np.allclose([sum(json.loads(chances)) for chances in scores.probabilities], 1)
+
+
 @pytest.mark.parametrize("target", ["has left", "usage.gb", "text"])
 def test_diagnose_prints_its_summary_for_any_kind_of_target(churn_file, target, tmp_path, capsys):
     main(["diagnose", churn_file, target, "--order", "joined", "--output", str(tmp_path)])

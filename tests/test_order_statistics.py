@@ -108,6 +108,11 @@ def test_splits_and_samples_ignore_order_and_partitioning(spark):
     assert len(stratified) == 2003 and {row[FOLD] for row in training} == {None, 0, 1, 2, 3, 4}
 
 
+def test_a_sample_of_the_work_rows_is_full_under_the_same_seed(spark):
+    work = splits.rows_of(splits.with_holdout(spark.range(20_000), ["id"]), "work")
+    assert splits.sample_rows(work, ["id"], size=100).count() == 100
+
+
 def test_copies_stay_together_and_count_once(spark):
     rows = spark.range(3000).selectExpr("least(id, 29) AS id")
     marked = splits.with_holdout(rows, ["id"]).distinct()

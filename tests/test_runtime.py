@@ -1,3 +1,6 @@
+import threading
+from functools import partial
+
 import pytest
 
 from tablewright import runtime
@@ -40,3 +43,17 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark.range(3).count, lambda: 1 / 0)
+
+
+def test_concurrent_actions_inherit_job_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, threading.Barrier(2)
+    context.setLocalProperty("owner", "caller")
+
+    def action(name):
+        inherited = context.getLocalProperty("owner")
+        context.setLocalProperty("owner", name)
+        both_have_written.wait(timeout=30)
+        return inherited, context.getLocalProperty("owner")
+
+    seen = runtime.concurrently(partial(action, "a"), partial(action, "b"))
+    assert seen == [("caller", "a"), ("caller", "b")]
