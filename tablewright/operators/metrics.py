@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions.expressions import aggregate, derive, literal, over, quote, ratio, select
 from tablewright.functions.schema import LABEL, PREDICTION, PROBABILITY
-from tablewright.operators.ordering import RANGE, with_ranges
+from tablewright.operators.ordering import RANGE, one_task_per_range, with_ranges
 from tablewright.operators.target import Target
 
 SMALLEST_CHANCE = 1e-15
@@ -54,8 +54,9 @@ def _one_against_rest(rows: DataFrame, by: Sequence[str], classes: str) -> DataF
         __score=f"IF({chance} >= 0 AND {chance} <= 1, {chance}, NULL)",
     )
     counts = confusion_counts("__class")
+    by_score = aggregate(scored, [*groups, "__score"], **counts)
     tallies = derive(
-        with_ranges(aggregate(scored, [*groups, "__score"], **counts), [*groups, "__score"]),
+        one_task_per_range(with_ranges(by_score, [*groups, "__score"])),
         positives="IF(__score IS NULL, 0, tp + fn)",
         negatives="IF(__score IS NULL, 0, fp + tn)",
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import aggregate, array_of, derive, over, quote
 from tablewright.functions.schema import ROW_INDEX, data_columns
-from tablewright.runtime import checkpoint
+from tablewright.runtime import checkpoint, shuffle_tasks
 
 RANGE = "__range"
 POSITION = "__position"
@@ -34,7 +34,14 @@ def with_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Range bounds are drawn anew for each action, so either use the result once or checkpoint it.
     """
-    return derive(df.repartitionByRange(*_sort_columns(order)), **{RANGE: "spark_partition_id()"})
+    # Copies compress to almost nothing, so Spark would merge their ranges if it chose the number.
+    ranged = df.repartitionByRange(shuffle_tasks(df), *_sort_columns(order))
+    return derive(ranged, **{RANGE: "spark_partition_id()"})
+
+
+def one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Ready the rows for windows over ``RANGE``, whose own hashing would pile ranges up."""
+    return ranged.repartitionById(shuffle_tasks(ranged), RANGE)
 
 
 def with_even_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -83,4 +90,4 @@ def average_ranks(counts: DataFrame, value: str, name: str) -> DataFrame:
     through = over([RANGE], order, "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
     tied = over([RANGE], order, "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
     rank = f"{_range_offset(ranged, 'n')} + sum(n) {through} - (sum(n) {tied} - 1) / 2"
-    return derive(ranged, **{name: rank}).drop(RANGE, "n")
+    return derive(one_task_per_range(ranged), **{name: rank}).drop(RANGE, "n")

@@ -27,7 +27,13 @@ from tablewright.functions.expressions import (
 from tablewright.functions.schema import LABEL, PREDICTION, RESIDUAL
 from tablewright.operators.correlation import correlation
 from tablewright.operators.normality import shapiro_tests
-from tablewright.operators.ordering import RANGE, ascending, with_even_ranges, with_row_index
+from tablewright.operators.ordering import (
+    RANGE,
+    ascending,
+    one_task_per_range,
+    with_even_ranges,
+    with_row_index,
+)
 from tablewright.operators.quantiles import medians
 from tablewright.runtime import checkpoint, concurrently, small_frame
 
@@ -79,7 +85,9 @@ def durbin_watson_by(residuals: DataFrame, by: Sequence[str], order: Sequence[st
     ranged = with_even_ranges(select(residuals, [*by, *order, RESIDUAL]), [*by, *order])
     inside = over([*by, RANGE], ascending(order))
     steps = derive(
-        ranged, __before=f"lag({RESIDUAL}) {inside}", __after=f"lead({RESIDUAL}) {inside}"
+        one_task_per_range(ranged),
+        __before=f"lag({RESIDUAL}) {inside}",
+        __after=f"lead({RESIDUAL}) {inside}",
     )
     ranges = aggregate(
         steps,

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.expressions import select
 from tablewright.operators.blocks import as_matrix, reduce_rows
+from tablewright.runtime import shuffle_tasks
 
 MAX_COLUMNS = 2000
 
@@ -159,5 +160,5 @@ def scatter_by_group(
     rows = select(df, group=f"bigint({group})", values=values).sortWithinPartitions("group")
     partials = rows.mapInArrow(reduce_partition, "group BIGINT, moments BINARY")
     # The matrices are few bytes but much work, so their shuffle must not be merged by size.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return partials.repartition(tasks, "group").groupBy("group").applyInArrow(finish_group, result)
+    dealt = partials.repartition(shuffle_tasks(df), "group")
+    return dealt.groupBy("group").applyInArrow(finish_group, result)

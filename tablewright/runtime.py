@@ -72,6 +72,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """How many tasks to shuffle ``df`` into, where Spark must not merge them by their size."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return configured if estimated_bytes(df) >= cores * FULL_TASK_BYTES else min(configured, cores)
+
+
 def _tasks_worth_adding(df: DataFrame, effort: float) -> int:
     """How many tasks a small input deserves, or 1 if its scan has enough of them already."""
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)

@@ -9,7 +9,7 @@ import pytest
 from tablewright.functions.schema import FOLD, RESIDUAL, ROW_INDEX, SPLIT
 from tablewright.operators import splits
 from tablewright.operators.correlation import spearman
-from tablewright.operators.ordering import RANGE, with_even_ranges, with_row_index
+from tablewright.operators.ordering import one_task_per_range, with_even_ranges, with_row_index
 from tablewright.operators.quantiles import medians, medians_by, middle_values
 from tablewright.operators.residuals import durbin_watson, durbin_watson_by, histogram
 from tests import brute_force as brute
@@ -59,10 +59,11 @@ def test_row_index_follows_the_order_through_ties_and_nulls(spark):
     assert indexed.x.fillna(np.inf).is_monotonic_increasing
 
 
-def test_a_large_group_of_copies_is_spread_over_ranges(spark):
+def test_a_large_group_of_copies_is_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     rows = spark.range(0, 16000, 1, 16).selectExpr("IF(id % 2 = 0, 0, id) AS x")
-    sizes = with_even_ranges(rows, ["x"]).groupBy(RANGE).count().toPandas()["count"]
-    assert sizes.max() < 4000
+    sizes = one_task_per_range(with_even_ranges(rows, ["x"])).rdd.glom().map(len).collect()
+    assert max(sizes) < 2 * 16000 / min(8, spark.sparkContext.defaultParallelism)
 
 
 def test_spearman_gives_ties_their_mean_rank(spark):
