@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions.expressions import derive, literal
 from tablewright.functions.fitted import FittedStage
-from tablewright.functions.schema import FEATURES, TIME, data_columns, unique_names
+from tablewright.functions.schema import FEATURES, TIME, data_columns, require_columns, unique_names
 from tablewright.functions.vectors import as_named_vectors, double_array
 from tablewright.operators import encoding
 from tablewright.operators.encoding import RARE_CATEGORY, Scale
@@ -203,6 +203,7 @@ class Preparation(FittedStage):
 
     def as_arrays(self, df: DataFrame) -> DataFrame:
         """``df`` repaired, with ``FEATURES`` as an array of doubles."""
+        require_columns(df, *self.columns)
         plans = enumerate(self.plans)
         codes = {_code_column(i): self._code(plan) for i, plan in plans if plan.encoding != NUMBER}
         coded = derive(TextRepair(self._values["conversions"]).transform(df), **codes)

@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(located))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+
+
 def write_text(spark: SparkSession, text: str, path: str) -> None:
     """Write a new UTF-8 file; an existing one is an error."""
     file_system, located = _locate(spark, path)

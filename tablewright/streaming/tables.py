@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.expressions import aggregate, derive, quote
+from tablewright.sources.documents import matching_paths
 
 _BATCH = "__batch"
 
@@ -45,19 +47,35 @@ class UpsertTable:
 
     An upsert appends the batch's rows under its number, and a read takes each key's latest. So a
     batch costs only what it changed, and one that is replayed after a failure changes nothing.
+    Every ``compact_every`` batches the current rows open a new generation, which bounds what a read
+    must merge. Older generations are no longer read, and may be expired.
     """
 
     folder: str
     key: Sequence[str]
+    compact_every: int = 50
+
+    def _generation(self, number: int | str) -> str:
+        return f"{self.folder}/generations/{number}"
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in self.key]
+        return aggregate(versions, self.key, **{c: f"max_by({quote(c)}, {_BATCH})" for c in values})
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
-        derive(changed, **{_BATCH: f"{batch}L"}).write.mode("append").parquet(f"{self.folder}/rows")
+        """Take in the rows of one batch. Batches are numbered from 0, without gaps."""
+        generation, position = divmod(batch, self.compact_every)
+        rows = derive(changed, **{_BATCH: f"{batch}L"})
+        if generation and not position:
+            earlier = changed.sparkSession.read.parquet(self._generation(generation - 1))
+            rows = self._latest(rows.unionByName(earlier))
+        rows.write.mode("append").parquet(self._generation(generation))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        versions = spark.read.parquet(f"{self.folder}/rows")
-        values = [name for name in versions.columns if name not in (*self.key, _BATCH)]
-        return aggregate(versions, self.key, **{c: f"max_by({quote(c)}, {_BATCH})" for c in values})
+        """The current rows, from the newest generation whose first write has finished."""
+        markers = matching_paths(spark, f"{self._generation('*')}/_SUCCESS")
+        newest = max((int(PurePosixPath(marker).parent.name) for marker in markers), default=0)
+        return self._latest(spark.read.parquet(self._generation(newest))).drop(_BATCH)
 
     def follow(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start upserting a stream's updates, from wherever the last run in this folder stopped.

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import SparseVector
 
-from tablewright.functions.schema import FEATURES, ROW_INDEX
+from tablewright.functions.schema import FEATURES, ROW_INDEX, MissingColumnError
 from tablewright.models import preparation
 from tablewright.models.preparation import Preparation, column_roles, fit_preparation
 from tablewright.operators import encoding, profile, repair
@@ -120,6 +120,11 @@ def test_a_saved_preparation_gives_unseen_rows_the_same_features(history, recipe
     assert np.array_equal(vectors, fitted.as_table(unseen).toPandas()[fitted.feature_names])
 
 
+def test_new_rows_must_have_every_prepared_column(history):
+    with pytest.raises(MissingColumnError, match="kind"):
+        fit_preparation(history, ["kind"]).transform(history.drop("kind"))
+
+
 def test_sparse_vectors_hold_the_same_values(history):
     recipe = preparation.HASH_EVERYTHING
     dense, sparse = (

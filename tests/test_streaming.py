@@ -34,8 +34,10 @@ def test_daily_metrics_without_positives(spark, frame, tmp_path):
     assert found.collect() == [(date(2025, 3, 1), 0, 0, 0, 1, 1.0, 0.0)]
 
 
-def test_a_replayed_batch_changes_nothing(spark, frame, tmp_path):
-    table = UpsertTable(str(tmp_path), ["id"])
-    for batch, rows in [(0, [(1, "old"), (2, "kept")]), (1, [(1, None)]), (1, [(1, None)])]:
-        table.upsert(frame("id INT, value STRING", rows), batch)
-    assert sorted(table.read(spark).collect()) == [(1, None), (2, "kept")]
+def test_replayed_batches_change_nothing_before_or_after_compaction(spark, frame, tmp_path):
+    table, current = UpsertTable(str(tmp_path), ["id"], compact_every=2), {}
+    for batch, rows in enumerate([{1: "old", 2: "kept"}, {1: None}, {3: "new"}, {3: "newer"}, {}]):
+        for _ in range(2):
+            table.upsert(frame("id INT, value STRING", rows.items()), batch)
+        current |= rows
+        assert sorted(table.read(spark).collect()) == sorted(current.items())
