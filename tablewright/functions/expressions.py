@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import batched
 from numbers import Integral
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About this many characters of SQL make more bytecode than the JVM compiles in one method.
+_LONG_SQL = 2000
+
 # '$' is escaped as well, because Spark substitutes ${...} even inside string literals.
 _STRING_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
@@ -69,6 +73,24 @@ def text_of(column: str) -> str:
     return f"string({quote(column)})"
 
 
+def sum_of(terms: Iterable[str]) -> str:
+    """The sum of doubles, bracketed in runs so that a long one doesn't nest deeply."""
+    return " + ".join(f"({' + '.join(run)})" for run in batched(terms, 16)) or "0D"
+
+
+def compiled_in_parts(expressions: Iterable[str]) -> list[str]:
+    """The same values; if their code is long, in a form that Spark splits into short methods.
+
+    Whole-stage code generation makes one method of a projection, and the JVM never compiles a very
+    long method, which then runs several times slower. A single lambda opts the projection out.
+    """
+    parts = list(expressions)
+    if sum(map(len, parts)) >= _LONG_SQL:
+        shortest = min(parts, key=len)
+        parts[parts.index(shortest)] = f"transform(array({shortest}), same -> same)[0]"
+    return parts
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient that is 0 where the divisor is 0."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"

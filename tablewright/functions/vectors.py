@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.expressions import array_of, derive, finite, quote
+from tablewright.functions.expressions import array_of, compiled_in_parts, derive, finite, quote
 from tablewright.functions.schema import FEATURES, LABEL
 
 
@@ -20,7 +20,7 @@ def _holds_vectors(df: DataFrame) -> bool:
 
 def double_array(expressions: Sequence[str]) -> str:
     """SQL for an array of doubles, typed even when it is empty."""
-    doubles = ", ".join(f"double({sql})" for sql in expressions)
+    doubles = ", ".join(f"double({sql})" for sql in compiled_in_parts(expressions))
     return f"array({doubles})" if doubles else array_of([], "DOUBLE")
 
 

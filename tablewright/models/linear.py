@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import array_of, derive, literal
+from tablewright.functions.expressions import array_of, compiled_in_parts, derive, literal, sum_of
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import FEATURES, LABEL, PREDICTION, PROBABILITY, RESIDUAL
 from tablewright.functions.vectors import as_arrays, as_vectors
@@ -18,8 +18,8 @@ from tablewright.operators.scatter import Scatter, scatter
 
 IDENTITY, LOGIT, SOFTMAX = "identity", "logit", "softmax"
 
-# Longer sums are looped over, since generated code that spells them out is too long to compile.
-_MAX_SPELLED_OUT_TERMS = 32
+# Longer sums are looped over, which is slower per row but keeps the plan small.
+_MAX_SPELLED_OUT_TERMS = 256
 
 # Relative to a column's length, anything smaller than this is rounding noise.
 _NOISE = 1e-10
@@ -30,7 +30,7 @@ def _margin(intercept: float, *slopes: float) -> str:
         products = f"zip_with({FEATURES}, {array_of(slopes, 'DOUBLE')}, (x, slope) -> x * slope)"
         return f"aggregate({products}, {literal(intercept)}, (so_far, term) -> so_far + term)"
     terms = (f"{literal(slope)} * get({FEATURES}, {i})" for i, slope in enumerate(slopes) if slope)
-    return " + ".join([literal(intercept), *terms])
+    return sum_of(compiled_in_parts([*terms, literal(intercept)]))
 
 
 def with_chances(df: DataFrame, chances: str) -> DataFrame:

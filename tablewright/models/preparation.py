@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import derive, literal
+from tablewright.functions.expressions import compiled_in_parts, derive, literal
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import FEATURES, TIME, data_columns, require_columns, unique_names
 from tablewright.functions.vectors import as_named_vectors, double_array
@@ -109,6 +109,7 @@ class Feature(NamedTuple):
     name: str
     source: str | None
     kind: str
+    sql: str
     n_levels: int = 0
 
 
@@ -116,15 +117,18 @@ def _code_column(position: int) -> str:
     return f"__code{position}"
 
 
-def _single_features(plan: ColumnPlan, code: str) -> Iterator[tuple[Feature, str]]:
-    """A column's features that are one number each, with their SQL."""
+def _own_features(plan: ColumnPlan, code: str) -> Iterator[Feature]:
+    """The features that come from this column alone."""
     name = plan.fill.column
     if plan.encoding == NUMBER:
-        yield Feature(name, name, NUMBER), plan.value if plan.fill.n_present else "0D"
-    if plan.encoding == CODE:
-        yield Feature(f"{name}_code", name, CODE, len(plan.levels) + 1), code
+        yield Feature(name, name, NUMBER, plan.value if plan.fill.n_present else "0D")
+    elif plan.encoding == CODE:
+        yield Feature(f"{name}_code", name, CODE, code, len(plan.levels) + 1)
+    else:
+        for position, level in enumerate(plan.levels[1:], 1):
+            yield Feature(f"{name}_{level}", name, ONE_HOT, f"int({code} = {position})")
     if plan.flagged:
-        yield Feature(name + INDICATOR_SUFFIX, name, INDICATOR), plan.fill.indicator
+        yield Feature(name + INDICATOR_SUFFIX, name, INDICATOR, plan.fill.indicator)
 
 
 class Preparation(FittedStage):
@@ -163,7 +167,12 @@ class Preparation(FittedStage):
 
         Levels come last, so that no value in the data can take the name of another feature.
         """
-        found = [feature for features, _ in self._parts() for feature in features]
+        plans = {_code_column(position): plan for position, plan in enumerate(self.plans)}
+        found = [feature for code, plan in plans.items() for feature in _own_features(plan, code)]
+        if hashed := [code for code, plan in plans.items() if plan.encoding == HASH]:
+            totals = encoding.bucket_totals(hashed, self.hash_width)
+            found += [Feature(name, None, HASH, total) for name, total in totals.items()]
+        found.sort(key=lambda feature: feature.kind == ONE_HOT)
         names = unique_names(feature.name for feature in found)
         return [feature._replace(name=name) for feature, name in zip(found, names)]
 
@@ -175,24 +184,6 @@ class Preparation(FittedStage):
         """The names of the features of one kind."""
         return [feature.name for feature in self.features if feature.kind == kind]
 
-    def _parts(self) -> Iterator[tuple[list[Feature], str]]:
-        """The vector as a run of arrays, each with its features and its SQL.
-
-        Hash buckets and levels are built as whole arrays. Spelt out one by one, they would make
-        a method too long for the JVM to compile, which then runs several times slower.
-        """
-        plans = {_code_column(position): plan for position, plan in enumerate(self.plans)}
-        singles = [pair for code, plan in plans.items() for pair in _single_features(plan, code)]
-        yield [feature for feature, _ in singles], double_array([sql for _, sql in singles])
-        if hashed := [code for code, plan in plans.items() if plan.encoding == HASH]:
-            buckets = [Feature(name, None, HASH) for name in encoding.bucket_names(self.hash_width)]
-            yield buckets, encoding.bucket_totals(hashed, self.hash_width)
-        for code, plan in plans.items():
-            if plan.encoding in (ONE_HOT, GROUPED):
-                name = plan.fill.column
-                levels = [Feature(f"{name}_{level}", name, ONE_HOT) for level in plan.levels[1:]]
-                yield levels, encoding.one_hot(code, len(plan.levels))
-
     def _code(self, plan: ColumnPlan) -> str:
         value = plan.value
         if plan.encoding == HASH:
@@ -201,26 +192,25 @@ class Preparation(FittedStage):
             value = encoding.or_rare_category(value, plan.levels)
         return encoding.level_code(value, plan.levels)
 
-    def as_arrays(self, df: DataFrame) -> DataFrame:
-        """``df`` repaired, with ``FEATURES`` as an array of doubles."""
+    def _with_columns(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """``df`` repaired, with new columns whose SQL may read the categories' codes."""
         require_columns(df, *self.columns)
         plans = enumerate(self.plans)
         codes = {_code_column(i): self._code(plan) for i, plan in plans if plan.encoding != NUMBER}
         coded = derive(TextRepair(self._values["conversions"]).transform(df), **codes)
-        first, *more = (sql for _, sql in self._parts())
-        vector = f"concat({', '.join([first, *more])})" if more else first
-        return derive(coded, **{FEATURES: vector}).drop(*codes)
+        return derive(coded, **columns).drop(*codes)
+
+    def as_arrays(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``FEATURES`` as an array of doubles."""
+        return self._with_columns(df, {FEATURES: double_array([f.sql for f in self.features])})
 
     def as_table(self, df: DataFrame) -> DataFrame:
         """``df`` with its columns filled in place, and a new column for every other feature."""
-        columns = {plan.fill.column: plan.value for plan in self.plans}
-        added = {i: feature for i, feature in enumerate(self.features) if feature.kind != NUMBER}
-        wanted = (feature.name.replace("${", "$_{") for feature in added.values())
-        names = unique_names([*df.columns, *wanted], str.lower)
-        for name, (position, feature) in zip(names[len(df.columns) :], added.items()):
-            entry = f"get({FEATURES}, {position})"
-            columns[name] = entry if feature.kind == HASH else f"int({entry})"
-        return derive(self.as_arrays(df), **columns).drop(FEATURES)
+        added = [feature for feature in self.features if feature.kind != NUMBER]
+        wanted = (feature.name.replace("${", "$_{") for feature in added)
+        names = self.columns + unique_names([*df.columns, *wanted], str.lower)[len(df.columns) :]
+        values = [plan.value for plan in self.plans] + [feature.sql for feature in added]
+        return self._with_columns(df, dict(zip(names, compiled_in_parts(values))))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         n_levels = [feature.n_levels for feature in self.features]

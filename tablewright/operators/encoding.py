@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import (
     aggregate,
     array_of,
+    compiled_in_parts,
     derive,
     is_one_of,
     literal,
     quote,
     select,
+    sum_of,
     text_of,
 )
 from tablewright.functions.fitted import FittedStage
@@ -39,13 +41,6 @@ def level_code(value: str, levels: Sequence[str]) -> str:
     return f"int(pmod({position} - 1, {len(levels) + 1}))"
 
 
-def one_hot(code: str, n_levels: int) -> str:
-    """SQL for the array with a 1 at the coded level. The first level and unseen ones are all 0."""
-    zeros = [0.0] * n_levels
-    pattern = array_of([*zeros, 1.0, *zeros], "DOUBLE")
-    return f"slice({pattern}, {n_levels + 2} - {code}, {max(n_levels - 1, 0)})"
-
-
 def one_hot_cells(df: DataFrame, key: Sequence[str], max_levels: int = MAX_LEVELS) -> DataFrame:
     """The cells that are 1 in the one-hot matrix of all low-cardinality columns.
 
@@ -110,16 +105,14 @@ def signed_bucket(column_name: str, value: str, width: int) -> str:
     return f"int((pmod(shiftright({hashed}, 1), {width}) + 1) * (({hashed} & 1) * 2 - 1))"
 
 
-def bucket_totals(signed_buckets: Sequence[str], width: int) -> str:
-    """SQL for the array of the summed weights in each bucket."""
-    before, after = "slice(sums, 1, abs(b) - 1)", f"slice(sums, abs(b) + 1, {width})"
-    added = f"concat({before}, array(element_at(sums, abs(b)) + sign(b)), {after})"
-    buckets = f"CAST(array({', '.join(signed_buckets)}) AS ARRAY<INT>)"
-    return f"aggregate({buckets}, array_repeat(0D, {width}), (sums, b) -> {added})"
-
-
-def bucket_names(width: int) -> list[str]:
-    return [f"hash_{bucket}" for bucket in range(width)]
+def bucket_totals(signed_buckets: Sequence[str], width: int) -> dict[str, str]:
+    """SQL for the features ``hash_0``, ``hash_1``, ...: the summed weights in each bucket."""
+    return {
+        f"hash_{bucket - 1}": sum_of(
+            f"IF({sql} = {bucket}, 1D, IF({sql} = -{bucket}, -1D, 0D))" for sql in signed_buckets
+        )
+        for bucket in range(1, width + 1)
+    }
 
 
 class HashedFeatures(NamedTuple):
@@ -145,9 +138,8 @@ def hash_features(
     )
     buckets = {name: signed_bucket(literal(name), value, width) for name, value in values.items()}
     totals = bucket_totals([quote(name) for name in buckets], width)
-    vectors = select(select(df, key, **buckets), key, __totals=totals)
-    entries = {name: f"get(__totals, {i})" for i, name in enumerate(bucket_names(width))}
-    return HashedFeatures(hashed_cells, select(vectors, key, **entries))
+    entries = dict(zip(totals, compiled_in_parts(list(totals.values()))))
+    return HashedFeatures(hashed_cells, select(select(df, key, **buckets), key, **entries))
 
 
 class Scale(NamedTuple):

@@ -14,7 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tablewright.functions import parsing
-from tablewright.functions.expressions import aggregate, derive, literal, quote, ratio, stack
+from tablewright.functions.expressions import (
+    aggregate,
+    compiled_in_parts,
+    derive,
+    literal,
+    quote,
+    ratio,
+    stack,
+)
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.parsing import DATE_FORMATS, NUMBER, contains, matches
 from tablewright.functions.schema import NUMERIC, TEXT, data_columns
@@ -124,7 +132,8 @@ class TextRepair(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         readers = NUMBER_READERS | DATE_READERS
         pending = [name for name in data_columns(dataset, TEXT) if name in self.conversions]
-        return derive(dataset, **{c: readers[self.conversions[c]](quote(c)) for c in pending})
+        values = compiled_in_parts(readers[self.conversions[name]](quote(name)) for name in pending)
+        return derive(dataset, **dict(zip(pending, values)))
 
 
 def choose_conversions(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from tablewright.functions import parsing
-from tablewright.functions.expressions import aggregate, derive, quote
+from tablewright.functions.expressions import aggregate, compiled_in_parts, derive, quote
 from tablewright.operators.cells import COLUMN, cells
 from tablewright.runtime import new_folder
 from tablewright.sources.documents import exists
@@ -51,7 +51,8 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
 
     Spark's own inference knows only one marker, and takes text such as '1d' for a number.
     """
-    present = derive(text, **{c: parsing.without_missing_markers(quote(c)) for c in text.columns})
+    values = compiled_in_parts(parsing.without_missing_markers(quote(c)) for c in text.columns)
+    present = derive(text, **dict(zip(text.columns, values)))
     narrowest = parsing.first_fitting("trim(text)", _CSV_TYPES)
     types = aggregate(cells(present, text.columns), COLUMN, data_type=narrowest).collect()
     return derive(present, **{c: f"CAST(trim({quote(c)}) AS {to})" for c, to in types if to})
