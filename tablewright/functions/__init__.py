@@ -1 +1 @@
-"""Building blocks without Spark actions: SQL fragments, schema rules and distributions."""
+"""Building blocks: SQL fragments, schema rules, feature vectors and distributions."""

@@ -2,7 +2,7 @@
 
 Audits and searches need dozens of small fits to the same rows: one for each column, or for each
 fold and penalty. One aggregation sums the gradient and curvature of all of them, and Newton's
-method then needs about four passes in all, where Spark ML takes a hundred for each model. Curvature
+method then needs only a few passes in all, where Spark ML takes dozens for each model. Curvature
 grows with the square of the width, so wide and sparse matrices go to Spark ML instead.
 """
 

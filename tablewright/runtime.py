@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -25,6 +26,9 @@ MAX_CONCURRENT_ACTIONS = 16
 MIN_TASK_BYTES = 256 << 10
 FULL_TASK_BYTES = 16 << 20
 
+# Each group of columns is a scan of its own, which for a row format repeats the parsing.
+MAX_COLUMN_GROUPS = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, with checkpoints pointed at it.
@@ -67,9 +71,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def estimated_bytes(df: DataFrame) -> float:
     """The optimiser's size estimate for ``df``; no rows are read."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    statistics = df._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return statistics.sizeInBytes()
+    except ValueError:
+        # Estimates multiply across joins, until they have more digits than Python will read.
+        return math.inf
 
 
 def shuffle_tasks(df: DataFrame) -> int:
@@ -103,7 +112,7 @@ def column_groups[T](df: DataFrame, columns: Sequence[T], effort: float = 1.0) -
 
     A large input gives one group, so it is read once.
     """
-    count = min(_tasks_worth_adding(df, effort), len(columns))
+    count = min(_tasks_worth_adding(df, effort), len(columns), MAX_COLUMN_GROUPS)
     return [columns[first::count] for first in range(count)]
 
 

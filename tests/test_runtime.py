@@ -39,6 +39,14 @@ def test_only_small_inputs_are_spread(spark):
     assert sorted(name for group in groups for name in group) == columns
 
 
+def test_an_astronomical_estimate_counts_as_large(spark):
+    # Spark estimates a join as the product of its sides, and a checkpoint keeps that estimate.
+    rows = spark.range(10)
+    for _ in range(13):
+        rows = runtime.checkpoint(rows.join(rows.toDF("id"), "id"))
+    assert runtime.spread(rows) is rows and runtime.shuffle_tasks(rows) == 8
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
