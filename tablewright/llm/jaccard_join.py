@@ -130,7 +130,8 @@ def _segments(texts: DataFrame, sets: DataFrame, order: ShingleOrder) -> DataFra
         np.bitwise_xor.at(bitmaps.ravel(), cells, 1 << (signed & 63))
         return rows["doc_id"], fingerprints(keys, bounds), bitmaps, segments
 
-    schema = "doc_id BIGINT, fingerprint BINARY, bitmap ARRAY<BIGINT>, segments ARRAY<ARRAY<BIGINT>>"
+    schema = """doc_id BIGINT, fingerprint BINARY,
+        bitmap ARRAY<BIGINT>, segments ARRAY<ARRAY<BIGINT>>"""
     key = ["doc_id", "fingerprint"]
     return map_slices(texts, cut, schema).join(sets, key).dropDuplicates(key).drop("fingerprint")
 

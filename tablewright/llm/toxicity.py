@@ -1,8 +1,9 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan et al., 2013).
 
-Features are 64-bit hashes of word n-grams and skip-grams, valued at the root of their frequency in
-the text. Each coordinate has its own learning rate, so a rare insult learns as fast as it must, and
-the L1 penalty holds nearly all others at exactly zero. Only the rest are ever sent anywhere.
+Features are 64-bit hashes of word n-grams and skip-grams, each counted once in a text and damped by
+the fourth root of its length, so that long texts don't take the largest steps. Each coordinate has
+its own learning rate, so a rare insult learns as fast as it must, and the L1 penalty holds nearly
+all others at exactly zero. Only the rest are ever sent anywhere.
 
 Training is parallel by iterative parameter mixing (McDonald, Hall and Mann, 2010): shards learn
 online from the same state, and Spark averages what they changed.
@@ -53,9 +54,9 @@ class FtrlSettings:
     """
 
     masks: tuple[str, ...] = ("1", "11", "101")
-    alpha: float = 10.0
-    beta: float = 0.02
-    l1: float = 0.2
+    alpha: float = 15.0
+    beta: float = 0.5
+    l1: float = 2.0
     l2: float = 0.0
     epochs: int = 4
     rounds: int = 3
@@ -81,10 +82,11 @@ def _feature_values(
     rows = np.append(row_numbers(words.bounds)[first], np.arange(len(texts)))
     hashes = np.append(hashes.view(np.int64), np.full(len(texts), _INTERCEPT))
     codes, distinct = pd.factorize(hashes) if known is None else (known.get_indexer(hashes), known)
-    pairs, counts = np.unique((rows << 32 | codes)[codes >= 0], return_counts=True)
+    pairs = np.sort((rows << 32 | codes)[codes >= 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     rows, features = pairs >> 32, np.asarray(distinct)[pairs & 0xFFFFFFFF]
     lengths = np.maximum(np.diff(words.bounds), 1)
-    return rows, features, np.where(features == _INTERCEPT, 1, np.sqrt(counts / lengths[rows]))
+    return rows, features, np.where(features == _INTERCEPT, 1, lengths[rows] ** -0.25)
 
 
 def _learn(shard: pa.Table, state: _State, settings: FtrlSettings) -> _State:
