@@ -8,25 +8,33 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.models.families import GRID, RANDOM
+from tablewright.functions.schema import FEATURES
+from tablewright.functions.vectors import with_sparse_features
+from tablewright.models.families import GRID, RANDOM, usual_families
+from tablewright.models.search import USUAL_TRAINING, TrainingSettings
 from tablewright.models.store import TrainedModel
-from tablewright.operators.splits import HOLDOUT_SHARE
+from tablewright.operators.splits import HOLDOUT_SHARE, SEED
+from tablewright.operators.target import Target
 from tablewright.plans.automl import QUICK, RunSettings, run_automl
+from tablewright.plans.charts import write_charts
 from tablewright.plans.description import describe
 from tablewright.plans.diagnosis import diagnose
 from tablewright.plans.inspection import inspect
 from tablewright.plans.reports import as_text, summary_of, write_report
+from tablewright.plans.training import train_on_matrix
 from tablewright.sources.documents import plain
-from tablewright.sources.files import PARQUET, format_of, load_table, working_copy, write_csv
+from tablewright.sources.files import load_table, write_csv
 from tablewright.sources.outputs import Outputs
 
 type _Job = Callable[[argparse.Namespace, Outputs], str]
 
 
 def _table(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
-    """The input, in a form that is cheap to scan many times: CSV is parsed once into Parquet."""
-    table = load_table(spark, args.data, args.sniff)
-    return table if format_of(args.data) == PARQUET else working_copy(table)
+    return load_table(spark, args.data, args.sniff)
+
+
+def _training(args: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(args.seed, args.test_share, args.folds, args.concurrent_fits)
 
 
 def _describe(args: argparse.Namespace, outputs: Outputs) -> str:
@@ -41,6 +49,7 @@ def _diagnose(args: argparse.Namespace, outputs: Outputs) -> str:
     table = _table(args, outputs.spark)
     diagnosis = diagnose(table, args.target, args.key, args.order)
     outputs.table("transformed", diagnosis.table())
+    write_charts(diagnosis, outputs, args.key)
     return as_text(summary_of(write_report(diagnosis, outputs), args.detailed))
 
 
@@ -55,6 +64,8 @@ def _run(args: argparse.Namespace, outputs: Outputs) -> str:
     source = load_table(outputs.spark, args.data, sniff=True) if args.sniff else args.data
     settings = RunSettings(
         holdout_share=args.holdout,
+        training=_training(args),
+        seed=args.holdout_seed,
         search=args.search,
         drop_leaks=not args.keep_leaks,
         profile_rows=args.profile_rows,
@@ -63,6 +74,21 @@ def _run(args: argparse.Namespace, outputs: Outputs) -> str:
     return json.dumps(plain({name: report[name] for name in ("winner", "holdout")}), indent=2)
 
 
+def _train(args: argparse.Namespace, outputs: Outputs) -> str:
+    """Tune and compare models on a prepared matrix, dense or sparse, and save the best."""
+    table = _table(args, outputs.spark)
+    if not args.key:
+        raise ValueError("A matrix needs a --key that names its rows.")
+    if args.sparse_width:
+        matrix = with_sparse_features(table, args.features, args.sparse_width)
+    else:
+        matrix = table.withColumnRenamed(args.features, FEATURES)
+    target = Target.of(table, args.target)
+    families = usual_families(target, not args.linear_only, args.search)
+    found = train_on_matrix(matrix, target, args.key, outputs, families, args.data, _training(args))
+    return f"The best model is {found.best.name}."
+
+
 def _score(args: argparse.Namespace, outputs: Outputs) -> str:
     """Score a table into CSV files with a saved model."""
     rows = load_table(outputs.spark, args.data, args.sniff)
@@ -85,16 +111,28 @@ def _parser() -> argparse.ArgumentParser:
 
     describing, diagnosing = add("describe", _describe), add("diagnose", _diagnose)
     inspecting, running, scoring = add("inspect", _inspect), add("run", _run), add("score", _score)
-    for command in (diagnosing, inspecting, running):
+    training = add("train", _train)
+    for command in (diagnosing, inspecting, running, training):
         command.add_argument("target", help="the column to predict")
+    for command in (running, training):
+        usual = USUAL_TRAINING
+        command.add_argument("--seed", type=int, default=usual.seed, help="for test rows and trees")
+        command.add_argument("--test-share", type=float, default=usual.test_share)
+        command.add_argument("--folds", type=int, default=usual.n_folds)
+        command.add_argument("--concurrent-fits", type=int, default=usual.concurrent_fits)
     for command in (diagnosing, running):
         command.add_argument("--order", nargs="+", default=[], help="the rows' order in time")
     describing.add_argument("--approximate", action="store_true", help="Kendall to within 0.02")
     diagnosing.add_argument("--detailed", action="store_true", help="print all lists in full")
     running.add_argument("--holdout", type=float, default=HOLDOUT_SHARE, help="the share held out")
-    running.add_argument("--search", choices=(QUICK, GRID, RANDOM), default=QUICK)
+    running.add_argument("--holdout-seed", type=int, default=SEED)
+    running.add_argument("--search", choices=(GRID, RANDOM, QUICK), default=GRID)
     running.add_argument("--keep-leaks", action="store_true", help="train on flagged columns too")
     running.add_argument("--profile-rows", type=int, help="diagnose only a sample of this size")
+    training.add_argument("features", help="the column of arrays, vectors or (slot, weight) lists")
+    training.add_argument("--sparse-width", type=int, help="the slots of (slot, weight) lists")
+    training.add_argument("--search", choices=(GRID, RANDOM), default=GRID)
+    training.add_argument("--linear-only", action="store_true", help="try no trees")
     scoring.add_argument("model", help="the folder of a saved model")
     return parser
 

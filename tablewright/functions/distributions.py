@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
 
 import numpy as np
+from numpy.polynomial import Chebyshev
 from numpy.polynomial.legendre import leggauss
 from numpy.polynomial.polynomial import polyval
 
@@ -26,6 +26,49 @@ _SHORT_SAMPLE_LOG_DEVIATION = (1.3822, -0.77857, 0.062767, -0.0020322)
 _LONG_SAMPLE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _LONG_SAMPLE_LOG_DEVIATION = (-0.4803, -0.082676, 0.0030302)
 
+# Rational functions of Wichura (1988), "Algorithm AS 241", as pairs of a numerator's and a
+# denominator's coefficient, lowest power first: for the centre, the tails and the far tails.
+_CENTRAL_QUANTILES = (
+    (3.387132872796366608, 1.0),
+    (133.14166789178437745, 42.313330701600911252),
+    (1971.5909503065514427, 687.1870074920579083),
+    (13731.693765509461125, 5394.1960214247511077),
+    (45921.953931549871457, 21213.794301586595867),
+    (67265.770927008700853, 39307.89580009271061),
+    (33430.575583588128105, 28729.085735721942674),
+    (2509.0809287301226727, 5226.495278852854561),
+)
+_TAIL_QUANTILES = (
+    (1.42343711074968357734, 1.0),
+    (4.6303378461565452959, 2.05319162663775882187),
+    (5.7694972214606914055, 1.6763848301838038494),
+    (3.64784832476320460504, 0.68976733498510000455),
+    (1.27045825245236838258, 0.14810397642748007459),
+    (0.24178072517745061177, 0.0151986665636164571966),
+    (0.0227238449892691845833, 5.475938084995344946e-4),
+    (7.7454501427834140764e-4, 1.05075007164441684324e-9),
+)
+_FAR_TAIL_QUANTILES = (
+    (6.6579046435011037772, 1.0),
+    (5.4637849111641143699, 0.59983220655588793769),
+    (1.7848265399172913358, 0.13692988092273580531),
+    (0.29656057182850489123, 0.0148753612908506148525),
+    (0.026532189526576123093, 7.868691311456132591e-4),
+    (0.0012426609473880784386, 1.8463183175100546818e-5),
+    (2.71155556874348757815e-5, 1.4215117583164458887e-7),
+    (2.01033439929228813265e-7, 2.04426310338993978564e-15),
+)
+
+
+def _scaled_tail(t: float) -> float:
+    """Φ(-x) exp(x² / 2) / t at t = 4 / (4 + x), which is smooth enough for one polynomial."""
+    scaled = (4 / t - 4) / math.sqrt(2)
+    return math.erfc(scaled) / 2 * math.exp(scaled * scaled) / t
+
+
+_SERIES_FROM = 30.0
+_SCALED_TAIL = Chebyshev.interpolate(np.vectorize(_scaled_tail), 22, (4 / (4 + _SERIES_FROM), 1))
+
 
 def _reported(p: float) -> float:
     return 0.0 if p < SMALLEST_P else min(p, 1.0)
@@ -63,18 +106,26 @@ def correlation_p(r: float | None, n: int) -> float | None:
     return f_1_tail((n - 2) * r * r / (1 - r * r), n - 2) if abs(r) < 1 else 0.0
 
 
+def _rational(x: np.ndarray, coefficients: tuple[tuple[float, float], ...]) -> np.ndarray:
+    return np.divide(*polyval(x, coefficients))
+
+
 def normal_quantiles(shares: np.ndarray) -> np.ndarray:
     """The standard normal quantile of each share."""
-    return np.fromiter(map(NormalDist().inv_cdf, shares.tolist()), float, len(shares))
+    offset, depth = shares - 0.5, np.sqrt(-np.log(np.minimum(shares, 1 - shares)))
+    near, far = _rational(depth - 1.6, _TAIL_QUANTILES), _rational(depth - 5, _FAR_TAIL_QUANTILES)
+    central = offset * _rational(0.180625 - offset**2, _CENTRAL_QUANTILES)
+    return np.where(
+        abs(offset) <= 0.425, central, np.sign(offset) * np.where(depth <= 5, near, far)
+    )
 
 
 def log_normal_cdf(z: np.ndarray) -> np.ndarray:
     """ln Φ(z), by its asymptotic series where Φ itself would underflow."""
-    scaled = -np.maximum(z, -30.0) / math.sqrt(2)
-    direct = np.log(np.fromiter(map(math.erfc, scaled.tolist()), float, len(z)) / 2)
-    far = np.minimum(z, -30.0)
-    series = polyval(far**-2, (1, -1, 3, -15, 105)) / (-far * math.sqrt(2 * math.pi))
-    return np.where(z > -30.0, direct, np.log(series) - far**2 / 2)
+    t, far = 4 / (4 + np.minimum(abs(z), _SERIES_FROM)), np.maximum(abs(z), _SERIES_FROM)
+    series = polyval(far**-2, (1, -1, 3, -15, 105)) / (far * math.sqrt(2 * math.pi))
+    log_tail = np.log(np.where(abs(z) < _SERIES_FROM, t * _SCALED_TAIL(t), series)) - z**2 / 2
+    return np.where(z < 0, log_tail, np.log1p(-np.exp(log_tail)))
 
 
 def anderson_darling_p(statistic: float, n: int) -> float:

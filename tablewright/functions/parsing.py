@@ -14,6 +14,7 @@ NUMBER = r"[-+]?(?:[0-9]*+\.[0-9]++|[0-9]++)"
 UNSIGNED_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 SCIENTIFIC = rf"[-+]?{UNSIGNED_DECIMAL}(?:[eE][-+]?[0-9]++)?"
 WHOLE_NUMBER = r"[-+]?[0-9]{1,18}"
+CSV_NUMBER = rf"{SCIENTIFIC}|[-+]?(?i:inf|infinity)"
 TRUTH_VALUE = r"(?i:true|false)"
 
 # What CSV files write in place of a missing value.
@@ -42,6 +43,10 @@ _DATE_LAYOUTS = {
 }
 DATE_FORMATS = tuple(_DATE_LAYOUTS)
 
+# The times and the offsets from UTC that may follow an ISO 8601 date.
+_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?"
+_OFFSET = "Z|[-+](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00)"
+
 
 def contains(text: str, pattern: str) -> str:
     """Whether the pattern occurs anywhere in the text."""
@@ -91,6 +96,21 @@ def read_date(text: str, date_format: str) -> str:
     return f"IF({has_shape}, IF({in_range}, try_cast({iso} AS DATE), NULL), NULL)"
 
 
+def read_date_time(text: str) -> str:
+    """A real ISO date with an optional time and offset, as a zoneless timestamp in UTC.
+
+    No offset means UTC and no time midnight, whatever the session's time zone.
+    """
+    trimmed = f"trim({text})"
+    shape = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]{_TIME}(?:{_OFFSET})?)?"
+    in_range = f"left({trimmed}, 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    fits = f"{in_range} AND {matches(trimmed, shape)}"
+    local = f"try_cast(regexp_replace({trimmed}, 'Z|[-+]..:..', '') AS TIMESTAMP_NTZ)"
+    offset = _captured_number(f"replace(substr({trimmed}, 17), ':', '')", "([-+][0-9]++)")
+    minutes = f"coalesce(int({offset} / 100) * 60 + int({offset} % 100), 0)"
+    return f"IF({fits}, {local} - make_dt_interval(0, 0, {minutes}), NULL)"
+
+
 def read_number(text: str) -> str:
     """A decimal with optional sign and exponent: ' -1.5e3' gives -1500."""
     return _captured_number(text, rf"^ *+({SCIENTIFIC}) *+\z")

@@ -36,9 +36,12 @@ class MissingColumnError(ValueError):
 
 
 def storage_kinds(df: DataFrame, exclude: Collection[str] = ()) -> dict[str, str]:
-    """How each data column is stored. Reserved, nested and binary columns are left out."""
+    """How each data column is stored. Reserved, nested and binary columns are left out.
+
+    A decimal without places is an integer.
+    """
     return {
-        field.name: kind
+        field.name: INTEGER if getattr(field.dataType, "scale", None) == 0 else kind
         for field in df.schema
         if field.name not in exclude and not field.name.startswith(RESERVED_PREFIX)
         for kind, spark_type in _STORAGE_TYPES.items()

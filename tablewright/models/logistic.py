@@ -8,6 +8,7 @@ grows with the square of the width, so wide and sparse matrices go to Spark ML i
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,19 +20,28 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 
 from tablewright.functions.expressions import derive, literal, select
-from tablewright.functions.schema import FEATURES, FOLD, LABEL, PROBABILITY, RESIDUAL
+from tablewright.functions.schema import FEATURES, FOLD, LABEL, PREDICTION, PROBABILITY, RESIDUAL
 from tablewright.functions.vectors import as_arrays, as_vectors, with_class_count, with_features
 from tablewright.models.linear import LOGIT, SOFTMAX, LinearModel, with_chances
-from tablewright.models.newton import Problem, Solution, relative_margins, solve
+from tablewright.models.newton import (
+    MAX_JOINT_PARAMETERS,
+    Problem,
+    Solution,
+    relative_margins,
+    solve,
+)
 from tablewright.operators.blocks import cached_blocks, matrices
 from tablewright.operators.metrics import ACCURACY
 from tablewright.runtime import concurrently, spread
 
-MAX_NEWTON_PARAMETERS = 256
+MAX_NEWTON_PARAMETERS = MAX_JOINT_PARAMETERS
+CLASS = "__class"
 
 _EFFORT_PER_MODEL = 1 / 8
 _WEIGHTLESS = 1e-24
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -49,11 +59,22 @@ class LogisticFit:
     def of_one_class(n: int) -> LogisticFit:
         return LogisticFit(n, 0.0, 1.0) if n else LogisticFit(0)
 
+    def checked(self) -> LogisticFit:
+        """The same fit, or an error if it failed."""
+        if self.n and self.log_loss is None:
+            raise ArithmeticError("The logistic fit didn't converge; a feature may be too large.")
+        return self
+
 
-def _n_outputs(n_classes: int) -> int:
+def n_outputs(n_classes: int) -> int:
     return n_classes if n_classes > 2 else 1
 
 
+def is_wide(width: int, n_classes: int) -> bool:
+    """Whether a model has too many parameters for Newton's method."""
+    return n_outputs(n_classes) * (1 + width) > MAX_NEWTON_PARAMETERS
+
+
 def _as_model(coefficients: np.ndarray, problem: Problem, width: int) -> LinearModel:
     padded = np.zeros((len(coefficients), width + 1))
     padded[:, [0, *(column + 1 for column in problem.columns)]] = coefficients
@@ -65,12 +86,15 @@ def _fit_together(
 ) -> list[LogisticFit]:
     matrix = as_arrays(spread(rows, len(problems) * _EFFORT_PER_MODEL))
     with cached_blocks(matrix, [LABEL, FOLD if FOLD in rows.columns else "0", FEATURES]) as blocks:
-        solutions = solve(blocks, problems, _n_outputs(n_classes))
+        solutions = solve(blocks, problems, n_outputs(n_classes))
 
     def finished(problem: Problem, found: Solution) -> LogisticFit:
         n = int(found.class_sizes.sum())
         if found.class_sizes.max() == n:
             return LogisticFit.of_one_class(n)
+        if found.out_of_passes:
+            logger.warning("Newton's method didn't converge, so Spark ML fits the model instead.")
+            return _fit_wide(rows, width, n_classes, problem)
         if found.coefficients is None:
             return LogisticFit(n)
         model = _as_model(found.coefficients, problem, width)
@@ -113,7 +137,10 @@ def fit_with_spark_ml(
     weighted = select(as_vectors(rows), [FEATURES, LABEL], weight="1D")
     if n_classes == 2:
         weighted = _with_scale_floor(weighted, width, l2)
-    return estimator.fit(with_class_count(weighted, n_classes))
+    model = estimator.fit(with_class_count(weighted, n_classes))
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        logger.warning("A logistic fit was still improving after %d steps.", estimator.getMaxIter())
+    return model
 
 
 def _fit_wide(rows: DataFrame, width: int, n_classes: int, problem: Problem) -> LogisticFit:
@@ -136,8 +163,7 @@ def fit_logistic_models(
     """Fit each problem to labelled rows whose ``FEATURES`` are ``width`` wide."""
     if not problems:
         return []
-    parameters = _n_outputs(n_classes) * (1 + max(len(problem.columns) for problem in problems))
-    if parameters <= MAX_NEWTON_PARAMETERS:
+    if not is_wide(max(len(problem.columns) for problem in problems), n_classes):
         return _fit_together(rows, width, n_classes, problems)
     return concurrently(*(partial(_fit_wide, rows, width, n_classes, p) for p in problems))
 
@@ -167,9 +193,13 @@ def score_folds(rows: DataFrame, models: Mapping[tuple[int, int], LinearModel])
 
 
 def with_pearson_residuals(scored: DataFrame) -> DataFrame:
-    """Add the ``RESIDUAL`` (y - p) / √(p (1 - p)) of the last class, written as a ratio of odds."""
-    last = f"size({PROBABILITY}) - 1"
-    others = f"aggregate(slice({PROBABILITY}, 1, {last}), 0D, (a, b) -> a + b)"
-    own = f"{PROBABILITY}[{last}]"
+    """Each row once for each ``CLASS``, with its chance p as ``PREDICTION`` and the ``RESIDUAL``
+    (y - p) / √(p (1 - p)). Of two classes only the second is listed, as the first mirrors it."""
+    classes = f"sequence(int(size({PROBABILITY}) = 2), size({PROBABILITY}) - 1)"
+    own = f"{PROBABILITY}[{CLASS}]"
+    # One minus a chance near 1 has no digits left, so the other chances are summed instead.
+    smaller = f"aggregate({PROBABILITY}, 0D, (so_far, p) -> so_far + IF(p < {own}, p, 0))"
+    others = f"IF({own} > 0.5, {smaller}, 1 - {own})"
     hit, miss = f"sqrt(try_divide({others}, {own}))", f"-sqrt(try_divide({own}, {others}))"
-    return derive(scored, **{RESIDUAL: f"IF({LABEL} = {last}, {hit}, {miss})"})
+    listed = derive(scored, **{CLASS: f"explode({classes})"})
+    return derive(listed, **{PREDICTION: own, RESIDUAL: f"IF({LABEL} = {CLASS}, {hit}, {miss})"})

@@ -25,6 +25,13 @@ MAX_PASSES = 100
 _RELATIVE_GAIN, _ABSOLUTE_GAIN = 1e-13, 1e-10
 _MAX_LASSO_SWEEPS = 200
 
+# A softmax model with more parameters keeps only each class's own curvature. It then takes shorter
+# steps and converges linearly, so it ends at a larger gain.
+MAX_JOINT_PARAMETERS = 256
+_CLASSWISE_STEP, _CLASSWISE_GAIN = 0.7, 1e-6
+
+_CURVATURE_ROWS = 4096
+
 # How many rows of a partition all problems together, and each at least, find their start from.
 _STARTING_ROWS = 200_000
 _FEWEST_STARTING_ROWS = 4096
@@ -47,15 +54,29 @@ class Problem(NamedTuple):
 
 
 class Solution(NamedTuple):
-    """A problem's optimum with its summed loss; no coefficients if it has none or wasn't found."""
+    """A problem's optimum with its summed loss; no coefficients if it has none or wasn't found.
+
+    ``out_of_passes`` says that the search was still improving after ``MAX_PASSES``.
+    """
 
     class_sizes: np.ndarray
     n_right: int = 0
     loss: float = math.nan
     coefficients: np.ndarray | None = None
+    out_of_passes: bool = False
+
+
+class Progress(NamedTuple):
+    """Where a search stands: the ``trial`` to measure next, which is None once it has ended."""
+
+    trial: np.ndarray | None
+    solution: Solution | None = None
+    accepted: tuple[np.ndarray, float] | None = None
 
 
-class _Sums(NamedTuple):
+class Sums(NamedTuple):
+    """What a pass adds up. ``curvature`` is a stack of diagonal blocks, usually of one."""
+
     class_sizes: np.ndarray
     n_right: int
     loss: float
@@ -74,28 +95,38 @@ def relative_margins(margins: np.ndarray) -> np.ndarray:
     return margins - margins.max(axis=0)
 
 
-def _derivatives(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> _Sums:
-    outputs, width = coefficients.shape
+def _curvature(design: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    own = np.array([(design * (chance * (1 - chance))) @ design.T for chance in chances])
+    outputs, width = own.shape[:2]
+    if outputs == 1 or outputs * width > MAX_JOINT_PARAMETERS:
+        return own
+    joint = np.zeros((outputs * width, outputs * width))
+    for start in range(0, design.shape[1], _CURVATURE_ROWS):
+        rows = slice(start, start + _CURVATURE_ROWS)
+        weighted = (chances[:, None, rows] * design[:, rows]).reshape(len(joint), -1)
+        joint -= weighted @ weighted.T
+    joint.reshape(outputs, width, outputs, width)[range(outputs), :, range(outputs)] = own
+    return joint[None]
+
+
+def _derivatives(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> Sums:
+    outputs = len(coefficients)
     margins = relative_margins(coefficients @ design)
     odds = np.exp(margins)
     is_actual = labels == np.arange(len(margins))[:, None]
     chances = (odds / odds.sum(axis=0))[-outputs:]
-    curvature = np.empty((outputs, width, outputs, width))
-    for a, b in zip(*np.triu_indices(outputs)):
-        weighted = design * (chances[a] * ((a == b) - chances[b]))
-        curvature[a, :, b] = curvature[b, :, a] = weighted @ design.T
-    return _Sums(
+    return Sums(
         is_actual.sum(axis=1),
         int((margins.argmax(axis=0) == labels).sum()),
         float(np.log(odds.sum(axis=0)).sum() - np.vdot(margins, is_actual)),
         ((chances - is_actual[-outputs:]) @ design.T).ravel(),
-        curvature.reshape(outputs * width, -1),
+        _curvature(design, chances),
     )
 
 
-def _block_sums(
+def block_sums(
     block: np.ndarray, centre: np.ndarray, problems: Sequence[Problem], trials: _Trials
-) -> dict[int, _Sums]:
+) -> dict[int, Sums]:
     """The sums of each problem at its trial coefficients, for features measured from ``centre``."""
     sums = {}
     for held_out, indexes in groupby(trials, lambda index: problems[index].held_out):
@@ -109,22 +140,24 @@ def _block_sums(
     return sums
 
 
-def _add_sums(left: dict[int, _Sums], right: dict[int, _Sums]) -> dict[int, _Sums]:
-    return {index: _Sums(*map(operator.add, left[index], right[index])) for index in left}
+def add_sums(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:
+    return {index: Sums(*map(operator.add, left[index], right[index])) for index in left}
 
 
-def _step(problem: Problem, coefficients: np.ndarray, sums: _Sums) -> np.ndarray:
+def _step(problem: Problem, coefficients: np.ndarray, sums: Sums) -> np.ndarray:
     """The step to the minimum of the penalty plus the loss's quadratic approximation."""
     start = coefficients.ravel()
     is_slope = np.arange(len(start)) % coefficients.shape[1] > 0
     gradient = sums.gradient + problem.l2 * is_slope * start
     # A trace of damping makes collinear features and the shared softmax offset solvable.
-    damping = 1e-12 * np.diag(sums.curvature) + 1e-200
-    curvature = sums.curvature + np.diag(problem.l2 * is_slope + damping)
-    diagonal = np.diag(curvature)
+    blocks = sums.curvature.copy()
+    diagonals = np.einsum("bii->bi", blocks)
+    diagonals += 1e-12 * diagonals + 1e-200 + problem.l2 * is_slope.reshape(diagonals.shape)
     if not problem.l1:
-        scale = diagonal**-0.5
-        return -scale * np.linalg.solve(curvature * np.outer(scale, scale), gradient * scale)
+        scale = diagonals[..., None] ** -0.5
+        scaled = np.linalg.solve(blocks * scale * scale.mT, gradient.reshape(scale.shape) * scale)
+        return -(scale * scaled).ravel() * (_CLASSWISE_STEP if len(blocks) > 1 else 1)
+    (curvature,), (diagonal,) = blocks, diagonals
     step, thresholds = np.zeros_like(start), problem.l1 * is_slope / diagonal
     for _ in range(_MAX_LASSO_SWEEPS):
         before = step.copy()
@@ -136,46 +169,66 @@ def _step(problem: Problem, coefficients: np.ndarray, sums: _Sums) -> np.ndarray
     return step
 
 
-def _minimise(
-    problems: Sequence[Problem], trials: _Trials, measure: Callable[[_Trials], dict[int, _Sums]]
+def advance(problem: Problem, progress: Progress, sums: Sums) -> Progress:
+    """Judge the trial by its sums over all rows, and choose the next one."""
+    trial, unsolved = progress.trial, Solution(sums.class_sizes, out_of_passes=True)
+    if np.count_nonzero(sums.class_sizes) < 2 or not np.isfinite(sums.curvature).all():
+        return Progress(None, Solution(sums.class_sizes))
+    objective = sums.loss + problem.penalty(trial)
+    guessing = sums.class_sizes.sum() * math.log(len(sums.class_sizes))
+    last, lowest = progress.accepted or (None, guessing)
+    if not objective <= lowest * (1 + 1e-11):
+        retreat = np.zeros_like(trial) if last is None else (trial + 3 * last) / 4
+        return Progress(retreat, unsolved, progress.accepted)
+    step, is_classwise = _step(problem, trial, sums), len(sums.curvature) > 1
+    moved = trial + step.reshape(trial.shape)
+    bend = (sums.curvature @ step.reshape(len(sums.curvature), -1, 1)).ravel()
+    loss = sums.loss + step @ (sums.gradient + bend / 2)
+    gain = objective - loss - problem.penalty(moved)
+    least_share = _CLASSWISE_GAIN if is_classwise else _RELATIVE_GAIN
+    if not gain > max(least_share * objective, _ABSOLUTE_GAIN):
+        return Progress(None, Solution(sums.class_sizes, sums.n_right, max(loss, 0.0), moved))
+    # No step can gain more than the whole objective; one that promises to is cut short.
+    following = trial + (moved - trial) * min(objective / gain, 1)
+    return Progress(following - is_classwise * following.mean(axis=0), unsolved, (trial, objective))
+
+
+def open_trials(searches: Sequence[Progress]) -> dict[int, np.ndarray]:
+    return {index: one.trial for index, one in enumerate(searches) if one.trial is not None}
+
+
+def minimise(
+    problems: Sequence[Problem], trials: _Trials, measure: Callable[[_Trials], dict[int, Sums]]
 ) -> list[Solution]:
     """Step all problems until each has converged; ``measure`` is one pass over the rows."""
-    solutions: dict[int, Solution] = {}
-    accepted: dict[int, tuple[np.ndarray, float]] = {}
+    searches = [Progress(trial) for trial in trials.values()]
     for _ in range(MAX_PASSES):
-        following = {}
         for index, sums in measure(trials).items():
-            problem, trial = problems[index], trials[index]
-            solutions[index] = Solution(sums.class_sizes)
-            if np.count_nonzero(sums.class_sizes) < 2 or not np.isfinite(sums.curvature).all():
-                continue
-            objective = sums.loss + problem.penalty(trial)
-            guessing = sums.class_sizes.sum() * math.log(len(sums.class_sizes))
-            last, lowest = accepted.get(index, (None, guessing))
-            if not objective <= lowest * (1 + 1e-11):
-                following[index] = np.zeros_like(trial) if last is None else (trial + 3 * last) / 4
-                continue
-            accepted[index] = (trial, objective)
-            step = _step(problem, trial, sums)
-            moved = trial + step.reshape(trial.shape)
-            loss = sums.loss + step @ (sums.gradient + sums.curvature @ step / 2)
-            gain = objective - loss - problem.penalty(moved)
-            if gain > max(_RELATIVE_GAIN * objective, _ABSOLUTE_GAIN):
-                # No step can gain more than the whole objective; one that promises to is cut short.
-                following[index] = trial + (moved - trial) * min(objective / gain, 1)
-            else:
-                solutions[index] = Solution(sums.class_sizes, sums.n_right, max(loss, 0.0), moved)
-        if not (trials := following):
+            searches[index] = advance(problems[index], searches[index], sums)
+        if not (trials := open_trials(searches)):
             break
-    return [solutions[index] for index in range(len(problems))]
+    return [search.solution for search in searches]
 
 
-def _shifted(coefficients: np.ndarray, problem: Problem, origin: np.ndarray) -> np.ndarray:
+def shifted(coefficients: np.ndarray, problem: Problem, origin: np.ndarray) -> np.ndarray:
     """The same model for features that are measured from ``origin``."""
     intercepts, slopes = coefficients[:, 0], coefficients[:, 1:]
     return np.column_stack([intercepts + slopes @ origin[list(problem.columns)], slopes])
 
 
+def fit_to_part(
+    rows: np.ndarray, share: float, problems: Sequence[Problem], outputs: int
+) -> tuple[np.ndarray, list[Solution], list[np.ndarray]]:
+    """Solve on ``rows``, which are that ``share`` of all: their centre, and for features measured
+    from it, the solutions and the points from which to start on all rows."""
+    zeros = {i: np.zeros((outputs, len(p.columns) + 1)) for i, p in enumerate(problems)}
+    scaled = [p._replace(l2=p.l2 * share, l1=p.l1 * share) for p in problems]
+    centre = rows[:, 2:].mean(axis=0)
+    solutions = minimise(scaled, zeros, partial(block_sums, rows, centre, scaled))
+    found = (solution.coefficients for solution in solutions)
+    return centre, solutions, [zeros[i] if fit is None else fit for i, fit in enumerate(found)]
+
+
 def _starting_points(
     blocks: RDD[np.ndarray], problems: Sequence[Problem], outputs: int
 ) -> tuple[np.ndarray, _Trials] | None:
@@ -184,7 +237,6 @@ def _starting_points(
     Starting there saves most of the passes, above all where a feature separates the classes.
     """
     partitions = blocks.getNumPartitions()
-    zeros = {i: np.zeros((outputs, len(p.columns) + 1)) for i, p in enumerate(problems)}
 
     def fit_first_rows(partition: Iterable[np.ndarray]) -> Iterator[list]:
         later = iter(partition)
@@ -192,13 +244,8 @@ def _starting_points(
             return
         rows = first[: max(_STARTING_ROWS // len(problems), _FEWEST_STARTING_ROWS)]
         share = len(rows) / (len(first) + sum(map(len, later))) / partitions
-        scaled = [p._replace(l2=p.l2 * share, l1=p.l1 * share) for p in problems]
-        centre = rows[:, 2:].mean(axis=0)
-        solutions = _minimise(scaled, zeros, partial(_block_sums, rows, centre, scaled))
-        fits = (
-            zero if found.coefficients is None else _shifted(found.coefficients, problem, -centre)
-            for zero, found, problem in zip(zeros.values(), solutions, problems)
-        )
+        centre, _, starts = fit_to_part(rows, share, problems, outputs)
+        fits = (shifted(start, problem, -centre) for start, problem in zip(starts, problems))
         yield [len(rows) * part for part in (1, centre, *fits)]
 
     weighted = blocks.mapPartitions(fit_first_rows)
@@ -206,7 +253,7 @@ def _starting_points(
     if totals is None:
         return None
     centre, *fits = (total / totals[0] for total in totals[1:])
-    return centre, {i: _shifted(fits[i], problem, centre) for i, problem in enumerate(problems)}
+    return centre, {i: shifted(fits[i], problem, centre) for i, problem in enumerate(problems)}
 
 
 def solve(blocks: RDD[np.ndarray], problems: Sequence[Problem], outputs: int) -> list[Solution]:
@@ -216,13 +263,13 @@ def solve(blocks: RDD[np.ndarray], problems: Sequence[Problem], outputs: int) ->
         return [Solution(np.zeros(1, int))] * len(problems)
     centre, first_trials = start
 
-    def measure(trials: _Trials) -> dict[int, _Sums]:
-        of_block = partial(_block_sums, centre=centre, problems=problems, trials=trials)
-        return merge_in_tree(blocks.map(of_block), _add_sums)
+    def measure(trials: _Trials) -> dict[int, Sums]:
+        of_block = partial(block_sums, centre=centre, problems=problems, trials=trials)
+        return merge_in_tree(blocks.map(of_block), add_sums)
 
     def uncentred(found: Solution, problem: Problem) -> Solution:
         if found.coefficients is None:
             return found
-        return found._replace(coefficients=_shifted(found.coefficients, problem, -centre))
+        return found._replace(coefficients=shifted(found.coefficients, problem, -centre))
 
-    return list(map(uncentred, _minimise(problems, first_trials, measure), problems))
+    return list(map(uncentred, minimise(problems, first_trials, measure), problems))

@@ -6,14 +6,15 @@ dirty, get exactly the features that the model was trained on.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import compiled_in_parts, derive, literal
+from tablewright.functions.expressions import compiled_in_parts, derive, literal, select
 from tablewright.functions.fitted import FittedStage
 from tablewright.functions.schema import FEATURES, TIME, data_columns, require_columns, unique_names
 from tablewright.functions.vectors import as_named_vectors, double_array
@@ -27,13 +28,21 @@ from tablewright.operators.imputation import (
     fills_and_levels,
 )
 from tablewright.operators.levels import Levels
+from tablewright.operators.ordering import with_row_index
 from tablewright.operators.profile import (
     DISTINCT_WITH_MISSING,
     IDENTIFIER_UNIQUENESS,
     column_summary,
     too_unique_to_learn_from,
 )
-from tablewright.operators.repair import PREPARATION_RULES, TextRepair, fit_repair
+from tablewright.operators.repair import (
+    DIAGNOSIS_RULES,
+    PREPARATION_RULES,
+    Rule,
+    TextRepair,
+    fit_repair,
+)
+from tablewright.runtime import new_folder
 
 # How a column is encoded, and so what kind its features are. GROUPED is ONE_HOT after rare values
 # have been folded into one level.
@@ -88,6 +97,13 @@ FILL_ONLY = Recipe(indicators=NO_COLUMN, keep_empty=True)
 FILL_AND_STANDARDISE = Recipe(indicators=NO_COLUMN, keep_empty=True, standardise=True)
 
 
+class LevelTable(NamedTuple):
+    """A Parquet table with the ``code`` of each ``level``, for more levels than can be listed."""
+
+    path: str
+    size: int
+
+
 class ColumnPlan(NamedTuple):
     """What was fitted for one column."""
 
@@ -96,6 +112,11 @@ class ColumnPlan(NamedTuple):
     flagged: bool
     levels: Sequence[str] = ()
     scale: Scale | None = None
+    table: LevelTable | None = None
+
+    @property
+    def n_levels(self) -> int:
+        return self.table.size if self.table else len(self.levels)
 
     @property
     def value(self) -> str:
@@ -123,7 +144,7 @@ def _own_features(plan: ColumnPlan, code: str) -> Iterator[Feature]:
     if plan.encoding == NUMBER:
         yield Feature(name, name, NUMBER, plan.value if plan.fill.n_present else "0D")
     elif plan.encoding == CODE:
-        yield Feature(f"{name}_code", name, CODE, code, len(plan.levels) + 1)
+        yield Feature(f"{name}_code", name, CODE, code, plan.n_levels + 1)
     else:
         for position, level in enumerate(plan.levels[1:], 1):
             yield Feature(f"{name}_{level}", name, ONE_HOT, f"int({code} = {position})")
@@ -144,8 +165,15 @@ class Preparation(FittedStage):
     @property
     def plans(self) -> list[ColumnPlan]:
         return [
-            ColumnPlan(Fill(*fill), how, flagged, levels, scale and Scale(*scale))
-            for fill, how, flagged, levels, scale in self._values["plans"]
+            ColumnPlan(
+                Fill(*fill),
+                how,
+                flagged,
+                levels,
+                scale and Scale(*scale),
+                table and LevelTable(*table),
+            )
+            for fill, how, flagged, levels, scale, table in self._values["plans"]
         ]
 
     @property
@@ -184,8 +212,10 @@ class Preparation(FittedStage):
         """The names of the features of one kind."""
         return [feature.name for feature in self.features if feature.kind == kind]
 
-    def _code(self, plan: ColumnPlan) -> str:
+    def _code(self, plan: ColumnPlan, joined: str) -> str:
         value = plan.value
+        if plan.table:
+            return f"int(coalesce({joined}, {plan.n_levels}))"
         if plan.encoding == HASH:
             return encoding.signed_bucket(literal(plan.fill.column), value, self.hash_width)
         if plan.encoding == GROUPED:
@@ -195,10 +225,15 @@ class Preparation(FittedStage):
     def _with_columns(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """``df`` repaired, with new columns whose SQL may read the categories' codes."""
         require_columns(df, *self.columns)
-        plans = enumerate(self.plans)
-        codes = {_code_column(i): self._code(plan) for i, plan in plans if plan.encoding != NUMBER}
-        coded = derive(TextRepair(self._values["conversions"]).transform(df), **codes)
-        return derive(coded, **columns).drop(*codes)
+        df, codes = TextRepair(self._values["conversions"]).transform(df), {}
+        for position, plan in enumerate(self.plans):
+            code = _code_column(position)
+            if plan.table:
+                levels = df.sparkSession.read.parquet(plan.table.path).toDF("__level", code)
+                df = df.join(levels, F.expr(f"__level = {plan.value}"), "left").drop("__level")
+            if plan.encoding != NUMBER:
+                codes[code] = self._code(plan, code)
+        return derive(derive(df, **codes), **columns).drop(*codes)
 
     def as_arrays(self, df: DataFrame) -> DataFrame:
         """``df`` with ``FEATURES`` as an array of doubles."""
@@ -222,7 +257,16 @@ class Preparation(FittedStage):
         return as_named_vectors(compressed.drop("__dense"), self.feature_names, n_levels)
 
 
-def _plan(fill: Fill, levels: Levels | None, recipe: Recipe) -> ColumnPlan:
+def _tabulate(rows: DataFrame, fill: Fill, path: str) -> LevelTable:
+    """Number a column's filled values by code point, in ranges, so that no task holds them all."""
+    coded = with_row_index(select(rows, level=fill.filled).distinct(), ["level"], "code")
+    coded.write.parquet(path)
+    return LevelTable(path, coded.count())
+
+
+def _plan(
+    fill: Fill, levels: Levels | None, recipe: Recipe, tabulate: Callable[[Fill], LevelTable]
+) -> ColumnPlan:
     wanted = {NO_COLUMN: False, COLUMNS_WITH_GAPS: fill.n_missing > 0, EVERY_COLUMN: True}
     flagged = wanted[recipe.indicators]
     if levels is None:
@@ -236,6 +280,8 @@ def _plan(fill: Fill, levels: Levels | None, recipe: Recipe) -> ColumnPlan:
         return ColumnPlan(fill, how, flagged, sorted({*frequent, *rare}))
     if how == CODE:
         fill = fill._replace(value=MISSING_CATEGORY)
+        if not levels.is_complete:
+            return ColumnPlan(fill, how, flagged, table=tabulate(fill))
     return ColumnPlan(fill, how, flagged, levels.filled(fill.value))
 
 
@@ -245,13 +291,19 @@ def preparation_from(
     levels: Mapping[str, Levels],
     recipe: Recipe,
     repair: TextRepair | None = None,
+    folder: str | None = None,
 ) -> Preparation:
     """Fit a preparation from fills and levels that are known already.
 
-    The rows are only read if the recipe standardises numbers.
+    The rows are only read to standardise numbers, and to code more levels than are listed.
     """
+
+    def tabulate(fill: Fill) -> LevelTable:
+        parent = folder or new_folder(repaired.sparkSession, "levels")
+        return _tabulate(repaired, fill, f"{parent}/levels_{[*levels].index(fill.column)}.parquet")
+
     fills = [fill for fill in fills if fill.n_present or recipe.keep_empty]
-    plans = [_plan(fill, levels[fill.column] if fill.is_text else None, recipe) for fill in fills]
+    plans = [_plan(f, levels[f.column] if f.is_text else None, recipe, tabulate) for f in fills]
     if recipe.standardise:
         numbers = [fill for fill in fills if not fill.is_text]
         filled = Imputation(numbers).apply(repaired)
@@ -273,9 +325,10 @@ def column_roles(
     exclude: Collection[str] = (),
     max_levels: int = encoding.MAX_LEVELS,
     identifier_uniqueness: float = IDENTIFIER_UNIQUENESS,
+    rules: Sequence[Rule] = PREPARATION_RULES,
 ) -> tuple[list[ColumnRole], TextRepair]:
     """What each column of a raw table is good for, and the repair of numbers stored as text."""
-    repair = fit_repair(df, PREPARATION_RULES, exclude)
+    repair = fit_repair(df, rules, exclude)
     numbers = repair.numbers_only()
     summary = derive(
         column_summary(numbers.transform(df), data_columns(df, exclude=exclude)),
@@ -301,16 +354,19 @@ def fit_preparation(
     columns: Sequence[str] | None = None,
     recipe: Recipe = FOR_LINEAR_MODELS,
     exclude: Collection[str] = (),
+    folder: str | None = None,
 ) -> Preparation:
     """Fit a preparation of ``columns``, taken as they are stored.
 
     Without ``columns``, all but the excluded ones, dates and identifiers are prepared, and text
-    that holds nothing but numbers is read as numbers.
+    that holds numbers, money, percentages or quantities is read as numbers. A coded column may have
+    any number of levels; long lists go into tables in ``folder``, which the preparation then needs.
     """
     repair = TextRepair({})
     if columns is None:
-        roles, repair = column_roles(df, exclude, recipe.max_levels)
+        rules = (*PREPARATION_RULES, *DIAGNOSIS_RULES)
+        roles, repair = column_roles(df, exclude, recipe.max_levels, rules=rules)
         columns = [name for name, role, _ in roles if role not in (DATE, IDENTIFIER)]
     repaired = repair.transform(df)
     fills, levels = fills_and_levels(repaired, columns, recipe.levels_needed)
-    return preparation_from(repaired, fills, levels, recipe, repair)
+    return preparation_from(repaired, fills, levels, recipe, repair, folder)

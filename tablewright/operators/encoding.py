@@ -96,7 +96,12 @@ def hash_width(n_values: int, narrowest: int, widest: int) -> int:
     return min(max(n_values // _VALUES_PER_HASH_BUCKET, narrowest), widest)
 
 
-def signed_bucket(column_name: str, value: str, width: int) -> str:
+def hash_width_sql(n_values: str, narrowest: int, widest: int) -> str:
+    """``hash_width`` as SQL."""
+    return f"int(least(greatest({n_values} div {_VALUES_PER_HASH_BUCKET}, {narrowest}), {widest}))"
+
+
+def signed_bucket(column_name: str, value: str, width: int | str) -> str:
     """SQL for a value's hash bucket, counted from 1, with the sign of its weight.
 
     Signs make colliding values cancel out on average (Weinberger et al., 2009).

@@ -7,6 +7,9 @@ one of three cases:
 * the same strip in the first column: the task that holds this strip counts inversions;
 * the same strip in the second column only: likewise.
 
+The grid is never laid out. A strip sends only its occupied cells, packed into a bounded number of
+bands, so what is shuffled grows with the rows and not with the square of the strips.
+
 A value that fills a strip by itself gets a strip of its own. Its rows are all tied, so they need
 not meet in one task. The approximate matrix uses the grid alone and bounds what it leaves out.
 """
@@ -16,23 +19,36 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations
+from functools import partial
+from itertools import batched, combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import aggregate, derive, number_of, over, random_draw
+from tablewright.functions.expressions import aggregate, number_of, random_draw
 from tablewright.operators.blocks import matrices
 from tablewright.operators.splits import SEED
-from tablewright.runtime import small_frame, spread
+from tablewright.runtime import shuffle_tasks, small_frame, spread
 
 STRIP_CELLS = 16 << 20
 MIN_STRIPS = 8
+
+# A strip sends its row of a grid in bands of BAND_STRIPS, but never in more than MAX_BANDS.
+BAND_STRIPS, MAX_BANDS = 1024, 256
+
 _SAMPLED_ROWS_PER_STRIP = 25
 _SCHEMA = "column_a STRING, column_b STRING, n BIGINT, tau DOUBLE"
+_BAND = {
+    **dict.fromkeys(("lead", "other", "band", "strip"), "LONG"),
+    "cells": "ARRAY<LONG>",
+    "counts": "ARRAY<LONG>",
+    "lean": "LONG",
+    "totals": "ARRAY<DOUBLE>",
+}
 
 type Taus = dict[tuple[str, str], tuple[int, float | None]]
 
@@ -109,42 +125,68 @@ def _rows_by_strip(values: DataFrame, strips: Sequence[_Strips]) -> DataFrame:
     return values.mapInArrow(route, "lead LONG, strip LONG, piece LONG, cells ARRAY<DOUBLE>")
 
 
-def _grid_rows(routed: DataFrame, strips: Sequence[_Strips]) -> DataFrame:
-    """Reduce each strip to its row of every grid and to the totals of the pairs inside it.
+def grid_bands(routed: DataFrame, strips: Sequence[_Strips]) -> DataFrame:
+    """Reduce each strip to its occupied cells of every grid, and the totals of the pairs inside it.
 
-    ``lean`` is the number of the strip's rows below ``other_strip`` minus the number above it.
+    ``lean`` is the number of the strip's rows below the band minus the number above it.
     """
 
     def reduce_strip(table: pa.Table) -> pa.Table:
         lead, strip = table["lead"][0].as_py(), table["strip"][0].as_py()
         rows = np.vstack(list(matrices(table.select(["cells"]).to_batches())))
         lead_codes = np.unique_inverse(rows[:, lead]).inverse_indices
-        parts = []
+        bands = []
         for other in set(range(len(strips))) - {lead}:
             present = ~np.isnan(rows[:, other])
             x, y = lead_codes[present], rows[present, other]
             y_strips = strips[other].locate(y)
-            n = np.bincount(y_strips, minlength=len(strips[other]))
             unequal = _unequal_pairs(np.bincount(x))
             inside = _concordance(x, y if lead < other else y_strips) if unequal else 0.0
-            once = np.arange(len(n)) == 0
-            columns = {
-                "lead": np.full(len(n), lead),
-                "other": np.full(len(n), other),
-                "strip": np.full(len(n), strip),
-                "other_strip": np.arange(len(n)),
-                "n": n,
-                "lean": 2.0 * np.cumsum(n) - n - n.sum(),
-                "inside": once * inside,
-                "unequal_inside": once * unequal,
-            }
-            parts.append(pa.table(columns))
-        return pa.concat_tables(parts)
-
-    return routed.groupBy("lead", "strip", "piece").applyInArrow(
-        reduce_strip,
-        "lead LONG, other LONG, strip LONG, other_strip LONG, n LONG,"
-        " lean DOUBLE, inside DOUBLE, unequal_inside DOUBLE",
+            # Both columns of a pair see the same grid, so only the first sends it.
+            gridded = np.sort(y_strips) if lead < other else y_strips[:0]
+            width = _band_width(strips[other])
+            for band, first in enumerate(
+                range(0, len(strips[other]) if lead < other else 1, width)
+            ):
+                below, through = np.searchsorted(gridded, [first, first + width])
+                cells, counts = np.unique(gridded[below:through] - first, return_counts=True)
+                totals = np.array([len(x), inside, unequal]) * (band == 0)
+                lean = below - (len(gridded) - through)
+                bands.append((lead, other, band, strip, cells, counts, lean, totals))
+        return pa.table(list(map(list, zip(*bands))), names=list(_BAND))
+
+    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in _BAND.items())
+    return routed.groupBy("lead", "strip", "piece").applyInArrow(reduce_strip, schema)
+
+
+def _band_width(strips: _Strips) -> int:
+    return min(max(BAND_STRIPS, math.ceil(len(strips) / MAX_BANDS)), len(strips))
+
+
+def _sweep(bands: DataFrame, strips: Sequence[_Strips]) -> DataFrame:
+    """Go through each band strip by strip, with the summed lean of all strips before at each
+    cell."""
+
+    def sweep_band(width: int, rows: Iterable[dict]) -> dict[str, float]:
+        earlier, totals, across, unequal_across = np.zeros(width), np.zeros(3), 0.0, 0.0
+        for _, pieces in groupby(rows, itemgetter("strip")):
+            n, lean, own = np.zeros(width), 0, np.zeros(3)
+            for piece in pieces:
+                n[piece["cells"]] += piece["counts"]
+                lean, own = lean + piece["lean"], own + piece["totals"]
+            across, unequal_across = across + n @ earlier, unequal_across + own[0] * totals[0]
+            earlier, totals = earlier + lean + 2 * np.cumsum(n) - n - n.sum(), totals + own
+        return {"n": totals[0], "score": across + totals[1], "unequal": unequal_across + totals[2]}
+
+    def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for (lead, other, _), band in groupby(rows, itemgetter("lead", "other", "band")):
+            found = sweep_band(_band_width(strips[other]), band)
+            yield pa.RecordBatch.from_pylist([{"lead": lead, "other": other} | found])
+
+    dealt = bands.repartition(shuffle_tasks(bands), "lead", "other", "band")
+    return dealt.sortWithinPartitions("lead", "other", "band", "strip").mapInArrow(
+        sweep, "lead LONG, other LONG, n DOUBLE, score DOUBLE, unequal DOUBLE"
     )
 
 
@@ -156,28 +198,19 @@ def _exact_taus(df: DataFrame, names: Sequence[str], strip_cells: int) -> Taus:
     shares = np.linspace(0, 1, count + 1).tolist()
     strips = list(map(_Strips.at, values.approxQuantile(values.columns, shares, 0.25 / count)))
 
-    grid = _grid_rows(_rows_by_strip(values, strips), strips)
-    grid_column = ["lead", "other", "other_strip"]
-    lower = over(grid_column, "strip", "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    sums = {name: f"sum({name})" for name in ("n", "across", "inside", "unequal_inside")}
-    leaning = derive(grid, across=f"n * coalesce(sum(lean) {lower}, 0)")
-    by_strip = aggregate(leaning, grid_column, **sums)
-    totals = aggregate(
-        by_strip,
-        ["lead", "other"],
-        other_unequal_across="(pow(sum(n), 2) - sum(pow(n, 2))) / 2",
-        **sums,
-    )
-    found = {(row.lead, row.other): row for row in totals.collect()}
+    swept = _sweep(grid_bands(_rows_by_strip(values, strips), strips), strips)
+    sums = {name: f"sum({name})" for name in ("n", "score", "unequal")}
+    found = {
+        (row.lead, row.other): row for row in aggregate(swept, ["lead", "other"], **sums).collect()
+    }
 
     taus: Taus = dict.fromkeys(combinations(names, 2), (0, None))
     for (a, b), ab in found.items():
         if a < b and ab.n:
             ba = found[b, a]
-            unequal_a = ab.unequal_inside + ba.other_unequal_across
-            unequal_b = ba.unequal_inside + ab.other_unequal_across
-            score = ab.across + ab.inside + ba.inside
-            taus[names[a], names[b]] = (ab.n, _tau(score, unequal_a, unequal_b))
+            taus[names[a], names[b]] = (
+                int(ab.n), _tau(ab.score + ba.score, ab.unequal, ba.unequal)
+            )
     return taus
 
 
@@ -267,11 +300,20 @@ def approximate_kendall_matrix(
         a, b = strips[pair[0]], strips[pair[1]]
         return pair, int(grid.sum()), *_tau_from_grid(grid.reshape(len(a), len(b)), a, b)
 
-    # Spark SQL has no element-wise sum of arrays; reduceByKey adds the grids as they arrive.
+    # Spark SQL has no element-wise sum of arrays; reduceByKey adds the grids as they arrive,
+    # in two levels, so that no task receives a grid from every partition.
     grids = values.mapInArrow(count_cells, "a LONG, b LONG, grid BINARY").rdd
+    groups, tasks = math.isqrt(grids.getNumPartitions()) + 1, grids.context.defaultParallelism
+    add = partial(np.add, dtype=np.int64)
+
+    def keyed(origin: int, rows: Iterable[Row]) -> Iterator[tuple]:
+        return (((a, b, origin % groups), np.frombuffer(grid, np.uint32)) for a, b, grid in rows)
+
     estimates = (
-        grids.map(lambda row: ((row.a, row.b), np.frombuffer(row.grid, np.uint32)))
-        .reduceByKey(lambda x, y: np.add(x, y, dtype=np.int64), grids.context.defaultParallelism)
+        grids.mapPartitionsWithIndex(keyed)
+        .reduceByKey(add, tasks)
+        .map(lambda item: (item[0][:2], item[1]))
+        .reduceByKey(add, tasks)
         .map(lambda item: estimate(*item))
         .collect()
     )

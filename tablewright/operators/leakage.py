@@ -7,18 +7,20 @@ that is undefined for a column is null and fires nothing, so no column can stop
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import aggregate, derive, literal, number_of, select
+from tablewright.functions.expressions import aggregate, derive, literal, number_of, select, text_of
 from tablewright.functions.schema import CATEGORICAL, LABEL, NUMERIC, data_columns
 from tablewright.functions.vectors import with_features
-from tablewright.models.logistic import LogisticFit, fit_logistic_models
+from tablewright.models.logistic import CLASS, LogisticFit, fit_logistic_models
 from tablewright.models.newton import Problem
 from tablewright.operators.cells import COLUMN, PRESENT, VALUE, cells, value_counts
+from tablewright.operators.ordering import with_row_index
 from tablewright.operators.target import MAX_CLASSES, Target
 from tablewright.runtime import concurrently
 
@@ -28,6 +30,8 @@ SUSPICIOUS_WORDS = ("status", "outcome", "label", "final", "result", "decision",
 FLAG_SCHEMA = "column_name STRING, check_name STRING, score DOUBLE, class_name STRING"
 NAME_CHECK = "name"
 
+_MAX_BROADCAST_CLASSES = 100_000
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -57,8 +61,10 @@ def has_suspicious_name(column: str) -> bool:
     return any(word in column.lower() for word in SUSPICIOUS_WORDS)
 
 
-def tally_classes(counts: DataFrame, keys: Sequence[str] = COLUMN) -> DataFrame:
-    """Reduce counts by value and ``LABEL`` to one row per value, whatever the number of classes.
+def tally_classes(
+    counts: DataFrame, keys: Sequence[str] = COLUMN, n_classes: int = MAX_CLASSES
+) -> DataFrame:
+    """Reduce counts by value and ``LABEL`` to one row per value, for up to ``n_classes``.
 
     ``disorder`` is the entropy of the value's classes times its number of rows ``n``.
     """
@@ -68,7 +74,7 @@ def tally_classes(counts: DataFrame, keys: Sequence[str] = COLUMN) -> DataFrame:
         n="sum(n)",
         n_positive=f"sum(IF({LABEL} = 1, n, 0))",
         n_commonest="max(n)",
-        commonest=f"max_by({LABEL}, n * {MAX_CLASSES} - bigint({LABEL}))",
+        commonest=f"max_by({LABEL}, n * {n_classes} - bigint({LABEL}))",
         disorder="sum(n) * ln(sum(n)) - sum(n * ln(n))",
     )
 
@@ -197,15 +203,17 @@ def value_flags(
     target: Target,
     categorical: Collection[str],
     limits: Thresholds = USUAL_THRESHOLDS,
+    class_of: Callable[[int], object] | None = None,
 ) -> list[Flag]:
     """Check the purity of every tallied column, and how much the ``categorical`` ones tell."""
+    class_of = class_of or target.classes.__getitem__
     (entropy,) = label_entropy(rows).first()
     evidence = value_evidence(tallies, literal(target.is_binary), limits.min_count)
 
     def fired(column: Row) -> Iterator[Flag]:
         name = column.column_name
         if column.purity is not None and column.purity >= limits.purity:
-            yield Flag(name, "purity", column.purity, str(target.classes[column.label]))
+            yield Flag(name, "purity", column.purity, str(class_of(column.label)))
         if name in categorical and column.has_value:
             if column.mutual_info > limits.mutual_info:
                 yield Flag(name, "mutual_info", column.mutual_info)
@@ -222,17 +230,15 @@ def number_flags(
     target: Target,
     limits: Thresholds = USUAL_THRESHOLDS,
 ) -> list[Flag]:
-    """Check whether a numeric column alone all but determines a numeric or binary target."""
+    """Check whether a numeric column alone all but determines the target."""
     defined = {name: found for name, found in correlations.items() if found.r is not None}
     if target.is_regression:
         return [Flag(name, "r2", c.r2) for name, c in defined.items() if c.r2 > limits.r2]
-    if not target.is_binary:
-        return []
-    fits = single_column_fits(rows, correlations)
+    fits = single_column_fits(rows, correlations, target.n_classes) if target.n_classes > 1 else {}
     close = {name: abs(c.r) for name, c in defined.items() if abs(c.r) > limits.correlation}
     sure = {name: f.accuracy for name, f in fits.items() if (f.accuracy or 0) >= limits.accuracy}
     return [
-        *(Flag(name, "point_biserial", r) for name, r in close.items()),
+        *(Flag(name, "point_biserial", r) for name, r in close.items() if target.is_binary),
         *(Flag(name, "accuracy", accuracy) for name, accuracy in sure.items()),
     ]
 
@@ -262,12 +268,36 @@ def audit_leakage(
         correlations = target_correlations(rows, data_columns(features, *NUMERIC))
         return number_flags(rows, correlations, target, limits)
 
-    checks = [] if target.is_regression else [by_value]
-    checks += [by_number] if target.is_regression or target.is_binary else []
+    checks = [by_number] if target.is_regression else [by_value, by_number]
     flags = [flag for fired in concurrently(*checks) for flag in fired] + name_flags(columns)
     return sorted(flags, key=lambda flag: columns.index(flag.column_name))
 
 
+def audit_values(
+    df: DataFrame, target: str, exclude: Collection[str] = (), limits: Thresholds = USUAL_THRESHOLDS
+) -> list[Flag]:
+    """Only the checks that fit no model: purity, mutual information and names.
+
+    The classes are numbered in a table and never listed, so there may be any number of them.
+    """
+    features = df.drop(target, *exclude)
+    columns, categorical = data_columns(features), data_columns(features, *CATEGORICAL)
+    present = derive(df, **{CLASS: text_of(target)}).where(f"{CLASS} IS NOT NULL")
+    classes = with_row_index(select(present, [CLASS]).distinct(), [CLASS], LABEL)
+    count = classes.count()
+    rows = present.join(F.broadcast(classes) if count <= _MAX_BROADCAST_CLASSES else classes, CLASS)
+    tallies = tally_classes(value_counts(rows, columns, [LABEL]), n_classes=count)
+
+    def class_of(label: int) -> str:
+        return classes.where(f"{LABEL} = {label}").first()[CLASS]
+
+    unlisted = Target(target, classes=(), multiclass=True)
+    flags = value_flags(
+        rows, tallies, unlisted, categorical, limits, class_of
+    ) + name_flags(columns)
+    return sorted(flags, key=lambda flag: columns.index(flag.column_name))
+
+
 def without_flagged(df: DataFrame, flags: Iterable[Flag], by_name: bool = True) -> DataFrame:
     """``df`` without its flagged columns; with ``by_name`` false, a name alone is only a warning.
 

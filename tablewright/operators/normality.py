@@ -25,9 +25,10 @@ from tablewright.functions.expressions import (
     random_draw,
     select,
 )
+from tablewright.functions.schema import ROW_INDEX
 from tablewright.operators.blocks import reduce_rows
 from tablewright.operators.cells import COLUMN, cells
-from tablewright.operators.ordering import POSITION, RANGE, with_positions
+from tablewright.operators.ordering import POSITION, RANGE, with_positions, with_row_index
 from tablewright.operators.profile import ADJUSTED_SKEWNESS, with_every_column
 from tablewright.operators.splits import SEED
 
@@ -90,7 +91,14 @@ def shapiro_tests(
     sample_size: int = SHAPIRO_SAMPLE,
     seed: int = SEED,
 ) -> list[ShapiroTest]:
-    """The Shapiro-Wilk test of each column, on the present values whose keys draw lowest."""
+    """The Shapiro-Wilk test of each column, on the present values whose keys draw lowest.
+
+    Without a ``key`` the rows are numbered first, so that equal rows don't all draw alike.
+    """
+    if not columns:
+        return []
+    if not key:
+        df, key = with_row_index(select(df, columns), columns), [ROW_INDEX]
 
     def lowest(drawn: np.ndarray) -> np.ndarray:
         if len(drawn) > sample_size:

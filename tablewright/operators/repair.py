@@ -32,6 +32,8 @@ from tablewright.operators.profile import with_every_column
 CONVERTIBLE_DATE_SHARE = 0.8
 CERTAIN_DATE_SHARE = 0.95
 
+DATE_TIME = "date-time"
+
 NUMBER_READERS = {
     "tenure": parsing.read_tenure,
     "quantity": parsing.read_quantity,
@@ -40,6 +42,7 @@ NUMBER_READERS = {
     "number": parsing.read_number,
 }
 DATE_READERS = {name: partial(parsing.read_date, date_format=name) for name in DATE_FORMATS}
+DATE_READERS[DATE_TIME] = parsing.read_date_time
 
 
 def _rows_where(condition: str) -> str:
@@ -83,10 +86,11 @@ def date_rules(min_share: float, formats: Sequence[str] = DATE_FORMATS) -> tuple
 
 
 DATE_RULES = date_rules(CONVERTIBLE_DATE_SHARE)
+(DATE_TIME_RULE,) = date_rules(CONVERTIBLE_DATE_SHARE, [DATE_TIME])
 TENURE_RULE = Rule(
     "tenure", f"{_share_of_rows(_NAMES_YEARS)} > 0.5 OR {_share_of_values(_IS_OPEN_ENDED)} > 0.5"
 )
-ALL_NUMBERS_RULE = Rule("number", f"bool_and({matches('trim(text)', parsing.SCIENTIFIC)})")
+ALL_NUMBERS_RULE = Rule("number", f"bool_and({matches('trim(text)', parsing.CSV_NUMBER)})")
 QUANTITY_RULE = Rule(
     "quantity",
     f"{_N_PRESENT} > 0 AND bool_and(text IS NULL OR ({contains('text', '^ *+[-+.0-9$€]')}"
@@ -94,7 +98,7 @@ QUANTITY_RULE = Rule(
 )
 
 # A diagnosis repairs all it can without losing a value, dates and tenures apart.
-DIAGNOSIS_RULES = (*DATE_RULES, TENURE_RULE, QUANTITY_RULE)
+DIAGNOSIS_RULES = (*DATE_RULES, DATE_TIME_RULE, TENURE_RULE, QUANTITY_RULE)
 
 # Preparing features takes only plain numbers, and sets aside what is all but surely a date.
 PREPARATION_RULES = (

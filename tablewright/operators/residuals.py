@@ -7,6 +7,7 @@ Every function reads the reserved columns ``RESIDUAL`` and, where it needs them,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -143,21 +144,30 @@ def with_leverage(residuals: DataFrame) -> DataFrame:
     return derive(residuals, leverage=leverage if varies else "double(NULL)")
 
 
-def histogram(df: DataFrame, column: str = RESIDUAL, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Counts in bins of equal width from the smallest value to the largest, empty ones included."""
-    schema = "bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE, n_rows BIGINT"
-    values = select(df, x=quote(column))
-    low, high = values.selectExpr("min(x)", "max(x)").first()
+def with_bins(
+    df: DataFrame, column: str = RESIDUAL, bins: int = HISTOGRAM_BINS
+) -> tuple[DataFrame, list[float]]:
+    """Add ``bin_no``, among bins of equal width from the smallest value to the largest, and give
+    their edges. Only the last bin includes its upper edge."""
+    x = quote(column)
+    low, high = df.selectExpr(f"min({x})", f"max({x})").first()
     if low is None:
-        return small_frame(df.sparkSession, [], schema)
+        return derive(df, bin_no="int(NULL)"), []
     if low == high:
         low, high = low - 0.5, high + 0.5
     edges = np.linspace(low, high, bins + 1).tolist()
     # Comparing with the nearest edge keeps rounding from putting a value beside its bin.
-    nearest = f"int(rint((x - {literal(low)}) / {literal(high - low)} * {bins}))"
-    bin_no = f"least({nearest} - int(x < {array_of(edges, 'DOUBLE')}[{nearest}]), {bins - 1})"
-    counts = dict(aggregate(select(values, bin_no=bin_no), ["bin_no"], n="count(*)").collect())
-    rows = [(k, edges[k], edges[k + 1], counts.get(k, 0)) for k in range(bins)]
+    nearest = f"int(rint(({x} - {literal(low)}) / {literal(high - low)} * {bins}))"
+    bin_no = f"least({nearest} - int({x} < {array_of(edges, 'DOUBLE')}[{nearest}]), {bins - 1})"
+    return derive(df, bin_no=bin_no), edges
+
+
+def histogram(df: DataFrame, column: str = RESIDUAL, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """The count in each bin of ``with_bins``, empty ones included."""
+    binned, edges = with_bins(select(df, [column]), column, bins)
+    counts = dict(aggregate(binned, ["bin_no"], n="count(*)").collect())
+    rows = [(k, *limits, counts.get(k, 0)) for k, limits in enumerate(pairwise(edges))]
+    schema = "bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE, n_rows BIGINT"
     return small_frame(df.sparkSession, rows, schema)
 
 
@@ -165,17 +175,23 @@ def _normal_quantiles(shares: pd.Series) -> pd.Series:
     return pd.Series(normal_quantiles(shares.to_numpy()))
 
 
-def quantile_points(residuals: DataFrame) -> DataFrame:
-    """Every residual by rank, next to where a normal distribution would put it."""
-    values = select(residuals, residual=RESIDUAL)
+def with_normal_quantiles(residuals: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Add ``residual_rank``, from 1 with ties by ``key``, the ``normal_quantile`` of that rank, and
+    the ``line_value`` at which a normal distribution of the same spread would put the residual."""
     ranked, (n, deviation) = concurrently(
-        lambda: with_row_index(values, ["residual"], "place"),
-        values.selectExpr("count(*)", "stddev_pop(residual)").first,
+        lambda: with_row_index(residuals, [RESIDUAL, *key], "__place"),
+        residuals.selectExpr("count(*)", f"stddev_pop({RESIDUAL})").first,
     )
-    quantile = F.pandas_udf(_normal_quantiles, "double")(F.expr(f"(place + 1) / {n + 1}"))
-    return ranked.withColumn("normal_quantile", quantile).selectExpr(
-        "place + 1 AS residual_rank",
-        "residual",
-        "normal_quantile",
-        f"normal_quantile * {literal(deviation)} AS line_value",
+    quantile = F.pandas_udf(_normal_quantiles, "double")(F.expr(f"(__place + 1) / {n + 1}"))
+    return derive(
+        ranked.withColumn("normal_quantile", quantile),
+        residual_rank="__place + 1",
+        line_value=f"normal_quantile * {literal(deviation)}",
+    ).drop("__place")
+
+
+def quantile_points(residuals: DataFrame) -> DataFrame:
+    """Every residual by rank, next to where a normal distribution would put it."""
+    return with_normal_quantiles(select(residuals, [RESIDUAL])).selectExpr(
+        "residual_rank", f"{RESIDUAL} AS residual", "normal_quantile", "line_value"
     )

@@ -126,38 +126,46 @@ def scatter(df: DataFrame, expressions: Sequence[str], width: int | None = None)
     return scatter_by_fold(df, expressions, "0", 1, width)[0]
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Scatter]]:
-    """The moments of each run of rows that share their ``group``."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Scatter]]:
+    """The group and its facts, and the moments, of each run of rows that share their ``group``."""
     for batch in filter(len, batches):
         groups = batch["group"].to_numpy()
         changes = np.flatnonzero(groups[1:] != groups[:-1]) + 1
         for start, end in pairwise([0, *changes, len(groups)]):
-            yield int(groups[start]), Scatter.of(as_matrix(batch[start:end].select(["values"])))
+            (head,) = batch[start : start + 1].drop_columns("values").to_pylist()
+            yield head, Scatter.of(as_matrix(batch[start:end].select(["values"])))
 
 
 def scatter_by_group(
-    df: DataFrame, group: str, values: str, finish: Callable[[Scatter], dict], schema: str
+    df: DataFrame,
+    group: str,
+    values: str,
+    finish: Callable[..., dict],
+    schema: str,
+    facts: Sequence[str] = (),
 ) -> DataFrame:
     """One row for each value of the integer ``group``, made by ``finish`` from its moments.
 
     ``values`` is SQL for an array whose length is fixed within a group. Each task reduces its own
-    rows first, so a large group reaches ``finish`` as one small matrix per partition.
+    rows first, so a large group reaches ``finish`` as one small matrix per partition. The columns
+    ``facts`` are constant within a group, and ``finish`` gets them by name.
     """
     result = StructType.fromDDL(f"{group} BIGINT, {schema}")
     arrow_result = to_arrow_schema(result)
 
     def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, runs in groupby(_runs(batches), itemgetter(0)):
+        for head, runs in groupby(_runs(batches), itemgetter(0)):
             moments = reduce(Scatter.merged, map(itemgetter(1), runs))
-            pickled = cloudpickle.dumps(vars(moments))
-            yield pa.record_batch({"group": [number], "moments": [pickled]})
+            pickled = cloudpickle.dumps((vars(moments), {name: head[name] for name in facts}))
+            yield pa.record_batch({"group": [head["group"]], "moments": [pickled]})
 
     def finish_group(partials: pa.Table) -> pa.Table:
-        parts = (Scatter(**cloudpickle.loads(part.as_buffer())) for part in partials["moments"])
-        row = {group: partials["group"][0].as_py()} | finish(reduce(Scatter.merged, parts))
+        parts = [cloudpickle.loads(part.as_buffer()) for part in partials["moments"]]
+        moments = reduce(Scatter.merged, (Scatter(**fields) for fields, _ in parts))
+        row = {group: partials["group"][0].as_py()} | finish(moments, **parts[0][1])
         return pa.Table.from_pylist([row], arrow_result)
 
-    rows = select(df, group=f"bigint({group})", values=values).sortWithinPartitions("group")
+    rows = select(df, facts, group=f"bigint({group})", values=values).sortWithinPartitions("group")
     partials = rows.mapInArrow(reduce_partition, "group BIGINT, moments BINARY")
     # The matrices are few bytes but much work, so their shuffle must not be merged by size.
     dealt = partials.repartition(shuffle_tasks(df), "group")

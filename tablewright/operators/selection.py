@@ -15,8 +15,6 @@ from tablewright.operators.scatter import scatter, unit_columns
 from tablewright.operators.target import Target
 from tablewright.runtime import small_frame
 
-MAX_SELECTED = 12
-
 # A feature or target with less than this share of its variance left is fully explained.
 _EXHAUSTED = 1e-9
 
@@ -53,20 +51,21 @@ class FeatureScore(NamedTuple):
 
 
 def select_jointly(
-    rows: DataFrame, features: Sequence[str], target: Target, most: int = MAX_SELECTED
+    rows: DataFrame, features: Sequence[str], target: Target, most: int | None = None
 ) -> list[FeatureScore]:
-    """Choose up to ``most`` of the named ``FEATURES`` by forward selection, in one pass.
+    """Choose among the named ``FEATURES``, ``most`` if that is given, by forward selection.
 
-    Each step adds the feature that explains most of what the chosen ones leave of the target, or
-    of its class indicators, until Akaike's criterion finds the gain no better than chance. A near
-    copy of a chosen feature adds nothing and is passed over. The score is the share of the
-    target's variance that a feature added. If none helps, all that vary are selected.
+    Each step adds the feature that explains most of what the chosen ones leave of the target, or of
+    its class indicators, until Akaike's criterion finds the gain no better than chance. A near copy
+    of a chosen feature adds nothing and is passed over. The score is the share of the target's
+    variance that a feature added. If none helps, all that vary are selected. The rows are read
+    once.
     """
     outputs = [f"double({LABEL} = {k})" for k in range(target.n_classes)] or [LABEL]
     moments = scatter(rows, [FEATURES, *outputs], len(features) + len(outputs))
     inputs, left = np.hsplit(unit_columns(moments.centred), [len(features)])
     scores = np.zeros(len(features))
-    for _ in range(min(most, len(features))):
+    for _ in features[:most]:
         novelty = (inputs**2).sum(axis=0)
         usable = novelty > _EXHAUSTED
         gains = usable * ((inputs.T @ left) ** 2).sum(axis=1) / np.where(usable, novelty, 1.0)

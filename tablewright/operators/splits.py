@@ -87,12 +87,14 @@ def with_stratified_holdout(
     strata: Sequence[str],
     share: float = HOLDOUT_SHARE,
     seed: int = SEED,
+    round_up: bool = False,
 ) -> DataFrame:
-    """Mark ``share`` of each stratum, to the nearest row, as holdout. Keys must be unique.
+    """Mark ``share`` of each stratum, to the nearest row or rounded up, as holdout.
 
-    At least one row of every stratum stays among the work rows.
+    Keys must be unique. At least one row of every stratum stays among the work rows.
     """
-    held = f"__place < least(round(__size * {literal(share)}), __size - 1)"
+    count = f"ceil(__size * {share}BD)" if round_up else f"round(__size * {literal(share)})"
+    held = f"__place < least({count}, __size - 1)"
     placed = _shuffled(df, key, strata, random_draw(HOLDOUT, key, seed))
     return derive(placed, **{SPLIT: f"IF({held}, '{HOLDOUT}', '{WORK}')"}).drop("__place", "__size")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.functions.distributions import SIGNIFICANCE
 from tablewright.functions.schema import LABEL, PREDICTION
-from tablewright.models.logistic import LogisticFit, fit_logistic, with_pearson_residuals
+from tablewright.models.logistic import CLASS, LogisticFit, fit_logistic, with_pearson_residuals
 from tablewright.models.preparation import FOR_LINEAR_MODELS, FOR_TREES, Recipe
 from tablewright.operators.correlation import spearman
 from tablewright.operators.metrics import leading_metric, metrics_for
@@ -17,6 +17,7 @@ from tablewright.operators.residuals import (
     BreuschPagan,
     breusch_pagan,
     durbin_watson,
+    durbin_watson_by,
     levene,
     shapiro_p,
     stored_residuals,
@@ -30,6 +31,8 @@ LINEAR, NON_LINEAR = "linear", "non-linear"
 INDEPENDENCE_BAND = (1.5, 2.5)
 STRONG_AGREEMENT = 0.8
 
+FURTHEST_FROM_INDEPENDENCE = "max_by(durbin_watson, abs(durbin_watson - 2))"
+
 
 def recipe_for(recommendation: str) -> Recipe:
     """The preparation that suits the advice of a diagnosis or an inspection."""
@@ -70,11 +73,15 @@ def residual_tests(residuals: DataFrame, key: Sequence[str], order: Sequence[str
 
 
 def serial_dependence(fit: LogisticFit, rows: DataFrame, order: Sequence[str]) -> float | None:
-    """The Durbin-Watson statistic of a logistic model's Pearson residuals."""
+    """The Durbin-Watson statistic of a logistic model's Pearson residuals.
+
+    Each of several classes has its own, and the one furthest from 2 counts.
+    """
     if fit.model is None or not order:
         return None
     scored = with_pearson_residuals(fit.model.transform(rows))
-    return durbin_watson(stored_residuals(scored, [], order), order)
+    by_class = durbin_watson_by(stored_residuals(scored, [CLASS], order), [CLASS], order)
+    return by_class.selectExpr(FURTHEST_FROM_INDEPENDENCE).first()[0]
 
 
 def classifier_recommendation(n_collinear: int, statistic: float | None) -> str:

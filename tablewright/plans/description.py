@@ -31,18 +31,17 @@ def describe(
 ) -> Description:
     """Write each column's domain, all category values, correlations and normality tests.
 
-    ``key`` names a row, for drawing the normality test's sample; by default its content does. The
+    ``key`` names a row, for drawing the normality test's sample; by default an index does. The
     exact Kendall matrix shuffles the numbers once per column, the approximate one not at all.
     """
     numeric = data_columns(df, *NUMERIC)
     others = data_columns(df, exclude=numeric)
     kendall = kendall_matrix if exact_kendall else approximate_kendall_matrix
-    drawn_by = key or data_columns(df)
     tables = concurrently(
         lambda: outputs.table("columns", column_domains(df)),
         lambda: outputs.table("categories", category_frequencies(df, others)),
         lambda: outputs.table("pearson", pearson_matrix(df, numeric)),
         lambda: outputs.table("kendall", kendall(df, numeric)),
-        lambda: outputs.rows("normality", shapiro_tests(df, numeric, drawn_by), SHAPIRO_SCHEMA),
+        lambda: outputs.rows("normality", shapiro_tests(df, numeric, key), SHAPIRO_SCHEMA),
     )
     return Description(*tables)

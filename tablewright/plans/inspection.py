@@ -93,7 +93,7 @@ def _select_columns(rows: DataFrame, target: Target) -> Preparation:
 def inspect(df: DataFrame, target: str, outputs: Outputs, key: Sequence[str] = ()) -> Inspection:
     """Inspect ``df``, and write the converted table and a summary.
 
-    ``key`` names a row, for drawing the normality test's sample; by default its content does.
+    ``key`` names a row, for drawing the normality test's sample; by default an index does.
     """
     require_columns(df, target)
     repair = fit_repair(df, INSPECTION_RULES, exclude=[target])
@@ -109,9 +109,8 @@ def inspect(df: DataFrame, target: str, outputs: Outputs, key: Sequence[str] = (
     chosen = _select_columns(goal.labelled(table), goal)
     rows, width = chosen.as_arrays(goal.labelled(table)), len(chosen.features)
     if goal.is_regression:
-        drawn_by = key or data_columns(table)
-        residuals = stored_residuals(fit_least_squares(rows, width).residuals(), drawn_by)
-        vote = vote_on_linearity(residuals, drawn_by)
+        residuals = stored_residuals(fit_least_squares(rows, width).residuals(), key)
+        vote = vote_on_linearity(residuals, key)
     else:
         vote = vote_on_separability(rows, width, goal)
     inspection = Inspection(table, columns, goal.task, chosen.columns, vote)

@@ -1,245 +1,172 @@
-"""Diagnose every upload against its own target, all in the same few Spark jobs.
+"""Diagnose every upload against its own target, all in the same Spark jobs.
 
-The rules are those of a single table's diagnosis, with ``upload_id`` added to every grouping, so
-the work depends on the number of lines and not on how they are divided into files. The baseline is
-lighter, to keep the number of passes fixed: it is least squares on the numeric columns, for classes
-too (on the indicator of the last class), and its normality is judged by Jarque-Bera.
+Kinds, flags and advice are those that ``diagnose`` gives for the file alone, in the order of its
+lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-
-from tablewright.functions.distributions import SIGNIFICANCE
-from tablewright.functions.expressions import (
-    aggregate,
-    derive,
-    finite,
-    is_one_of,
-    literal,
-    over,
-    select,
-)
-from tablewright.functions.parsing import DATE_FORMATS, contains
-from tablewright.functions.schema import LABEL, PREDICTION, RESIDUAL
-from tablewright.models.linear import least_squares, r_squared
-from tablewright.operators import leakage, repair
-from tablewright.operators.cells import VALUE
-from tablewright.operators.collinearity import HIGH_INFLATION, variance_inflation
+from pyspark.sql import functions as F
+
+from tablewright.functions.distributions import SIGNIFICANCE, shapiro_wilk
+from tablewright.functions.expressions import aggregate, derive, literal, random_draw, select
+from tablewright.functions.schema import FEATURES, LABEL, PREDICTION, RESIDUAL
+from tablewright.models.grouped import fit_by_group, margins_sql, problem_sql
+from tablewright.models.linear import SOFTMAX, least_squares, r_squared, with_outputs
+from tablewright.models.logistic import CLASS, with_pearson_residuals
+from tablewright.operators import collinearity
 from tablewright.operators.leakage import USUAL_THRESHOLDS, Thresholds
-from tablewright.operators.normality import jarque_bera_statistic
-from tablewright.operators.profile import ADJUSTED_SKEWNESS, LOOKS_LIKE_IDENTIFIER, summarise_counts
-from tablewright.operators.quantiles import medians_by
-from tablewright.operators.residuals import SPREAD_EXPLAINED, durbin_watson_by
+from tablewright.operators.residuals import (
+    RESIDUAL_SAMPLE,
+    SPREAD_EXPLAINED,
+    BreuschPagan,
+    durbin_watson_by,
+)
 from tablewright.operators.scatter import MAX_COLUMNS, Scatter, scatter_by_group
-from tablewright.operators.target import CLASSIFICATION, MAX_NUMERIC_CLASSES, REGRESSION
-from tablewright.plans.assumptions import INDEPENDENCE_BAND, NON_PARAMETRIC, PARAMETRIC
-from tablewright.plans.examination import CATEGORICAL, DATE, IDENTIFIER, NUMERIC
-from tablewright.runtime import checkpoint
-from tablewright.sources import uploads as files
-from tablewright.sources.uploads import FIELD, SLICE, UPLOAD, with_upload_facts
+from tablewright.operators.splits import SEED
+from tablewright.plans.assumptions import (
+    FURTHEST_FROM_INDEPENDENCE,
+    INDEPENDENCE_BAND,
+    NON_PARAMETRIC,
+    PARAMETRIC,
+)
+from tablewright.plans.upload_examination import (
+    IS_REGRESSION,
+    REPORTED_COLUMNS,
+    examine_uploads,
+    fit_readings,
+    read_uploads,
+    with_cells,
+    with_encoded_features,
+)
+from tablewright.runtime import checkpoint, concurrently, union_all
+from tablewright.sources.uploads import ACCEPTED, SLICE, UPLOAD, with_upload_facts
 
 DIAGNOSED, FAILED = "diagnosed", "failed"
-MAX_UPLOAD_CLASSES = 100
-
-# The value that chi-squared with one degree of freedom exceeds with a chance of 5%.
-_CHI_SQUARED_1_CRITICAL = 3.841458820694124
-
-_RULES = (repair.ALL_NUMBERS_RULE, *repair.DIAGNOSIS_RULES)
-_IS_REGRESSION = f"task = '{REGRESSION}'"
-
-
-def _is_number(conversion: str) -> str:
-    return f"coalesce({is_one_of(conversion, repair.NUMBER_READERS)}, false)"
 
+_FROM_MOMENTS = "coefficients ARRAY<ARRAY<DOUBLE>>, r2 DOUBLE, n_collinear INT, kept ARRAY<INT>"
 
-def _records(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The data lines of accepted uploads that have a target, as one ``texts`` entry per column."""
-    accepted = verdicts.where(f"status = '{files.ACCEPTED}'")
-    targets = select(accepted, UPLOAD, target_no="int(array_position(header, target_column) - 1)")
-    rows = with_upload_facts(lines.where("NOT is_header"), targets)
-    records = select(rows, [*SLICE, "line_no", "target_no"], texts=files.VALUES)
-    return records.where("texts[target_no] IS NOT NULL")
 
-
-def _readings(records: DataFrame) -> DataFrame:
-    """For each upload, the ``conversions`` of its columns, its ``classes`` and its ``task``."""
-    texts = records.selectExpr(*UPLOAD, "1L AS n", "posexplode(texts) AS (field_no, text)")
-    conversions = aggregate(
-        repair.choose_conversions(texts, _RULES, FIELD),
-        UPLOAD,
-        conversions="sort_array(collect_list(struct(field_no, conversion))).conversion",
-    )
-    targets = select(records, [*UPLOAD, "target_no"], text="texts[target_no]").distinct()
-    numbered = derive(targets, place=f"row_number() {over(UPLOAD, 'text')}")
-    classes = aggregate(
-        numbered.where(f"place <= {MAX_UPLOAD_CLASSES + 1}"),
-        [*UPLOAD, "target_no"],
-        classes="sort_array(collect_list(text))",
-    )
-    is_number = _is_number("conversions[target_no]")
-    many_numbers = f"{is_number} AND size(classes) > {MAX_NUMERIC_CLASSES}"
-    return select(
-        conversions.join(classes, UPLOAD),
-        [*UPLOAD, "conversions", "classes"],
-        task=f"IF({many_numbers}, '{REGRESSION}', '{CLASSIFICATION}')",
-        failure=f"""CASE WHEN size(classes) < 2 THEN 'The target never varies.'
-            WHEN size(classes) > {MAX_UPLOAD_CLASSES} AND NOT ({many_numbers})
-            THEN 'The target has more than {MAX_UPLOAD_CLASSES} classes.' END""",
+def _from_moments(moments: Scatter, n_classes: int, sources: Sequence[int]) -> dict:
+    """An upload's least squares, or for classes its collinearity; nothing if its values
+    overflow."""
+    if not np.isfinite(moments.squares).all():
+        return {}
+    if not n_classes:
+        coefficients = least_squares(moments)
+        return {"coefficients": [coefficients], "r2": r_squared(moments, coefficients)}
+    inflation = collinearity.inflation_by_other_sources(
+        moments.select(range(len(sources))), sources
     )
+    verdicts = collinearity.collinearity_verdicts(inflation)
+    kept = [position for position, verdict in enumerate(verdicts) if verdict == collinearity.KEPT]
+    return {"n_collinear": verdicts.count(collinearity.COLLINEAR), "kept": kept}
 
 
-def _labelled(records: DataFrame, readings: DataFrame) -> DataFrame:
-    """The records of diagnosable uploads, with their ``numbers`` and their ``LABEL``."""
-    readers = (f"WHEN '{name}' THEN {read('text')}" for name, read in repair.NUMBER_READERS.items())
-    read = f"transform(texts, (text, i) -> CASE conversions[i] {' '.join(readers)} END)"
-    rows = with_upload_facts(records, readings.where("failure IS NULL"))
-    label = "array_position(classes, texts[target_no]) - 1"
-    return select(
-        derive(rows, numbers=f"transform({read}, x -> {finite('x')})"),
-        [*SLICE, "line_no", "target_no", "task", "texts", "numbers", "conversions"],
-        n_classes=f"IF({_IS_REGRESSION}, 0, size(classes))",
-        **{LABEL: f"IF({_IS_REGRESSION}, numbers[target_no], {label})"},
-    )
+def _p_values(samples: pd.Series, counts: pd.Series, explained: pd.Series) -> pd.DataFrame:
+    normality = [shapiro_wilk(sample)[1] for sample in samples]
+    equal_spread = [BreuschPagan.of(*totals).f_p for totals in zip(counts, explained)]
+    return pd.DataFrame({"shapiro_p": normality, "breusch_pagan_f_p": equal_spread}, dtype=float)
 
 
-def _column_evidence(rows: DataFrame, limits: Thresholds) -> DataFrame:
-    """All measures of each feature column that roles, fills and leak checks rest on."""
-    zipped = "posexplode(arrays_zip(texts, numbers, conversions)) AS (field_no, cell)"
-    column = [*FIELD, "n_classes", "conversion", "is_number"]
-    cells = select(
-        rows.selectExpr("*", zipped).where("field_no <> target_no"),
-        [*FIELD, "n_classes", LABEL],
-        conversion="cell.conversions",
-        is_number=_is_number("cell.conversions"),
-        number="cell.numbers",
-        text=f"IF({_is_number('cell.conversions')}, NULL, cell.texts)",
+def _regression_tests(design: DataFrame, fits: DataFrame) -> DataFrame:
+    fitted = derive(
+        with_upload_facts(design, fits.where("r2 < 1")),
+        **{PREDICTION: f"{margins_sql('coefficients', FEATURES)}[0]"},
     )
-    moments = aggregate(
-        cells.where("is_number"),
-        FIELD,
-        skewness=ADJUSTED_SKEWNESS,
-        r=leakage.MEAN_FILLED_CORRELATION,
+    residuals = derive(fitted, **{RESIDUAL: f"{LABEL} - {PREDICTION}"})
+    # Only a few more residuals than the sample needs draw low enough to be gathered.
+    draw = random_draw("normality", ["line_no"], SEED)
+    drawn = f"IF({draw} * n_labelled < {1.2 * RESIDUAL_SAMPLE}, struct({draw}, {RESIDUAL}), NULL)"
+    totals = aggregate(
+        residuals,
+        UPLOAD,
+        sample=f"slice(sort_array(collect_list({drawn})), 1, {RESIDUAL_SAMPLE}).{RESIDUAL}",
+        n="count(*)",
+        explained=SPREAD_EXPLAINED,
     )
-    by_class = derive(cells, **{LABEL: f"IF(n_classes > 0, {LABEL}, 0)"})
-    counts = aggregate(by_class, [*column, *VALUE, LABEL], n="count(*)")
-    tallies = checkpoint(leakage.tally_classes(counts, column))
-    modes = aggregate(tallies.where("text IS NOT NULL"), FIELD, mode="min(struct(-n, text)).text")
-    values = leakage.value_evidence(tallies, "n_classes = 2", limits.min_count, FIELD)
-    return (
-        summarise_counts(tallies, column)
-        .join(select(values, [*FIELD, "purity", "entropy_left"]), FIELD)
-        .join(moments, FIELD, "left")
-        .join(medians_by(tallies, FIELD), FIELD, "left")
-        .join(modes, FIELD, "left")
-        .join(leakage.label_entropy(rows.where("n_classes > 0"), UPLOAD), UPLOAD, "left")
+    p_values = F.pandas_udf(_p_values, "shapiro_p DOUBLE, breusch_pagan_f_p DOUBLE")
+    tests = totals.select(*UPLOAD, p_values("sample", "n", "explained").alias("p"))
+    return tests.select(*UPLOAD, "p.*").join(
+        durbin_watson_by(residuals, UPLOAD, ["line_no"]), UPLOAD
     )
 
 
-def _findings(evidence: DataFrame, verdicts: DataFrame, limits: Thresholds) -> DataFrame:
-    """For each upload, its number of labelled rows and the list of its judged ``columns``."""
-    names = verdicts.selectExpr(
-        *UPLOAD, f"posexplode({files.column_names('header')}) AS (field_no, name)"
-    )
-    kind = f"""CASE WHEN {is_one_of("conversion", DATE_FORMATS)} THEN '{DATE}'
-        WHEN {LOOKS_LIKE_IDENTIFIER} THEN '{IDENTIFIER}'
-        WHEN is_number THEN '{NUMERIC}' ELSE '{CATEGORICAL}' END"""
-    # In a handful of rows any category seems to tell the target, so that check needs support too.
-    checks = {
-        "purity": f"n_classes > 0 AND purity >= {limits.purity}",
-        "mutual_info": f"kind = '{CATEGORICAL}' AND n_rows >= {limits.min_count}"
-        f" AND {leakage.mutual_info('entropy')} > {limits.mutual_info}",
-        "point_biserial": f"n_classes = 2 AND abs(r) > {limits.correlation}",
-        "r2": f"n_classes = 0 AND r * r > {limits.r2}",
-        leakage.NAME_CHECK: contains("lower(name)", "|".join(leakage.SUSPICIOUS_WORDS)),
-    }
-    fired = ", ".join(f"IF({holds}, '{check}', NULL)" for check, holds in checks.items())
-    judged = derive(
-        derive(evidence.join(names, FIELD), kind=kind),
-        leaks=f"array_compact(array({fired}))",
-        fill_number=f"IF(kind = '{NUMERIC}' AND n_missing > 0, median, NULL)",
-        fill_text=f"IF(kind = '{CATEGORICAL}' AND n_missing > 0, mode, NULL)",
+def _classification_tests(design: DataFrame, pruned: DataFrame) -> DataFrame:
+    everything = "transform(sources, (source, position) -> position)"
+    tasks = derive(pruned, problems=f"array({problem_sql(everything)}, {problem_sql('kept')})")
+    fits = select(
+        fit_by_group(design, *SLICE, f"array({LABEL}, 0D) || {FEATURES}", tasks),
+        UPLOAD,
+        log_loss="fits[0].log_loss",
+        log_loss_after_pruning="fits[1].log_loss",
+        weights="fits[1].coefficients",
     )
-    described = "field_no, name, kind, conversion, n_missing, n_distinct, fill_number, fill_text"
-    listed = f"sort_array(collect_list(struct({described}, leaks)))"
-    return aggregate(judged, UPLOAD, n_labelled="max(n_rows)", columns=listed)
-
-
-def _fit_baseline(moments: Scatter) -> dict:
-    """Least squares for one upload; nothing if its rows are too few or its values too wild."""
-    width = len(moments.origin) - 1
-    if moments.n <= width + 1 or not np.isfinite(moments.squares).all():
-        return {}
-    try:
-        coefficients = least_squares(moments)
-        inflation = variance_inflation(moments.select(range(width)))
-    except np.linalg.LinAlgError:
-        return {}
-    return {
-        "coefficients": coefficients.tolist(),
-        "r2": r_squared(moments, coefficients),
-        "n_collinear": int((inflation > HIGH_INFLATION).sum()),
-    }
+    fitted = with_upload_facts(design, fits.where("weights IS NOT NULL"))
+    scored = with_pearson_residuals(with_outputs(fitted, margins_sql("weights", FEATURES), SOFTMAX))
+    residuals = checkpoint(select(scored, [*UPLOAD, CLASS, "line_no", RESIDUAL]))
+    by_class = durbin_watson_by(residuals, [*UPLOAD, CLASS], ["line_no"])
+    serial = aggregate(by_class, UPLOAD, durbin_watson=FURTHEST_FROM_INDEPENDENCE)
+    return fits.drop("weights").join(serial, UPLOAD, "left")
 
 
 def _baselines(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Fit each upload's sound numeric columns in one pass, and test the residuals in another."""
-    sound = f"filter(columns, c -> c.kind = '{NUMERIC}' AND c.n_distinct > 1 AND size(c.leaks) = 0)"
-    features = select(findings, UPLOAD, sound=sound).where(f"size(sound) < {MAX_COLUMNS}")
-    design = select(
-        with_upload_facts(rows, features),
-        [*SLICE, "line_no"],
-        x="transform(sound, c -> coalesce(numbers[c.field_no], c.fill_number))",
-        y=f"IF(n_classes = 0, {LABEL}, double({LABEL} = n_classes - 1))",
-    )
-    design = checkpoint(design)
-    schema = "coefficients ARRAY<DOUBLE>, r2 DOUBLE, n_collinear INT"
-    fits = scatter_by_group(design, "upload_id", "array_append(x, y)", _fit_baseline, schema)
-    fits = checkpoint(fits)
-    terms = "zip_with(array_prepend(x, 1D), coefficients, (value, weight) -> value * weight)"
-    fitted = derive(
-        with_upload_facts(design, fits.where("r2 < 1")),
-        **{PREDICTION: f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"},
+    """The diagnostics of each upload's least squares or logistic baseline on its sound columns."""
+    fitting = findings.where(f"size(sources) < {MAX_COLUMNS}")
+    design = checkpoint(with_encoded_features(rows.drop("actual"), fitting, standardise=False))
+    sourced = with_upload_facts(design, select(fitting, [*UPLOAD, "sources"]))
+    values, facts = f"array_append({FEATURES}, {LABEL})", ["n_classes", "sources"]
+    linear = scatter_by_group(sourced, "upload_id", values, _from_moments, _FROM_MOMENTS, facts)
+    linear = checkpoint(linear.join(select(fitting, [*UPLOAD, "n_labelled", *facts]), UPLOAD))
+    tests = concurrently(
+        lambda: checkpoint(_regression_tests(design, linear.drop(*facts))),
+        lambda: _classification_tests(design.where("n_classes > 0"), linear.dropna(subset="kept")),
     )
-    residuals = derive(fitted, **{RESIDUAL: f"y - {PREDICTION}"})
-    tests = aggregate(
-        residuals,
-        UPLOAD,
-        normality_p=f"exp(-{jarque_bera_statistic(RESIDUAL)} / 2)",
-        breusch_pagan=f"count(*) * {SPREAD_EXPLAINED}",
-    )
-    serial = durbin_watson_by(residuals, UPLOAD, ["line_no"])
-    return fits.drop("coefficients").join(tests, UPLOAD, "left").join(serial, UPLOAD, "left")
+    return select(linear, [*UPLOAD, "r2", "n_collinear"]).join(union_all(tests), UPLOAD, "left")
 
 
 def _reports(facts: DataFrame) -> DataFrame:
     """Word the verdict, the JSON report and the summary of each upload."""
-    no_target = "IF(columns IS NULL, 'No row has a target and a feature.', NULL)"
-    failure = f"coalesce(reason, failure, {no_target})"
+    reason = "coalesce(reason, IF(columns IS NULL, 'The file has no column but its target.', NULL))"
     doubts = f"""durbin_watson NOT BETWEEN {INDEPENDENCE_BAND[0]} AND {INDEPENDENCE_BAND[1]}
-        OR IF({_IS_REGRESSION},
-            normality_p < {SIGNIFICANCE} OR breusch_pagan > {_CHI_SQUARED_1_CRITICAL},
-            n_collinear > 0)"""
+        OR shapiro_p < {SIGNIFICANCE} OR breusch_pagan_f_p < {SIGNIFICANCE} OR n_collinear > 0"""
+    is_fitted = "coalesce(r2, log_loss_after_pruning) IS NOT NULL AND columns IS NOT NULL"
     judged = derive(
         facts,
-        status=f"CASE WHEN reason IS NOT NULL THEN status WHEN {failure} IS NULL"
-        f" THEN '{DIAGNOSED}' ELSE '{FAILED}' END",
-        reason=failure,
-        leaking_columns="filter(columns, c -> size(c.leaks) > 0).name",
-        recommendation=f"IF(r2 IS NULL, NULL, IF({doubts}, '{NON_PARAMETRIC}', '{PARAMETRIC}'))",
+        status=f"""CASE WHEN status <> '{ACCEPTED}' THEN status
+            WHEN {reason} IS NULL THEN '{DIAGNOSED}' ELSE '{FAILED}' END""",
+        reason=reason,
+        leaking="filter(columns, c -> size(c.leaks) > 0)",
+        recommendation=f"IF({is_fitted}, IF({doubts}, '{NON_PARAMETRIC}', '{PARAMETRIC}'), NULL)",
+        baseline=f"""CASE WHEN {reason} IS NOT NULL THEN NULL
+            WHEN {is_fitted} THEN IF({IS_REGRESSION}, 'least squares', 'logistic regression')
+            WHEN size(sources) >= {
+                MAX_COLUMNS
+            } THEN 'none, as it has {MAX_COLUMNS} features or more'
+            ELSE 'none, as its fit did not converge' END""",
     )
     wording = literal("%s of %s on %d rows and %d columns. Suspected leaks: %s. Advice: %s.")
+    leaks = "transform(leaking, c -> format_string('%s (%.1f rows a value)', c.name, c.support))"
     summary = f"""format_string({wording}, initcap(task), target_column, n_labelled, size(columns),
-        coalesce(nullif(array_join(leaking_columns, ', '), ''), 'none'),
-        coalesce(recommendation, 'no baseline could be fitted'))"""
-    diagnostics = "struct(r2, n_collinear, normality_p, breusch_pagan, durbin_watson)"
+        coalesce(nullif(array_join({leaks}, ', '), ''), 'none'),
+        coalesce(recommendation, baseline))"""
+    diagnostics = """struct(r2, shapiro_p, breusch_pagan_f_p, log_loss, log_loss_after_pruning,
+        n_collinear, durbin_watson)"""
     return select(
         judged,
-        [*UPLOAD, "status", "task", "n_labelled", "leaking_columns", "recommendation"],
+        [*UPLOAD, "status", "task", "n_labelled"],
+        leaking_columns="leaking.name",
+        recommendation="recommendation",
         summary=f"coalesce(reason, {summary})",
-        report="to_json(struct(status, reason, target_column, task, n_labelled, columns,"
-        f" {diagnostics} AS diagnostics, recommendation))",
+        report=f"""to_json(struct(status, reason, target_column, task, n_labelled,
+            {REPORTED_COLUMNS} AS columns, baseline, {
+                diagnostics
+            } AS diagnostics, recommendation))""",
     )
 
 
@@ -250,13 +177,11 @@ def diagnose_uploads(
 
     An upload that is rejected, or that can't be diagnosed, gets a report that says why.
     """
-    lines = checkpoint(files.parse_lines(upload_lines))
-    verdicts = checkpoint(files.validate(uploads, lines))
-    records = checkpoint(_records(lines, verdicts))
-    readings = checkpoint(_readings(records))
-    rows = checkpoint(_labelled(records, readings)).where(f"{LABEL} IS NOT NULL")
-    findings = checkpoint(_findings(_column_evidence(rows, limits), verdicts, limits))
-    facts = verdicts
-    for more in (readings, findings, _baselines(rows, findings)):
-        facts = facts.join(more, UPLOAD, "left")
-    return _reports(facts)
+    verdicts, records = read_uploads(uploads, upload_lines)
+    readings = fit_readings(records, verdicts)
+    rows = checkpoint(with_cells(records, readings))
+    findings = examine_uploads(rows, readings, limits)
+    facts = verdicts.join(
+        select(findings, [*UPLOAD, "n_labelled", "columns", "sources"]), UPLOAD, "left"
+    )
+    return _reports(facts.join(_baselines(rows, findings), UPLOAD, "left"))

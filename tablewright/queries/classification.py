@@ -50,7 +50,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str, output: str | None = N
     Also writes the coefficients and a histogram of the root residuals.
     """
     rows = credit_matrix(spark, data_dir, CORE_ATTRIBUTES)
-    fit = fit_logistic(rows, len(CORE_ATTRIBUTES))
+    fit = fit_logistic(rows, len(CORE_ATTRIBUTES)).checked()
     measures = {
         "probability": f"{PROBABILITY}[1]",
         "pearson_residual": RESIDUAL,
@@ -124,7 +124,7 @@ def prune_collinear_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, width = credit_matrix(spark, data_dir, ATTRIBUTES), len(ATTRIBUTES)
     verdicts = _verdicts(rows, width)
     problems = [Problem(range(width)), Problem(_kept(verdicts))]
-    before, after = fit_logistic_models(rows, width, problems)
+    before, after = (fit.checked() for fit in fit_logistic_models(rows, width, problems))
     slopes = after.model.coefficients[0, 1:] if after.model else [0.0] * width
     results = [
         (name, verdict, slope if verdict == KEPT else None, before.log_loss, after.log_loss)

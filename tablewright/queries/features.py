@@ -16,6 +16,7 @@ from tablewright.models.preparation import (
     CODE,
     EVERY_COLUMN,
     FILL_AND_STANDARDISE,
+    FILL_ONLY,
     HASH,
     HIGH_CARDINALITY,
     INDICATOR,
@@ -28,7 +29,6 @@ from tablewright.models.preparation import (
 from tablewright.operators import encoding, selection
 from tablewright.operators.cells import cells
 from tablewright.operators.imputation import INDICATOR_SUFFIX
-from tablewright.operators.levels import MAX_LISTED_LEVELS
 from tablewright.operators.scatter import scatter
 from tablewright.plans.analysis_table import analysis_table
 from tablewright.plans.assumptions import NON_PARAMETRIC, PARAMETRIC, recipe_for
@@ -137,14 +137,14 @@ def preprocess_for_trees(
     recipe = replace(
         recipe_for(NON_PARAMETRIC),
         overrides=dict.fromkeys(_FEW_LEVELS, CODE) | dict.fromkeys(_MANY_LEVELS, HASH),
-        max_levels=MAX_LISTED_LEVELS,
         indicators=EVERY_COLUMN,
         keep_empty=True,
     )
     columns = [*numbers, *recipe.overrides]
-    preparation = fit_preparation(read(spark, data_dir, "loans"), columns, recipe)
+    loans, outputs = read(spark, data_dir, "loans"), Outputs(spark, "preprocess_for_trees", output)
+    preparation = fit_preparation(loans, columns, recipe, folder=outputs.folder)
     rows = select(read(spark, data_dir, "applications"), [*APPLICATION, *columns]).distinct()
-    _deliver_vectors(preparation, rows, APPLICATION, Outputs(spark, "preprocess_for_trees", output))
+    _deliver_vectors(preparation, rows, APPLICATION, outputs)
     indicators = [name + INDICATOR_SUFFIX for name in numbers]
     codes, buckets = preparation.names_of(CODE), preparation.names_of(HASH)
     kept = [*APPLICATION, *numbers, *indicators, *codes]
@@ -196,7 +196,9 @@ def leading_singular_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
     That value, divided by √n, bounds the step size of gradient-based feature selection.
     """
-    moments = scatter(credit_matrix(spark, data_dir, ATTRIBUTES), [FEATURES], len(ATTRIBUTES))
+    rows = read(spark, data_dir, "credit_files").where("delinquent IS NOT NULL")
+    filled = fit_preparation(rows, ATTRIBUTES, FILL_ONLY).as_arrays(rows)
+    moments = scatter(filled, [FEATURES], len(ATTRIBUTES))
     deviations, leading = [None] * len(ATTRIBUTES), None
     if moments.n > 1:
         deviations = moments.deviation(lost_degrees=1)
@@ -207,7 +209,7 @@ def leading_singular_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features_jointly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A few bureau attributes that together predict delinquency about as well as all of them."""
+    """Up to twelve bureau attributes that together predict delinquency about as well as all."""
     rows = credit_matrix(spark, data_dir, ATTRIBUTES)
-    scores = selection.select_jointly(rows, ATTRIBUTES, DELINQUENT)
+    scores = selection.select_jointly(rows, ATTRIBUTES, DELINQUENT, most=12)
     return small_frame(spark, scores, "feature STRING, score DOUBLE, selected BOOLEAN")

@@ -12,7 +12,6 @@ from tablewright.functions.schema import CATEGORICAL, NUMERIC, TEXT, data_column
 from tablewright.operators import leakage
 from tablewright.operators.cells import COLUMN
 from tablewright.operators.leakage import USUAL_THRESHOLDS as LIMITS
-from tablewright.operators.target import Target
 from tablewright.queries.tables import (
     APPRAISAL,
     DEFAULTED,
@@ -24,9 +23,10 @@ from tablewright.queries.tables import (
 from tablewright.runtime import small_frame
 from tablewright.sources.outputs import Outputs
 
+_CASE_KEYS = ["case_id", "loan_id"]
 
-def _audit(df: DataFrame, target: Target, exclude: Sequence[str], outputs: Outputs) -> DataFrame:
-    flags = leakage.audit_leakage(df, target, exclude)
+
+def _delivered(df: DataFrame, flags: Sequence[leakage.Flag], outputs: Outputs) -> DataFrame:
     outputs.table("without_leaks", leakage.without_flagged(df, flags))
     return small_frame(df.sparkSession, flags, leakage.FLAG_SCHEMA)
 
@@ -35,8 +35,9 @@ def leakage_audit_binary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Every check that fires on a loan column. Also writes the loans without those columns."""
-    outputs = Outputs(spark, "leakage_audit_binary", output)
-    return _audit(read(spark, data_dir, "loans"), DEFAULTED, LOAN_ORDER, outputs).drop("class_name")
+    loans, outputs = read(spark, data_dir, "loans"), Outputs(spark, "leakage_audit_binary", output)
+    flags = leakage.audit_leakage(loans, DEFAULTED, LOAN_ORDER)
+    return _delivered(loans, flags, outputs).drop("class_name")
 
 
 def leakage_audit_multiclass(
@@ -44,9 +45,8 @@ def leakage_audit_multiclass(
 ) -> DataFrame:
     """Every check that fires on a case column. Also writes the cases without those columns."""
     cases = read(spark, data_dir, "dunning_cases")
-    target = resolution_of(cases)
-    outputs = Outputs(spark, "leakage_audit_multiclass", output)
-    return _audit(cases, target, ["case_id", "loan_id"], outputs)
+    flags = leakage.audit_values(cases, "resolution", _CASE_KEYS)
+    return _delivered(cases, flags, Outputs(spark, "leakage_audit_multiclass", output))
 
 
 def leakage_audit_regression(
@@ -108,16 +108,26 @@ def point_biserial_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, results, schema)
 
 
-def single_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well a logistic model of each numeric loan column alone predicts defaults."""
-    rows = _loan_features(spark, data_dir)
+def _single_feature_fits(rows: DataFrame, n_classes: int) -> DataFrame:
     correlations = leakage.target_correlations(rows, data_columns(rows, *NUMERIC))
     results = [
         (name, fit.accuracy, fit.log_loss, (fit.accuracy or 0) >= LIMITS.accuracy)
-        for name, fit in leakage.single_column_fits(rows, correlations).items()
+        for name, fit in leakage.single_column_fits(rows, correlations, n_classes).items()
     ]
     schema = "column_name STRING, accuracy DOUBLE, log_loss DOUBLE, flagged BOOLEAN"
-    return small_frame(spark, results, schema)
+    return small_frame(rows.sparkSession, results, schema)
+
+
+def single_feature_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a logistic model of each numeric loan column alone predicts defaults."""
+    return _single_feature_fits(_loan_features(spark, data_dir), DEFAULTED.n_classes)
+
+
+def single_feature_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a softmax model of each numeric case column alone predicts the resolution."""
+    cases = read(spark, data_dir, "dunning_cases").drop(*_CASE_KEYS)
+    target = resolution_of(cases)
+    return _single_feature_fits(target.labelled(cases), target.n_classes)
 
 
 def category_stump_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Checking and diagnosing the CSV files that were sent in for analysis."""
+"""Checking, diagnosing and modelling the CSV files that were sent in for analysis."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.repair import CONVERTIBLE_DATE_SHARE
 from tablewright.plans.upload_diagnosis import diagnose_uploads
+from tablewright.plans.upload_runs import run_uploads
 from tablewright.queries.tables import read
 from tablewright.sources import uploads
 from tablewright.sources.outputs import Outputs
@@ -35,3 +37,21 @@ def diagnose_all_uploads(
         read(spark, data_dir, "uploads"), read(spark, data_dir, "upload_lines")
     )
     return Outputs(spark, "diagnose_all_uploads", output).table("reports", reports)
+
+
+def convert_datetime_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moment, in UTC, of each value in the partners' columns that mostly hold date-times."""
+    lines = uploads.parse_lines(read(spark, data_dir, "partner_upload_lines"))
+    return uploads.date_time_cells(lines, CONVERTIBLE_DATE_SHARE)
+
+
+def automl_all_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every labelled line of the partners' uploads, scored by a model tuned on its own upload.
+
+    Also writes each upload's model with its preparation, and a JSON report or a reason for
+    skipping.
+    """
+    sent, lines = (
+        read(spark, data_dir, name) for name in ("partner_uploads", "partner_upload_lines")
+    )
+    return run_uploads(sent, lines, Outputs(spark, "automl_all_uploads", output))

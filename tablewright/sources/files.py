@@ -25,11 +25,15 @@ _CSV_DIALECT = {
 }
 _PARQUET_MAGIC = "PAR1"
 
-# The types that a CSV column can take, narrowest first, with the shape of their values.
+_IS_WHOLE = parsing.matches("trim(text)", "[-+]?[0-9]{1,38}")
+
+# The types that a CSV column can take, narrowest first, with what each of its texts must meet. Long
+# keys stay whole, since a double would merge them.
 _CSV_TYPES = {
-    "BIGINT": parsing.WHOLE_NUMBER,
-    "DOUBLE": f"{parsing.SCIENTIFIC}|[-+]?(?i:inf|infinity)",
-    "BOOLEAN": parsing.TRUTH_VALUE,
+    "BIGINT": f"{_IS_WHOLE} AND try_cast(trim(text) AS BIGINT) IS NOT NULL",
+    "DECIMAL(38, 0)": _IS_WHOLE,
+    "DOUBLE": parsing.matches("trim(text)", parsing.CSV_NUMBER),
+    "BOOLEAN": parsing.matches("trim(text)", parsing.TRUTH_VALUE),
 }
 
 
@@ -42,8 +46,14 @@ def format_of(path: str) -> str | None:
     return SUFFIXES.get(PurePosixPath(path).suffix)
 
 
-def _read_csv_text(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    return spark.read.options(**_CSV_DIALECT, multiLine=multiline).csv(path)
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every column as text. Files are split among tasks unless a record spans lines.
+
+    Such a record leaves a line with an open quote, which a scan of the raw lines finds in parallel.
+    """
+    is_open = f"""contains(value, '"') AND {parsing.csv_fields("value")} IS NULL"""
+    spans_lines = not spark.read.text(path).where(is_open).isEmpty()
+    return spark.read.options(**_CSV_DIALECT, multiLine=spans_lines).csv(path)
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:
@@ -53,19 +63,17 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     """
     values = compiled_in_parts(parsing.without_missing_markers(quote(c)) for c in text.columns)
     present = derive(text, **dict(zip(text.columns, values)))
-    narrowest = parsing.first_fitting("trim(text)", _CSV_TYPES)
-    types = aggregate(cells(present, text.columns), COLUMN, data_type=narrowest).collect()
+    cases = " ".join(f"WHEN bool_and({fits}) THEN '{name}'" for name, fits in _CSV_TYPES.items())
+    texts = cells(present, text.columns).where("text IS NOT NULL")
+    types = aggregate(texts, COLUMN, data_type=f"CASE {cases} END").collect()
     return derive(present, **{c: f"CAST(trim({quote(c)}) AS {to})" for c, to in types if to})
 
 
-def load_table(
-    spark: SparkSession, source: DataFrame | str, sniff: bool = False, multiline: bool = True
-) -> DataFrame:
+def load_table(spark: SparkSession, source: DataFrame | str, sniff: bool = False) -> DataFrame:
     """A DataFrame as it is, or a file or folder loaded by its suffix, with no schema given.
 
-    With ``sniff``, a path without a known suffix is tried as CSV and then as Parquet. A CSV file
-    that may hold line breaks inside values is read by one task; pass ``multiline=False`` for a huge
-    single file without them, so that Spark can split it.
+    With ``sniff``, a path without a known suffix is tried as CSV and then as Parquet. CSV is
+    parsed once, into a working copy, so the table is cheap to scan many times.
     """
     if isinstance(source, DataFrame):
         return source
@@ -75,10 +83,10 @@ def load_table(
     if file_format is None and not sniff:
         raise UnsupportedFormatError(f"{source} must end in one of {', '.join(SUFFIXES)}.")
     if file_format != PARQUET:
-        text = _read_csv_text(spark, source, multiline)
+        text = read_csv_text(spark, source)
         header = "".join(text.columns)
         if file_format == CSV or header.isprintable() or not header.startswith(_PARQUET_MAGIC):
-            return with_inferred_types(text)
+            return with_inferred_types(working_copy(text))
     return spark.read.parquet(source)
 
 

@@ -110,17 +110,44 @@ VALUES = (
 )
 
 
-def infer_schemas(lines: DataFrame) -> DataFrame:
-    """The name, narrowest type and gaps of every column of every file; bad lines are ignored."""
+def _fields(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each column name and each value; bad lines are ignored."""
     texts = f"CASE WHEN is_header THEN {column_names('fields')}"
     texts += f" WHEN array_size(fields) <= n_columns THEN {VALUES} END"
-    fields = lines.selectExpr(*UPLOAD, "is_header", f"posexplode({texts}) AS (field_no, text)")
+    exploded = f"posexplode({texts}) AS (field_no, text)"
+    return lines.selectExpr(*SLICE, "line_no", "is_header", exploded)
+
+
+def infer_schemas(lines: DataFrame) -> DataFrame:
+    """The name, narrowest type and gaps of every column of every file; bad lines are ignored."""
     fitting = parsing.first_fitting("value", _DATA_TYPES)
     return aggregate(
-        derive(fields, value="IF(is_header, NULL, text)"),
+        derive(_fields(lines), value="IF(is_header, NULL, text)"),
         FIELD,
         column_name="max(IF(is_header, text, NULL))",
         data_type=f"IF(count(value) = 0, 'empty', coalesce({fitting}, 'text'))",
         n_present="count(value)",
         n_missing="count_if(text IS NULL)",
     )
+
+
+def date_time_cells(lines: DataFrame, min_share: float) -> DataFrame:
+    """``upload_id, line_no, column_name, moment`` for the columns in which more than ``min_share``
+    of the present values are date-times. Other values give null."""
+    moment = parsing.read_date_time("text")
+    columns = aggregate(
+        _fields(lines),
+        FIELD,
+        column_name="max(IF(is_header, text, NULL))",
+        share=f"avg(int({moment} IS NOT NULL)) FILTER (WHERE text IS NOT NULL AND NOT is_header)",
+    )
+    converted = aggregate(
+        columns.where(f"share > {literal(min_share)}"),
+        UPLOAD,
+        converted="collect_list(struct(field_no, column_name))",
+    )
+    data = with_upload_facts(lines, converted).where(
+        "NOT is_header AND array_size(fields) <= n_columns"
+    )
+    cells = derive(data.selectExpr("*", "inline(converted)"), text="get(fields, field_no)")
+    return select(cells, [*UPLOAD, "line_no", "column_name"], moment=moment)

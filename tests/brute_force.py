@@ -83,6 +83,22 @@ def softmax_slopes(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights[1:]
 
 
+def softmax_chances(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The fitted chances of the same model, by Newton steps with the curvature summed row by
+    row."""
+    design, wanted = with_ones(x), labels[:, None] == np.unique(labels)
+    is_slope = np.tile(np.arange(design.shape[1]) > 0, wanted.shape[1])
+    weights = np.zeros(len(is_slope))
+    for _ in range(15):
+        odds = np.exp(design @ weights.reshape(wanted.shape[1], -1).T)
+        fitted = odds / odds.sum(axis=1, keepdims=True)
+        spreads = fitted[:, :, None] * (np.eye(wanted.shape[1]) - fitted[:, None, :])
+        curvature = np.einsum("nab,ni,nj->aibj", spreads, design, design).reshape(len(weights), -1)
+        gradient = ((fitted - wanted).T @ design).ravel() + is_slope * weights
+        weights -= np.linalg.lstsq(curvature + np.diag(is_slope), gradient, 1e-14)[0]
+    return fitted
+
+
 def log_loss(y: np.ndarray, p: np.ndarray) -> float:
     return float(-np.log(np.where(y == 1, p, 1 - p)).mean())
 

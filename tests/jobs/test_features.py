@@ -63,6 +63,7 @@ def test_raw_preparation_leaves_out_dates_and_identifiers(run, table):
     listed = run(features.prepare_raw_table)
     assert not listed.duplicated([*APPLICATION, "feature"]).any()
     assert not listed.feature.str.match("borrower_ref|first_credit|cosigner_note").any()
+    assert {"interest_rate", "annual_income"} <= set(listed.feature)
     accounts = listed[listed.feature == "open_accounts"].set_index(APPLICATION).value
     raw = table("applications").drop_duplicates(APPLICATION).set_index(APPLICATION).open_accounts
     middle = pd.to_numeric(table("loans").open_accounts).median()
@@ -97,3 +98,11 @@ def test_few_selected_features_predict_about_as_well_as_all(run, table):
         return brute.roc_auc(y, brute.chances(scaled, brute.logistic(scaled, y)))
 
     assert len(y) < 1500 or auc(x[:, found.selected]) > auc(x) - 0.015
+
+
+def test_selection_statistics_use_every_row_with_any_target(spark, table, tmp_path):
+    files = table("credit_files").dropna(subset=["delinquent", "x01"])
+    files = files[np.isfinite(files.x01)]
+    files.assign(delinquent=files.file_id % 3).to_parquet(tmp_path / "credit_files.parquet")
+    first = features.leading_singular_value(spark, str(tmp_path)).first()
+    assert (first.feature, first.mean) == ("x01", pytest.approx(files.x01.mean()))

@@ -65,3 +65,18 @@ def test_binary_audit_fires_exactly_the_checks_that_apply(
     delivered = pd.read_parquet(tmp_path / "without_leaks.parquet")
     assert set(delivered) == set(table("loans")) - {name for name, _, _ in expected}
     assert "defaulted" in delivered and len(delivered) == len(table("loans"))
+
+
+def test_softmax_fit_to_each_column_alone(run, table):
+    cases = table("dunning_cases").dropna(subset="resolution")
+    numbers = brute.finite(cases.select_dtypes("number").drop(columns=["case_id", "loan_id"]))
+    found = run(leakage.single_feature_multiclass).set_index("column_name")
+    assert list(found.index) == list(numbers)
+    labels = np.unique(cases.resolution, return_inverse=True)[1]
+    for name, values in numbers.items():
+        chances = brute.softmax_chances(
+            (values - values.mean()).fillna(0).to_numpy()[:, None], labels
+        )
+        accuracy = (chances.argmax(axis=1) == labels).mean()
+        loss = -np.log(chances[np.arange(len(labels)), labels]).mean()
+        assert found.loc[name].tolist() == pytest.approx([accuracy, loss, accuracy >= 0.99])

@@ -1,4 +1,5 @@
 import json
+import math
 import re
 
 import pandas as pd
@@ -32,7 +33,11 @@ def split_line(line):
 
 @pytest.fixture(scope="module")
 def files(table):
-    lines = table("upload_lines").dropna().query("line_text != ''").drop_duplicates()
+    return split_files(table("upload_lines"))
+
+
+def split_files(upload_lines):
+    lines = upload_lines.dropna().query("line_text != ''").drop_duplicates()
     ordered = lines.sort_values("line_no").groupby("upload_id").line_text
     return {upload: [split_line(line) for line in texts] for upload, texts in ordered}
 
@@ -83,3 +88,45 @@ def test_every_upload_gets_a_report(run, table, files):
         assert report["n_labelled"] == sum(not GAPS >= set(v[position:][:1]) for v in lines)
         others = [name for i, name in enumerate(unique_names(header)) if i != position]
         assert [column["name"] for column in report["columns"]] == others
+
+
+def test_every_usable_upload_gets_a_model_that_beats_a_constant(run, table, tmp_path):
+    found = run(uploads.automl_all_uploads, tmp_path).sort_values("line_no")
+    files, sent = split_files(table("partner_upload_lines")), table("partner_uploads")
+    parts = (tmp_path / "run_reports.json").glob("*.json")
+    documents = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    reports = {document["upload_id"]: document for document in documents}
+    assert sorted(reports) == sorted(sent.upload_id)
+    assert set(found.upload_id) == {upload for upload in reports if "reason" not in reports[upload]}
+    assert len(pd.read_parquet(tmp_path / "models.parquet")) == found.upload_id.nunique() > 15
+
+    wins = []
+    for upload, rows in found.groupby("upload_id"):
+        (header, *lines), report = files[upload], reports[upload]
+        targets = [v for line in lines for v in line[header.index(report["target_column"]) :][:1]]
+        assert list(rows.actual) == [value for value in targets if value not in GAPS]
+        held = rows.data_split == "holdout"
+        assert held.sum() == math.ceil(len(rows) / 10) == report["holdout"]["n"]
+        sound = [c for c in report["profile"] if c["kind"] in ("numeric", "categorical")]
+        assert list(rows.features.iloc[0]) == [c["name"] for c in sound if not c["leaks"]]
+        assert set(rows.features.iloc[0]).isdisjoint(
+            [header[0], "listed", "signed_at", "Closed_By"]
+        )
+        actual, predicted = (rows[name].str.removesuffix(".0") for name in ("actual", "predicted"))
+        if report["task"] == "regression":
+            actual, predicted = actual.astype(float), predicted.astype(float)
+            errors = [
+                ((actual - guess)[held] ** 2).sum() for guess in (predicted, actual[~held].mean())
+            ]
+            wins.append(errors[0] < errors[1])
+        else:
+            assert set(rows.predicted) <= set(rows.actual[~held]) and len(
+                report["leaderboard"]
+            ) == 3
+            assert report["holdout"]["accuracy"] == pytest.approx(
+                (actual == predicted)[held].mean()
+            )
+            wins.append(
+                report["holdout"]["accuracy"] > (actual[held] == actual[~held].mode()[0]).mean()
+            )
+    assert sum(wins) > 0.7 * len(wins)

@@ -22,8 +22,10 @@ _REQUIRED = {
     "predictions": ["prediction_id", "task", "model"],
     "leaderboards": ["run_id", "entry_no", "task", "model"],
     "embeddings": ["vec_id"],
+    "partner_uploads": ["upload_id", "target_column", "received_at"],
+    "partner_upload_lines": ["upload_id", "line_no"],
 }
-_WITH_COPIES = ("loans", "applications", "upload_lines", "predictions")
+_WITH_COPIES = ("loans", "applications", "upload_lines", "partner_upload_lines", "predictions")
 
 # Deliberately corrupted text, made up for the tests, and the columns that it is planted in.
 _ODD_TEXTS = ["", " ", "missing_category", "rare_category", "it's ${x} \\ `y`", "é", "é"]

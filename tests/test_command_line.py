@@ -72,9 +72,22 @@ def test_diagnose_prints_its_summary_for_any_kind_of_target(churn_file, target,
     printed = capsys.readouterr().out
     assert "dates: 1: joined" in printed and "discount (%): quantity" in printed
     transformed = pd.read_parquet(tmp_path / "transformed.parquet")
+    assert (tmp_path / "chart_histogram.parquet").exists() == (target != "text")
     assert target in transformed and transformed["discount (%)"].max() == 0.29
 
 
+def test_train_takes_a_sparse_matrix_with_its_own_split(frame, tmp_path):
+    rows = [(i, [(i % 2, 1.0), (2 + i % 7, 0.5)], i % 2) for i in range(200)]
+    schema = "id BIGINT, entries ARRAY<STRUCT<slot: INT, weight: DOUBLE>>, y INT"
+    frame(schema, rows).write.parquet(data := str(tmp_path / "matrix.parquet"))
+    options = "--key id --sparse-width 300 --linear-only --seed 1 --test-share 0.5 --folds 2"
+    main(["train", data, "y", "entries", *options.split(), "--output", str(tmp_path / "out")])
+    (entry,) = pd.read_parquet(tmp_path / "out/leaderboard.parquet").itertuples()
+    assert (entry.status, entry.n, entry.accuracy) == ("tuned", 100, 1.0)
+    importances = pd.read_parquet(tmp_path / "out/importances.parquet").sort_values("feature_rank")
+    assert len(importances) == 300 and set(importances.feature[:2]) == {"f0", "f1"}
+
+
 def test_describe_and_inspect(churn_file, tmp_path, capsys):
     main(["describe", churn_file, "--approximate", "--output", str(tmp_path / "described")])
     assert "Described 8 columns" in capsys.readouterr().out

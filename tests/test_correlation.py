@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.operators import collinearity
+from tablewright.operators import collinearity, kendall
 from tablewright.operators.correlation import pearson_matrix
 from tablewright.operators.kendall import approximate_kendall_matrix, kendall_matrix
 from tablewright.operators.normality import jarque_bera, shapiro_tests
@@ -43,6 +43,23 @@ def test_kendall_is_exact_however_the_rows_are_cut(spark, numbers, strip_cells,
     assert_same_rows(matrix, all_taus(numbers))
 
 
+def test_kendall_sends_rows_in_proportion_to_its_strips(spark, numbers, monkeypatch):
+    sent, grid_bands = [], kendall.grid_bands
+
+    def counted(*arguments):
+        sent.append(grid_bands(*arguments).cache())
+        return sent[-1]
+
+    monkeypatch.setattr(kendall, "grid_bands", counted)
+    monkeypatch.setattr(kendall, "BAND_STRIPS", 1)
+    monkeypatch.setattr(kendall, "MAX_BANDS", 4)
+    some = numbers[["base", "gaps", "hot"]]
+    for strip_cells in (210, 21):
+        matrix = kendall_matrix(spark.createDataFrame(some), list(some), strip_cells)
+        assert_same_rows(matrix, all_taus(some))
+    assert sent[1].count() <= 10 * sent[0].count()
+
+
 def test_approximate_kendall_keeps_its_guarantee_for_sparse_pairs(spark, numbers):
     matrix = approximate_kendall_matrix(spark.createDataFrame(numbers), list(numbers))
     assert_same_rows(matrix, all_taus(numbers), absolute=0.02)
@@ -116,3 +133,9 @@ def test_shapiro_sample_is_bounded_and_independent_of_partitioning(spark):
     assert (skewed.n_present, skewed.n_used, skewed.is_normal) == (3000, 500, False)
     assert flat == ("flat", 1500, 500, None, None, False)
     assert shapiro_tests(rows.repartition(3), ["skewed"], ["id"], sample_size=500) == [skewed]
+
+
+def test_without_a_key_equal_rows_still_draw_one_by_one(spark):
+    rounded = pd.DataFrame({"x": np.random.default_rng(1).normal(0, 3, 60_000).round()})
+    (found,) = shapiro_tests(spark.createDataFrame(rounded), ["x"], [], sample_size=1000)
+    assert found.n_used == 1000 and found.statistic > 0.98

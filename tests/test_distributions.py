@@ -1,4 +1,5 @@
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -45,3 +46,12 @@ def test_log_normal_cdf_stays_finite_far_out():
 def test_anderson_darling_p_at_the_tabulated_critical_values():
     p_values = [distributions.anderson_darling_p(a, 10**9) for a in (0.631, 0.752, 1.035)]
     assert p_values == pytest.approx([0.10, 0.05, 0.01], rel=0.02)
+
+
+def test_normal_functions_on_arrays_equal_the_scalar_ones():
+    z = np.linspace(-37, 8, 2001)
+    expected = [math.log(math.erfc(-x / math.sqrt(2)) / 2) for x in z]
+    assert distributions.log_normal_cdf(z) == pytest.approx(expected, rel=1e-12, abs=1e-13)
+    shares = np.r_[np.logspace(-30, -1, 300), np.linspace(0.001, 0.999, 999)]
+    expected = list(map(NormalDist().inv_cdf, shares))
+    assert distributions.normal_quantiles(shares) == pytest.approx(expected, rel=1e-14, abs=1e-15)

@@ -75,3 +75,17 @@ def test_the_task_follows_the_values_of_the_target(spark):
         Target.infer(table, "text")
     with pytest.raises(MissingColumnError):
         Target.infer(table, "absent")
+
+
+def test_a_number_that_separates_three_classes_is_flagged(spark):
+    table = spark.range(600).selectExpr(
+        "string(id % 3) AS y", "id % 3 * 9 + sin(id) AS leak", "cos(id) AS noise"
+    )
+    assert checks_by_column(audit_leakage(table, "y")) == {"leak": {"accuracy"}}
+
+
+def test_values_are_audited_against_any_number_of_classes(spark):
+    table = spark.range(3000).selectExpr("string(least(id, 2500)) AS y", "id >= 2500 AS marker")
+    purity, mutual_info = leakage.audit_values(table, "y")
+    assert purity == ("marker", "purity", 1.0, "2500")
+    assert mutual_info.score == pytest.approx(np.log(6) / 6 + np.log(6 / 5) * 5 / 6)

@@ -5,12 +5,13 @@ from pyspark.ml.linalg import Vectors
 
 from tablewright.functions.schema import FEATURES, LABEL, PREDICTION, PROBABILITY, RESIDUAL
 from tablewright.functions.vectors import with_sparse_features
-from tablewright.models import logistic, trees
-from tablewright.models.families import Boosted, Forest, Logistic, Ridge
+from tablewright.models import logistic, newton, trees
+from tablewright.models.families import RANDOM, Boosted, Forest, Logistic, Ridge
+from tablewright.models.grouped import fit_by_group, problem_sql
 from tablewright.models.linear import fit_least_squares
 from tablewright.models.logistic import fit_logistic, fit_logistic_models
 from tablewright.models.newton import Problem
-from tablewright.models.search import Between, TrainingData, drawn_settings
+from tablewright.models.search import Between, TrainingData, TrainingSettings, drawn_settings
 from tablewright.models.trainer import planned_fits, split_for, train_and_select
 from tablewright.operators import metrics
 from tablewright.operators.selection import select_jointly
@@ -35,8 +36,9 @@ def matrix(frame):
 
 
 def arranged(rows, target, families):
-    divided = split_for(families, rows, target, ["id"], n_folds=2)
-    return TrainingData.arranged(divided, target, ["id"], n_folds=2)
+    settings = TrainingSettings(n_folds=2)
+    divided = split_for(families, rows, target, ["id"], settings)
+    return TrainingData.arranged(divided, target, ["id"], settings)
 
 
 def test_least_squares_shares_a_slope_between_collinear_columns(matrix):
@@ -131,8 +133,8 @@ def test_drawn_settings_cover_each_dimension():
 
 
 def test_patience_counts_from_the_best_loss():
-    assert trees.stopping_point([5, 4, 4, 6, 1], patience=2) == (2, True)
-    assert trees.stopping_point([5, 4, 4, 3, 3], patience=2) == (4, False)
+    assert trees.stopping_point([5, 4, 4, 6, 1], patience=2) == 2
+    assert trees.stopping_point([5, 4, 4, 3, 3], patience=2) == 4
 
 
 def test_boosting_keeps_the_trees_up_to_the_best_validation_loss(matrix, tmp_path):
@@ -176,3 +178,61 @@ def test_a_failed_search_falls_back_and_a_failed_fit_is_skipped(matrix):
     board = found.leaderboard.select("model", "status", "best_params").collect()
     assert board == [("forest", "failed", None), ("ridge", "untuned", "{}")]
     assert found.best.name == "ridge"
+
+
+def test_a_tree_of_unlimited_depth_gives_every_row_its_leaf(matrix):
+    x, y = np.split(np.random.default_rng(1).normal(size=(1500, 5)), [4], axis=1)
+    data = TrainingData.arranged(matrix(x, x[:, 0] + y[:, 0] / 9), NUMBER, ["id"])
+    forest = trees.fit_forest(data.rows, NUMBER, trees=1, depth=None)
+    bounded = trees.fit_forest(data.rows, NUMBER, trees=1, depth=None, min_leaf_share=0.1)
+    assert (forest.totalNumNodes + 1) // 2 > 800 and (bounded.totalNumNodes + 1) // 2 <= 10
+
+
+def test_a_fold_fit_outlasts_a_stall_of_one_round(matrix, monkeypatch):
+    stops, stopping_point = [], trees.stopping_point
+
+    def noted(losses, patience):
+        stops.append((patience, stopping_point(losses, 1), stopping_point(losses, patience)))
+        return stops[-1][-1]
+
+    monkeypatch.setattr(trees, "stopping_point", noted)
+    boosted = Boosted([{"rounds": 20, "rate": 0.2}])
+    boosted.cross_validate(arranged(matrix(X, SIGNAL > 0), BINARY, [boosted]))
+    assert [patience for patience, *_ in stops] == [10, 10]
+    assert any(kept > first_stall for _, first_stall, kept in stops)
+
+
+@pytest.mark.parametrize("kind", [Forest, Boosted])
+def test_ensembles_draw_ten_different_settings_from_their_space(kind):
+    settings = kind.searched(RANDOM).settings
+    assert len({tuple(setting.values()) for setting in settings}) == 10
+    for name in (kind.size, "depth"):
+        assert {setting[name] for setting in settings} == set(kind.space[name])
+
+
+def test_a_fit_that_runs_out_of_passes_says_so_and_goes_to_spark_ml(matrix, monkeypatch, caplog):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    fit = fit_logistic(matrix(X, SIGNAL > 0), 4)
+    assert "didn't converge" in caplog.text
+    assert np.allclose(fit.model.coefficients, brute.logistic(X, SIGNAL > 0), atol=1e-5)
+    with pytest.raises(ArithmeticError, match="converge"):
+        fit_logistic(matrix(X * 1e300, SIGNAL > 0), 4).checked()
+
+
+def test_groups_are_fitted_alike_whether_whole_or_in_parts(frame):
+    three, many = np.digitize(SIGNAL, [-1, 1]), np.argsort(np.argsort(SIGNAL)) // 10
+    labels = {1: SIGNAL > 0, 2: SIGNAL > 0, 3: three, 4: np.ones(600), 5: many}
+    parts = {1: 1, 2: 7, 3: 2, 4: 1, 5: 1}
+    rows = [
+        (group, at % parts[group], [float(y[at]), 0.0, *X[at]])
+        for group, y in labels.items()
+        for at in range(600)
+    ]
+    tasks = frame("g BIGINT, n_classes INT", zip(labels, [2, 2, 3, 2, 60]))
+    tasks = tasks.selectExpr("*", f"array({problem_sql('sequence(0, 3)')}) AS problems")
+    found = fit_by_group(frame("g BIGINT, p INT, v ARRAY<DOUBLE>", rows), "g", "p", "v", tasks)
+    fits = {group: np.array(fit.coefficients) for group, (fit,) in found.collect()}
+    assert np.allclose([fits[1][1], fits[2][1]], brute.logistic(X, SIGNAL > 0))
+    assert np.allclose(fits[3][:, 1:].T, brute.softmax_slopes(X, three), atol=1e-6)
+    assert np.allclose(fits[5][:, 1:].T, brute.softmax_slopes(X, many), atol=0.02)
+    assert fits[4].item() is None

@@ -1,15 +1,22 @@
 import json
 import math
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from tablewright.functions.parsing import read_date_time
 from tablewright.plans.upload_diagnosis import diagnose_uploads
 from tablewright.sources import uploads
-from tablewright.sources.files import UnsupportedFormatError, load_table, write_csv, write_table
+from tablewright.sources.files import (
+    UnsupportedFormatError,
+    load_table,
+    read_csv_text,
+    write_csv,
+    write_table,
+)
 from tablewright.sources.outputs import Outputs
 from tablewright.sources.reconciliation import control_totals
 from tests import brute_force as brute
@@ -43,6 +50,44 @@ def test_csv_types_and_missing_markers(spark, tmp_path):
     assert totals["text"] == (3, 1, False, 3) and totals["real"] == (3, 1, True, None)
 
 
+def test_long_keys_in_csv_stay_distinct(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text(
+        "long,longer\n" + "".join(f"{4 * 10**18 + i},{10**25 + i}\n" for i in range(50))
+    )
+    table = load_table(spark, str(path))
+    assert [kind for _, kind in table.dtypes] == ["bigint", "decimal(38,0)"]
+    assert sorted(table.collect()) == [(4 * 10**18 + i, 10**25 + i) for i in range(50)]
+
+
+def test_a_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path):
+    records = "id,text\n" + "".join(f'{i},"a, ""b"""\n' for i in range(5000))
+    (tmp_path / "plain.csv").write_text(records)
+    (tmp_path / "broken.csv").write_text(records + '5000,"two\nlines"\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        plain, broken = (read_csv_text(spark, f"{tmp_path}/{n}.csv") for n in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 3 and plain.distinct().count() == 5000
+        assert broken.rdd.getNumPartitions() == 1 and broken.count() == 5001
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_date_times_are_read_into_utc(frame):
+    moments = {
+        " 2020-03-17 ": datetime(2020, 3, 17),
+        "2020-03-17T10:00Z": datetime(2020, 3, 17, 10),
+        "2020-03-08 02:30:59.25": datetime(2020, 3, 8, 2, 30, 59, 250_000),
+        "1678-01-01 00:00:00+14:00": datetime(1677, 12, 31, 10),
+        "2020-03-17 23:45-00:30": datetime(2020, 3, 18, 0, 15),
+    }
+    unfit = ["2023-02-30 10:00", "10:00:00", "2020-03-17Z", "2020-03-17 24:00", "2262-01-01", None]
+    unfit += ["2020-03-17t10:00", "2020-03-17 10:00+14:01", "2020-03-17 10:00:00.1234567"]
+    texts = frame("text STRING", [(text,) for text in [*moments, *unfit]])
+    found = texts.selectExpr("text", read_date_time("text")).collect()
+    assert dict(found) == moments | dict.fromkeys(unfit)
+
+
 def test_paths_are_judged_by_existence_then_suffix_then_content(spark, frame, tmp_path):
     table = frame("a BIGINT, b STRING", [(1, "x")])
     write_table(table, str(tmp_path / "t.pq"))
@@ -110,5 +155,5 @@ def test_each_upload_is_diagnosed_alone_and_failures_stay_local(frame, many_part
     assert diagnostics["r2"] == pytest.approx(brute.r_squared(price, fitted))
     assert diagnostics["durbin_watson"] == pytest.approx(brute.durbin_watson(price - fitted))
     assert (found[1]["task"], found[2]["task"]) == ("regression", "classification")
-    assert verdicts(2)["exit"] == ("categorical", ["purity", "mutual_info"])
+    assert verdicts(2)["exit"] == ("categorical", ["purity", "mutual_info", "accuracy"])
     assert found[2]["columns"][2]["fill_text"] == "u"
