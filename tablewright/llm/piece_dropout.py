@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,14 @@ class PieceModel:
     merged_ids: np.ndarray
     ranks: np.ndarray
 
+    def spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids, without the space that encoding puts first."""
+        ids = lists.flatten().cast(pa.int32()).fill_null(-1).to_numpy().view(np.uint32)
+        data, ends = bytes_of(self.surfaces.take(np.minimum(ids, len(self.surfaces) - 1)))
+        bounds = ends[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        texts = [data[start:end].tobytes().removeprefix(b" ") for start, end in pairwise(bounds)]
+        return pa.array(texts, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
 
 def load_piece_model(path: str | None = None) -> PieceModel:
     """Read a SentencePiece BPE model that has byte fallback and leaves its text unnormalised."""
@@ -77,7 +86,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     joinable = {ord(a) << _PLACE_BITS | ord(b) for text in ids for a, b in zip(text, text[1:])}
     scores = np.array([source.get_score(index) for index in range(size)])
     return PieceModel(
-        pa.array(surfaces, pa.binary()),
+        pa.array([*surfaces, b""], pa.binary()),
         np.array([byte_ids[byte] for byte in range(256)]),
         pd.Index(list(characters)),
         np.array([*characters.values(), -1]),
@@ -182,8 +191,10 @@ def encode_pieces(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    verify: bool = False,
 ) -> DataFrame:
-    """``doc_id, checksum, piece_ids`` for every row, where ``checksum`` is ``xxhash64(text)``.
+    """``doc_id, piece_ids`` for every row. To ``verify`` is to decode them in the same pass, and
+    add whether that was ``lossless``.
 
     A null text has null ids and an empty one has none. Rows with the same id, null included, and
     the same text get the same ids. A space mark in the text is spelled in bytes, so that it doesn't
@@ -199,12 +210,14 @@ def encode_pieces(
         agenda.work_off()
         ids, bounds = agenda.pieces()
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids, mask=rows["text"].is_null())
-        return rows["doc_id"], rows["checksum"], lists
+        if not verify:
+            return rows["doc_id"], lists
+        is_same = pc.equal(model.spell(lists), rows["text"].cast(pa.binary()))
+        return rows["doc_id"], lists, is_same.fill_null(True)
 
-    keyed = id_and_text(docs, id_col, text_col).select(
-        "*", F.xxhash64("text").alias("checksum"), F.xxhash64(F.lit(seed), "doc_id").alias("key")
-    )
-    return map_slices(keyed, encode, "doc_id BIGINT, checksum BIGINT, piece_ids ARRAY<INT>")
+    keyed = id_and_text(docs, id_col, text_col).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
+    schema = "doc_id BIGINT, piece_ids ARRAY<INT>"
+    return map_slices(keyed, encode, f"{schema}, lossless BOOLEAN" if verify else schema)
 
 
 def decode_pieces(
@@ -215,16 +228,9 @@ def decode_pieces(
     Null ids give a null text. Control pieces and ids that are null or unknown spell nothing, and
     bytes that form no character become the replacement character.
     """
-    surfaces = pa.concat_arrays([model.surfaces, pa.array([b""])])
 
     def decode(rows: pa.RecordBatch) -> tuple:
-        ids = rows["ids"].flatten().fill_null(-1).to_numpy()
-        data, ends = bytes_of(surfaces.take(np.minimum(ids.view(np.uint32), len(surfaces) - 1)))
-        bounds = ends[bounds_of(pc.list_value_length(rows["ids"]).fill_null(0).to_numpy())].tolist()
-        spelled = data.tobytes()
-        texts = [spelled[start:end].removeprefix(b" ") for start, end in zip(bounds, bounds[1:])]
-        is_null = rows["ids"].is_null().to_numpy(zero_copy_only=False)
-        return *rows.columns, pa.array(texts, pa.binary(), mask=is_null)
+        return *rows.columns, model.spell(rows["ids"])
 
     others = [name for name in encoded.columns if name not in (ids_col, text_col)]
     rows = encoded.select(

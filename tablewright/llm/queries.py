@@ -121,13 +121,9 @@ def piece_round_trip(
     spark: SparkSession, data_dir: str, model_file: str | None = None
 ) -> DataFrame:
     """Each document's piece ids under merge dropout, and whether they decode to its text."""
-    model = load_piece_model(model_file)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).selectExpr(
-        "doc_id",
-        "piece_ids",
-        "coalesce(array_size(piece_ids), 0) AS n_pieces",
-        "xxhash64(text) = checksum AS lossless",
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, load_piece_model(model_file), verify=True).selectExpr(
+        "doc_id", "piece_ids", "coalesce(array_size(piece_ids), 0) AS n_pieces", "lossless"
     )
 
 

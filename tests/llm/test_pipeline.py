@@ -69,5 +69,5 @@ def test_no_documents(spark, tables):
 
 def test_most_of_the_corpus_comes_through_without_copies(spark, corpus, corpus_dir):
     found = corpus_pipeline.run(spark, corpus_dir).toArrow().to_pandas()
-    assert found.checksum.is_unique and found.doc_id.is_unique
+    assert found.piece_ids.map(tuple).is_unique and found.doc_id.is_unique
     assert 0.8 < len(found) / len(corpus("documents")) < 0.95
