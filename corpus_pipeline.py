@@ -58,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_with_dropout(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``piece_ids``, null for a null text, with the ``checksum`` of what they spell."""
+    """Each row's ``doc_id`` and ``piece_ids``: null for a null text, and none for an empty one."""
     return encode_pieces(docs, load_piece_model())
 
 
