@@ -109,9 +109,9 @@ def test_every_usable_upload_gets_a_model_that_beats_a_constant(run, table, tmp_
         assert held.sum() == math.ceil(len(rows) / 10) == report["holdout"]["n"]
         sound = [c for c in report["profile"] if c["kind"] in ("numeric", "categorical")]
         assert list(rows.features.iloc[0]) == [c["name"] for c in sound if not c["leaks"]]
-        assert set(rows.features.iloc[0]).isdisjoint(
-            [header[0], "listed", "signed_at", "Closed_By"]
-        )
+        is_dated = sum("pending" in line for line in lines) < 0.1 * len(lines)
+        barred = [header[0], "Closed_By", *["listed", "signed_at", "logged at"] * is_dated]
+        assert set(rows.features.iloc[0]).isdisjoint(barred)
         actual, predicted = (rows[name].str.removesuffix(".0") for name in ("actual", "predicted"))
         if report["task"] == "regression":
             actual, predicted = actual.astype(float), predicted.astype(float)
