@@ -118,7 +118,12 @@ def _with_scale_floor(weighted: DataFrame, width: int, l2: float) -> DataFrame:
 
 
 def fit_with_spark_ml(
-    rows: DataFrame, width: int, n_classes: int = 2, l2: float = 1.0, l1: float = 0.0
+    rows: DataFrame,
+    width: int,
+    n_classes: int = 2,
+    l2: float = 1.0,
+    l1: float = 0.0,
+    tolerance: float = 1e-12,
 ) -> LogisticRegressionModel | None:
     """The same objective for Spark ML, which keeps vectors sparse; None without two classes."""
     n, has_two_classes = rows.selectExpr("count(*)", f"min({LABEL}) < max({LABEL})").first()
@@ -131,7 +136,7 @@ def fit_with_spark_ml(
         regParam=(l1 + l2) / n,
         elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
         standardization=False,
-        tol=1e-12,
+        tol=tolerance,
         maxIter=1000,
     )
     weighted = select(as_vectors(rows), [FEATURES, LABEL], weight="1D")

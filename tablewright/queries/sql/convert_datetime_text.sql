@@ -31,7 +31,7 @@ WITH lines AS (
         regexp_extract(
             trim(fields[field_no], ' '),
             '^(\d{4}-\d\d-\d\d)(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?'
-            || '(?:Z|([-+])((?:0\d|1[0-3]):[0-5]\d|14:00))?)?$',
+            || '(?:Z|(?:(-)|\+)((?:0\d|1[0-3]):[0-5]\d|14:00))?)?$',
             ['day', 'clock', 'seconds', 'sign', 'shift']
         ) AS part
     FROM lines

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 
 from tablewright.functions.schema import FEATURES, LABEL, PREDICTION, PROBABILITY, RESIDUAL
@@ -189,17 +190,17 @@ def test_a_tree_of_unlimited_depth_gives_every_row_its_leaf(matrix):
 
 
 def test_a_fold_fit_outlasts_a_stall_of_one_round(matrix, monkeypatch):
-    stops, stopping_point = [], trees.stopping_point
+    kept, first_rounds = [], trees.first_rounds
 
-    def noted(losses, patience):
-        stops.append((patience, stopping_point(losses, 1), stopping_point(losses, patience)))
-        return stops[-1][-1]
+    def noted(model, rounds):
+        kept.append(rounds)
+        return first_rounds(model, rounds)
 
-    monkeypatch.setattr(trees, "stopping_point", noted)
-    boosted = Boosted([{"rounds": 20, "rate": 0.2}])
+    monkeypatch.setattr(trees, "first_rounds", noted)
+    monkeypatch.setattr(GBTClassificationModel, "evaluateEachIteration", lambda *_: [5, 6, 3, 4])
+    boosted = Boosted([{"rounds": 4}])
     boosted.cross_validate(arranged(matrix(X, SIGNAL > 0), BINARY, [boosted]))
-    assert [patience for patience, *_ in stops] == [10, 10]
-    assert any(kept > first_stall for _, first_stall, kept in stops)
+    assert kept == [3, 3]
 
 
 @pytest.mark.parametrize("kind", [Forest, Boosted])
