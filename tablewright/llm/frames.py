@@ -105,13 +105,15 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Broadcast a stored table of up to ``MAX_BROADCAST_IDS`` narrow rows, so that the wide rows
+    that it is joined with need no shuffle."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def rows_with_ids(
     df: DataFrame, ids: DataFrame, how: str = "left_semi", id_col: str = "doc_id"
 ) -> DataFrame:
-    """The rows whose id is a ``doc_id`` of the stored ``ids``, or with ``left_anti`` the others.
-
-    Up to ``MAX_BROADCAST_IDS`` ids are broadcast, which spares the wide rows a shuffle.
-    """
+    """The rows whose id is a ``doc_id`` of the stored ``ids``, or with ``left_anti`` the others."""
     ids = ids.select(F.col("doc_id").alias("wanted"))
-    matches = df[quote(id_col)].cast("long") == ids["wanted"]
-    return df.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, matches, how)
+    return df.join(broadcast_if_few(ids), df[quote(id_col)].cast("long") == ids["wanted"], how)

@@ -27,10 +27,10 @@ from tablewright.llm.arrays import bounds_of, plain_words, row_numbers
 from tablewright.llm.frames import (
     arrow_schema,
     as_table,
+    broadcast_if_few,
     id_and_text,
     id_of,
     map_slices,
-    rows_with_ids,
     slices,
     working_tables,
 )
@@ -186,9 +186,8 @@ def fit_toxicity(
     )
     state = _State(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
     with working_tables(docs.sparkSession, "toxicity-examples") as store:
-        sample = store(sample)
-        texts = rows_with_ids(id_and_text(docs, id_col, text_col), sample)
-        examples = store(texts.join(sample, "doc_id"))
+        texts = id_and_text(docs, id_col, text_col)
+        examples = store(texts.join(broadcast_if_few(store(sample)), "doc_id"))
         count = (examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
         dealt = examples.withColumn("shard", F.pmod("draw", F.lit(count))).repartition(
             count, "shard"
