@@ -1,12 +1,35 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014)."""
+"""Connected components by alternating large and small stars (Kiveris et al., 2014).
+
+Before each round, every task turns its own bounded share of the edges into stars (Park et al.,
+2016), which saves most of the rounds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.frames import Store
 
+EDGES_PER_TASK = 1_000_000
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = np.vstack([np.zeros((0, 2), np.int64), *(np.column_stack(b.columns) for b in batches)])
+    nodes, ends = np.unique(edges, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    points = roots != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[points], "root": nodes[roots[points]]})
+
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node either points to one root, or is only pointed to."""
@@ -16,23 +39,23 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """``node, root`` for the nodes of ``left, right`` links, but each component's smallest.
+    """``node, root`` for the nodes of stored ``left, right`` links, but each component's smallest.
 
     The edges never grow in number, and the rounds grow with the logarithm of the nodes. No node's
     neighbours are gathered: their minimum is an aggregate that combines before the shuffle.
     """
 
+    def contracted(edges: DataFrame) -> DataFrame:
+        dealt = edges.repartition(edges.count() // EDGES_PER_TASK + 1)
+        return store(dealt.mapInArrow(_local_stars, "node BIGINT, root BIGINT"))
+
     def least_neighbours(edges: DataFrame, name: str) -> DataFrame:
         return store(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")))
 
-    edges = links.selectExpr("greatest(left, right) AS node", "least(left, right) AS root")
-    while not _is_forest_of_stars(edges := store(edges.where("node != root").distinct())):
-        hooked = store(
-            edges.join(least_neighbours(edges, "root"), "root", "left").selectExpr(
-                "node", "coalesce(least, root) AS root"
-            )
-        )
-        edges = hooked.join(least_neighbours(hooked, "node"), "node").selectExpr(
-            "if(root = least, node, root) AS node", "least AS root"
-        )
+    edges = links.select("left", "right")
+    while not _is_forest_of_stars(edges := contracted(edges)):
+        large = edges.join(least_neighbours(edges, "root"), "root", "left")
+        large = store(large.selectExpr("node", "coalesce(least, root) AS root"))
+        small = large.join(least_neighbours(large, "node"), "node")
+        edges = store(small.selectExpr("if(root = least, node, root) AS node", "least").distinct())
     return edges

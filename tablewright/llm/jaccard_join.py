@@ -47,6 +47,10 @@ FRAGMENTS = LENGTH_TIERS // FRAGMENT_TIERS + 1
 
 BITMAP_WORDS = 16
 
+# A prefix is lengthened by a few shingles, and by one in so many of its set. Linked sets then share
+# as many more there (Wang, Li and Feng, 2012), which sets that meet by chance don't.
+EXTRA_SHINGLES, EXTRA_ONE_IN = 3, 100
+
 # Hubs are tried again while a shingle's list has more sets than this outside its main component.
 FEW_OUTSIDERS = 32
 
@@ -67,7 +71,8 @@ class JaccardJoin:
 def _shared_postings(
     texts: DataFrame, sets: DataFrame, order: ShingleOrder, threshold: Fraction
 ) -> DataFrame:
-    """``shingle, doc_id, size, reach`` for the prefix shingles that another set may have too.
+    """``shingle, doc_id, size, reach`` for the prefix shingles that another set may have too, of
+    the sets that have enough of them.
 
     ``reach`` is the largest set that could link with this one if that were their first shingle.
     """
@@ -76,7 +81,8 @@ def _shared_postings(
     def prefixes(rows: pa.RecordBatch) -> tuple:
         keys, bounds = order.sets(rows["text"])
         sizes = np.diff(bounds)
-        lengths = np.minimum(sizes * (below - above) // below + 1, sizes)
+        extra = EXTRA_SHINGLES + sizes // EXTRA_ONE_IN
+        lengths = np.minimum(sizes * (below - above) // below + 1 + extra, sizes)
         prefix = as_lists(keys[ranges(bounds[:-1], lengths)], bounds_of(lengths))
         return rows["doc_id"], fingerprints(keys, bounds), prefix
 
@@ -88,9 +94,13 @@ def _shared_postings(
     # Common shingles are known to be shared, so their postings needn't meet to be counted.
     is_common = F.col("shingle") >= LENGTH_TIERS << HASH_BITS
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(is_common, F.col("doc_id"))))
+    least_partner = f"(size * {above}L div {below})"
+    needed = f"least(1 + {EXTRA_SHINGLES} + {least_partner} div {EXTRA_ONE_IN}, {least_partner})"
     return (
         postings.withColumn("is_shared", is_common | (holders > 1))
         .where("is_shared")
+        .withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+        .where(f"n_shared >= {needed} AND place <= size - {least_partner}")
         .selectExpr(
             "shingle",
             "doc_id",

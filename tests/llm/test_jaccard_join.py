@@ -80,7 +80,8 @@ def test_one_row_of_each_group_stays_without_a_broadcast(docs, monkeypatch):
     assert_same_rows(kept.select("doc_id", "text"), [(2, text + " more"), (4, None)])
 
 
-def test_components_of_long_shuffled_chains(spark, frame):
+def test_components_of_long_shuffled_chains(spark, frame, monkeypatch):
+    monkeypatch.setattr("tablewright.llm.components.EDGES_PER_TASK", 50)
     nodes = random.Random(1).sample(range(-100, 100), 120)
     chains = [nodes[:100], nodes[100:]]
     links = frame("left BIGINT, right BIGINT", [pair for c in chains for pair in zip(c, c[1:])])
