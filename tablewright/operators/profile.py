@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tablewright.functions.expressions import aggregate, array_of, derive, literal, ratio
+from tablewright.functions.expressions import aggregate, array_of, derive, literal, over, ratio
 from tablewright.functions.schema import (
     CATEGORICAL,
     FLOATING,
@@ -117,10 +117,31 @@ def category_frequencies(df: DataFrame, columns: Sequence[str] | None = None) ->
     return value_counts(df, columns).selectExpr("column_name", "text AS value", "n", share)
 
 
-def with_identifier_flags(summary: DataFrame, df: DataFrame) -> DataFrame:
-    """Add to the column summary of ``df`` whether diagnosis and preparation see an identifier."""
-    numbers = cells(df, data_columns(df, *NUMERIC))
-    skewness = aggregate(numbers, COLUMN, skewness=ADJUSTED_SKEWNESS)
+def skewness_of_counts(counts: DataFrame, keys: Sequence[str] = COLUMN) -> DataFrame:
+    """Each column's ``mean`` and adjusted ``skewness`` from its value counts, with no new scan.
+
+    Spark's moments take no weights, so they are taken for each count and then pooled.
+    """
+    by_count = aggregate(
+        counts,
+        [*keys, "n"],
+        size="double(count(number)) * n",
+        mean="avg(number)",
+        second="var_pop(number)",
+        third="coalesce(skewness(number), 0) * pow(var_pop(number), 1.5)",
+    )
+    overall = f"try_divide(sum(size * mean) {over(keys)}, sum(size) {over(keys)})"
+    squares = "sum(size * (second + gap * gap))"
+    cubes = "sum(size * (third + 3 * gap * second + pow(gap, 3)))"
+    n = "sum(size)"
+    adjusted = f"try_divide({cubes} * {n} * sqrt({n} - 1), ({n} - 2) * pow({squares}, 1.5))"
+    centred = derive(derive(by_count, overall=overall), gap="mean - overall")
+    return aggregate(centred, keys, mean="max(overall)", skewness=adjusted)
+
+
+def with_identifier_flags(counts: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Summarise value counts, and say whether diagnosis and preparation see an identifier."""
+    summary, skewness = with_storage(summarise_counts(counts), kinds), skewness_of_counts(counts)
     return derive(
         summary.join(skewness, "column_name", "left"),
         uniqueness="try_divide(n_distinct, n_rows)",
@@ -131,7 +152,8 @@ def with_identifier_flags(summary: DataFrame, df: DataFrame) -> DataFrame:
 
 def identifier_flags(df: DataFrame) -> DataFrame:
     """Each column's uniqueness, and whether diagnosis and preparation take it for a key."""
-    flagged = with_identifier_flags(column_summary(df), df)
+    counts = with_every_column(value_counts(df, data_columns(df)), data_columns(df))
+    flagged = with_identifier_flags(counts, storage_kinds(df))
     return flagged.selectExpr("column_name", "uniqueness", "profiler_id", "preprocessor_id")
 
 

@@ -19,9 +19,9 @@ from tablewright.operators import encoding, leakage, repair
 from tablewright.operators.cells import VALUE
 from tablewright.operators.leakage import Thresholds
 from tablewright.operators.profile import (
-    ADJUSTED_SKEWNESS,
     DISTINCT_WITH_MISSING,
     LOOKS_LIKE_IDENTIFIER,
+    skewness_of_counts,
     summarise_counts,
 )
 from tablewright.operators.quantiles import medians_by
@@ -172,7 +172,7 @@ def _value_findings(rows: DataFrame, readings: DataFrame, limits: Thresholds) ->
     evidence = (
         derive(summarise_counts(tallies, column), is_number=_IS_NUMBER)
         .join(select(values, [*FIELD, "purity", "entropy_left", "lookup_accuracy"]), FIELD)
-        .join(aggregate(cells, FIELD, skewness=ADJUSTED_SKEWNESS, mean="avg(number)"), FIELD)
+        .join(skewness_of_counts(tallies, FIELD), FIELD)
         .join(medians_by(tallies, FIELD), FIELD, "left")
         .join(levels, FIELD, "left")
         .join(leakage.label_entropy(rows.where("n_classes > 0"), UPLOAD), UPLOAD, "left")
