@@ -120,9 +120,10 @@ def _with_cuts(docs: DataFrame, rule: SpanRule, id_col: str, text_col: str) -> D
     key = text_key(id_of(id_col), text_of(text_col))
     repeated = _repeated_spans(docs.select(*key, text_of(text_col).alias("text")), rule)
     data = F.make_valid_utf8(F.col("row")[text_col].cast("string")).cast("binary")
+    # The cuts grow with the corpus and are far larger in memory than on disk, so no broadcast.
     return (
         docs.select(*key, F.struct("*").alias("row"))
-        .join(repeated, TEXT_KEY, "left")
+        .join(repeated.hint("merge"), TEXT_KEY, "left")
         .select("row", data.alias("data"), F.coalesce("spans", F.expr(NO_SPANS)).alias("spans"))
         .withColumn("kept", without_spans(F.col("data"), F.col("spans")).cast("string"))
     )
