@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.models.families import Boosted, Forest
 from tablewright.runtime import small_frame
 from tests.odd_tables import write_odd_tables
 
@@ -46,6 +47,14 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def small_ensembles(monkeypatch: pytest.MonkeyPatch) -> None:
+    """The same searches with a twentieth of the trees, which would take minutes in full."""
+    for kind in (Forest, Boosted):
+        for settings in (kind.grid, kind.space):
+            monkeypatch.setitem(settings, kind.size, [size // 20 for size in settings[kind.size]])
+
+
 @pytest.fixture
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build a DataFrame from a schema and its rows."""

@@ -51,12 +51,14 @@ def test_run_drops_the_leak_and_its_model_scores_new_files(churn_file, tmp_path)
     assert len(scores) == 1000 and ((scores.probability > 0.5) == (scores.predicted == "yes")).all()
 
 
+@pytest.mark.usefixtures("small_ensembles")
 def test_run_on_several_classes_with_a_sampled_diagnosis_scores_dirty_rows(churn_file, tmp_path):
     options = ["--key", "customer no.", "--profile-rows", "300", "--search", "random"]
     main(["run", churn_file, "text", *options, "--output", str(tmp_path / "run")])
     report = json.loads((tmp_path / "run/run_report.json").read_text())
     assert report["profile"]["model"]["n_rows"] == 300 < report["model"]["n_rows"]
-    assert report["planned_fits"] == {"logistic": 50}
+    assert report["profile"]["diagnostics"]["collinear_features"] == ["refund", "has left_yes"]
+    assert report["planned_fits"] == {"logistic": 50, "forest": 50}
 
     dirty, output = tmp_path / "dirty.csv", tmp_path / "scores"
     pd.read_csv(churn_file).assign(**{"usage.gb": "tbd"}).to_csv(dirty, index=False)
