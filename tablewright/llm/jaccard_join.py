@@ -45,6 +45,8 @@ THRESHOLD = 0.8
 FRAGMENT_TIERS = 4
 FRAGMENTS = LENGTH_TIERS // FRAGMENT_TIERS + 1
 
+# Each set has a bitmap of this size, which its postings carry, and one of a bit or two for every
+# other shingle, which tells long texts apart too.
 BITMAP_WORDS = 16
 
 # A prefix is lengthened by a few shingles, and by one in so many of its set. Linked sets then share
@@ -89,6 +91,7 @@ def _shared_postings(
     postings = (
         map_slices(texts, prefixes, "doc_id BIGINT, fingerprint BINARY, prefix ARRAY<BIGINT>")
         .join(sets, ["doc_id", "fingerprint"])
+        .dropDuplicates(["doc_id", "fingerprint"])
         .select("doc_id", "size", F.posexplode("prefix").alias("place", "shingle"))
     )
     # Common shingles are known to be shared, so their postings needn't meet to be counted.
@@ -113,42 +116,81 @@ def _shared_postings(
 def _within_reach(postings: DataFrame, store: Store) -> DataFrame:
     """The postings that reach the smallest set of a list in which one reaches its own size.
 
-    Of two linked sets, the smaller reaches its own size and the larger reaches the smaller.
+    Of two linked sets, the smaller reaches its own size and the larger reaches the smaller. Of the
+    lists that hold the same sets, as those of one passage do, only the earliest is needed.
     """
+    reaching = F.when(F.col("reach") >= F.col("size"), F.col("size"))
+    holders = F.struct(*(F.bit_xor(F.xxhash64("doc_id", F.lit(seed))) for seed in range(2)))
     lists = store(
         postings.groupBy("shingle")
         .agg(
-            F.min(F.when(F.col("reach") >= F.col("size"), F.col("size"))).alias("smallest"),
+            F.min(reaching).alias("smallest"),
             (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+            holders.alias("holders"),
         )
         .where("is_shared AND smallest IS NOT NULL")
+        .groupBy("holders")
+        .agg(F.min("shingle").alias("shingle"), F.min("smallest").alias("smallest"))
+        .drop("holders")
     )
     return postings.join(lists, "shingle").where("reach >= smallest").select(*postings.columns)
 
 
+def _parity_bitmaps(keys: np.ndarray, owners: np.ndarray, words: np.ndarray) -> pa.ListArray:
+    bounds = bounds_of(words)
+    bitmaps = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(bitmaps, bounds[owners] + (keys >> 6) % words[owners], 1 << (keys & 63))
+    return as_lists(bitmaps, bounds)
+
+
 def _segments(texts: DataFrame, sets: DataFrame, order: ShingleOrder) -> DataFrame:
-    """``doc_id, size, bitmap, segments``, with one segment for each fragment."""
+    """``doc_id, size, bitmap, long_bitmap, segments``, with one segment for each fragment."""
 
     def cut(rows: pa.RecordBatch) -> tuple:
         keys, bounds = order.sets(rows["text"])
         owners, signed = row_numbers(bounds), keys.view(np.int64)
         fragments = np.minimum((signed >> HASH_BITS) // FRAGMENT_TIERS, FRAGMENTS - 1)
         lengths = np.bincount(owners * FRAGMENTS + fragments, minlength=len(rows) * FRAGMENTS)
-        segments = as_lists(as_lists(keys, bounds_of(lengths)), np.arange(len(bounds)) * FRAGMENTS)
-        bitmaps = np.zeros((len(rows), BITMAP_WORDS), np.int64)
-        cells = owners * BITMAP_WORDS + (signed >> 6) % BITMAP_WORDS
-        np.bitwise_xor.at(bitmaps.ravel(), cells, 1 << (signed & 63))
-        return rows["doc_id"], fingerprints(keys, bounds), bitmaps, segments
+        # A power of two, so that a longer bitmap folds onto a shorter one.
+        words = 1 << np.frexp(np.diff(bounds) // 128)[1]
+        return (
+            rows["doc_id"],
+            fingerprints(keys, bounds),
+            _parity_bitmaps(signed, owners, np.full(len(rows), BITMAP_WORDS)),
+            _parity_bitmaps(signed, owners, np.maximum(words, BITMAP_WORDS)),
+            as_lists(as_lists(keys, bounds_of(lengths)), np.arange(len(bounds)) * FRAGMENTS),
+        )
 
     schema = """doc_id BIGINT, fingerprint BINARY,
-        bitmap ARRAY<BIGINT>, segments ARRAY<ARRAY<BIGINT>>"""
+        bitmap ARRAY<BIGINT>, long_bitmap ARRAY<BIGINT>, segments ARRAY<ARRAY<BIGINT>>"""
     key = ["doc_id", "fingerprint"]
     return map_slices(texts, cut, schema).join(sets, key).dropDuplicates(key).drop("fingerprint")
 
 
+def _few_enough(differing_bits: str, threshold: Fraction) -> str:
+    """Each bit in which the bitmaps of ``a`` and ``b`` differ takes a shingle that only one has."""
+    above, below = threshold.numerator, threshold.denominator
+    return f"({differing_bits}) * {below + above}L <= (0L + a.size + b.size) * {below - above}"
+
+
+def _plausible(pairs: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
+    bitmaps = segments.select("doc_id", "size", "long_bitmap")
+    folded = "aggregate(sequence(i, size(words) - 1, width), 0L, (word, j) -> word ^ words[j])"
+    differing = f"aggregate(sequence(0, width - 1), 0, (bits, i) -> bits + bit_count({folded}))"
+    both = """named_struct('words', a.long_bitmap || b.long_bitmap,
+        'width', least(size(a.long_bitmap), size(b.long_bitmap)))"""
+    return (
+        pairs.join(bitmaps.alias("a"), F.expr("a.doc_id = left"))
+        .join(bitmaps.alias("b"), F.expr("b.doc_id = right"))
+        .selectExpr("*", f"inline(array({both}))")
+        .where(_few_enough(differing, threshold))
+        .select("left", "right")
+    )
+
+
 def _verify(pairs: DataFrame, segments: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
     """Count the overlap of each ``left, right`` pair in every fragment, and keep the links."""
-    pairs = store(pairs.distinct())
+    pairs = store(_plausible(pairs.distinct(), segments, threshold))
 
     def side(name: str) -> DataFrame:
         wanted = rows_with_ids(segments, pairs.select(F.col(name).alias("doc_id")))
@@ -203,7 +245,7 @@ def _contested(postings: DataFrame, roots: DataFrame, store: Store) -> tuple[Dat
         )
         .where("outsiders > 0")
     )
-    return store(labelled.join(lists, "shingle")), lists.agg(F.max("outsiders")).first()[0] or 0
+    return labelled.join(lists, "shingle"), lists.agg(F.max("outsiders")).first()[0] or 0
 
 
 def _crossing_pairs(contested: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
@@ -213,15 +255,13 @@ def _crossing_pairs(contested: DataFrame, segments: DataFrame, threshold: Fracti
     outsiders = sets.where("component != main").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    # Each bit in which two bitmaps differ takes a shingle that only one of the sets has.
     differing = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
-    above, below = threshold.numerator, threshold.denominator
     return (
         members.alias("a")
         .join(outsiders.alias("b"), ["shingle", "block"])
         .where("a.component = a.main OR a.component < b.component")
         .where("a.size <= b.reach AND b.size <= a.reach")
-        .where(f"({differing}) * {below + above}L <= (0L + a.size + b.size) * {below - above}")
+        .where(_few_enough(differing, threshold))
         .selectExpr("least(a.doc_id, b.doc_id) AS left", "greatest(a.doc_id, b.doc_id) AS right")
     )
 
@@ -244,11 +284,13 @@ def _link_sets(
         if more.count() <= FEW_OUTSIDERS:
             break
         links, roots, before = links.union(more), merged(more), outsiders
-        contested, outsiders = _contested(contested, roots, store)
+        contested, outsiders = _contested(postings, roots, store)
         if outsiders >= before:
             break
     if outsiders:
-        more = _verify(_crossing_pairs(contested, segments, threshold), segments, threshold, store)
+        more = _verify(
+            _crossing_pairs(store(contested), segments, threshold), segments, threshold, store
+        )
         links, roots = links.union(more), merged(more)
     return links, roots
 
