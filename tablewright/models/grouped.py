@@ -19,9 +19,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.expressions import aggregate, select
-from tablewright.models import newton
 from tablewright.models.logistic import n_outputs
-from tablewright.models.newton import Problem, Progress, Solution
+from tablewright.models.newton import (
+    MAX_PASSES,
+    Problem,
+    Progress,
+    Solution,
+    add_sums,
+    advance,
+    block_sums,
+    fit_to_part,
+    open_trials,
+    shifted,
+)
 from tablewright.runtime import checkpoint, shuffle_tasks, union_all
 from tablewright.sources.files import working_copy
 
@@ -69,7 +79,7 @@ def _finished(
     for problem, found in zip(problems, solutions):
         fits.append({})
         if found.coefficients is not None:
-            n, rows = found.class_sizes.sum(), newton.shifted(found.coefficients, problem, -centre)
+            n, rows = found.class_sizes.sum(), shifted(found.coefficients, problem, -centre)
             rows = np.vstack([0 * rows, rows]) if len(rows) == 1 else rows
             fits[-1].update(
                 accuracy=found.n_right / n, log_loss=found.loss / n, coefficients=list(rows)
@@ -82,7 +92,7 @@ def _start(row: dict) -> dict:
         row["block"]
     ) / row["n"]
     outputs = n_outputs(row["n_classes"])
-    centre, solutions, starts = newton.fit_to_part(row["block"], share, problems, outputs)
+    centre, solutions, starts = fit_to_part(row["block"], share, problems, outputs)
     if share == 1:
         return _finished(problems, solutions, centre)
     return {"state": cloudpickle.dumps((problems, centre, list(map(Progress, starts))))}
@@ -90,7 +100,7 @@ def _start(row: dict) -> dict:
 
 def _measure(row: dict) -> dict:
     problems, centre, searches = row["state"]
-    sums = newton.block_sums(row["block"], centre, problems, newton.open_trials(searches))
+    sums = block_sums(row["block"], centre, problems, open_trials(searches))
     return {"part": row["part"] % _FAN_IN, "sums": cloudpickle.dumps(sums)}
 
 
@@ -98,15 +108,15 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = []
     for batch in batches:
         own = [cloudpickle.loads(cell.as_buffer()) for cell in batch["sums"]]
-        total = [reduce(newton.add_sums, total + own)]
+        total = [reduce(add_sums, total + own)]
     yield batch[:1].drop_columns("sums").append_column("sums", [cloudpickle.dumps(total[0])])
 
 
 def _advance(row: dict, is_last: bool) -> dict:
     problems, centre, searches = row["state"]
     for index, sums in row["sums"].items():
-        searches[index] = newton.advance(problems[index], searches[index], sums)
-    if is_last or not newton.open_trials(searches):
+        searches[index] = advance(problems[index], searches[index], sums)
+    if is_last or not open_trials(searches):
         return _finished(problems, [search.solution for search in searches], centre)
     return {"state": cloudpickle.dumps((problems, centre, searches))}
 
@@ -141,6 +151,6 @@ def fit_by_group(
         sums = _map_rows(blocks.join(placed, ["group", "part"]), _measure, _SUMS)
         for keys in (["group", "part"], ["group"]):
             sums = sums.groupBy(keys).applyInArrow(_add, _SUMS)
-        step = partial(_advance, is_last=len(states) == newton.MAX_PASSES)
+        step = partial(_advance, is_last=len(states) == MAX_PASSES)
         states.append(working_copy(_map_rows(pending.join(sums, "group"), step, _STATE)))
     return select(union_all(states).where("state IS NULL"), **{group: "group"}, fits="fits")

@@ -19,7 +19,12 @@ from tablewright.functions.schema import FEATURES, LABEL, PREDICTION, RESIDUAL
 from tablewright.models.grouped import fit_by_group, margins_sql, problem_sql
 from tablewright.models.linear import SOFTMAX, least_squares, r_squared, with_outputs
 from tablewright.models.logistic import CLASS, with_pearson_residuals
-from tablewright.operators import collinearity
+from tablewright.operators.collinearity import (
+    COLLINEAR,
+    KEPT,
+    collinearity_verdicts,
+    inflation_by_other_sources,
+)
 from tablewright.operators.leakage import USUAL_THRESHOLDS, Thresholds
 from tablewright.operators.residuals import (
     RESIDUAL_SAMPLE,
@@ -60,12 +65,12 @@ def _from_moments(moments: Scatter, n_classes: int, sources: Sequence[int]) -> d
     if not n_classes:
         coefficients = least_squares(moments)
         return {"coefficients": [coefficients], "r2": r_squared(moments, coefficients)}
-    inflation = collinearity.inflation_by_other_sources(
+    inflation = inflation_by_other_sources(
         moments.select(range(len(sources))), sources
     )
-    verdicts = collinearity.collinearity_verdicts(inflation)
-    kept = [position for position, verdict in enumerate(verdicts) if verdict == collinearity.KEPT]
-    return {"n_collinear": verdicts.count(collinearity.COLLINEAR), "kept": kept}
+    verdicts = collinearity_verdicts(inflation)
+    kept = [position for position, verdict in enumerate(verdicts) if verdict == KEPT]
+    return {"n_collinear": verdicts.count(COLLINEAR), "kept": kept}
 
 
 def _p_values(samples: pd.Series, counts: pd.Series, explained: pd.Series) -> pd.DataFrame:
