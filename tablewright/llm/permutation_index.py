@@ -66,11 +66,15 @@ def _best_pairs(queries: pa.Table, entries: pa.Table, is_pair: np.ndarray, k: in
     """
     query, entry = np.nonzero(is_pair)
     left, right = as_matrix(queries["embedding"]), as_matrix(entries["embedding"])
-    step = max(_MATRIX_CELLS // 32 // left.shape[1], 1)
+    step = max(_MATRIX_CELLS // 128 // left.shape[1], 1)
     scores = np.zeros(len(query))
     for at in range(0, len(query), step):
         pairs = slice(at, at + step)
-        scores[pairs] = (left[query[pairs]] * right[entry[pairs]]).sum(axis=1)
+        scores[pairs] = (left.take(query[pairs], 0) * right.take(entry[pairs], 0)).sum(axis=1)
+    laid_out = np.full(is_pair.shape, -np.inf)
+    laid_out[is_pair] = scores
+    leading = np.flatnonzero(scores >= np.sort(laid_out)[:, -min(k, len(entries))][query])
+    query, entry, scores = query[leading], entry[leading], scores[leading]
     ids = entries["vec_id"].to_numpy()[entry]
     order = np.lexsort((ids, -scores, query))
     best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
