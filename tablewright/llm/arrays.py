@@ -120,6 +120,13 @@ class Words(NamedTuple):
         first = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - len(mask) + 1, 0))
         return first, mix(combined[first])
 
+    def stems(self, letters: int) -> Words:
+        """Each word cut to its first ``letters`` characters, which its inflected forms share."""
+        begins = np.flatnonzero(self.data & 0xC0 != 0x80)
+        cuts = begins.take(np.searchsorted(begins, self.starts) + letters, mode="clip")
+        ends = np.minimum(self.ends, cuts)
+        return self._replace(ends=ends, hashes=span_hashes(self.data, self.starts, ends))
+
 
 def _words(texts: pa.Array, word_bytes: bytes) -> Words:
     lines = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")

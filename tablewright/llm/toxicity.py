@@ -1,9 +1,10 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan et al., 2013).
 
 Features are 64-bit hashes of word n-grams and skip-grams, each counted once in a text and damped by
-the fourth root of its length, so that long texts don't take the largest steps. Each coordinate has
-its own learning rate, so a rare insult learns as fast as it must, and the L1 penalty holds nearly
-all others at exactly zero. Only the rest are ever sent anywhere.
+the fourth root of its length, so that long texts don't take the largest steps. A word also counts
+as its first few letters, so that an insult is known in forms that no labelled text had. Each
+coordinate has its own learning rate, so a rare insult learns as fast as it must, and the L1 penalty
+holds nearly all others at exactly zero. Only the rest are ever sent anywhere.
 
 Training is parallel by iterative parameter mixing (McDonald, Hall and Mann, 2010): shards learn
 online from the same state, and Spark averages what they changed.
@@ -12,7 +13,6 @@ online from the same state, and Spark averages what they changed.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -45,15 +45,16 @@ _STATE = "feature BIGINT, z DOUBLE, n DOUBLE"
 
 @dataclass(frozen=True)
 class FtrlSettings:
-    """``masks`` mark the words of each kind of feature. A coordinate's rate is ``alpha`` over
-    ``beta`` plus the root of its summed squared gradients. Each of the ``rounds`` takes ``epochs``
-    passes.
+    """``masks`` mark the words of each kind of feature, and single words are also cut to each of
+    ``stem_letters``. A coordinate's rate is ``alpha`` over ``beta`` plus the root of its summed
+    squared gradients. Each of the ``rounds`` takes ``epochs`` passes.
 
     At most ``max_rows`` labelled rows are learned from, drawn by a hash of their ids. Should the
     penalty leave more than ``max_weights`` coordinates, the strongest stay, which bounds the model.
     """
 
     masks: tuple[str, ...] = ("1", "11", "101")
+    stem_letters: tuple[int, ...] = (4, 5, 6, 7)
     alpha: float = 15.0
     beta: float = 0.5
     l1: float = 2.0
@@ -74,11 +75,12 @@ class _State(NamedTuple):
 
 
 def _feature_values(
-    texts: pa.Array, masks: Sequence[str], known: pd.Index | None = None
+    texts: pa.Array, settings: FtrlSettings, known: pd.Index | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and value, sorted by row; only the ``known`` features if those are given."""
     words = plain_words(texts)
-    first, hashes = map(np.concatenate, zip(*map(words.grams, masks)))
+    stems = (words.stems(letters).grams("1") for letters in settings.stem_letters)
+    first, hashes = map(np.concatenate, zip(*map(words.grams, settings.masks), *stems))
     rows = np.append(row_numbers(words.bounds)[first], np.arange(len(texts)))
     hashes = np.append(hashes.view(np.int64), np.full(len(texts), _INTERCEPT))
     codes, distinct = pd.factorize(hashes) if known is None else (known.get_indexer(hashes), known)
@@ -93,7 +95,7 @@ def _learn(shard: pa.Table, state: _State, settings: FtrlSettings) -> _State:
     """How online passes over a shard change the coordinates that matter."""
     shard = shard.sort_by([(name, "ascending") for name in ("draw", "text", "label")])
     pieces = [
-        _feature_values(rows["text"], settings.masks)
+        _feature_values(rows["text"], settings)
         for batch in shard.to_batches()
         for rows in slices(batch, "text")
     ]
@@ -141,11 +143,11 @@ def _mix(shards: DataFrame, count: int, state: _State, settings: FtrlSettings) -
 class ToxicityModel:
     """The non-zero weights by feature hash; hash 0 is the intercept."""
 
-    masks: tuple[str, ...]
+    settings: FtrlSettings
     weights: pd.Series
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
-        rows, features, values = _feature_values(texts, self.masks, self.weights.index)
+        rows, features, values = _feature_values(texts, self.settings, self.weights.index)
         margins = np.bincount(rows, self.weights.reindex(features).to_numpy() * values, len(texts))
         return (1 + np.tanh(margins / 2)) / 2
 
@@ -196,4 +198,4 @@ def fit_toxicity(
             for _ in range(settings.rounds):
                 state = _mix(shards, count, state, settings)
     weights = pd.Series(settings.weights(state.z, np.sqrt(state.n)), state.features)
-    return ToxicityModel(settings.masks, weights[weights != 0])
+    return ToxicityModel(settings, weights[weights != 0])

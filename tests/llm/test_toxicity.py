@@ -32,6 +32,16 @@ def test_skip_grams_are_learned_across_shards_into_few_weights(docs, cluttered,
     assert again.weights.equals(model.weights)
 
 
+def test_an_insult_is_known_in_a_form_that_no_label_had(docs, frame):
+    def text(n: int) -> str:
+        stem = "zörpa" if n % 4 == 0 else "zörma"
+        return " ".join([*words(9, n), f"{stem}{n}"])
+
+    rows = docs((n, text(n)) for n in range(300))
+    model = fit_toxicity(rows, frame(LABELS, [(n, int(n % 4 == 0)) for n in range(200)]))
+    assert all((r.score >= 0.7) == (r.doc_id % 4 == 0) for r in model.score(rows).collect())
+
+
 def test_updates_follow_the_published_rule(docs, frame):
     settings = FtrlSettings(alpha=0.5, beta=1, l1=0.1, l2=0.2, epochs=3, rounds=2)
     z = n = weight = 0.0
@@ -67,5 +77,5 @@ def test_job_is_accurate_on_held_out_documents(spark, corpus_dir):
     assert list(found.held_out) == [zlib.crc32(b"%d" % n) % 3 == 1 for n in found.doc_id]
     assert (found.predicted == (found.score >= 0.7)).all()
     judged = found[found.held_out].merge(pd.read_parquet(folder / "labels.parquet"))
-    assert judged.predicted[judged.toxic == 1].mean() > 0.7
+    assert judged.predicted[judged.toxic == 1].mean() > 0.8
     assert judged.predicted[judged.toxic == 0].mean() < 0.01
