@@ -29,29 +29,45 @@ CALIBRATION_ROWS = 256
 ORDER_LENGTH = 128
 POSTINGS = 8
 
-# One task compares at most about this many entries of a file with this many queries.
-TILE_ENTRIES, TILE_QUERIES = 2048, 512
+# A tile holds at most about this many entries of a file and this many of its visitors, and
+# proportionally fewer of vectors longer than _TILE_DIMENSIONS. Each side is shuffled once for every
+# tile of the other, so tiles are large, and a task works through them in small steps.
+TILE_ENTRIES, TILE_QUERIES = 32_768, 16_384
+STEP_ENTRIES, STEP_QUERIES = 2048, 512
+_TILE_DIMENSIONS = 128
 
 # An entry is reranked unless its estimate is this many standard errors short of the best so far.
 RERANK_MARGIN = 2.5
 
 _MATRIX_CELLS = 1 << 21
-_ENTRY = "vec_id BIGINT, embedding ARRAY<DOUBLE>, order ARRAY<SMALLINT>"
 _SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
 def usable_vectors(
     df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
-    """``vec_id, embedding`` in double precision, without the rows that can take no part: those with
-    no id, and vectors that are null, empty, zero, or hold a null or non-finite component."""
-    vector = F.col(quote(vector_col)).cast("array<double>")
+    """``vec_id, embedding`` without the rows that can take no part: those with no id, and vectors
+    that are null, empty, zero, or hold a null or non-finite component.
+
+    Floats are stored and shuffled as floats, and all else as doubles. Arithmetic is in doubles.
+    """
+    vector = F.col(quote(vector_col))
+    if df.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     return df.select(id_of(id_col).alias("vec_id"), vector.alias("embedding")).where(
         """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> abs(x) < double('inf'))"""
     )
 
 
+def _entry_schema(vectors: DataFrame) -> str:
+    return f"vec_id BIGINT, embedding {dict(vectors.dtypes)['embedding']}, order ARRAY<SMALLINT>"
+
+
+def _doubles(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return as_matrix(rows["embedding"]).astype(float, copy=False)
+
+
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
     """Each query's best ``k``. Spark cuts each task's rows to those before it shuffles them."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -59,13 +75,20 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return best.where(F.col("rank") <= k).distinct()
 
 
+def _first_of_each(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple:
+    """Each query's ``k`` highest scores; ties go to the smaller id."""
+    order = np.lexsort((ids, -scores, query))
+    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return query[best], ids[best], scores[best]
+
+
 def _best_pairs(queries: pa.Table, entries: pa.Table, is_pair: np.ndarray, k: int) -> tuple:
     """The exact scores of the marked pairs, cut to each query's best ``k``.
 
     A pair's score is summed the same way wherever it is met, so its repeats tie.
     """
     query, entry = np.nonzero(is_pair)
-    left, right = as_matrix(queries["embedding"]), as_matrix(entries["embedding"])
+    left, right = _doubles(queries), _doubles(entries)
     step = max(_MATRIX_CELLS // 128 // left.shape[1], 1)
     scores = np.zeros(len(query))
     for at in range(0, len(query), step):
@@ -74,11 +97,8 @@ def _best_pairs(queries: pa.Table, entries: pa.Table, is_pair: np.ndarray, k: in
     laid_out = np.full(is_pair.shape, -np.inf)
     laid_out[is_pair] = scores
     leading = np.flatnonzero(scores >= np.sort(laid_out)[:, -min(k, len(entries))][query])
-    query, entry, scores = query[leading], entry[leading], scores[leading]
-    ids = entries["vec_id"].to_numpy()[entry]
-    order = np.lexsort((ids, -scores, query))
-    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return query[best], ids[best], scores[best]
+    ids = entries["vec_id"].to_numpy()[entry[leading]]
+    return _first_of_each(query[leading], ids, scores[leading], k)
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -86,7 +106,7 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
 
     def scan(rows: pa.RecordBatch) -> tuple:
         query_ids = queries["vec_id"].to_numpy()
-        scores = as_matrix(queries["embedding"]) @ as_matrix(rows["embedding"]).T
+        scores = _doubles(queries) @ _doubles(rows).T
         is_other = query_ids[:, None] != rows["vec_id"].to_numpy()
         bar = np.sort(scores, axis=1)[:, -min(k + 1, len(rows)), None]
         query, *found = _best_pairs(queries, rows, is_other & (scores >= bar - 1e-9 * abs(bar)), k)
@@ -167,17 +187,13 @@ class Pivots:
         return np.argsort(-_directions(vectors) @ self.directions.T, axis=1).astype(np.int16)
 
 
-def _search_tile(queries: pa.Table, entries: pa.Table, pivots: Pivots, k: int) -> tuple:
+def _search_step(queries: pa.Table, entries: pa.Table, pivots: Pivots, k: int) -> tuple:
     """Rank by footrule, rerank the first, and then all others that may still beat those."""
-    if not len(queries) or not len(entries):
-        return [], [], []
     query_ids = queries["vec_id"].to_numpy()
     is_other = query_ids[:, None] != entries["vec_id"].to_numpy()
     distances = footrule(as_matrix(queries["order"]), as_matrix(entries["order"]))
     cosines = pivots.intercept + pivots.slope * distances + RERANK_MARGIN * pivots.error
-    norms = np.outer(
-        *(np.linalg.norm(as_matrix(t["embedding"]), axis=1) for t in (queries, entries))
-    )
+    norms = np.outer(*(np.linalg.norm(_doubles(rows), axis=1) for rows in (queries, entries)))
     hoped = np.where(is_other, cosines * norms, -np.inf)
 
     kth = min(k, len(entries))
@@ -191,6 +207,22 @@ def _search_tile(queries: pa.Table, entries: pa.Table, pivots: Pivots, k: int) -
     return query_ids[query], *found
 
 
+def _steps(rows: pa.Table, size: int) -> list[pa.Table]:
+    return [rows.slice(first, size) for first in range(0, len(rows), size)]
+
+
+def _search_tile(queries: pa.Table, entries: pa.Table, pivots: Pivots, k: int) -> tuple:
+    """Each query's best ``k`` of a tile's entries."""
+    if not len(queries) or not len(entries):
+        return [], [], []
+
+    def best_for(asked: pa.Table) -> tuple:
+        found = [_search_step(asked, some, pivots, k) for some in _steps(entries, STEP_ENTRIES)]
+        return _first_of_each(*map(np.concatenate, zip(*found)), k)
+
+    return tuple(map(np.concatenate, zip(*map(best_for, _steps(queries, STEP_QUERIES)))))
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """``entries`` holds ``vec_id, embedding, order`` for every usable row."""
@@ -205,7 +237,7 @@ class PermutationIndex:
         """How many files hold ``coverage`` of the true neighbours of a sample of the entries."""
         vectors = self.entries.select("vec_id", "embedding")
         sample = sample_rows(vectors, CALIBRATION_ROWS, seed=1)
-        visit_numbers = np.argsort(self.pivots.by_nearness(as_matrix(sample["embedding"])), axis=1)
+        visit_numbers = np.argsort(self.pivots.by_nearness(_doubles(sample)), axis=1)
         by_id = dict(zip(sample["vec_id"].to_pylist(), visit_numbers))
         true = F.broadcast(exact_neighbours(vectors, sample, k))
         filed = self.entries.join(true, "vec_id").select("query_id", F.slice("order", 1, POSTINGS))
@@ -236,20 +268,21 @@ class PermutationIndex:
         least_visits = self._visits_needed(k, coverage)
 
         def route(rows: pa.RecordBatch) -> tuple:
-            nearest = pivots.by_nearness(as_matrix(rows["embedding"]))
+            nearest = pivots.by_nearness(_doubles(rows))
             met_before = np.cumsum(file_sizes[nearest], axis=1) - file_sizes[nearest]
             is_visited = (met_before <= POSTINGS * k) | (np.arange(len(file_sizes)) < least_visits)
             files = as_lists(nearest[is_visited], bounds_of(is_visited.sum(axis=1)))
             return *rows.columns, nearest[:, : pivots.length], files
 
         asked = _one_per_id(usable_vectors(queries, id_col, vector_col), pivots.directions.shape[1])
-        schema = f"{_ENTRY}, files ARRAY<SMALLINT>"
+        schema = f"{_entry_schema(asked)}, files ARRAY<SMALLINT>"
         routed = stored(map_slices(asked, route, schema, "embedding", pivots.slice_size), "routes")
         visits = routed.select("vec_id", "embedding", "order", F.explode("files").alias("pivot"))
+        bulk = math.ceil(pivots.directions.shape[1] / _TILE_DIMENSIONS)
         # One row for each pivot, so the broadcast is bounded.
         tiling = [
-            (pivot, int(file_sizes[pivot]) // TILE_ENTRIES + 1, visitors // TILE_QUERIES + 1)
-            for pivot, visitors in visits.groupBy("pivot").count().collect()
+            (pivot, int(file_sizes[pivot]) * bulk // TILE_ENTRIES + 1, n * bulk // TILE_QUERIES + 1)
+            for pivot, n in visits.groupBy("pivot").count().collect()
         ]
         tiles = F.broadcast(small_frame(spark, tiling, "pivot SMALLINT, part INT, block INT"))
 
@@ -288,17 +321,16 @@ def build_permutation_index(
     lengths = usable.groupBy(F.size("embedding").alias("dimensions")).count()
     commonest = lengths.orderBy(F.desc("count"), "dimensions").first()
     if commonest is None:
-        return PermutationIndex(None, small_frame(df.sparkSession, [], _ENTRY))
+        return PermutationIndex(None, small_frame(df.sparkSession, [], _entry_schema(usable)))
     dimensions, count = commonest
     same_length = usable.where(F.size("embedding") == dimensions)
     chosen = sample_rows(same_length, min(4 * math.isqrt(count), MAX_PIVOTS))
     others = sample_rows(same_length, CALIBRATION_ROWS, seed=1)
-    pivots = Pivots.fit(as_matrix(chosen["embedding"]), as_matrix(others["embedding"]))
+    pivots = Pivots.fit(_doubles(chosen), _doubles(others))
 
     def represent(rows: pa.RecordBatch) -> tuple:
-        return *rows.columns, pivots.by_nearness(as_matrix(rows["embedding"]))[:, : pivots.length]
+        return *rows.columns, pivots.by_nearness(_doubles(rows))[:, : pivots.length]
 
-    entries = map_slices(
-        _one_per_id(usable, dimensions), represent, _ENTRY, "embedding", pivots.slice_size
-    )
+    indexed = _one_per_id(usable, dimensions)
+    entries = map_slices(indexed, represent, _entry_schema(usable), "embedding", pivots.slice_size)
     return PermutationIndex(pivots, stored(entries, "permutation-index"))

@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import permutation_index, queries
 from tablewright.llm.permutation_index import (
+    Pivots,
     build_permutation_index,
     footrule,
     measure_recall,
@@ -55,6 +57,29 @@ def test_recall_holds_for_other_shapes_of_data(frame, monkeypatch, shape):
     assert measure_recall(found, usable_vectors(table), asked, 10) == pytest.approx(recall)
 
 
+def test_steps_of_a_tile_merge_into_its_best_entries(monkeypatch):
+    monkeypatch.setattr(permutation_index, "STEP_ENTRIES", 4)
+    monkeypatch.setattr(permutation_index, "STEP_QUERIES", 7)
+    vectors = np.random.default_rng(2).integers(1, 4, (30, 3)).astype(float)
+    pivots = Pivots.fit(vectors[:9], vectors)
+    columns = {"embedding": vectors.tolist(), "order": list(pivots.by_nearness(vectors))}
+    rows = pa.table({"vec_id": np.arange(30), **columns})[::-1]
+    found = permutation_index._search_tile(rows, rows, pivots, 4)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, kind="stable")[:, :4]
+    expected = [(one, other, scores[one, other]) for one in range(30) for other in best[one]]
+    assert sorted(zip(*found)) == sorted(expected)
+
+
+def test_floats_stay_narrow_and_are_multiplied_as_doubles(frame):
+    large = float(np.float32(1e30))
+    table = frame("vec_id BIGINT, embedding ARRAY<FLOAT>", [(0, [large, 1.0]), (1, [large, 0.0])])
+    index = build_permutation_index(table)
+    assert dict(index.entries.dtypes)["embedding"] == "array<float>"
+    assert index.search(table.where("vec_id = 0"), k=2).collect() == [(0, 1, 1, large * large)]
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked(cluttered):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0])]
