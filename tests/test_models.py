@@ -211,6 +211,13 @@ def test_ensembles_draw_ten_different_settings_from_their_space(kind):
         assert {setting[name] for setting in settings} == set(kind.space[name])
 
 
+def test_boosted_trials_cover_the_rates_in_few_passes():
+    settings = sorted(Boosted.searched(RANDOM).settings, key=lambda setting: setting["rounds"])
+    passes = {setting["rate"]: setting["rounds"] * setting["depth"] for setting in settings}
+    assert 0.01 <= min(passes) < 0.05 and 0.15 < max(passes) <= 0.2
+    assert sum(passes.values()) < 4500
+
+
 def test_a_fit_that_runs_out_of_passes_says_so_and_goes_to_spark_ml(matrix, monkeypatch, caplog):
     monkeypatch.setattr(newton, "MAX_PASSES", 1)
     fit = fit_logistic(matrix(X, SIGNAL > 0), 4)
