@@ -3,6 +3,11 @@
 Words lie between white space, and are compared without the case of A to Z. A sentence ends with its
 line, or with a word that ends in ``.``, ``!`` or ``?``, before at most one closing quote or
 bracket.
+
+A long passage may begin and end inside sentences, so windows of words are compared as well. Each
+window's seed is its run of words with the least hash (Schleimer, Wilkerson and Aiken, 2003), and
+neighbouring windows with one seed form a stretch. Equal windows have equal seeds, so stretches are
+compared whole, and window by window only where they share a seed but differ. That misses no window.
 """
 
 from __future__ import annotations
@@ -17,7 +22,15 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quote
 from tablewright.llm.arrays import Words, bounds_of, ranges, row_hashes, spaced_words
-from tablewright.llm.frames import id_of, map_slices, stored, text_of, working_tables
+from tablewright.llm.frames import (
+    Store,
+    id_of,
+    map_slices,
+    rows_with_ids,
+    stored,
+    text_of,
+    working_tables,
+)
 from tablewright.llm.spans import NO_SPANS, TEXT_KEY, covered, merged_spans, text_key, without_spans
 from tablewright.runtime import spread
 
@@ -26,6 +39,10 @@ _STOPS, _CLOSERS = list(b".!?"), list(b"\"')]")
 # 96 bits, so that different spans don't collide even among trillions.
 _FINGERPRINT = ["hash", "word_sum"]
 
+_SPANS = "key BIGINT, checksum INT, start INT, end INT, hash BIGINT, word_sum INT, again BOOLEAN"
+_PLACE = [*TEXT_KEY, "start", "end"]
+_IS_LATER = "again OR key > owner"
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -33,14 +50,16 @@ class SpanRule:
 
     A span has ``sentences`` sentences and ``min_words`` words at least, as shorter ones repeat by
     chance. ``enough_words`` make a span out of fewer sentences, which catches run-on passages.
+    Any ``passage_words`` words in a row are a span too, wherever their sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.enough_words) < 1:
+        if min(self.sentences, self.min_words, self.enough_words, self.passage_words) < 1:
             raise ValueError("A span needs at least one sentence and one word.")
 
     def shortest_ends(self, edges: np.ndarray) -> np.ndarray:
@@ -62,12 +81,29 @@ def _sentence_edges(words: Words) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def _hash_spans(rows: pa.RecordBatch, rule: SpanRule) -> tuple:
+def _word_sums(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    sums = np.cumulative_sum(words.hashes, include_initial=True)
+    return (sums[end] - sums[first]).astype(np.int32)
+
+
+def _located(words: Words, first: np.ndarray, end: np.ndarray) -> tuple:
+    """The row and the byte offsets of each run of words, with the white space after it."""
+    row = np.searchsorted(words.bounds, first, "right") - 1
+    word_starts = np.append(words.starts, len(words.data))
+    text_ends = np.append(words.text_starts[1:], len(words.data)) - 1
+    origin = words.text_starts[row]
+    return row, word_starts[first] - origin, np.minimum(word_starts[end], text_ends[row]) - origin
+
+
+def _is_again(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return pd.DataFrame({"row": row, "hash": hashes}).duplicated().to_numpy()
+
+
+def _sentence_spans(words: Words, rule: SpanRule) -> tuple:
     """The shortest span from each sentence and up to each sentence.
 
     Between them they cover every longer span, so longer ones need no hash.
     """
-    words = spaced_words(rows["text"])
     edges = _sentence_edges(words)
     count = len(edges) - 1
     forward = rule.shortest_ends(edges)
@@ -79,40 +115,105 @@ def _hash_spans(rows: pa.RecordBatch, rule: SpanRule) -> tuple:
     text_edges = np.searchsorted(edges, words.bounds)
     row = np.searchsorted(text_edges, first, "right") - 1
     inside = end <= text_edges[row + 1]
-    first, end, row = first[inside], end[inside], row[inside]
+    first, end = first[inside], end[inside]
 
     sentences = row_hashes(words.hashes, edges)
     hashes = row_hashes(sentences[ranges(first, end - first)], bounds_of(end - first))
-    sums = np.cumulative_sum(words.hashes, include_initial=True)
-    word_starts = np.append(words.starts, len(words.data))
-    text_ends = np.append(words.text_starts[1:], len(words.data)) - 1
-    return (
-        rows["key"].take(row),
-        rows["checksum"].take(row),
-        word_starts[edges[first]] - words.text_starts[row],
-        np.minimum(word_starts[edges[end]], text_ends[row]) - words.text_starts[row],
-        hashes,
-        (sums[edges[end]] - sums[edges[first]]).astype(np.int32),
-        pd.DataFrame({"row": row, "hash": hashes}).duplicated().to_numpy(),
+    row, start, stop = _located(words, edges[first], edges[end])
+    sums = _word_sums(words, edges[first], edges[end])
+    return row, start, stop, hashes, sums, _is_again(row, hashes)
+
+
+def _stretches(words: Words, length: int) -> tuple:
+    """Each stretch as a span with its seed's fingerprint, and then the hash of all its windows."""
+    seed_length = (length + 2) // 3
+    seeds, seed_hashes = words.grams("1" * seed_length)
+    windows, window_hashes = words.grams("1" * length)
+
+    # The low bits number the seeds, so that the least rank also tells which seed has it.
+    low = np.uint64(2**32 - 1)
+    least = np.zeros(len(words.hashes), np.uint64)
+    least[seeds] = seed_hashes & ~low | np.arange(len(seeds), dtype=np.uint64)
+    width = 1
+    while step := min(width, length - seed_length + 1 - width):
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    chosen = (least[windows] & low).astype(np.int64)
+
+    bounds = np.append(np.flatnonzero(np.diff(chosen, prepend=-1)), len(windows))
+    seed, hashes = chosen[bounds[:-1]], row_hashes(window_hashes, bounds)
+    row, start, stop = _located(words, windows[bounds[:-1]], windows[bounds[1:] - 1] + length)
+    sums = _word_sums(words, seeds[seed], seeds[seed] + seed_length)
+    return row, start, stop, seed_hashes[seed], sums, _is_again(row, hashes), hashes
+
+
+def _hash_spans(rows: pa.RecordBatch, rule: SpanRule) -> tuple:
+    """The spans of sentences, whose ``stretch`` is null, and the stretches."""
+    words = spaced_words(rows["text"])
+    *stretches, hashes = _stretches(words, rule.passage_words)
+    row, *columns = map(np.concatenate, zip(_sentence_spans(words, rule), stretches))
+    stretch = [pa.nulls(len(row) - len(hashes), pa.int64()), pa.array(hashes.view(np.int64))]
+    return rows["key"].take(row), rows["checksum"].take(row), *columns, pa.concat_arrays(stretch)
+
+
+def _hash_windows(rows: pa.RecordBatch, length: int) -> tuple:
+    """Every window of ``length`` words in the ``stretches`` of each text, which are in order."""
+    words = spaced_words(rows["text"])
+    stretches = rows["stretches"].flatten()
+    origin = np.repeat(words.text_starts, rows["stretches"].value_lengths().to_numpy())
+    begin, end = (
+        np.searchsorted(words.starts, origin + stretches.field(name).to_numpy())
+        for name in ("start", "end")
     )
+    first = ranges(begin, end - begin - length + 1)
+    windows, hashes = words.grams("1" * length)
+    hashes = hashes[np.searchsorted(windows, first)]
+    row, start, stop = _located(words, first, first + length)
+    sums, again = _word_sums(words, first, first + length), _is_again(row, hashes)
+    return rows["key"].take(row), rows["checksum"].take(row), start, stop, hashes, sums, again
+
+
+def _shared(spans: DataFrame, by: list[str], store: Store) -> DataFrame:
+    """The columns ``by`` of the spans that occur more than once, with their first ``owner``."""
+    counted = spans.groupBy(*by).agg(F.min("key").alias("owner"), F.count("*").alias("n"))
+    return store(counted.where("n > 1").drop("n"))
+
+
+def _repeated_passages(
+    texts: DataFrame, stretches: DataFrame, length: int, store: Store
+) -> DataFrame:
+    """Byte spans over every window that occurred before, from the stretches that share a seed."""
+    whole = [*_FINGERPRINT, "stretch"]
+    judged = stretches.join(_shared(stretches, whole, store), whole, "left")
+    judged = store(judged.withColumn("is_later", F.expr(f"({_IS_LATER}) IS TRUE")))
+    forks = store(
+        stretches.groupBy(*_FINGERPRINT)
+        .agg((F.min("stretch") < F.max("stretch")).alias("differs"))
+        .where("differs")
+    )
+    unsettled = store(
+        judged.where("NOT is_later")
+        .join(forks, _FINGERPRINT)
+        .groupBy(*TEXT_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches"))
+    )
+    wanted = rows_with_ids(texts, unsettled.selectExpr("key AS doc_id"), id_col="key")
+    marked = wanted.join(unsettled.hint("merge"), TEXT_KEY)
+    windows = store(map_slices(marked, lambda rows: _hash_windows(rows, length), _SPANS))
+    later = windows.join(_shared(windows, _FINGERPRINT, store), _FINGERPRINT).where(_IS_LATER)
+    return judged.where("is_later").select(_PLACE).union(later.select(_PLACE))
 
 
 def _repeated_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     """The merged byte spans of all occurrences but the first, for the texts that have any."""
     spans = map_slices(
-        spread(texts),
-        lambda rows: _hash_spans(rows, rule),
-        "key BIGINT, checksum INT, start INT, end INT, hash BIGINT, word_sum INT, again BOOLEAN",
+        spread(texts), lambda rows: _hash_spans(rows, rule), f"{_SPANS}, stretch BIGINT"
     )
     with working_tables(texts.sparkSession, "sentence-spans") as store:
-        owners = store(
-            spans.groupBy(*_FINGERPRINT)
-            .agg(F.min("key").alias("owner"), F.count("*").alias("n"))
-            .where("n > 1")
-            .drop("n")
-        )
-        later = spans.join(owners, _FINGERPRINT).where("again OR key > owner")
-        return stored(merged_spans(later, TEXT_KEY), "repeated-sentences")
+        shared = store(spans.join(_shared(spans, _FINGERPRINT, store), _FINGERPRINT))
+        sentences = shared.where("stretch IS NULL").where(_IS_LATER).select(_PLACE)
+        stretches = shared.where("stretch IS NOT NULL").drop("owner")
+        passages = _repeated_passages(texts, stretches, rule.passage_words, store)
+        return stored(merged_spans(sentences.union(passages), TEXT_KEY), "repeated-sentences")
 
 
 def _with_cuts(docs: DataFrame, rule: SpanRule, id_col: str, text_col: str) -> DataFrame:
@@ -132,7 +233,9 @@ def _with_cuts(docs: DataFrame, rule: SpanRule, id_col: str, text_col: str) -> D
 def remove_repeated_sentences(
     docs: DataFrame, rule: SpanRule = SpanRule(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Cut every sentence of a span that occurred before, with the white space after it.
+    """Cut every span that occurred before, with the white space after it.
+
+    Where a long passage begins or ends inside a sentence, the rest of that sentence stays.
 
     Returns ``doc_id``, the remaining ``text``, the ``removed`` spans as byte offsets, and
     ``n_removed`` bytes, for every row. Before means under a smaller id or earlier in the same text.

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from tablewright.llm import queries
 from tablewright.llm.sentence_dedup import (
     SpanRule,
@@ -8,7 +10,7 @@ from tablewright.llm.sentence_dedup import (
     without_repeated_sentences,
 )
 from tests.compare import assert_same_rows
-from tests.llm.made_up import ODD_TEXTS, prose
+from tests.llm.made_up import ODD_TEXTS, prose, words
 
 SENTENCE = re.compile(rb"""(?=\S).*?(?:[.!?]["')\]]?(?:\s+|\Z)|\n\s*|\Z)""")
 
@@ -22,7 +24,7 @@ def without_later_runs(texts: list[str], rule: SpanRule) -> list[str]:
             len(run) >= rule.sentences and count >= rule.min_words
         )
 
-    seen, results = set(), []
+    seen, windows, results = set(), set(), []
     for data in map(str.encode, texts):
         sentences = SENTENCE.findall(data)
         worded = [tuple(sentence.lower().split()) for sentence in sentences]
@@ -36,7 +38,14 @@ def without_later_runs(texts: list[str], rule: SpanRule) -> list[str]:
             if (run := tuple(worded[start:end])) in seen:
                 cut.update(range(start, end))
             seen.add(run)
-        kept = b"".join(sentence for at, sentence in enumerate(sentences) if at not in cut)
+        goes = [at in cut for at, sentence in enumerate(worded) for _ in sentence]
+        lowered, length = data.lower().split(), rule.passage_words
+        for at in range(len(lowered) - length + 1):
+            if (window := b" ".join(lowered[at : at + length])) in windows:
+                goes[at : at + length] = [True] * length
+            windows.add(window)
+        spaced = re.findall(rb"\S+\s*", data)
+        kept = b"".join(word for word, gone in zip(spaced, goes, strict=True) if not gone)
         results.append((data[: len(data) - len(data.lstrip())] + kept).decode())
     return results
 
@@ -69,6 +78,28 @@ def test_random_texts_equal_brute_force(docs, many_partitions):
     assert [row.text for row in found] == without_later_runs(texts, rule) != texts
 
 
+def test_long_passages_go_wherever_their_sentences_begin_and_end(docs):
+    shapes = [(16, 9, 3, 6, 17), (14, 16, 17, 14), (25, 26), (51,), (300,), (25, 25)]
+    texts, expected = [], []
+    for n, shape in enumerate(shapes):
+        shared = ". ".join(prose(length, 100 * n + at) for at, length in enumerate(shape))
+        texts += [f"One a{n} {shared} b{n} ends.", f"Één c{n} {shared} d{n} ends."]
+        expected += [texts[-2], f"Één c{n} d{n} ends." if sum(shape) > 50 else texts[-1]]
+    twice = prose(51, 999)
+    texts.append(f"First {twice} then {twice} again.")
+    expected.append(f"First {twice} then again.")
+    found = remove_repeated_sentences(docs(enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == expected
+
+
+@pytest.mark.parametrize("length, vocabulary", [(1, 2000), (12, 2)])
+def test_random_windows_equal_brute_force(docs, many_partitions, length, vocabulary):
+    draw, rule, pool = random.Random(2), SpanRule(passage_words=length), words(vocabulary, 3)
+    texts = [" ".join(draw.choices(pool, k=n)) for n in range(70)] + ["la di " * 40]
+    found = remove_repeated_sentences(docs(enumerate(texts)), rule).orderBy("doc_id").collect()
+    assert [row.text for row in found] == without_later_runs(texts, rule) != texts
+
+
 def test_odd_rows(docs):
     shared, long = passage(1), passage(2, sentences=15_000)
     rows = [*enumerate(ODD_TEXTS), (20, shared), (20, shared), (21, shared), (21, "Another text.")]
