@@ -5,8 +5,9 @@ overlap is counted in each fragment on its own and summed per pair, so no row ho
 
 Only pairs that could link are counted. They must share a shingle in their prefixes, early enough
 for their sizes (Xiao et al., 2008), and their parity bitmaps must be close (Sandes et al., 2020).
-None of these filters loses a link. A group of near copies isn't expanded into its pairs: its
-members are first compared with a hub, and after that only across different components.
+None of these filters loses a link. To find components, a group of near copies isn't expanded into
+its pairs: its members are first compared with a hub, and after that only across different
+components. To count each document's links, the pairs inside the components are verified as well.
 """
 
 from __future__ import annotations
@@ -64,10 +65,12 @@ BLOCK_SETS = 256
 class JaccardJoin:
     """``members``: ``doc_id, n_shingles, component_id`` and ``copy_of``, the smallest id with the
     same set. ``links``: ``left, right, overlap, jaccard`` between such smallest ids, enough of them
-    to connect every component."""
+    to connect every component. ``link_counts``: each member's ``doc_id`` and ``n_links``, the exact
+    number of other documents that it links with, copies included; None if counts were declined."""
 
     members: DataFrame
     links: DataFrame
+    link_counts: DataFrame | None
 
 
 def _shared_postings(
@@ -227,13 +230,17 @@ def _hub_pairs(postings: DataFrame, threshold: Fraction, store: Store) -> DataFr
     )
 
 
-def _contested(postings: DataFrame, roots: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """The postings of lists with several components, and the most outsiders that a list has."""
-    labelled = store(
+def _labelled(postings: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
+    return store(
         postings.join(roots, F.col("doc_id") == F.col("node"), "left").select(
             "shingle", "doc_id", "size", "reach", F.coalesce("root", "doc_id").alias("component")
         )
     )
+
+
+def _contested(postings: DataFrame, roots: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """The postings of lists with several components, and the most outsiders that a list has."""
+    labelled = _labelled(postings, roots, store)
     lists = store(
         labelled.groupBy("shingle", "component")
         .count()
@@ -248,6 +255,16 @@ def _contested(postings: DataFrame, roots: DataFrame, store: Store) -> tuple[Dat
     return labelled.join(lists, "shingle"), lists.agg(F.max("outsiders")).first()[0] or 0
 
 
+def _passing(pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """``left, right`` for the pairs of postings ``a`` and ``b`` whose sizes and bitmaps fit."""
+    differing = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
+    return (
+        pairs.where("a.size <= b.reach AND b.size <= a.reach")
+        .where(_few_enough(differing, threshold))
+        .selectExpr("least(a.doc_id, b.doc_id) AS left", "greatest(a.doc_id, b.doc_id) AS right")
+    )
+
+
 def _crossing_pairs(contested: DataFrame, segments: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair from different components of a list that passes the filters."""
     sets = contested.join(segments.select("doc_id", "bitmap"), "doc_id")
@@ -255,15 +272,8 @@ def _crossing_pairs(contested: DataFrame, segments: DataFrame, threshold: Fracti
     outsiders = sets.where("component != main").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    differing = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(BITMAP_WORDS))
-    return (
-        members.alias("a")
-        .join(outsiders.alias("b"), ["shingle", "block"])
-        .where("a.component = a.main OR a.component < b.component")
-        .where("a.size <= b.reach AND b.size <= a.reach")
-        .where(_few_enough(differing, threshold))
-        .selectExpr("least(a.doc_id, b.doc_id) AS left", "greatest(a.doc_id, b.doc_id) AS right")
-    )
+    pairs = members.alias("a").join(outsiders.alias("b"), ["shingle", "block"])
+    return _passing(pairs.where("a.component = a.main OR a.component < b.component"), threshold)
 
 
 def _link_sets(
@@ -295,12 +305,47 @@ def _link_sets(
     return links, roots
 
 
+def _inner_pairs(
+    postings: DataFrame, roots: DataFrame, segments: DataFrame, threshold: Fraction, store: Store
+) -> DataFrame:
+    """Every pair from one component of a list that passes the filters."""
+    group = ["shingle", "component"]
+    labelled = _labelled(postings, roots, store)
+    groups = store(
+        labelled.groupBy(group)
+        .count()
+        .where("count > 1")
+        .select(*group, F.ceil(F.col("count") / BLOCK_SETS).alias("blocks"))
+    )
+    sets = store(labelled.join(groups, group).join(segments.select("doc_id", "bitmap"), "doc_id"))
+    own, each = F.pmod(F.xxhash64("doc_id"), "blocks"), F.explode(F.expr("sequence(0, blocks - 1)"))
+    a = sets.select("*", own.alias("a_block"), each.alias("b_block")).alias("a")
+    b = sets.select("*", each.alias("a_block"), own.alias("b_block")).alias("b")
+    pairs = a.join(b.hint("merge"), [*group, "a_block", "b_block"])
+    return _passing(pairs.where("a.doc_id < b.doc_id"), threshold)
+
+
+def _link_counts(members: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """``doc_id, n_links`` from all links between sets. Copies are counted, and never paired."""
+    copies = store(members.groupBy("copy_of").agg(F.count("*").alias("n")))
+    ends = links.selectExpr("stack(2, left, right, right, left) AS (own, copy_of)")
+    totals = store(
+        ends.join(copies, "copy_of")
+        .selectExpr("own AS copy_of", "n")
+        .union(copies.selectExpr("copy_of", "n - 1"))
+        .groupBy("copy_of")
+        .agg(F.sum("n").alias("n_links"))
+    )
+    return members.join(totals, "copy_of").select("doc_id", "n_links")
+
+
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
 ) -> JaccardJoin:
     """Link the documents whose sets of word shingles have a Jaccard similarity of ``threshold``
     or more, and name each component by its smallest id.
@@ -310,6 +355,9 @@ def jaccard_join(
     empty set and links with nothing. A similarity of exactly the threshold links. Each id gives one
     member: rows without one are left out, and of rows that share one, the largest set stands for
     it.
+
+    Counting links takes time with the square of a group of distinct near copies. Callers that need
+    only the components, which are the same either way, can decline it with ``count_links``.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1], and a shingle needs at least one word.")
@@ -344,7 +392,12 @@ def jaccard_join(
             F.coalesce("root", "copy_of", "doc_id").alias("component_id"),
             F.coalesce("copy_of", "doc_id").alias("copy_of"),
         )
-        return JaccardJoin(stored(members, "jaccard-members"), stored(links, "jaccard-links"))
+        members, counts = stored(members, "jaccard-members"), None
+        if count_links:
+            pairs = _inner_pairs(postings, roots, segments, bar, store)
+            all_links = _verify(pairs, segments, bar, store)
+            counts = stored(_link_counts(members, all_links, store), "jaccard-link-counts")
+        return JaccardJoin(members, stored(links, "jaccard-links"), counts)
 
 
 def drop_near_duplicates(
@@ -358,7 +411,8 @@ def drop_near_duplicates(
 
     Rows without an id are left out. Of rows that share an id, one with the longest text stays.
     """
-    members = jaccard_join(docs, shingle_words, threshold, id_col, text_col).members
+    join = jaccard_join(docs, shingle_words, threshold, id_col, text_col, count_links=False)
+    members = join.members
     doc_id, text = F.col(quote(id_col)), F.col(quote(text_col))
     named = docs.where(doc_id.isNotNull())
     kept = rows_with_ids(named, members.where("doc_id != component_id"), "left_anti", id_col)

@@ -79,7 +79,7 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by 90% of their three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
-    members = jaccard_join(docs, shingle_words=3, threshold=0.9).members
+    members = jaccard_join(docs, shingle_words=3, threshold=0.9, count_links=False).members
     return members.select("doc_id", "n_shingles", "component_id")
 
 

@@ -48,6 +48,15 @@ def test_components_and_overlaps_equal_brute_force(docs, monkeypatch, size, thre
     found = jaccard_join(docs(enumerate(texts)), size, float(threshold))
     assert_same_rows(found.members.drop("copy_of"), expected)
     assert all(links[min(r[:2]), max(r[:2])] == r.overlap for r in found.links.collect())
+    counts = [(n, sum(n in pair for pair in links)) for n in range(len(texts))]
+    assert_same_rows(found.link_counts, counts)
+
+
+def test_links_that_bypass_the_hub_and_links_to_copies_are_counted(docs):
+    near = [edited(words(100, seed=1), [50], seed) for seed in range(3)]
+    texts = [*near, near[0], prose(100, seed=2), "", "", None]
+    found = jaccard_join(docs(enumerate(texts)), 3, 0.9)
+    assert_same_rows(found.link_counts, enumerate([3, 3, 3, 3, 0, 0, 0, 0]))
 
 
 def test_large_groups_are_not_expanded_into_pairs_even_behind_a_false_hub(docs):
