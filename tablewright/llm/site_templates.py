@@ -47,15 +47,18 @@ _HIDDEN = re.compile(r"""\shidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s
 class TemplateRule:
     """A subtree is template when ``min_pages`` and ``min_share`` of its host's pages hold it.
 
+    From ``enough_pages`` on, its share doesn't matter, so a small section of a large host loses its
+    menus too.
+
     Articles quote, and they are copied with small changes. So a subtree inside an article, or a
-    bare paragraph, must be on ``prose_pages`` and ``prose_share`` of them. A host thus has at most
-    ``1 / min_share`` times the subtrees of its average page as template, however large it is.
+    bare paragraph, must always be on ``prose_pages`` and ``prose_share`` of the host's pages.
     """
 
     min_pages: int = 3
     min_share: float = 0.01
     prose_pages: int = 5
     prose_share: float = 0.8
+    enough_pages: int = 50
 
 
 class _Layout:
@@ -169,7 +172,7 @@ def learn_templates(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """``host, template``: the hashes of the subtrees that recur on each host that has any.
+    """``host, subtree``: one row for the hash of each subtree that recurs on a host.
 
     Pages with the same main text count once, so copies and repeated rows don't turn an article into
     a template. Pages without a host teach nothing. All counts combine before their shuffle, so a
@@ -194,7 +197,8 @@ def learn_templates(
         is_template = F.expr(
             f"""if(subtree % 2 = 1,
                 pages >= {rule.prose_pages} AND pages >= {rule.prose_share} * total,
-                pages >= {rule.min_pages} AND pages >= {rule.min_share} * total)"""
+                pages >= {rule.min_pages}
+                    AND pages >= least({rule.min_share} * total, {rule.enough_pages}))"""
         )
         templates = (
             versions.select("host", F.explode("subtrees").alias("subtree"))
@@ -203,12 +207,30 @@ def learn_templates(
             .where(F.col("pages") >= min(rule.min_pages, rule.prose_pages))
             .join(totals, "host")
             .where(is_template)
-            .groupBy("host")
-            .agg(F.collect_list("subtree").alias("template"))
+            .select("host", "subtree")
         )
         return stored(templates, "site-templates")
 
 
+def _page_templates(sites: DataFrame, templates: DataFrame) -> DataFrame:
+    """``host, digest, template``: the template subtrees that each distinct page holds, if any."""
+
+    def hash_subtrees(rows: pa.RecordBatch) -> tuple:
+        subtrees = [list(set(_Layout(html.as_py()).subtrees())) for html in rows["html"]]
+        return rows["host"], rows["digest"], pa.array(subtrees, pa.list_(pa.int64()))
+
+    pages = sites.where("host IS NOT NULL AND html != ''").select("host", "digest", "html")
+    schema = "host STRING, digest BIGINT, subtrees ARRAY<BIGINT>"
+    held = (
+        map_slices(pages, hash_subtrees, schema, by="html")
+        .select("host", "digest", F.explode("subtrees").alias("subtree"))
+        .join(templates, ["host", "subtree"])
+        .groupBy("host", "digest")
+        .agg(F.collect_set("subtree").alias("template"))
+    )
+    return stored(held, "page-templates")
+
+
 def extract_main_text(
     pages: DataFrame,
     templates: DataFrame,
@@ -220,21 +242,22 @@ def extract_main_text(
 
     Character references are decoded, and white space within and between blocks becomes one space.
     Null or empty HTML gives an empty text; ids and addresses may be null or repeated. A page of any
-    size or depth is read whole. Adaptive execution splits the join for a dominant host.
+    size or depth is read whole. A page meets only the template subtrees that it holds, so a host
+    may have any number. Adaptive execution splits the join for a subtree on very many pages.
     """
 
     def extract(rows: pa.RecordBatch) -> tuple:
-        known: dict[str | None, frozenset[int]] = {}
-        results = []
-        for host, html, template in zip(rows["host"].to_pylist(), rows["html"], rows["template"]):
-            if host not in known:
-                known[host] = frozenset(template.as_py() or ())
-            results.append(_Layout(html.as_py()).extract(known[host]))
+        results = [
+            _Layout(html.as_py()).extract(frozenset(template.as_py() or ()))
+            for html, template in zip(rows["html"], rows["template"])
+        ]
         texts, as_template, as_furniture = map(list, zip(*results))
         return rows["page_id"], rows["url"], texts, list(map(len, texts)), as_template, as_furniture
 
+    sites = _sites(pages, id_col, url_col, html_col).withColumn("digest", F.xxhash64("html"))
+    # The lists grow with the pages and are far larger in memory than on disk, so no broadcast.
     return map_slices(
-        _sites(pages, id_col, url_col, html_col).join(templates, "host", "left"),
+        sites.join(_page_templates(sites, templates).hint("merge"), ["host", "digest"], "left"),
         extract,
         """page_id BIGINT, url STRING, text STRING, n_chars BIGINT,
         template_chars BIGINT, furniture_chars BIGINT""",

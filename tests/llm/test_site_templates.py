@@ -74,6 +74,16 @@ def test_a_notice_inside_every_article_is_template(extracted):
     assert [row.text for row in found] == [prose(9, n) for n in range(6)]
 
 
+def test_a_small_section_of_a_large_host_loses_its_menu_but_not_its_quote(extracted):
+    menu, quote = "<div class=k1>Chess Go Bridge</div>", prose(9, 10_000)
+    texts = [prose(6, seed) for seed in range(6000)]
+    pages = [f"<p>{text}</p>" for text in texts]
+    for n in range(50):
+        pages[n], texts[n] = f"{menu}{pages[n]}<p>{quote}</p>", f"{texts[n]} {quote}"
+    found = extracted([(n, "http://a.example/", page) for n, page in enumerate(pages)])
+    assert [row.text for row in found] == texts
+
+
 def test_markup_of_single_pages(extracted):
     found = extracted(
         [(n, f"http://{n}.example", html) for n, (html, _) in enumerate(MARKUP_CASES)]
