@@ -211,6 +211,12 @@ def test_ensembles_draw_ten_different_settings_from_their_space(kind):
         assert {setting[name] for setting in settings} == set(kind.space[name])
 
 
+def test_forest_trials_cover_every_distinct_forest():
+    settings = Forest.searched(RANDOM).settings
+    grown = {(setting["trees"], setting["depth"] or trees.DEEPEST) for setting in settings}
+    assert grown == {(size, depth) for size in (100, 200, 300) for depth in (10, 20, 30)}
+
+
 def test_boosted_trials_cover_the_rates_in_few_passes():
     settings = sorted(Boosted.searched(RANDOM).settings, key=lambda setting: setting["rounds"])
     passes = {setting["rate"]: setting["rounds"] * setting["depth"] for setting in settings}
