@@ -44,6 +44,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def first_line_end(spark: SparkSession, uri: str) -> str:
+    """What ends the first line of a file, which may be compressed. Only that line is read."""
+    jvm = spark._jvm
+    file_system, located = _locate(spark, jvm.java.net.URI(uri))
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    with closing(file_system.open(located)) as stream:
+        codec = codecs.getCodec(located)
+        content = codec.createInputStream(stream) if codec else stream
+        with closing(jvm.java.util.Scanner(content, "ISO-8859-1")) as scanner:
+            return scanner.findWithinHorizon(r"\r\n?|\n", 0) or "\n"
+
+
 def plain(value: Any) -> Any:
     """``value`` in JSON's own types. Numbers that JSON lacks become null, and dates become text."""
     if hasattr(value, "_asdict"):

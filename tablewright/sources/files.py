@@ -5,12 +5,14 @@ from __future__ import annotations
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.functions import parsing
 from tablewright.functions.expressions import aggregate, compiled_in_parts, derive, quote
 from tablewright.operators.cells import COLUMN, cells
 from tablewright.runtime import new_folder
+from tablewright.sources.csv_records import read_records
 from tablewright.sources.documents import exists
 
 CSV, PARQUET = "csv", "parquet"
@@ -47,13 +49,29 @@ def format_of(path: str) -> str | None:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text. Files are split among tasks unless a record spans lines.
+    """Every column as text. Files are split among tasks, even where a record spans lines.
 
     Such a record leaves a line with an open quote, which a scan of the raw lines finds in parallel.
     """
     is_open = f"""contains(value, '"') AND {parsing.csv_fields("value")} IS NULL"""
     spans_lines = not spark.read.text(path).where(is_open).isEmpty()
-    return spark.read.options(**_CSV_DIALECT, multiLine=spans_lines).csv(path)
+    table = spark.read.options(**_CSV_DIALECT, multiLine=spans_lines).csv(path)
+    if not spans_lines:
+        return table
+    # Spark's own reader would give each file to one task, so it only names the columns.
+    records = read_records(spark, path)
+    schema = ", ".join(f"_{place} STRING" for place in range(len(table.columns)))
+    options = {name: str(value) for name, value in _CSV_DIALECT.items()}
+    from_folders = records.columns[1:]
+    # from_csv takes U+FFFF for a line end, so that character passes through it escaped.
+    escaped = "replace(replace(value, '\ufffe', '\ufffe0'), '\uffff', '\ufffe1')"
+    restored = "replace(replace(value._{}, '\ufffe1', '\uffff'), '\ufffe0', '\ufffe')"
+    columns = [
+        quote(name) if name in from_folders else restored.format(place)
+        for place, name in enumerate(table.columns)
+    ]
+    parsed = records.withColumn("value", F.from_csv(F.expr(escaped), schema, options))
+    return parsed.selectExpr(columns).toDF(*table.columns)
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:

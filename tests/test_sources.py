@@ -1,5 +1,7 @@
+import gzip
 import json
 import math
+import random
 from datetime import date, datetime
 
 import numpy as np
@@ -60,7 +62,7 @@ def test_long_keys_in_csv_stay_distinct(spark, tmp_path):
     assert sorted(table.collect()) == [(4 * 10**18 + i, 10**25 + i) for i in range(50)]
 
 
-def test_a_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path):
+def test_a_csv_file_is_split_even_if_a_record_spans_lines(spark, tmp_path):
     records = "id,text\n" + "".join(f'{i},"a, ""b"""\n' for i in range(5000))
     (tmp_path / "plain.csv").write_text(records)
     (tmp_path / "broken.csv").write_text(records + '5000,"two\nlines"\n')
@@ -68,11 +70,45 @@ def test_a_csv_file_is_split_unless_a_record_spans_lines(spark, tmp_path):
     try:
         plain, broken = (read_csv_text(spark, f"{tmp_path}/{n}.csv") for n in ("plain", "broken"))
         assert plain.rdd.getNumPartitions() > 3 and plain.distinct().count() == 5000
-        assert broken.rdd.getNumPartitions() == 1 and broken.count() == 5001
+        assert broken.rdd.getNumPartitions() > 3 and broken.count() == 5001
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def awkward_csv(seed: int, line_end: str) -> bytes:
+    # Deliberately awkward and malformed fields, made up for the test.
+    fields = ["", "é", " ", '5" disk', '""', '"a,b"', '"\n"', '"a\n\n""b"",\n"', '",\n,"', '"a"b']
+    fields += ['"' + "long\n" * 300 + '"']
+    draw = random.Random(seed)
+    records = [",".join(draw.choices(fields, k=draw.randint(0, 4))) for _ in range(150)]
+    return "\n".join(['a.b,"two\nlines",value', *records]).replace("\n", line_end).encode()
+
+
+def test_records_across_ranges_equal_those_read_in_one_piece(spark, tmp_path):
+    for part, line_end in enumerate(["\n", "\r\n", "\r"]):
+        (folder := tmp_path / f"part={part}").mkdir()
+        (folder / "a b.csv").write_bytes(awkward_csv(part, line_end))
+        (folder / "c.csv.gz").write_bytes(gzip.compress(awkward_csv(part + 3, line_end)))
+    whole = spark.read.options(header=True, escape='"', multiLine=True)
+    one, every = f"{tmp_path}/part=0/a b.csv", str(tmp_path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = read_csv_text(spark, one)
+        assert found.rdd.getNumPartitions() > 3 and found.collect() == whole.csv(one).collect()
+        found, expected = read_csv_text(spark, every), whole.csv(every)
+        assert found.dtypes == expected.dtypes
+        assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_noncharacters_and_a_quote_left_open_lose_no_field(spark, tmp_path):
+    # Deliberately malformed text, made up for the test.
+    (tmp_path / "t.csv").write_bytes('a,b\nr￿s,￾1\n4,"open\nend'.encode())
+    found = read_csv_text(spark, str(tmp_path / "t.csv")).collect()
+    assert found == [("r￿s", "￾1"), ("4", "open\nend")]
+
+
 def test_date_times_are_read_into_utc(frame):
     moments = {
         " 2020-03-17 ": datetime(2020, 3, 17),
