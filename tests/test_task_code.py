@@ -5,7 +5,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from tablewright.models import grouped
+from tablewright.models import boosting, forests, grouped, tree_table
 from tablewright.plans import upload_diagnosis, upload_runs
 
 
@@ -14,3 +14,10 @@ def test_grouped_fits_travel_whole():
     functions += [upload_diagnosis._from_moments, upload_diagnosis._p_values, upload_runs._ridge]
     script = "import pickle, sys; sys.modules['tablewright'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(functions), check=True)
+
+
+def test_tree_growing_travels_whole():
+    functions = [forests._crown_sums, forests._rows_by_leaf, forests._branch, forests._whole_tree]
+    functions += [boosting._sums, boosting._split, boosting._boost, tree_table._summed_values]
+    script = "import pickle, sys; sys.modules['tablewright'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(functions), check=True)
