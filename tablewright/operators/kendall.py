@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import aggregate, number_of, random_draw
-from tablewright.operators.blocks import matrices
+from tablewright.operators.blocks import BLOCK_CELLS, matrices
 from tablewright.operators.splits import SEED
 from tablewright.runtime import shuffle_tasks, small_frame, spread
 
-STRIP_CELLS = 16 << 20
+STRIP_CELLS = 2 << 20
 MIN_STRIPS = 8
 
 # A strip sends its row of a grid in bands of BAND_STRIPS, but never in more than MAX_BANDS.
@@ -103,21 +103,27 @@ def _concordance(x_codes: np.ndarray, y: np.ndarray) -> float:
     return differ_in_x + differ_in_y - differ_in_either - 2 * discordant
 
 
-def _rows_by_strip(values: DataFrame, strips: Sequence[_Strips]) -> DataFrame:
-    """Send each row to its strip in each column. Tied strips stay split by input partition."""
+def _rows_by_strip(values: DataFrame, strips: Sequence[_Strips], strip_cells: int) -> DataFrame:
+    """Send each row to its strip in each column.
+
+    A tied strip can hold most rows, so each partition sends it in pieces of about ``strip_cells``.
+    """
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin = TaskContext.get().partitionId()
-        for block in matrices(batches):
+        sent = [np.zeros(len(lead_strips), np.int64) for lead_strips in strips]
+        for block in matrices(batches, min(BLOCK_CELLS, strip_cells)):
             for lead, lead_strips in enumerate(strips):
                 rows = block[~np.isnan(block[:, lead])]
                 strip = lead_strips.locate(rows[:, lead])
+                pieces = lead_strips.all_tied * ((origin << 32) + sent[lead] // strip_cells)
+                sent[lead] += np.bincount(strip, minlength=len(lead_strips)) * len(strips)
                 bounds = np.arange(len(rows) + 1, dtype=np.int32) * len(strips)
                 yield pa.record_batch(
                     {
                         "lead": np.full(len(rows), lead),
                         "strip": strip,
-                        "piece": lead_strips.all_tied[strip] * origin,
+                        "piece": pieces[strip],
                         "cells": pa.ListArray.from_arrays(bounds, rows.ravel()),
                     }
                 )
@@ -198,7 +204,7 @@ def _exact_taus(df: DataFrame, names: Sequence[str], strip_cells: int) -> Taus:
     shares = np.linspace(0, 1, count + 1).tolist()
     strips = list(map(_Strips.at, values.approxQuantile(values.columns, shares, 0.25 / count)))
 
-    swept = _sweep(grid_bands(_rows_by_strip(values, strips), strips), strips)
+    swept = _sweep(grid_bands(_rows_by_strip(values, strips, strip_cells), strips), strips)
     sums = {name: f"sum({name})" for name in ("n", "score", "unequal")}
     found = {
         (row.lead, row.other): row for row in aggregate(swept, ["lead", "other"], **sums).collect()

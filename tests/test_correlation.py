@@ -60,6 +60,21 @@ def test_kendall_sends_rows_in_proportion_to_its_strips(spark, numbers, monkeypa
     assert sent[1].count() <= 10 * sent[0].count()
 
 
+def test_kendall_cuts_a_tied_strip_into_bounded_pieces(spark, monkeypatch):
+    sizes, grid_bands = [], kendall.grid_bands
+
+    def measured(routed, strips):
+        sizes.extend(row[-1] for row in routed.groupBy("lead", "strip", "piece").count().collect())
+        return grid_bands(routed, strips)
+
+    monkeypatch.setattr(kendall, "grid_bands", measured)
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("id", "int(id >= 59000) AS flag")
+    monkeypatch.setattr(kendall, "spread", lambda df: df)
+    tau = (59_000 * 1000 / (60_000 * 59_999 / 2)) ** 0.5
+    assert_same_rows(kendall_matrix(rows, rows.columns, 20_000), [("flag", "id", 60_000, tau)])
+    assert max(sizes) <= 10_000
+
+
 def test_approximate_kendall_keeps_its_guarantee_for_sparse_pairs(spark, numbers):
     matrix = approximate_kendall_matrix(spark.createDataFrame(numbers), list(numbers))
     assert_same_rows(matrix, all_taus(numbers), absolute=0.02)
