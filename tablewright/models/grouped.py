@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.expressions import aggregate, select
+from tablewright.functions.schema import FEATURES, FOLD
 from tablewright.models.logistic import n_outputs
 from tablewright.models.newton import (
     MAX_PASSES,
@@ -35,6 +36,8 @@ from tablewright.models.newton import (
 from tablewright.runtime import checkpoint, shuffle_tasks, union_all
 from tablewright.sources.files import working_copy
 
+MARGINS = "__margins"
+
 _FIT = "STRUCT<accuracy: DOUBLE, log_loss: DOUBLE, coefficients: ARRAY<ARRAY<DOUBLE>>>"
 _STATE = f"group BIGINT, state BINARY, fits ARRAY<{_FIT}>"
 _SUMS = "group BIGINT, part BIGINT, sums BINARY"
@@ -52,6 +55,49 @@ def margins_sql(coefficients: str, features: str) -> str:
     return f"transform({coefficients}, weights -> aggregate({terms}, 0D, (a, b) -> a + b))"
 
 
+def _margins_of_part(schema: pa.Schema, rows: pa.Table, models: pa.Table) -> pa.Table:
+    if not len(rows) or not len(models):
+        return schema.empty_table()
+    values = rows[FEATURES].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    columns, scored = values.reshape(len(rows), -1).T, [np.arange(len(rows))] * len(models)
+    if FOLD in models.column_names:
+        folds = rows[FOLD].to_numpy()
+        scored = [np.flatnonzero(folds == fold) for fold in models[FOLD].to_pylist()]
+    margins = []
+    for own, cell in zip(scored, models["coefficients"]):
+        weights = cell.values.flatten().to_numpy(zero_copy_only=False).reshape(len(cell), -1).T
+        margins.append(np.zeros((len(own), len(cell))) + weights[0])
+        # Unlike a matrix product, this rounds equal rows alike, so their scores stay tied.
+        with np.errstate(all="ignore"):
+            for column, slopes in zip(columns[:, own, None], weights[1:], strict=True):
+                margins[-1] += column * slopes
+    owners = np.arange(len(models)).repeat(list(map(len, scored)))
+    bounds = np.r_[0, np.array([part.shape[1] for part in margins]).take(owners).cumsum()]
+    lists = pa.ListArray.from_arrays(bounds, np.concatenate(margins, axis=None))
+    sides = (
+        models.drop_columns("coefficients").take(owners),
+        rows.drop_columns(FEATURES).take(np.concatenate(scored)).append_column(MARGINS, lists),
+    )
+    joined = {name: side[name] for side in sides for name in side.column_names}
+    return pa.table(joined, schema=schema)
+
+
+def with_margins(rows: DataFrame, group: str, part: str, models: DataFrame) -> DataFrame:
+    """Each row once for each model of its group, with that model's other columns and ``MARGINS``.
+
+    The margins are those of ``margins_sql``, and replace ``FEATURES`` and ``coefficients``. A model
+    is sent to each part, not copied to each row. If it has a ``FOLD``, it scores only that fold.
+    """
+    keys = [group, part]
+    placed = select(rows, keys).distinct().join(models, group)
+    facts = models.drop("coefficients", *rows.columns).schema
+    added = StructType.fromDDL(f"{MARGINS} ARRAY<DOUBLE>")
+    schema = StructType([*rows.drop(FEATURES).schema, *facts, *added]).toNullable()
+    fields = to_arrow_schema(schema)
+    parts = rows.groupBy(keys).cogroup(placed.groupBy(keys))
+    return parts.applyInArrow(lambda own, fitted: _margins_of_part(fields, own, fitted), schema)
+
+
 def _map_rows(df: DataFrame, work: Callable[[dict], dict], schema: str) -> DataFrame:
     """Apply ``work`` to rows that are few but each hold a ``block`` of data or a fit's state."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

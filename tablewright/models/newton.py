@@ -87,6 +87,9 @@ class Sums(NamedTuple):
 # The coefficients to try next, by the position of their problem.
 type _Trials = Mapping[int, np.ndarray]
 
+# A problem's position, its centred features below a row of ones, and its labels.
+type _Design = tuple[int, np.ndarray, np.ndarray]
+
 
 def relative_margins(margins: np.ndarray) -> np.ndarray:
     """One margin per class, measured from the largest. A single one is that of the second class."""
@@ -114,30 +117,40 @@ def _derivatives(design: np.ndarray, labels: np.ndarray, coefficients: np.ndarra
     margins = relative_margins(coefficients @ design)
     odds = np.exp(margins)
     is_actual = labels == np.arange(len(margins))[:, None]
-    chances = (odds / odds.sum(axis=0))[-outputs:]
+    totals = odds.sum(axis=0)
+    chances = odds[-outputs:] / totals
     return Sums(
         is_actual.sum(axis=1),
-        int((margins.argmax(axis=0) == labels).sum()),
-        float(np.log(odds.sum(axis=0)).sum() - np.vdot(margins, is_actual)),
+        int(np.count_nonzero(margins.argmax(axis=0) == labels)),
+        float(np.log(totals).sum() - np.vdot(margins, is_actual)),
         ((chances - is_actual[-outputs:]) @ design.T).ravel(),
         _curvature(design, chances),
     )
 
 
+def _designs(
+    block: np.ndarray, centre: np.ndarray, problems: Sequence[Problem], wanted: Iterable[int]
+) -> Iterator[_Design]:
+    """Problems in a row that use the same rows and columns share their arrays."""
+    for held_out, indexes in groupby(wanted, lambda index: problems[index].held_out):
+        rows = block if held_out is None else block[block[:, 1] != held_out]
+        whole = np.ones((rows.shape[1] - 1, len(rows)))
+        whole[1:], labels = (rows[:, 2:] - centre).T, rows[:, 0].astype(int)
+        for columns, alike in groupby(indexes, lambda index: list(problems[index].columns)):
+            design = whole[[0, *(column + 1 for column in columns)]]
+            yield from ((index, design, labels) for index in alike)
+
+
+def _sums_at(designs: Iterable[_Design], trials: _Trials) -> dict[int, Sums]:
+    with np.errstate(all="ignore"):
+        return {i: _derivatives(*design, trials[i]) for i, *design in designs if i in trials}
+
+
 def block_sums(
     block: np.ndarray, centre: np.ndarray, problems: Sequence[Problem], trials: _Trials
 ) -> dict[int, Sums]:
     """The sums of each problem at its trial coefficients, for features measured from ``centre``."""
-    sums = {}
-    for held_out, indexes in groupby(trials, lambda index: problems[index].held_out):
-        rows = block if held_out is None else block[block[:, 1] != held_out]
-        whole = np.ones((rows.shape[1] - 1, len(rows)))
-        whole[1:] = (rows[:, 2:] - centre).T
-        for index in indexes:
-            design = whole[[0, *(column + 1 for column in problems[index].columns)]]
-            with np.errstate(all="ignore"):
-                sums[index] = _derivatives(design, rows[:, 0].astype(int), trials[index])
-    return sums
+    return _sums_at(_designs(block, centre, problems, trials), trials)
 
 
 def add_sums(left: dict[int, Sums], right: dict[int, Sums]) -> dict[int, Sums]:
@@ -224,7 +237,11 @@ def fit_to_part(
     zeros = {i: np.zeros((outputs, len(p.columns) + 1)) for i, p in enumerate(problems)}
     scaled = [p._replace(l2=p.l2 * share, l1=p.l1 * share) for p in problems]
     centre = rows[:, 2:].mean(axis=0)
-    solutions = minimise(scaled, zeros, partial(block_sums, rows, centre, scaled))
+    # Each problem takes all of its steps in one go, so its rows are picked and centred only once.
+    solutions = [
+        minimise([scaled[i]], {0: zeros[i]}, partial(_sums_at, [(0, *design)]))[0]
+        for i, *design in _designs(rows, centre, scaled, zeros)
+    ]
     found = (solution.coefficients for solution in solutions)
     return centre, solutions, [zeros[i] if fit is None else fit for i, fit in enumerate(found)]
 

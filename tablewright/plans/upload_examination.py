@@ -274,16 +274,24 @@ def with_encoded_features(rows: DataFrame, findings: DataFrame, standardise: boo
     if standardise:
         number = f"coalesce({finite(f'try_divide({number} - c.mean, c.deviation)')}, 0D)"
     is_gap = f"IF(c.median IS NULL, {cell}.text IS NULL, {cell}.number IS NULL)"
+    level = f"int(array_position(c.levels, {text}))"
     own = f"""CASE WHEN c.median IS NOT NULL THEN array({number})
         WHEN c.levels IS NULL THEN array()
-        ELSE transform(slice(c.levels, 2, size(c.levels)), level -> double(level = {text})) END
-        || array_repeat(double({is_gap}), int(c.n_missing > 0))"""
-    total = "aggregate(buckets, 0D, (total, b) -> total + IF(abs(b) = bucket + 1, sign(b), 0D))"
-    signed = encoding.signed_bucket("c.name", text, "hash_width")
-    hashed = derive(
-        with_upload_facts(rows, select(findings, [*UPLOAD, "features", "hash_width"])),
-        buckets=f"transform({_HASHED}, c -> {signed})",
+        WHEN {level} > 1 THEN array_insert(array_repeat(0D, size(c.levels) - 2), {level} - 1, 1D)
+        ELSE array_repeat(0D, size(c.levels) - 1) END"""
+    flagged = f"IF(c.n_missing > 0, array_append({own}, double({is_gap})), {own})"
+    needed = "c.field_no, c.median, c.mode, c.levels, c.mean, c.deviation, c.n_missing"
+    recipes = select(
+        findings,
+        [*UPLOAD, "hash_width"],
+        present=f"transform({_PRESENT}, c -> struct({needed}))",
+        hashed=f"transform({_HASHED}, c -> struct(c.field_no, c.name, c.mode))",
     )
-    vector = f"""flatten(transform({_PRESENT}, c -> {own}))
-        || transform(array_repeat(0, hash_width), (zero, bucket) -> {total})"""
-    return derive(hashed, **{FEATURES: vector}).drop("cells", "features", "hash_width", "buckets")
+    buckets = f"transform(hashed, c -> {encoding.signed_bucket('c.name', text, 'hash_width')})"
+    totals = f"""aggregate({buckets}, array_repeat(0D, hash_width), (totals, b) -> concat(
+        slice(totals, 1, abs(b) - 1),
+        array(totals[abs(b) - 1] + sign(b)),
+        slice(totals, abs(b) + 1, hash_width)))"""
+    vector = f"flatten(array_append(transform(present, c -> {flagged}), {totals}))"
+    encoded = derive(with_upload_facts(rows, recipes), **{FEATURES: vector})
+    return encoded.drop("cells", "present", "hashed", "hash_width")
